@@ -1,0 +1,30 @@
+"""Folders of Parquet files as streams, and replaying stored rows in their order of arrival."""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def read_feed(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear in a folder, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(path)
+
+
+def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
+    """Cut all of `rows` into up to `parts` of similar size, in the order of a timestamp column.
+
+    The timestamp must not be null. Rows of the same instant stay together.
+    """
+    instant = F.unix_micros(arrival)
+    shares = [part / parts for part in range(1, parts + 1)]
+    quantiles = rows.agg(F.percentile_approx(instant, shares)).first()[0] or []
+    cuts = sorted(set(quantiles[:-1]))
+    has_arrived = [F.lit(False), *(instant <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(now & ~before) for before, now in pairwise(has_arrived)]
