@@ -3,38 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.analytics import network, system, units
-from meterflow.plans.facts import build_facts
+from meterflow.plans.facts import FUEL, fact_days
 from meterflow.plans.unit_days import raw_unit_days, staged_unit_days
 from meterflow.sources.inputs import read_raw, read_staged
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_facts(read_staged(spark, data_dir), ["fuel_type"])
+def _fuel_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return system.fuel_periods(fact_days(read_staged(spark, data_dir), FUEL))
 
 
 def half_hourly_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """System output and its renewable share for every half hour, across clock changes."""
-    return system.half_hourly_share(_facts(spark, data_dir))
+    return system.half_hourly_share(_fuel_periods(spark, data_dir))
 
 
 def daily_system_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's peak half hour, how renewable it was, and the day's load factor."""
-    return system.daily_peaks(_facts(spark, data_dir))
+    return system.daily_peaks(_fuel_periods(spark, data_dir))
 
 
 def wind_lulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long spells of low wind and how much fossil fuel covered them."""
-    return system.low_wind_spells(_facts(spark, data_dir))
+    return system.low_wind_spells(_fuel_periods(spark, data_dir))
 
 
 def intraday_fuel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's typical daily curve by season, on weekdays and at weekends."""
-    return system.intraday_profile(_facts(spark, data_dir))
+    return system.intraday_profile(_fuel_periods(spark, data_dir))
 
 
 def fuel_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's yearly duration curve."""
-    return system.duration_curves(_facts(spark, data_dir))
+    return system.duration_curves(_fuel_periods(spark, data_dir))
 
 
 def flat_reading_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The whole system and its fuels, half hour by half hour.
 
-Each analysis first sums the facts per half hour, before the shuffle. What follows works on about
-17,500 rows per year and fuel, however large the fleet is.
+Every analysis takes `fuel_periods`: about 17,500 rows per year and fuel, however large the fleet.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,21 +9,20 @@ from pyspark.sql import functions as F
 from meterflow.functions.calendar import is_weekend, period_start, periods_in_day, season
 from meterflow.functions.energy import comparable, mw, percent, sum_of_fuels
 from meterflow.functions.fuel import FOSSIL, RENEWABLE
+from meterflow.operators.reshape import merge_vectors, unpack_periods
 from meterflow.operators.runs import period_runs
 from meterflow.schema import NORMAL_PERIODS
 
 
-def fuel_periods(facts: DataFrame) -> DataFrame:
+def fuel_periods(fact_days: DataFrame) -> DataFrame:
     """The generation_kwh of each fuel in each half hour in which it has facts."""
-    return facts.groupBy("trading_date", "trading_period", "fuel_type").agg(
-        F.sum("generation_kwh").alias("generation_kwh")
-    )
+    return unpack_periods(merge_vectors(fact_days, ["trading_date", "fuel_type"], combine="sum"))
 
 
-def system_periods(facts: DataFrame) -> DataFrame:
+def system_periods(fuels: DataFrame) -> DataFrame:
     """Total, renewable, fossil and wind energy per half hour; wind is null without wind facts."""
     kwh = F.col("generation_kwh")
-    return facts.groupBy("trading_date", "trading_period").agg(
+    return fuels.groupBy("trading_date", "trading_period").agg(
         F.sum(kwh).alias("total_kwh"),
         sum_of_fuels(RENEWABLE, "generation_kwh").alias("renewable_kwh"),
         sum_of_fuels(FOSSIL, "generation_kwh").alias("fossil_kwh"),
@@ -37,10 +35,10 @@ def _real_periods(periods: DataFrame) -> DataFrame:
     return periods.where(F.col("trading_period") <= periods_in_day())
 
 
-def half_hourly_share(facts: DataFrame) -> DataFrame:
+def half_hourly_share(fuels: DataFrame) -> DataFrame:
     """System output and its renewable share on a true time axis."""
     total = F.col("total_kwh")
-    return _real_periods(system_periods(facts)).select(
+    return _real_periods(system_periods(fuels)).select(
         "trading_date",
         "trading_period",
         period_start().alias("period_start"),
@@ -49,12 +47,12 @@ def half_hourly_share(facts: DataFrame) -> DataFrame:
     )
 
 
-def daily_peaks(facts: DataFrame) -> DataFrame:
+def daily_peaks(fuels: DataFrame) -> DataFrame:
     """Each day's peak half hour (the first, if tied), its renewable share and the load factor."""
     period = F.struct("trading_period", "total_kwh", "renewable_kwh")
     height = F.struct(comparable("total_kwh"), -F.col("trading_period"))
     days = (
-        system_periods(facts)
+        system_periods(fuels)
         .groupBy("trading_date")
         .agg(F.max_by(period, height).alias("peak"), F.avg("total_kwh").alias("mean_kwh"))
     )
@@ -69,9 +67,9 @@ def daily_peaks(facts: DataFrame) -> DataFrame:
     )
 
 
-def low_wind_spells(facts: DataFrame, low_share: float = 0.5, min_periods: int = 12) -> DataFrame:
+def low_wind_spells(fuels: DataFrame, low_share: float = 0.5, min_periods: int = 12) -> DataFrame:
     """Unbroken spells with wind under `low_share` of its yearly mean, and what covered them."""
-    windy = _real_periods(system_periods(facts)).where(F.col("wind_kwh").isNotNull())
+    windy = _real_periods(system_periods(fuels)).where(F.col("wind_kwh").isNotNull())
     yearly_mean = F.avg("wind_kwh").over(Window.partitionBy(F.year("trading_date")))
     low = windy.withColumn("is_low", F.col("wind_kwh") < low_share * yearly_mean).where("is_low")
     sums = (F.sum(name).alias(name) for name in ("wind_kwh", "fossil_kwh", "total_kwh"))
@@ -79,9 +77,9 @@ def low_wind_spells(facts: DataFrame, low_share: float = 0.5, min_periods: int =
     return spells.where(F.col("periods") >= min_periods).drop("end_date", "end_period")
 
 
-def intraday_profile(facts: DataFrame) -> DataFrame:
+def intraday_profile(fuels: DataFrame) -> DataFrame:
     """Each fuel's mean output per half hour of a normal day, by season and kind of day."""
-    normal = _real_periods(fuel_periods(facts)).where(periods_in_day() == NORMAL_PERIODS)
+    normal = _real_periods(fuels).where(periods_in_day() == NORMAL_PERIODS)
     day_type = F.when(is_weekend("trading_date"), "weekend").otherwise("weekday")
     return normal.groupBy(
         season("trading_date").alias("season"),
@@ -91,10 +89,10 @@ def intraday_profile(facts: DataFrame) -> DataFrame:
     ).agg(F.count("*").cast("int").alias("days"), mw(F.avg("generation_kwh")).alias("mean_mw"))
 
 
-def duration_curves(facts: DataFrame, step_pct: int = 5) -> DataFrame:
+def duration_curves(fuels: DataFrame, step_pct: int = 5) -> DataFrame:
     """Per year and fuel, the output that is reached or exceeded for each share of the time."""
     curve = Window.partitionBy("trading_year", "fuel_type")
-    outputs = fuel_periods(facts).withColumn("trading_year", F.year("trading_date"))
+    outputs = fuels.withColumn("trading_year", F.year("trading_date"))
     ranked = outputs.withColumns(
         {
             "place": F.row_number().over(curve.orderBy(F.desc("generation_kwh"))),

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import month_of
+from meterflow.operators.joins import join_null_safe
 from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
 from meterflow.plans.staging import dated_days
+from meterflow.runtime import materialize
 from meterflow.schema import READING_KEY, UNIT_DAY
 
 
 def repeated_keys(staged: DataFrame) -> DataFrame:
     """Why natural keys repeat, per month and unit: several_points, revised or merely repeated."""
-    keys = staged.groupBy(*READING_KEY).agg(
+    days = materialize(_days_with_repeats(staged))
+    suspects = join_null_safe(staged, days, UNIT_DAY, "left_semi")
+    keys = suspects.groupBy(*READING_KEY).agg(
         F.count("*").alias("copies"),
         (F.min("poc_code") != F.max("poc_code")).alias("several_points"),
         F.min("generation_kwh").alias("lowest_kwh"),
@@ -35,6 +39,13 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
     )
 
 
+def _days_with_repeats(staged: DataFrame) -> DataFrame:
+    """The unit days that have more rows than periods. Only they need grouping period by period."""
+    has_repeats = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, trading_period)))")
+    days = staged.groupBy(*UNIT_DAY).agg(has_repeats.alias("has_repeats"))
+    return days.where("has_repeats").select(*UNIT_DAY)
+
+
 def overstated_energy(raw: DataFrame) -> DataFrame:
     """Per month and unit, the keys where a later file lowered the reading but the larger stays."""
     named = dated_days(raw).where(F.col("gen_code").isNotNull())

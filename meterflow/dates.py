@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -60,8 +59,3 @@ HISTORY = DateWindow(date(2018, 1, 1), date(2026, 2, 28))
 def date_prefix(month: str) -> str:
     """What the yyyy-MM-dd text of every date in a yyyyMM month starts with."""
     return f"{month[:4]}-{month[4:]}-"
-
-
-def months_of(dates: Iterable[str]) -> list[str]:
-    """The distinct yyyyMM months of yyyy-MM-dd dates."""
-    return sorted({day[:4] + day[5:7] for day in dates})

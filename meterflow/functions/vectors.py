@@ -7,9 +7,14 @@ from meterflow.functions.energy import is_valid_reading
 from meterflow.schema import PERIOD_COLUMNS
 
 
+def period_cells() -> Column:
+    """The period columns of a wide row as an array."""
+    return F.expr(f"array({', '.join(PERIOD_COLUMNS)})")
+
+
 def valid_cells() -> Column:
     """The day vector of a wide row: its period columns, with null for every invalid value."""
-    return F.transform(F.array(*PERIOD_COLUMNS), lambda kwh: F.when(is_valid_reading(kwh), kwh))
+    return F.transform(period_cells(), lambda kwh: F.when(is_valid_reading(kwh), kwh))
 
 
 def slot_count(vector: Column | str) -> Column:

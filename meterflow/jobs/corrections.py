@@ -4,10 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from meterflow import schema
-from meterflow.jobs.loads import load_facts
-from meterflow.operators.joins import replace_by_key
-from meterflow.plans.facts import build_facts, raised_facts
+from meterflow.jobs.loads import load_facts, upsert_readings
+from meterflow.plans.facts import raised_facts
 from meterflow.plans.staging import days_of_months, stage, staged_rows
 from meterflow.quality.checks import split_rows
 from meterflow.quality.suites import READING_CHECKS
@@ -38,9 +36,7 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, load_id: str
     """
     accepted = screen_corrections(warehouse, corrections, load_id)
     changes = _log_changes(warehouse, accepted, load_id)
-    stored = warehouse.facts.read_partitions(partition_values(changes, "trading_date"))
-    merged = replace_by_key(stored, changes.drop("old_kwh"), schema.READING_KEY)
-    warehouse.facts.replace_partitions(merged)
+    upsert_readings(warehouse, changes)
     return changes
 
 
@@ -62,5 +58,5 @@ def rerun_corrected_months(
 def _log_changes(warehouse: Warehouse, staged: DataFrame, load_id: str) -> DataFrame:
     """Record which facts of `staged` are new or raised, before the stored ones are replaced."""
     stored = warehouse.facts.read_partitions(partition_values(staged, "trading_date"))
-    warehouse.fact_changes.write_partition(load_id, raised_facts(stored, build_facts(staged)))
+    warehouse.fact_changes.write_partition(load_id, raised_facts(stored, staged))
     return warehouse.fact_changes.read_partitions([load_id]).drop("load_id")

@@ -12,29 +12,53 @@ from meterflow.plans.staging import dated_days, staged_rows, undated_rows
 from meterflow.quality.checks import ALL_CHECKS, Policy
 from meterflow.quality.suites import CHECKS_BY_TABLE, check_report
 from meterflow.runtime import materialize, run_together
-from meterflow.sources.table import Table
+from meterflow.schema import READING_KEY, UNIT_ATTRIBUTES
+from meterflow.sources.table import Expand, Table, partition_values
 from meterflow.sources.warehouse import Warehouse
 
 
-def load_staging(warehouse: Warehouse, raw: DataFrame, window: DateWindow | None = None) -> None:
-    """Stage the raw rows of a window. Dates that get rows lose their old ones; the rest stay."""
-    warehouse.staging.replace_partitions(dated_days(raw, window), staged_rows)
+def load_staging(
+    warehouse: Warehouse, raw: DataFrame, window: DateWindow | None = None, clear: bool = False
+) -> None:
+    """Stage the raw rows of a window. Dates that get rows lose their old ones.
 
+    The window's other dates stay as they are, unless `clear` is set.
+    """
+    _load_dates(warehouse.staging, dated_days(raw, window), staged_rows, window, clear)
 
-def quarantine_undated_rows(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Set aside the raw rows that no window will ever stage."""
-    warehouse.undated_rows.replace_partitions(undated_rows(raw))
+
+def load_facts(
+    warehouse: Warehouse, staged: DataFrame, window: DateWindow | None = None, clear: bool = False
+) -> None:
+    """Replace the facts of a window's dates in `staged`, which must hold all rows of those dates.
+
+    With `clear`, the window's dates that were withdrawn from the source disappear too.
+    """
+    days = fact_days(staged.where(window.contains()) if window else staged)
+    _load_dates(warehouse.facts, days, fact_rows, window, clear)
+
+
+def _load_dates(
+    table: Table, days: DataFrame, expand: Expand, window: DateWindow | None, clear: bool
+) -> None:
+    if not clear:
+        table.replace_partitions(days, expand)
+    elif window:
+        table.reload_partitions(map(str, window.dates()), days, expand)
+    else:
+        raise ValueError("only a window of dates can be cleared")
 
 
-def load_facts(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Replace the facts of the dates in `staged`, which must hold all rows of those dates."""
-    warehouse.facts.replace_partitions(fact_days(staged), fact_rows)
+def upsert_readings(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Let valid readings compete with the stored facts. Only their dates are read and rewritten."""
+    columns = [*READING_KEY, *UNIT_ATTRIBUTES, "generation_kwh"]
+    stored = warehouse.facts.read_partitions(partition_values(readings, "trading_date"))
+    load_facts(warehouse, stored.select(columns).union(readings.select(columns)))
 
 
-def reload_fact_window(warehouse: Warehouse, staged: DataFrame, window: DateWindow) -> None:
-    """Replace all facts of a window, so that dates withdrawn from the source disappear too."""
-    days = fact_days(staged.where(window.contains()))
-    warehouse.facts.reload_partitions(map(str, window.dates()), days, fact_rows)
+def quarantine_undated_rows(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Set aside the raw rows that no window will ever stage."""
+    warehouse.undated_rows.replace_partitions(undated_rows(raw))
 
 
 def rebuild_plants(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -42,9 +66,9 @@ def rebuild_plants(warehouse: Warehouse, staged: DataFrame) -> None:
     warehouse.plants.overwrite(plants.latest_state(staged))
 
 
-def upsert_plants(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Merge the states of newly staged rows into the dimension; return it with each outcome."""
-    merged = materialize(plants.merge_states(warehouse.plants.read(), plants.latest_state(staged)))
+def upsert_plants(warehouse: Warehouse, states: DataFrame) -> DataFrame:
+    """Merge the units' newly seen `states` into the dimension; return it with each outcome."""
+    merged = materialize(plants.merge_states(warehouse.plants.read(), states))
     warehouse.plants.overwrite(merged)
     return merged
 
@@ -54,9 +78,13 @@ def rebuild_plant_history(warehouse: Warehouse, staged: DataFrame) -> None:
     warehouse.plant_history.overwrite(plants.attribute_history(staged))
 
 
-def rebuild_summary(warehouse: Warehouse) -> None:
-    """Replace the unit-month summary. This is the marts' only scan of the fact table."""
-    warehouse.unit_months.overwrite(marts.unit_months(warehouse.facts.read()))
+def load_summary(warehouse: Warehouse, months: Sequence[str] | None = None) -> None:
+    """Replace the unit-month summary, or only its `months`: the marts' only scan of the facts."""
+    if months is None:
+        warehouse.unit_months.overwrite(marts.unit_months(warehouse.facts.read()))
+    else:
+        summary = marts.unit_months(warehouse.facts.read_months(months))
+        warehouse.unit_months.reload_partitions(months, summary)
 
 
 def mart_plans(warehouse: Warehouse) -> dict[Table, Callable[[DataFrame], DataFrame]]:
@@ -69,30 +97,22 @@ def mart_plans(warehouse: Warehouse) -> dict[Table, Callable[[DataFrame], DataFr
     }
 
 
-def rebuild_mart(warehouse: Warehouse, mart: Table) -> None:
-    """Replace one mart in full, from the stored summary."""
-    mart.overwrite(mart_plans(warehouse)[mart](warehouse.unit_months.read()))
-
-
-def rebuild_marts(warehouse: Warehouse) -> None:
-    """Replace the summary and then all four marts."""
-    rebuild_summary(warehouse)
-    steps = (partial(rebuild_mart, warehouse, mart) for mart in mart_plans(warehouse))
-    run_together(warehouse.spark, *steps)
-
+def load_mart(warehouse: Warehouse, mart: Table, months: Sequence[str] | None = None) -> None:
+    """Replace a mart from the stored summary: only its `months`, if it is kept by month."""
+    plan, summary = mart_plans(warehouse)[mart], warehouse.unit_months
+    if months is None or mart.partition_by != "trading_month":
+        mart.overwrite(plan(summary.read()))
+    else:
+        mart.reload_partitions(months, plan(summary.read_partitions(months)))
 
-def refresh_mart_months(warehouse: Warehouse, months: Sequence[str]) -> None:
-    """Bring the marts to the state of a full rebuild, reading only the facts of `months`."""
-    summary = warehouse.unit_months
-    summary.reload_partitions(months, marts.unit_months(warehouse.facts.read_months(months)))
 
-    def refresh(mart: Table, plan: Callable[[DataFrame], DataFrame]) -> None:
-        if mart.partition_by == "trading_month":
-            mart.reload_partitions(months, plan(summary.read_partitions(months)))
-        else:
-            rebuild_mart(warehouse, mart)
+def load_marts(warehouse: Warehouse, months: Sequence[str] | None = None) -> None:
+    """Rebuild the summary and the four marts.
 
-    steps = (partial(refresh, mart, plan) for mart, plan in mart_plans(warehouse).items())
+    If only the facts of `months` have changed, reading those gives the same marts.
+    """
+    load_summary(warehouse, months)
+    steps = (partial(load_mart, warehouse, mart, months) for mart in mart_plans(warehouse))
     run_together(warehouse.spark, *steps)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import month_of
-from meterflow.operators.reshape import pack_periods, spread_periods
+from meterflow.operators.reshape import merge_vectors, spread_periods
 from meterflow.runtime import materialize, run_together
 from meterflow.schema import STAGING, UNIT_ATTRIBUTES, UNIT_DAY
 from meterflow.sources.warehouse import Warehouse
@@ -61,7 +61,7 @@ def compact_staging(warehouse: Warehouse) -> DataFrame:
     return after.drop("checksum")
 
 
-def export_facts(facts: DataFrame, path: str) -> None:
-    """Publish facts as monthly wide CSV: one row per unit and date, and per set of its codes."""
-    days = pack_periods(facts, [*UNIT_DAY, *UNIT_ATTRIBUTES])
-    write_export(spread_periods(days).withColumn("trading_month", month_of("trading_date")), path)
+def export_fact_days(days: DataFrame, path: str) -> None:
+    """Publish `fact_days` as monthly wide CSV: one row per unit, date and set of its codes."""
+    wide = spread_periods(merge_vectors(days, [*UNIT_DAY, *UNIT_ATTRIBUTES]))
+    write_export(wide.withColumn("trading_month", month_of("trading_date")), path)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from meterflow.dates import HISTORY, DateWindow
 from meterflow.functions.calendar import utc_date
 from meterflow.jobs import corrections, ingest, loads, maintenance, refresh
+from meterflow.jobs.refresh import RunOptions
 from meterflow.jobs.resume import resumable_backfill
 from meterflow.jobs.runs import ChecksFailed
-from meterflow.plans.facts import build_facts
+from meterflow.plans.facts import fact_days
 from meterflow.plans.marts import reading_totals, summarise_staged
+from meterflow.plans.plants import latest_raw_state
 from meterflow.plans.staging import stage
 from meterflow.quality.checks import ALL_CHECKS, Policy
 from meterflow.quality.suites import STAGING_CHECKS, check_report
@@ -30,6 +32,7 @@ from meterflow.sources.table import Table, partition_values
 from meterflow.sources.warehouse import Warehouse
 from meterflow.sources.wide_csv import bad_lines, parse_lines, read_export
 
+RUN_DATE = date(2024, 4, 15)
 MARCH_2024 = DateWindow(date(2024, 3, 1), date(2024, 3, 31))
 FEBRUARY_TO_MARCH_2024 = DateWindow(date(2024, 2, 1), date(2024, 3, 31))
 FEBRUARY_TO_APRIL_2024 = DateWindow(date(2024, 2, 1), date(2024, 4, 30))
@@ -108,7 +111,7 @@ def build_generation_fact(
 ) -> DataFrame:
     """The fact table of the staged readings, written and checked."""
     warehouse = Warehouse.scratch(spark)
-    loads.load_facts(warehouse, read_staged(spark, data_dir).where(window.contains()))
+    loads.load_facts(warehouse, read_staged(spark, data_dir), window)
     loads.check_tables(warehouse, warehouse.facts)
     return warehouse.facts.read()
 
@@ -125,7 +128,8 @@ def upsert_plant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of the staged readings after the raw rows' states are merged into it."""
     warehouse = Warehouse.scratch(spark)
     loads.rebuild_plants(warehouse, read_staged(spark, data_dir))
-    return loads.upsert_plants(warehouse, stage(read_raw(spark, data_dir))).drop("first_date")
+    incoming = latest_raw_state(read_raw(spark, data_dir))
+    return loads.upsert_plants(warehouse, incoming).drop("first_date")
 
 
 def plant_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,10 +211,10 @@ def backfill_files_to_marts(
     return warehouse.monthly.read()
 
 
-def monthly_refresh(
-    spark: SparkSession, data_dir: str, run_date: date = date(2024, 4, 15)
-) -> DataFrame:
-    """The renewable mart after the scheduled run on a warehouse that holds the staged readings."""
+def _before_refresh(
+    spark: SparkSession, data_dir: str, run_date: date
+) -> tuple[Warehouse, LandingFolder]:
+    """A warehouse with the staged readings and their facts, and the files published so far."""
     warehouse, landing = Warehouse.scratch(spark), LandingFolder.scratch(spark)
     staged, (versions, lines) = read_staged(spark, data_dir), read_catalogue(spark, data_dir)
     run_together(
@@ -219,15 +223,34 @@ def monthly_refresh(
         partial(loads.load_facts, warehouse, staged),
         partial(landing.land, versions.where(utc_date("published_at") < run_date), lines),
     )
+    return warehouse, landing
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The renewable mart after the scheduled run on a warehouse that holds the staged readings."""
+    warehouse, landing = _before_refresh(spark, data_dir, run_date)
     refresh.refresh_last_month(spark, run_date, landing.path, warehouse.root)
     return warehouse.renewable.read()
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The seasonal mart after a scheduled run that read only its own month of the history."""
+    warehouse, landing = _before_refresh(spark, data_dir, run_date)
+    run_together(
+        spark,
+        partial(loads.rebuild_plants, warehouse, read_staged(spark, data_dir)),
+        partial(loads.load_marts, warehouse),
+    )
+    options = RunOptions(incremental=True)
+    refresh.refresh_last_month(spark, run_date, landing.path, warehouse.root, options)
+    return warehouse.seasonal.read()
+
+
 def gated_refresh(spark: SparkSession, data_dir: str, window: DateWindow = MARCH_2024) -> DataFrame:
     """The outcome of each published table in a run where failed checks stop the later layers."""
     warehouse = Warehouse.scratch(spark)
     with suppress(ChecksFailed):
-        refresh.run_window(warehouse, read_raw(spark, data_dir), window, blocking=True)
+        refresh.run_window(warehouse, read_raw(spark, data_dir), window, RunOptions(blocking=True))
     return warehouse.run_outcomes.read().where(F.col("asset") != warehouse.unit_months.name)
 
 
@@ -264,7 +287,7 @@ def clear_and_reload_facts(
     """The facts per date after a whole window was replaced by the facts of the raw rows."""
     warehouse = Warehouse.scratch(spark)
     loads.load_facts(warehouse, read_staged(spark, data_dir))
-    loads.reload_fact_window(warehouse, stage(read_raw(spark, data_dir), window), window)
+    loads.load_facts(warehouse, stage(read_raw(spark, data_dir), window), window, clear=True)
     per_date = reading_totals(warehouse.facts.read(), "trading_date")
     return per_date.selectExpr("trading_date", "row_count AS fact_rows", "units", "total_kwh")
 
@@ -275,11 +298,11 @@ def refresh_changed_mart_months(
     """The monthly mart after only the months touched by a window of raw rows were refreshed."""
     warehouse, batch = Warehouse.scratch(spark), stage(read_raw(spark, data_dir), window)
     loads.load_facts(warehouse, read_staged(spark, data_dir))
-    loads.rebuild_marts(warehouse)
+    loads.load_marts(warehouse)
 
     loads.load_facts(warehouse, batch)
     months = partition_values(batch, "trading_month")
-    loads.refresh_mart_months(warehouse, months)
+    loads.load_marts(warehouse, months)
     refreshed = F.col("trading_month").isin(months)
     return warehouse.monthly.read().drop("total_gwh").withColumn("refreshed", refreshed)
 
@@ -322,5 +345,5 @@ def compact_staging_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts as they read back from their export to monthly wide CSV."""
     path = scratch_folder(spark, "export")
-    maintenance.export_facts(build_facts(read_staged(spark, data_dir)), path)
+    maintenance.export_fact_days(fact_days(read_staged(spark, data_dir)), path)
     return read_export(spark, path)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.models import anomalies, forecast, fuels, shapes, trends
-from meterflow.plans.facts import build_facts
+from meterflow.plans.facts import FUEL, day_totals, fact_days
 from meterflow.plans.marts import fuel_days
 from meterflow.plans.unit_days import known_fuel, staged_unit_days
 from meterflow.sources.inputs import read_staged
@@ -15,7 +15,7 @@ HOLD_OUT_FROM = date(2023, 7, 1)
 
 
 def _fuel_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fuel_days(build_facts(read_staged(spark, data_dir), ["fuel_type"]))
+    return fuel_days(day_totals(fact_days(read_staged(spark, data_dir), FUEL)))
 
 
 def fuel_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:

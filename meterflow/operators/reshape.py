@@ -27,7 +27,7 @@ def pack_periods(readings: DataFrame, keys: Sequence[str], *extra: Column) -> Da
     alongside. This happens before the shuffle, so any number of copies of one key leave a task as
     a single row.
     """
-    slot = "max(if(trading_period = {period}, generation_kwh, null))"
+    slot = "max(generation_kwh) FILTER (WHERE trading_period = {period})"
     return readings.groupBy(*keys).agg(_vector_of(slot), *extra)
 
 

@@ -29,21 +29,14 @@ def best_values(largest: Column, tie_break: Sequence[str]) -> Column:
     return F.min_by(F.struct(*tie_break), F.struct(-largest, *nulls_last))
 
 
-def largest_readings(
-    readings: DataFrame, day_keys: Sequence[str], tie_break: Sequence[str]
-) -> DataFrame:
-    """Per `day_keys` and period, the largest reading with its row's `tie_break` columns.
+def settle_rivals(days: DataFrame, day_keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
+    """Day vectors that hold, per `day_keys` and period, only the reading that `keep_best` keeps.
 
-    The result is day vectors in which every key and period is filled exactly once. Unpacked, it
-    equals `keep_best` on the readings, but only day vectors are shuffled and sorted.
-
-    Packing per spelling of the `tie_break` columns already settles every day that has a single
-    spelling, however often it repeats. Only days with rival spellings are cut into their periods,
-    which then compete one by one.
+    `days` has one vector per `day_keys` and spelling of the `tie_break` columns, so copies of a key
+    were merged before the shuffle, however many there were. A day with a single spelling is settled
+    already. Only days with rival spellings are cut into their periods, which compete one by one.
     """
-    spellings = pack_periods(readings, [*day_keys, *tie_break]).withColumn(
-        "contested", F.count("*").over(Window.partitionBy(*day_keys)) > 1
-    )
+    spellings = days.withColumn("contested", F.count("*").over(Window.partitionBy(*day_keys)) > 1)
     single_periods = F.transform("readings", lambda kwh: F.array(kwh))
     cut = F.when(F.col("contested"), single_periods).otherwise(F.array("readings"))
     pieces = spellings.select(*day_keys, *tie_break, F.posexplode(cut).alias("offset", "piece"))
@@ -51,3 +44,13 @@ def largest_readings(
     winners = keep_best(filled, [*day_keys, "offset"], F.col("piece")[0], tie_break)
     padding = F.array_repeat(F.lit(None).cast("double"), F.col("offset"))
     return winners.select(*day_keys, *tie_break, F.concat(padding, "piece").alias("readings"))
+
+
+def largest_readings(
+    readings: DataFrame, day_keys: Sequence[str], tie_break: Sequence[str]
+) -> DataFrame:
+    """Per `day_keys` and period, the largest reading with its row's `tie_break` columns.
+
+    Unpacked, the result equals `keep_best` on the readings, but only day vectors are shuffled.
+    """
+    return settle_rivals(pack_periods(readings, [*day_keys, *tie_break]), day_keys, tie_break)

@@ -7,17 +7,20 @@ site and technology, so the result does not depend on the order of the rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import schema
 from meterflow.functions.calendar import month_of
 from meterflow.functions.text import surrogate_key
+from meterflow.functions.vectors import slot_sum
 from meterflow.operators.joins import join_null_safe
-from meterflow.operators.reshape import unpack_periods
-from meterflow.operators.selection import largest_readings
+from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
+from meterflow.operators.selection import largest_readings, settle_rivals
 from meterflow.schema import READING_KEY, UNIT_ATTRIBUTES, UNIT_DAY
 
+FUEL, FUEL_AND_SITE = UNIT_ATTRIBUTES[:1], UNIT_ATTRIBUTES[:2]
+
 
 def fact_days(staged: DataFrame, attributes: Sequence[str] = UNIT_ATTRIBUTES) -> DataFrame:
     """The facts of staged readings as day vectors.
@@ -25,25 +28,43 @@ def fact_days(staged: DataFrame, attributes: Sequence[str] = UNIT_ATTRIBUTES) ->
     `attributes` may be any leading part of the tie-break order. The ones left out cannot change
     the values of the ones kept, and their columns are then not read at all.
     """
-    if tuple(attributes) != UNIT_ATTRIBUTES[: len(attributes)]:
-        raise ValueError(f"attributes must be a leading part of {UNIT_ATTRIBUTES}")
-    return largest_readings(staged, UNIT_DAY, attributes)
+    return largest_readings(staged, UNIT_DAY, _leading(attributes))
+
+
+def raw_fact_days(days: DataFrame, attributes: Sequence[str] = UNIT_ATTRIBUTES) -> DataFrame:
+    """The `fact_days` of rows that are day vectors already, such as dated raw rows."""
+    spellings = merge_vectors(days, [*UNIT_DAY, *attributes])
+    return settle_rivals(spellings, UNIT_DAY, _leading(attributes))
+
 
+def day_totals(days: DataFrame) -> DataFrame:
+    """`fact_days` with trading_month and with each vector summed into one generation_kwh."""
+    return days.withColumns(
+        {"trading_month": month_of("trading_date"), "generation_kwh": slot_sum("readings")}
+    ).drop("readings")
 
-def fact_rows(days: DataFrame) -> DataFrame:
-    """The fact rows of `fact_days`, under an id that is stable across runs."""
+
+def fact_rows(days: DataFrame, *extra: Column) -> DataFrame:
+    """The fact rows of `fact_days`, under an id that is stable across runs, plus `extra`."""
     readings = unpack_periods(days.withColumn("trading_month", month_of("trading_date")))
     facts = readings.withColumn("generation_id", surrogate_key(*READING_KEY))
-    return facts.select(*(name for name in schema.FACTS.names if name in facts.columns))
+    return facts.select(*schema.FACTS.names, *extra)
 
 
-def build_facts(staged: DataFrame, attributes: Sequence[str] = UNIT_ATTRIBUTES) -> DataFrame:
+def build_facts(staged: DataFrame) -> DataFrame:
     """The facts of staged readings, one row each."""
-    return fact_rows(fact_days(staged, attributes))
+    return fact_rows(fact_days(staged))
+
+
+def raised_facts(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The facts of `staged` that are new or strictly above the `stored` ones, with old_kwh."""
+    old = pack_periods(stored, UNIT_DAY).withColumnRenamed("readings", "old_readings")
+    days = join_null_safe(fact_days(staged), old, UNIT_DAY, "left")
+    old_kwh = F.element_at("old_readings", F.col("trading_period")).alias("old_kwh")
+    return fact_rows(days, old_kwh).where("old_kwh IS NULL OR generation_kwh > old_kwh")
 
 
-def raised_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming facts that are new or strictly larger than the stored ones, with old_kwh."""
-    old = stored.select(*READING_KEY, F.col("generation_kwh").alias("old_kwh"))
-    compared = join_null_safe(incoming, old, READING_KEY, "left")
-    return compared.where("old_kwh IS NULL OR generation_kwh > old_kwh")
+def _leading(attributes: Sequence[str]) -> Sequence[str]:
+    if tuple(attributes) != UNIT_ATTRIBUTES[: len(attributes)]:
+        raise ValueError(f"attributes must be a leading part of {UNIT_ATTRIBUTES}")
+    return attributes

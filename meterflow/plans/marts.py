@@ -14,15 +14,15 @@ from meterflow.functions.calendar import month_start, season
 from meterflow.functions.energy import comparable, gwh, percent, sum_of_fuels
 from meterflow.functions.fuel import RENEWABLE
 from meterflow.operators.ranking import rank_within
-from meterflow.plans.facts import build_facts
+from meterflow.plans.facts import FUEL_AND_SITE, day_totals, fact_days
 
 # Totals are compared in watt-hours, so a band of this width holds at most a million of them.
 _RANK_BAND_KWH = 1000.0
 
 
-def unit_months(facts: DataFrame) -> DataFrame:
-    """Energy per month, fuel, site and unit. Bit n of day_mask says that day n has facts."""
-    return facts.groupBy("trading_month", "fuel_type", "site_code", "gen_code").agg(
+def unit_months(facts: DataFrame, attributes: Sequence[str] = FUEL_AND_SITE) -> DataFrame:
+    """Energy per month, unit and `attributes`. Bit n of day_mask says that day n has facts."""
+    return facts.groupBy("trading_month", *attributes, "gen_code").agg(
         F.sum("generation_kwh").alias("total_kwh"),
         F.expr("bit_or(shiftleft(1L, day(trading_date)))").alias("day_mask"),
         F.min("trading_date").alias("first_date"),
@@ -30,9 +30,9 @@ def unit_months(facts: DataFrame) -> DataFrame:
     )
 
 
-def summarise_staged(staged: DataFrame) -> DataFrame:
+def summarise_staged(staged: DataFrame, attributes: Sequence[str] = FUEL_AND_SITE) -> DataFrame:
     """The `unit_months` of staged readings, for when no fact table is stored."""
-    return unit_months(build_facts(staged, ("fuel_type", "site_code")))
+    return unit_months(day_totals(fact_days(staged, attributes)), attributes)
 
 
 def reading_totals(readings: DataFrame, *keys: str) -> DataFrame:

@@ -45,7 +45,9 @@ FUELS_ARE_MAPPED = TableCheck(
 STAGING_CHECKS = (
     *READING_CHECKS,
     TableCheck("row_count_sanity", f"count(*) >= {MIN_ROWS}"),
-    TableCheck("all_trading_periods_present", f"count(DISTINCT trading_period) >= {NORMAL_PERIODS}"),
+    TableCheck(
+        "all_trading_periods_present", f"count(DISTINCT trading_period) >= {NORMAL_PERIODS}"
+    ),
     FUELS_ARE_MAPPED,
 )
 FACT_CHECKS = (

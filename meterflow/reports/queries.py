@@ -1,9 +1,11 @@
 """The dashboard's figures, computed from a folder of delivered tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators.reshape import unpack_periods
-from meterflow.plans.facts import fact_days
+from meterflow.plans.facts import FUEL, FUEL_AND_SITE, fact_days
 from meterflow.plans.marts import summarise_staged
 from meterflow.plans.plants import latest_state, with_current_plant
 from meterflow.reports import dashboard
@@ -11,8 +13,8 @@ from meterflow.schema import READING_KEY
 from meterflow.sources.inputs import read_staged
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarise_staged(read_staged(spark, data_dir))
+def _summary(spark: SparkSession, data_dir: str, attributes: Sequence[str] = FUEL) -> DataFrame:
+    return summarise_staged(read_staged(spark, data_dir), attributes)
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def fuel_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sites with the largest output."""
-    return dashboard.largest_sites(_summary(spark, data_dir))
+    return dashboard.largest_sites(_summary(spark, data_dir, FUEL_AND_SITE))
 
 
 def fuel_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +54,18 @@ def renewable_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_fuel_decline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites whose output from a fuel shrinks year after year."""
-    return dashboard.site_decline(_summary(spark, data_dir))
+    return dashboard.site_decline(_summary(spark, data_dir, FUEL_AND_SITE))
 
 
 def dashboard_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of the year, season and fuel filters."""
-    return dashboard.subtotals(_summary(spark, data_dir))
+    return dashboard.subtotals(_summary(spark, data_dir, FUEL_AND_SITE))
 
 
 def facts_with_current_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its unit's present site, fuel and technology."""
     staged = read_staged(spark, data_dir)
-    days = with_current_plant(fact_days(staged, ["fuel_type"]), latest_state(staged))
+    days = with_current_plant(fact_days(staged, FUEL), latest_state(staged))
     return unpack_periods(days).select(
         *READING_KEY,
         "generation_kwh",

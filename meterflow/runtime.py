@@ -1,8 +1,11 @@
 """Helpers that jobs share: scratch space, cutting lineage and running steps side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +16,11 @@ from pyspark.sql.types import StructType
 
 from meterflow.sources.filesystem import Folder
 
+_MAX_STEPS_AT_ONCE = 16
+
+_settings_lock = threading.Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -37,7 +45,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
-    The result survives the loss of any executor, has no lineage and has a known size.
+    The result survives the loss of any executor and has no lineage. Its size is known, so Spark
+    broadcasts it in a join exactly when it is small enough.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
@@ -51,13 +60,43 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Apply a setting for the length of the block, unless the session has a value of its own.
+
+    Blocks in several threads may overlap. The last one to end leaves the session as it was.
+    """
+    setting = (spark, key)
+    with _settings_lock:
+        applies = setting in _blocks_using or spark.conf.get(key, None) is None
+        if applies:
+            _blocks_using[setting] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if applies:
+            with _settings_lock:
+                _blocks_using[setting] -= 1
+                if not _blocks_using[setting]:
+                    del _blocks_using[setting]
+                    spark.conf.unset(key)
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts a step in the caller's job group; the block awaits them all."""
+    with ThreadPoolExecutor(_MAX_STEPS_AT_ONCE) as pool:
+        yield lambda step, *args: pool.submit(inheritable_thread_target(spark)(step), *args)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
     Every step gets to finish. Failures are raised afterwards, several of them as one group.
     """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with side_by_side(spark) as start:
+        futures = [start(step) for step in steps]
     errors = [future.exception() for future in futures if future.exception()]
     if len(errors) > 1:
         raise ExceptionGroup("several steps failed", errors)

@@ -1,6 +1,7 @@
 """Column names and schemas of the warehouse layers."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -64,6 +65,9 @@ STAGING = struct(
 )
 CORRECTIONS = struct(*struct(batch_id=BIGINT, received_at=TIMESTAMP), *STAGING)
 REJECTED_CORRECTIONS = struct(*CORRECTIONS, failed_checks=TEXT)
+DAY_VECTORS = struct(
+    trading_month=TEXT, trading_date=DATE, gen_code=TEXT, fuel_type=TEXT, readings=ArrayType(DOUBLE)
+)
 
 FACTS = struct(
     generation_id=TEXT,
@@ -100,7 +104,6 @@ UNIT_MONTHS = struct(
     first_date=DATE,
     last_date=DATE,
 )
-FUEL_DAYS = struct(trading_month=TEXT, trading_date=DATE, fuel_type=TEXT, total_kwh=DOUBLE)
 MONTHLY_MART = struct(
     trading_month=TEXT, fuel_type=TEXT, total_kwh=DOUBLE, total_gwh=DOUBLE, active_generators=BIGINT
 )

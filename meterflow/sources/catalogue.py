@@ -1,5 +1,7 @@
 """The publisher's catalogue: versions of files (source_files) and their lines (file_lines)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +20,30 @@ def is_correction_file() -> Column:
     return F.col("file_name").contains("_rev")
 
 
+def _version_no() -> Column:
+    return F.row_number().over(Window.partitionBy("file_name").orderBy("published_at", "file_id"))
+
+
 def numbered_versions(versions: DataFrame) -> DataFrame:
     """The versions of monthly files, with version_no in order of publication and their count."""
-    same_name = Window.partitionBy("file_name")
-    return versions.where(F.col("file_name").endswith(FILE_SUFFIX)).withColumns(
-        {
-            "version_no": F.row_number().over(same_name.orderBy("published_at", "file_id")),
-            "versions": F.count("*").over(same_name).cast("int"),
-        }
+    count = F.count("*").over(Window.partitionBy("file_name")).cast("int")
+    monthly = versions.where(F.col("file_name").endswith(FILE_SUFFIX))
+    return monthly.withColumns({"version_no": _version_no(), "versions": count})
+
+
+def landing_outcomes(versions: DataFrame, taken: Sequence[str], suffix: str) -> DataFrame:
+    """What becomes of each version when it is offered to a folder that holds the `taken` names.
+
+    It is `ignored` unless its name ends in `suffix`, `already_landed` if the name is taken or was
+    published earlier, and otherwise `landed`.
+    """
+    name = F.col("file_name")
+    outcome = (
+        F.when(~name.endswith(suffix), "ignored")
+        .when(name.isin(*taken) | (_version_no() > 1), "already_landed")
+        .otherwise("landed")
     )
+    return versions.select("file_id", "file_name", outcome.alias("outcome"))
 
 
 def first_versions(versions: DataFrame) -> DataFrame:

@@ -4,17 +4,26 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# By default Spark skips a new file whose modification time is a week behind that of the newest.
+_ANY_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes up every new file once, however old its modification time is."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, max_files_per_batch).schema(schema).parquet(path)
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:

@@ -36,12 +36,18 @@ class Folder:
         """Whether any entry matches a glob pattern."""
         return bool(self._fs.globStatus(self._at(glob)))
 
-    def names(self, subfolder: str = "") -> list[str]:
+    def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""
-        if not self.exists(subfolder):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(subfolder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(""))
+
+    def any_name(self, subfolder: str) -> str | None:
+        """The name of one such entry of a subfolder, None if there is none."""
+        return next(self._visible_names(subfolder), None)
+
+    def _visible_names(self, subfolder: str) -> Iterator[str]:
+        entries = self._fs.listStatus(self._at(subfolder)) if self.exists(subfolder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> None:
         """Create the folder and its parents, unless they exist."""

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from meterflow.functions.text import BYTE_ORDER_MARK
 from meterflow.runtime import local_rows, scratch_folder
 from meterflow.schema import BIGINT, BOOLEAN, TEXT, struct
-from meterflow.sources.catalogue import FILE_SUFFIX, HEADER_LINE
+from meterflow.sources.catalogue import FILE_SUFFIX, HEADER_LINE, landing_outcomes
+from meterflow.sources.feeds import file_stream
 from meterflow.sources.filesystem import Folder
 
 # About 128 MB of text.
@@ -27,7 +28,6 @@ LINES_PER_PART = 250_000
 _HEAD_PART = "head"
 # Without the suffix's underscore, which is escaped in a name that starts with it.
 _GLOB = "*" + FILE_SUFFIX.lstrip("_")
-_OUTCOMES = struct(file_id=BIGINT, file_name=TEXT, outcome=TEXT)
 _TEXT_ROWS = struct(
     file_name=TEXT,
     starts_file=BOOLEAN,
@@ -57,26 +57,16 @@ class LandingFolder:
         return [name for name in map(unquote, self.folder.names()) if name.endswith(FILE_SUFFIX)]
 
     def land(self, versions: DataFrame, lines: DataFrame, suffix: str = FILE_SUFFIX) -> DataFrame:
-        """Offer `versions` in order of publication and return each one's outcome.
+        """Write the `versions` whose names are new and end in `suffix`; return each one's outcome.
 
-        A version is `ignored` unless its name ends in `suffix`, `already_landed` if the name is
-        taken, and otherwise `landed`. A file appears by a rename, so it is never seen half written.
+        A file appears by a rename, so it is never seen half written.
         """
-        taken = set(map(unquote, self.folder.names()))
-        arriving, outcomes = {}, []
-        offers = versions.select("published_at", "file_id", "file_name")
-        for _, file_id, name in offers.orderBy("published_at", "file_id").collect():
-            if not name.endswith(suffix):
-                outcome = "ignored"
-            elif name in taken:
-                outcome = "already_landed"
-            else:
-                outcome, arriving[file_id] = "landed", name
-                taken.add(name)
-            outcomes.append((file_id, name, outcome))
+        outcomes = landing_outcomes(versions, list(map(unquote, self.folder.names())), suffix)
+        # One row per file to be renamed; its lines stay on the executors.
+        arriving = dict(outcomes.where("outcome = 'landed'").drop("outcome").collect())
         if arriving:
             self._write(arriving, lines.where(F.col("file_id").isin(*arriving)))
-        return local_rows(self.spark, outcomes, _OUTCOMES)
+        return outcomes
 
     def read_lines(self, names: Sequence[str] | None = None) -> DataFrame:
         """Columns file_name, is_header and line_text of the given monthly files, or of all."""
@@ -86,10 +76,8 @@ class LandingFolder:
     def stream_text(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The monthly files as a stream; `mark_headers` turns each of its batches into lines."""
         self.folder.create()
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return _monthly_text(reader.text(f"{self.path}/{_GLOB}"))
+        reader = file_stream(self.spark, max_files_per_batch)
+        return _monthly_text(reader.text(f"{self.path}/{_GLOB}", recursiveFileLookup=True))
 
     def sizes(self) -> DataFrame:
         """Per monthly file with lines: line_count and char_count, without line breaks."""
@@ -155,17 +143,16 @@ def mark_headers(text: DataFrame) -> DataFrame:
     """Turn rows of landed text into lines that know whether they are their file's header.
 
     The header is found by position, as a copy of it further down is a bad line, not a header. Only
-    the text that starts a file is shuffled for this, in groups no larger than one input split.
+    the first input split of each file is shuffled for this, however long the file is.
     """
-    same_split = Window.partitionBy("path", "split_start")
-    is_first = F.col("position") == F.min("position").over(same_split)
+    holds_header = F.col("starts_file") & (F.col("split_start") == 0)
+    is_first = F.col("position") == F.min("position").over(Window.partitionBy("file_name"))
     heads = (
-        text.where("starts_file")
+        text.where(holds_header)
         .withColumn("position", F.monotonically_increasing_id())
-        .select("file_name", (is_first & (F.col("split_start") == 0)).alias("is_header"), "line_text")
+        .select("file_name", is_first.alias("is_header"), "line_text")
     )
-    tails = text.where("NOT starts_file").select("file_name", F.lit(False), "line_text")
-    return heads.union(tails)
+    return heads.union(text.where(~holds_header).select("file_name", F.lit(False), "line_text"))
 
 
 def _stored_name(name: str) -> str:

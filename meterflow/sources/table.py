@@ -1,6 +1,7 @@
 """A Parquet table with a fixed schema and layout."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -9,18 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterflow.dates import DateWindow, date_prefix
-from meterflow.runtime import local_rows, run_together
+from meterflow.runtime import default_setting, local_rows, run_together
 from meterflow.sources.filesystem import Folder
 
 Expand = Callable[[DataFrame], DataFrame]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
-    """The sorted distinct values of a partition column as text: dates, months or file names."""
+    """The sorted distinct values of a calendar column as text: years, months or dates."""
     values = rows.select(column).distinct().selectExpr(f"cast({column} AS string)")
     return sorted(value for (value,) in values.collect())
 
 
+def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep small shuffles spread over all cores.
+
+    Spark sizes tasks by bytes alone, and would leave one task to write a few late readings into
+    hundreds of date folders.
+    """
+    return default_setting(spark, _SMALLEST_TASK, "1k")
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, split by `partition_by` and sorted by `cluster_by` within files.
@@ -40,25 +53,16 @@ class Table:
         """The name under which reports and SQL views refer to the table."""
         return self.path.rsplit("/", 1)[-1]
 
-    @property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
-
-    def _empty(self) -> DataFrame:
-        return local_rows(self.spark, [], self.schema)
-
-    def _scan(self, path: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(path).selectExpr(*self.schema.names)
-
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        return self._scan(self.path) if self._folder.exists() else self._empty()
+        return self._scan(self.path) if self._folder().exists() else self._empty()
 
     def read_partitions(self, patterns: Iterable[str]) -> DataFrame:
         """The partitions whose values match the glob patterns; no other files are even listed."""
         glob = f"{self.partition_by}={{{','.join(patterns)}}}"
-        return self._scan(f"{self.path}/{glob}") if self._folder.has_match(glob) else self._empty()
+        if not self._folder().has_match(glob):
+            return self._empty()
+        return self._scan(f"{self.path}/{glob}")
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
         """The given yyyyMM months of a table that is partitioned by date."""
@@ -68,11 +72,6 @@ class Table:
         """A window of a table that is partitioned by date."""
         return self.read_months(window.months()).where(window.contains(self.partition_by))
 
-    def _partition_folders(self) -> dict[str, str]:
-        prefix = f"{self.partition_by}="
-        names = (name for name in self._folder.names() if name.startswith(prefix))
-        return {unquote(name.removeprefix(prefix)): name for name in names}
-
     def partitions(self) -> list[str]:
         """The values of the stored partitions as text, emptied ones included."""
         return sorted(self._partition_folders())
@@ -94,20 +93,47 @@ class Table:
     ) -> None:
         """As `replace_partitions`, but partitions among `values` that get no rows are emptied.
 
-        Every write names its files anew, so those are the partitions whose files are still there.
+        Every write names its files anew, so those are the partitions where an old file survives.
         """
-        root, folders = self._folder, self._partition_folders()
-        names = [folders[value] for value in values if value in folders]
-        files_before = {name: root.names(name) for name in names}
+        root, folders = self._folder(), self._partition_folders()
+        old_files = {folders[v]: root.any_name(folders[v]) for v in values if v in folders}
         self.replace_partitions(rows, expand)
-        stale = [name for name in names if root.names(name) == files_before[name]]
+        stale = [name for name, file in old_files.items() if file and root.exists(f"{name}/{file}")]
         run_together(self.spark, *(partial(self._write_folder, n, self._empty()) for n in stale))
 
     def write_partition(self, value: str, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, even if there are none."""
         if not value.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a partition label takes letters, digits, - and _, not {value!r}")
-        self._write_folder(f"{self.partition_by}={value}", rows.hint("rebalance"))
+        self._write_folder(f"{self.partition_by}={value}", self._arranged(rows, self.cluster_by))
+
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _partition_folders(self) -> dict[str, str]:
+        prefix = f"{self.partition_by}="
+        names = (name for name in self._folder().names() if name.startswith(prefix))
+        return {unquote(name.removeprefix(prefix)): name for name in names}
+
+    def _empty(self) -> DataFrame:
+        return local_rows(self.spark, [], self.schema)
+
+    def _scan(self, path: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        # Left alone, Spark starts a task of its own to list each date's folder.
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_setting(self.spark, _LISTING_TASKS, cores):
+            return reader.parquet(path).selectExpr(*self.schema.names)
+
+    def _arranged(
+        self, rows: DataFrame, keys: Sequence[str], expand: Expand | None = None
+    ) -> DataFrame:
+        """The rows in file order. A small key gets one task, and a hot one is spread over many."""
+        rows = rows.hint("rebalance", *keys)
+        if expand:
+            rows = expand(rows)
+        order = list(dict.fromkeys([*keys, *self.cluster_by]))
+        return rows.sortWithinPartitions(order) if order else rows
 
     def _write_folder(self, name: str, rows: DataFrame) -> None:
         columns = [column for column in self.schema.names if column != self.partition_by]
@@ -115,17 +141,12 @@ class Table:
 
     def _write(self, rows: DataFrame, expand: Expand | None, overwrite_mode: str) -> None:
         partitioning = [self.partition_by] if self.partition_by else []
-        order = [*partitioning, *self.cluster_by]
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        rows = rows.hint("rebalance", *partitioning)
-        if expand:
-            rows = expand(rows)
-        if order:
-            rows = rows.sortWithinPartitions(*order)
-        (
-            rows.selectExpr(*self.schema.names)
+        writer = (
+            self._arranged(rows, partitioning, expand)
+            .selectExpr(*self.schema.names)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(*partitioning)
-            .parquet(self.path)
         )
+        with writing_many_files(rows.sparkSession) if partitioning else nullcontext():
+            writer.parquet(self.path)

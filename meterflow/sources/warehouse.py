@@ -27,7 +27,6 @@ class Warehouse:
         self.plant_history = self._table("core/dim_plant_history", schema.PLANT_HISTORY)
 
         self.unit_months = self._by_month("marts/agg_unit_month", schema.UNIT_MONTHS)
-        self.fuel_days = self._by_month("marts/agg_fuel_day", schema.FUEL_DAYS)
         self.monthly = self._by_month("marts/mart_generation_monthly", schema.MONTHLY_MART)
         self.renewable = self._by_month("marts/mart_renewable_ratio", schema.RENEWABLE_MART)
         self.ranking = self._by_month("marts/mart_plant_ranking", schema.RANKING_MART)
@@ -52,6 +51,7 @@ class Warehouse:
         self.stream_bad_lines = self._by_load("stream/stream_bad_lines", schema.BAD_LINES)
         self.stream_staging = self._by_date("stream/stream_stg_generation", schema.STAGING)
         self.stream_undated_rows = self._table("stream/stream_undated_rows", schema.RAW)
+        self.stream_days = self._by_load("stream/stream_days", schema.DAY_VECTORS, "trading_month")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -89,6 +89,7 @@ class Warehouse:
     def _by_file(self, path: str, columns: StructType) -> Table:
         return self._table(path, columns, "file_name")
 
-    def _by_load(self, path: str, columns: StructType) -> Table:
+    def _by_load(self, path: str, columns: StructType, *cluster_by: str) -> Table:
         """A table that grows by one partition per load, so a repeated load doubles nothing."""
-        return self._table(path, schema.struct(*columns, load_id=schema.TEXT), "load_id")
+        labelled = schema.struct(*columns, load_id=schema.TEXT)
+        return self._table(path, labelled, "load_id", *cluster_by)

@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schema
-from meterflow.functions.text import parse_date
+from meterflow.functions.text import parse_date, trimmed
+from meterflow.functions.vectors import period_cells
 from meterflow.operators.reshape import spread_periods
-from meterflow.schema import PERIOD_COLUMNS, TEXT_COLUMNS
+from meterflow.schema import TEXT_COLUMNS
 
 # Doubled quotes escape a quote, and white space around a field is part of it.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# A line's period fields are examined as one text, joined by the line break that none can contain.
-_BLANK = r"[\p{IsWhite_Space}&&[^\n]]"
+_BLANKS = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_GOOD_FIELDS = rf"\A(?:{_BLANK}*+(?:{_NUMBER}|NaN)?+{_BLANK}*+\n)*+"
+_READABLE = rf"\A{_BLANKS}(?:{_NUMBER}|NaN)?+{_BLANKS}\z"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -29,19 +29,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     as text and checked first, because a typed CSV scan would turn `abc` into a silent null:
     first_bad_period names the first field that is neither empty, NaN nor a decimal number.
     """
-    data = data_lines(lines)
     # As a generator's output the fields are parsed once, however many filters come to use them.
     fields = F.inline(F.array(F.from_csv("line_text", schema.CSV_FIELDS.toDDL(), _DIALECT)))
-    joined = F.concat(F.array_join(F.array(*PERIOD_COLUMNS), "\n", ""), F.lit("\n"))
-    split = data.select("file_name", "line_text", fields).select(
-        "file_name", "line_text", *TEXT_COLUMNS, joined.alias("numbers")
+    split = data_lines(lines).select("file_name", "line_text", fields)
+    numbers = period_cells()
+    is_bad = F.transform(numbers, lambda text: ~text.rlike(_READABLE))
+    return split.select(
+        "file_name",
+        "line_text",
+        *TEXT_COLUMNS,
+        F.nullifzero(F.array_position(is_bad, True)).cast("int").alias("first_bad_period"),
+        F.transform(numbers, lambda text: trimmed(text).try_cast("double")).alias("readings"),
     )
-    good_fields = F.regexp_count(F.regexp_extract("numbers", _GOOD_FIELDS, 0), F.lit("\n"))
-    all_good = F.col("numbers").rlike(_GOOD_FIELDS + r"\z")
-    readings = F.split(F.regexp_replace("numbers", _BLANK, ""), "\n").try_cast("array<double>")
-    return split.withColumns(
-        {"first_bad_period": F.when(~all_good, good_fields + 1), "readings": readings}
-    ).drop("numbers")
 
 
 def has_bad_number() -> Column:
@@ -80,6 +79,5 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The rows that `write_export` wrote, unchanged."""
     # With a null marker of its own, the reader tells an empty field (null) from "" (empty text).
     options = {"header": True, "lineSep": "\n", "multiLine": True, "nullValue": "\0"}
-    return spark.read.schema(schema.EXPORT).options(**options, **_DIALECT).csv(path).selectExpr(
-        *schema.EXPORT.names
-    )
+    reader = spark.read.schema(schema.EXPORT).options(**options, **_DIALECT)
+    return reader.csv(path).selectExpr(*schema.EXPORT.names)

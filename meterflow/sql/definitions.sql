@@ -59,8 +59,9 @@ typed_rows AS (
         [c FOR c IN cells IF isfinite(c) AND c >= 0] AS valid
     FROM (
         SELECT *,
-            upper(regexp_replace(coalesce(fuel_code, ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'))
-                AS code
+            upper(regexp_replace(
+                coalesce(fuel_code, ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'
+            )) AS code
         FROM wide_rows
     ) LEFT JOIN fuel_map USING (code)
 ),

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterflow.sources.table import Table
+from meterflow.sources.table import Table, writing_many_files
 from meterflow.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,9 @@ def start(
     and stops, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=warehouse.progress_path(name))
+    # A stream keeps the settings that it was started with.
+    with writing_many_files(warehouse.spark):
+        return writer.trigger(**trigger).start(checkpointLocation=warehouse.progress_path(name))
 
 
 def finish(*streams: StreamingQuery) -> None:

@@ -1,43 +1,25 @@
-"""Streams that keep the fact table, and the renewable mart on top of it, current.
+"""Streams that keep the fact table and the renewable mart current.
 
-The stored facts are the only state. Taking the best of the stored and the arriving readings gives
-the same table in any order and any number of times, so a replayed batch does no harm, no reading is
+Their state is a stored table. Taking the best of the stored and the arriving readings gives the
+same result in any order and any number of times, so a replayed batch does no harm, no reading is
 ever too late, and nothing grows in a state store.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.dates import months_of
-from meterflow.jobs.loads import load_facts
-from meterflow.operators.joins import replace_by_key
+from meterflow.jobs.loads import upsert_readings
+from meterflow.plans.facts import FUEL, day_totals, raw_fact_days
 from meterflow.plans.marts import fuel_days, renewable_ratio
-from meterflow.plans.staging import stage
+from meterflow.plans.staging import dated_days
 from meterflow.quality.checks import split_rows
 from meterflow.quality.suites import READING_CHECKS
-from meterflow.schema import READING_KEY, UNIT_ATTRIBUTES
 from meterflow.sources.table import partition_values
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming.control import per_batch, start
 
 
-def upsert_readings(warehouse: Warehouse, readings: DataFrame) -> list[str]:
-    """Let valid readings compete with the stored facts of their dates, and return those dates."""
-    dates = partition_values(readings, "trading_date")
-    columns = [*READING_KEY, *UNIT_ATTRIBUTES, "generation_kwh"]
-    stored = warehouse.facts.read_partitions(dates)
-    load_facts(warehouse, stored.select(columns).union(readings.select(columns)))
-    return dates
-
-
-def update_renewable_mart(warehouse: Warehouse, dates: list[str]) -> None:
-    """Bring the months of `dates` up to date, reading the facts of only those dates."""
-    months, daily = months_of(dates), warehouse.fuel_days
-    old, new = daily.read_partitions(months), fuel_days(warehouse.facts.read_partitions(dates))
-    daily.replace_partitions(replace_by_key(old, new, ["trading_date"]))
-    warehouse.renewable.replace_partitions(renewable_ratio(daily.read_partitions(months)))
-
-
 def start_fact_upsert(
     warehouse: Warehouse, corrections: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -54,9 +36,17 @@ def start_fact_upsert(
 def start_renewable_ratio(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the facts and the renewable mart current from a stream of raw rows."""
+    """Keep the renewable mart current from a stream of raw rows, originals and corrections alike.
+
+    A batch only appends its day vectors to `stream_days`; nothing stored is rewritten. The months
+    it touches are then summed again from all their vectors, so a correction is never counted twice.
+    """
+    received = warehouse.stream_days
 
-    def load(batch: DataFrame, _: str) -> None:
-        update_renewable_mart(warehouse, upsert_readings(warehouse, stage(batch)))
+    def load(batch: DataFrame, load_id: str) -> None:
+        received.write_partition(load_id, dated_days(batch))
+        months = partition_values(received.read_partitions([load_id]), "trading_month")
+        days = raw_fact_days(received.read().where(F.col("trading_month").isin(months)), FUEL)
+        warehouse.renewable.replace_partitions(renewable_ratio(fuel_days(day_totals(days))))
 
     return start(per_batch(raw, load), warehouse, "renewable_ratio", every)

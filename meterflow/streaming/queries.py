@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.jobs.ingest import file_totals
 from meterflow.plans.marts import reading_totals
 from meterflow.runtime import scratch_folder
+from meterflow.sources.feeds import read_feed, split_by_arrival
 from meterflow.sources.inputs import read_catalogue, read_corrections, read_raw
 from meterflow.sources.landing import LandingFolder
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming import facts, raw, state
 from meterflow.streaming.control import finish
-from meterflow.streaming.feeds import read_feed, split_by_arrival
 
 DELIVERIES = 2
 

@@ -6,27 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.calendar import utc_date
 from meterflow.functions.fuel import UNKNOWN
-from meterflow.functions.vectors import filled_periods
-from meterflow.plans.plants import latest_of_sightings, moment
-from meterflow.plans.staging import dated_days
+from meterflow.plans.plants import latest_raw_state
 from meterflow.quality.checks import all_pass, row_passes
 from meterflow.quality.suites import FUELS_ARE_MAPPED, READING_CHECKS
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming.control import replacing, start
 
 
-def plant_states(raw: DataFrame) -> DataFrame:
-    """The plant dimension of raw rows. A row counts as seen at its last valid reading."""
-    sightings = dated_days(raw).withColumns(
-        {
-            "first_date": F.col("trading_date"),
-            "latest_date": F.col("trading_date"),
-            "moment": moment(F.array_max(filled_periods("readings"))),
-        }
-    )
-    return latest_of_sightings(sightings.where(F.col("moment").isNotNull()))
-
-
 def arrival_quality(corrections: DataFrame) -> DataFrame:
     """Per UTC day of arrival: how many readings came, how many fail, how late, and an alert."""
     failing = F.count_if(~row_passes(READING_CHECKS))
@@ -47,7 +33,7 @@ def start_plant_dimension(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the plant dimension current; a late row of an old date never displaces a newer state."""
-    return start(replacing(plant_states(raw), warehouse.plants), warehouse, "plants", every)
+    return start(replacing(latest_raw_state(raw), warehouse.plants), warehouse, "plants", every)
 
 
 def start_quality_monitor(
