@@ -19,6 +19,13 @@ def fuel_periods(fact_days: DataFrame) -> DataFrame:
     return unpack_periods(merge_vectors(fact_days, ["trading_date", "fuel_type"], combine="sum"))
 
 
+def stored_fuel_periods(facts: DataFrame) -> DataFrame:
+    """The `fuel_periods` of the rows of a fact table."""
+    return facts.groupBy("trading_date", "trading_period", "fuel_type").agg(
+        F.sum("generation_kwh").alias("generation_kwh")
+    )
+
+
 def system_periods(fuels: DataFrame) -> DataFrame:
     """Total, renewable, fossil and wind energy per half hour; wind is null without wind facts."""
     kwh = F.col("generation_kwh")

@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from meterflow.jobs.loads import load_facts, upsert_readings
+from meterflow.functions.calendar import month_of
+from meterflow.jobs.loads import load_facts, load_marts, upsert_readings
 from meterflow.plans.facts import raised_facts
 from meterflow.plans.staging import days_of_months, stage, staged_rows
 from meterflow.quality.checks import split_rows
@@ -40,6 +41,16 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, load_id: str
     return changes
 
 
+def update_corrected_marts(warehouse: Warehouse, load_id: str) -> None:
+    """Bring the marts up to date after a merge, reading only the months that it had readings for.
+
+    They come from the accepted readings, not the changes, of which a retried merge finds none.
+    """
+    accepted = warehouse.corrections.read_partitions([load_id])
+    dated = accepted.withColumn("trading_month", month_of("trading_date"))
+    load_marts(warehouse, partition_values(dated, "trading_month"))
+
+
 def rerun_corrected_months(
     warehouse: Warehouse, raw: DataFrame, correction_rows: DataFrame, load_id: str
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import month_of
-from meterflow.operators.reshape import merge_vectors, spread_periods
+from meterflow.operators.reshape import merge_vectors, pack_periods, spread_periods
 from meterflow.runtime import materialize, run_together
 from meterflow.schema import STAGING, UNIT_ATTRIBUTES, UNIT_DAY
 from meterflow.sources.warehouse import Warehouse
@@ -12,6 +12,7 @@ from meterflow.sources.wide_csv import write_export
 
 # How far two sums of the same readings may differ, relatively, through the order of addition.
 _SUM_TOLERANCE = 1e-9
+_EXPORT_KEY = (*UNIT_DAY, *UNIT_ATTRIBUTES)
 
 
 class CompactionError(RuntimeError):
@@ -61,7 +62,15 @@ def compact_staging(warehouse: Warehouse) -> DataFrame:
     return after.drop("checksum")
 
 
+def export_facts(facts: DataFrame, path: str) -> None:
+    """Publish facts as monthly wide CSV: one row per unit, date and set of its codes."""
+    _export(pack_periods(facts, _EXPORT_KEY), path)
+
+
 def export_fact_days(days: DataFrame, path: str) -> None:
-    """Publish `fact_days` as monthly wide CSV: one row per unit, date and set of its codes."""
-    wide = spread_periods(merge_vectors(days, [*UNIT_DAY, *UNIT_ATTRIBUTES]))
-    write_export(wide.withColumn("trading_month", month_of("trading_date")), path)
+    """As `export_facts`, from `fact_days` instead of a stored fact table."""
+    _export(merge_vectors(days, _EXPORT_KEY), path)
+
+
+def _export(days: DataFrame, path: str) -> None:
+    write_export(spread_periods(days).withColumn("trading_month", month_of("trading_date")), path)

@@ -2,29 +2,34 @@
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution sizes shuffles, splits hot partitions in joins and writes, and broadcasts a
-# join side only after measuring it. The jobs rely on all three.
 _SETTINGS = {
+    # Adaptive execution sizes shuffles, splits hot partitions in joins and writes, and broadcasts
+    # a join side only after measuring it. The jobs rely on all three.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many jobs share their widest stages. This lets them share the compiled code as well.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
 def cluster_session() -> SparkSession:
-    """A session that takes its master, sizing and shared folder from spark-submit."""
-    return SparkSession.builder.appName("meterflow").config(map=_SETTINGS).getOrCreate()
+    """The active session, or one that takes its master, size and folders from spark-submit."""
+    return SparkSession.getActiveSession() or _session(_SETTINGS)
 
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session on one machine, where listing folders is cheaper than a job to list them."""
+    """A session on one machine, with as many shuffle partitions as cores."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.ui.showConsoleProgress": "false",
     }
-    merged = _SETTINGS | local | (settings or {})
-    return SparkSession.builder.appName("meterflow").config(map=merged).getOrCreate()
+    return _session(_SETTINGS | local | (settings or {}))
+
+
+def _session(settings: dict[str, str]) -> SparkSession:
+    return SparkSession.builder.appName("meterflow").config(map=settings).getOrCreate()

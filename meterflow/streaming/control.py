@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from meterflow.sources.table import Table, writing_many_files
 from meterflow.sources.warehouse import Warehouse
 
+_POLL_SECONDS = 5
+
 
 def start(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
@@ -26,8 +28,8 @@ def start(
 def finish(*streams: StreamingQuery) -> None:
     """Wait for the streams to end. If one fails, stop the others and raise its error."""
     try:
-        for stream in streams:
-            stream.awaitTermination()
+        while not all([stream.awaitTermination(_POLL_SECONDS) for stream in streams]):
+            continue
     finally:
         for stream in streams:
             stream.stop()

@@ -52,7 +52,9 @@ def stream_stage_readings(
     """Rows, units and energy per date and fuel of a staging table that a stream has filled."""
     warehouse = Warehouse.scratch(spark)
     for stream in _replay(read_raw(spark, data_dir), "landed_at", deliveries):
-        finish(*raw.start_staging(warehouse, stream))
+        finish(
+            raw.start_staging(warehouse, stream), raw.start_undated_quarantine(warehouse, stream)
+        )
     totals = reading_totals(warehouse.stream_staging.read(), "trading_date", "fuel_type")
     return totals.select("trading_date", "fuel_type", "row_count", "units", "total_kwh")
 

@@ -29,15 +29,16 @@ def start_ingest(
     return start(writer, warehouse, "ingest", every)
 
 
-def start_staging(
-    warehouse: Warehouse, raw: DataFrame, every: str | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append the readings of a raw stream to `stream_staging`, and set its undated rows aside."""
+def start_staging(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append each valid reading of a stream of raw rows to `stream_staging`, exactly once."""
     # Arranging the rows by date while they are still wide keeps the shuffle and the file count low.
     readings = staged_rows(dated_days(raw).hint("rebalance", "trading_date"))
-    staging = appending(readings, warehouse.stream_staging)
-    quarantine = appending(undated_rows(raw), warehouse.stream_undated_rows)
-    return (
-        start(staging, warehouse, "staging", every),
-        start(quarantine, warehouse, "undated_rows", every),
-    )
+    return start(appending(readings, warehouse.stream_staging), warehouse, "staging", every)
+
+
+def start_undated_quarantine(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Set aside the rows that `start_staging` leaves out because they have no valid date."""
+    writer = appending(undated_rows(raw), warehouse.stream_undated_rows)
+    return start(writer, warehouse, "undated_rows", every)
