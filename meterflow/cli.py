@@ -11,13 +11,15 @@ from meterflow.dates import DateWindow
 from meterflow.jobs import corrections, ingest, loads, maintenance, refresh
 from meterflow.jobs.resume import resumable_backfill
 from meterflow.jobs.runs import RunFailed, RunReport
+from meterflow.models import forecast, fuels, shapes
 from meterflow.quality.checks import CHECK_KINDS, Policy
-from meterflow.reports.stored import REPORTS, stored_report
+from meterflow.reports.stored import REPORTS, stored_report, stored_unit_days
 from meterflow.schema import CORRECTIONS
 from meterflow.session import cluster_session
 from meterflow.sources.feeds import read_feed
 from meterflow.sources.inputs import INPUT_SCHEMAS, read_catalogue
 from meterflow.sources.landing import LandingFolder
+from meterflow.sources.metastore import register_tables
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming import facts, raw, state
 from meterflow.streaming.control import finish
@@ -38,6 +40,8 @@ _FEED_STREAMS = {
     "facts": ("reading_corrections", (facts.start_fact_upsert,)),
     "quality": ("reading_corrections", (state.start_quality_monitor,)),
 }
+# The models that learn from earlier dates and are tested on later ones.
+_TESTED_MODELS = {"fuel": fuels.infer_fuels, "day_ahead": forecast.backtest}
 
 
 def _land(warehouse: Warehouse, args: Arguments) -> None:
@@ -46,24 +50,26 @@ def _land(warehouse: Warehouse, args: Arguments) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
-def _backfill(warehouse: Warehouse, args: Arguments) -> None:
+def _backfill(warehouse: Warehouse, args: Arguments) -> int | None:
     """Ingest newly landed files and run a window of dates through every layer."""
     folders = _landing(warehouse, args).path, warehouse.root
-    _print_run(refresh.backfill(warehouse.spark, args.start, args.end, *folders, _options(args)))
+    report = refresh.backfill(warehouse.spark, args.start, args.end, *folders, _options(args))
+    return _conclude(report)
 
 
-def _refresh(warehouse: Warehouse, args: Arguments) -> None:
+def _refresh(warehouse: Warehouse, args: Arguments) -> int | None:
     """Run the whole month before the run date; this is the command to schedule."""
     folders = _landing(warehouse, args).path, warehouse.root
-    _print_run(refresh.refresh_last_month(warehouse.spark, args.run_date, *folders, _options(args)))
+    report = refresh.refresh_last_month(warehouse.spark, args.run_date, *folders, _options(args))
+    return _conclude(report)
 
 
-def _resume(warehouse: Warehouse, args: Arguments) -> None:
+def _resume(warehouse: Warehouse, args: Arguments) -> int | None:
     """Run a long backfill year by year, skipping what an earlier attempt finished."""
     ingest.ingest_new_files(warehouse, _landing(warehouse, args))
     window = DateWindow(args.start, args.end)
-    if report := resumable_backfill(warehouse, warehouse.raw.read(), window, args.stop_before):
-        _print_run(report)
+    report = resumable_backfill(warehouse, warehouse.raw.read(), window, args.stop_before)
+    return _conclude(report) if report else None
 
 
 def _reload(warehouse: Warehouse, args: Arguments) -> None:
@@ -104,6 +110,22 @@ def _report(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(stored_report(warehouse, args.name), args)
 
 
+def _train(warehouse: Warehouse, args: Arguments) -> None:
+    """Learn a model from the facts, save it in the warehouse and deliver its predictions."""
+    days, path = stored_unit_days(warehouse), warehouse.model_path(args.name)
+    if args.name == "day_shapes":
+        _deliver(shapes.cluster_days(days, path), args)
+    elif args.hold_out_from:
+        _deliver(_TESTED_MODELS[args.name](days, args.hold_out_from, path), args)
+    else:
+        raise SystemExit(f"the {args.name} model needs --hold-out-from")
+
+
+def _register(warehouse: Warehouse, args: Arguments) -> None:
+    """Enter the written tables in Spark's catalog as LAYER.TABLE, or update their partitions."""
+    print(*register_tables(warehouse, args.prefix), sep="\n")
+
+
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
     """Run a Spark SQL statement in which every table is a view under its name."""
     warehouse.register_views()
@@ -135,10 +157,12 @@ def _options(args: Arguments) -> refresh.RunOptions:
     )
 
 
-def _print_run(report: RunReport) -> None:
+def _conclude(report: RunReport) -> int | None:
+    """Print each table's outcome. A failed check fails the command even if it stopped nothing."""
     for outcome in report.outcomes:
         rows = "" if outcome.row_count is None else f"{outcome.row_count:,} rows"
         print(f"{outcome.asset:<26}{outcome.status:<9}{rows}")
+    return FAILED if report.failures() else None
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -191,6 +215,11 @@ def _parser() -> argparse.ArgumentParser:
     argument("folder", help="where the monthly CSV folders go")
     argument = add("report", _report, result)
     argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    argument = add("train", _train, result)
+    argument("name", choices=["day_shapes", *_TESTED_MODELS])
+    argument("--hold-out-from", type=date.fromisoformat, help="first date to test on, not learn")
+    argument = add("register", _register)
+    argument("--prefix", default="", help="put this before each layer's database name")
     argument = add("sql", _sql, result)
     argument("statement")
     argument = add("stream", _stream)
@@ -207,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         return args.command(Warehouse(cluster_session(), args.warehouse), args) or 0
     except RunFailed as failure:
-        _print_run(failure.report)
+        _conclude(failure.report)
         log.error("the run failed: %s", failure, exc_info=failure.__cause__)
     except (ingest.BadNumberError, maintenance.CompactionError) as error:
         log.error("%s", error)

@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.calendar import month_of
-from meterflow.jobs.loads import load_facts, load_marts, upsert_readings
+from meterflow.jobs.loads import load_facts, load_marts, restore_corrections, upsert_readings
+from meterflow.operators.joins import replace_by_key
 from meterflow.plans.facts import raised_facts
 from meterflow.plans.staging import days_of_months, stage, staged_rows
 from meterflow.quality.checks import split_rows
 from meterflow.quality.suites import READING_CHECKS
-from meterflow.runtime import run_together
+from meterflow.runtime import materialize, run_together
+from meterflow.schema import READING_KEY
 from meterflow.sources.table import partition_values
 from meterflow.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def screen_corrections(warehouse: Warehouse, corrections: DataFrame, load_id: st
         partial(warehouse.corrections.write_partition, load_id, accepted),
         partial(warehouse.rejected_corrections.write_partition, load_id, rejected),
     )
-    return warehouse.corrections.read_partitions([load_id]).drop("load_id")
+    return warehouse.corrections.read_partition(load_id)
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame, load_id: str) -> DataFrame:
@@ -42,13 +43,9 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, load_id: str
 
 
 def update_corrected_marts(warehouse: Warehouse, load_id: str) -> None:
-    """Bring the marts up to date after a merge, reading only the months that it had readings for.
-
-    They come from the accepted readings, not the changes, of which a retried merge finds none.
-    """
-    accepted = warehouse.corrections.read_partitions([load_id])
-    dated = accepted.withColumn("trading_month", month_of("trading_date"))
-    load_marts(warehouse, partition_values(dated, "trading_month"))
+    """Bring the marts up to date after a correction, reading only the months that it changed."""
+    changes = warehouse.fact_changes.read_partition(load_id)
+    load_marts(warehouse, partition_values(changes, "trading_month"))
 
 
 def rerun_corrected_months(
@@ -63,11 +60,19 @@ def rerun_corrected_months(
     staged = warehouse.staging.read_months(months)
     changes = _log_changes(warehouse, staged, load_id)
     load_facts(warehouse, staged)
+    restore_corrections(warehouse, months)
     return changes
 
 
 def _log_changes(warehouse: Warehouse, staged: DataFrame, load_id: str) -> DataFrame:
-    """Record which facts of `staged` are new or raised, before the stored ones are replaced."""
+    """Record which facts of `staged` are new or raised, before the stored ones are replaced.
+
+    A retry no longer sees what an earlier attempt changed, so that attempt's record is kept.
+    """
+    log = warehouse.fact_changes
     stored = warehouse.facts.read_partitions(partition_values(staged, "trading_date"))
-    warehouse.fact_changes.write_partition(load_id, raised_facts(stored, staged))
-    return warehouse.fact_changes.read_partitions([load_id]).drop("load_id")
+    changes = raised_facts(stored, staged)
+    if load_id in log.partitions():
+        changes = materialize(replace_by_key(log.read_partition(load_id), changes, READING_KEY))
+    log.write_partition(load_id, changes)
+    return log.read_partition(load_id)

@@ -1,13 +1,15 @@
 """Loading single tables. These are the steps that whole runs are made of."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterflow.dates import DateWindow
 from meterflow.plans import marts, plants
-from meterflow.plans.facts import fact_days, fact_rows
+from meterflow.plans.facts import fact_days, fact_rows, raised_facts
 from meterflow.plans.staging import dated_days, staged_rows, undated_rows
 from meterflow.quality.checks import ALL_CHECKS, Policy
 from meterflow.quality.suites import CHECKS_BY_TABLE, check_report
@@ -56,6 +58,25 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame) -> None:
     load_facts(warehouse, stored.select(columns).union(readings.select(columns)))
 
 
+def rebuild_facts(warehouse: Warehouse, window: DateWindow, clear: bool = False) -> None:
+    """Replace a window of the facts by what the stored staging table and corrections give."""
+    load_facts(warehouse, warehouse.staging.read_window(window), window, clear)
+    restore_corrections(warehouse, window.months())
+
+
+def restore_corrections(warehouse: Warehouse, months: Sequence[str]) -> None:
+    """Merge the accepted corrections of `months` again, on the dates that have facts.
+
+    Staging does not hold them, so rebuilding facts from it would otherwise undo earlier merges.
+    """
+    if not warehouse.corrections.partitions():
+        return
+    stored = warehouse.facts.read_months(months)
+    dates = map(date.fromisoformat, partition_values(stored, "trading_date"))
+    accepted = warehouse.corrections.read().where(F.col("trading_date").isin(*dates))
+    upsert_readings(warehouse, materialize(raised_facts(stored, accepted)))
+
+
 def quarantine_undated_rows(warehouse: Warehouse, raw: DataFrame) -> None:
     """Set aside the raw rows that no window will ever stage."""
     warehouse.undated_rows.replace_partitions(undated_rows(raw))

@@ -12,6 +12,8 @@ from meterflow.sources.wide_csv import write_export
 
 # How far two sums of the same readings may differ, relatively, through the order of addition.
 _SUM_TOLERANCE = 1e-9
+# Row hashes are added, so repeats cannot cancel out. This leaves room for 2^41 rows in a sum.
+_HASH_RANGE = 2**22
 _EXPORT_KEY = (*UNIT_DAY, *UNIT_ATTRIBUTES)
 
 
@@ -24,7 +26,7 @@ def control_totals(staged: DataFrame) -> DataFrame:
     days = staged.groupBy("trading_month", "fuel_type", "trading_date").agg(
         F.count("*").alias("row_count"),
         F.sum("generation_kwh").alias("total_kwh"),
-        F.bit_xor(F.xxhash64(*STAGING.names)).alias("checksum"),
+        F.sum(F.xxhash64(*STAGING.names) % _HASH_RANGE).alias("checksum"),
     )
     return days.groupBy("trading_month", "fuel_type").agg(
         F.sum("row_count").alias("row_count"),
@@ -32,7 +34,7 @@ def control_totals(staged: DataFrame) -> DataFrame:
         F.min("trading_date").alias("first_date"),
         F.max("trading_date").alias("last_date"),
         F.sum("total_kwh").alias("total_kwh"),
-        F.bit_xor("checksum").alias("checksum"),
+        F.sum("checksum").alias("checksum"),
     )
 
 

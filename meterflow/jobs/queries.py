@@ -4,6 +4,7 @@ A function here sets up a scratch warehouse, runs one job on it and returns what
 to try a job on a delivery without touching the real warehouse.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 from functools import partial
@@ -17,7 +18,7 @@ from meterflow.jobs import corrections, ingest, loads, maintenance, refresh
 from meterflow.jobs.refresh import RunOptions
 from meterflow.jobs.resume import resumable_backfill
 from meterflow.jobs.runs import ChecksFailed
-from meterflow.plans.facts import fact_days
+from meterflow.plans.facts import FUEL, FUEL_AND_SITE, fact_days
 from meterflow.plans.marts import reading_totals, summarise_staged
 from meterflow.plans.plants import latest_raw_state
 from meterflow.plans.staging import stage
@@ -139,9 +140,11 @@ def plant_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.plant_history.read()
 
 
-def _stored_mart(warehouse: Warehouse, mart: Table, data_dir: str) -> DataFrame:
+def _stored_mart(
+    warehouse: Warehouse, mart: Table, data_dir: str, attributes: Sequence[str] = FUEL
+) -> DataFrame:
     plan = loads.mart_plans(warehouse)[mart]
-    mart.overwrite(plan(summarise_staged(read_staged(warehouse.spark, data_dir))))
+    mart.overwrite(plan(summarise_staged(read_staged(warehouse.spark, data_dir), attributes)))
     return mart.read()
 
 
@@ -160,7 +163,7 @@ def mart_renewable_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_plant_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of site and fuel pairs ranked within each month."""
     warehouse = Warehouse.scratch(spark)
-    return _stored_mart(warehouse, warehouse.ranking, data_dir)
+    return _stored_mart(warehouse, warehouse.ranking, data_dir, FUEL_AND_SITE)
 
 
 def mart_seasonal_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

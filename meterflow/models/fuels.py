@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from meterflow.functions.energy import percent
 from meterflow.functions.fuel import KNOWN_FUELS
 from meterflow.functions.vectors import slot_mean, slot_quantile, steps
-from meterflow.runtime import materialize, run_together
-from meterflow.schema import NORMAL_PERIODS
+from meterflow.runtime import local_rows, materialize, run_together
+from meterflow.schema import DATE, DOUBLE, NORMAL_PERIODS, TEXT, struct
 
 _BLOCK_PERIODS = 6
 _FOREST = {"numTrees": 20, "maxDepth": 8, "minInstancesPerNode": 2, "seed": 7}
+_PREDICTIONS = struct(
+    gen_code=TEXT, trading_date=DATE, known_fuel=TEXT, predicted_fuel=TEXT, confidence=DOUBLE
+)
 
 
 def day_features(unit_days: DataFrame) -> DataFrame:
@@ -96,6 +99,8 @@ def infer_fuels(unit_days: DataFrame, hold_out_from: date, model_path: str) -> D
     saved under `model_path`.
     """
     days = materialize(day_features(unit_days))
+    if days.isEmpty():
+        return local_rows(days.sparkSession, [], _PREDICTIONS)
     is_held_out = F.col("trading_date") >= hold_out_from
     model = train_classifier(days.where(~is_held_out))
     predictions = classify(days.where(is_held_out | F.col("known_fuel").isNull()), model)

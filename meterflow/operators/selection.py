@@ -36,14 +36,15 @@ def settle_rivals(days: DataFrame, day_keys: Sequence[str], tie_break: Sequence[
     were merged before the shuffle, however many there were. A day with a single spelling is settled
     already. Only days with rival spellings are cut into their periods, which compete one by one.
     """
-    spellings = days.withColumn("contested", F.count("*").over(Window.partitionBy(*day_keys)) > 1)
-    single_periods = F.transform("readings", lambda kwh: F.array(kwh))
-    cut = F.when(F.col("contested"), single_periods).otherwise(F.array("readings"))
-    pieces = spellings.select(*day_keys, *tie_break, F.posexplode(cut).alias("offset", "piece"))
-    filled = pieces.where(F.array_max("piece").isNotNull())
-    winners = keep_best(filled, [*day_keys, "offset"], F.col("piece")[0], tie_break)
-    padding = F.array_repeat(F.lit(None).cast("double"), F.col("offset"))
-    return winners.select(*day_keys, *tie_break, F.concat(padding, "piece").alias("readings"))
+    contested, whole, kwh = F.col("contested"), F.col("readings"), F.col("kwh")
+    alone = F.array_insert(F.array().cast("array<double>"), F.col("slot") + 1, kwh)
+    pieces = (
+        days.withColumn("contested", F.count("*").over(Window.partitionBy(*day_keys)) > 1)
+        .select("*", F.posexplode_outer(F.when(contested, whole)).alias("slot", "kwh"))
+        .where(~contested | kwh.isNotNull())
+        .withColumn("readings", F.when(contested, alone).otherwise(whole))
+    )
+    return keep_best(pieces, [*day_keys, "slot"], kwh, tie_break).select(days.columns)
 
 
 def largest_readings(

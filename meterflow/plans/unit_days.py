@@ -35,5 +35,5 @@ def known_fuel() -> Column:
     It compares positions rather than text, which keeps the aggregation hash-based.
     """
     names = F.lit(sorted(KNOWN_FUELS))
-    position = F.nullif(F.array_position(names, F.col("fuel_type")), F.lit(0))
-    return F.element_at(names, F.min(position).cast("int")).alias("known_fuel")
+    position = F.nullifzero(F.array_position(names, F.col("fuel_type")))
+    return F.get(names, F.min(position).cast("int") - 1).alias("known_fuel")

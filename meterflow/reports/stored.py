@@ -26,7 +26,8 @@ def _fuel_periods(warehouse: Warehouse) -> DataFrame:
     return system.stored_fuel_periods(warehouse.facts.read())
 
 
-def _unit_days(warehouse: Warehouse) -> DataFrame:
+def stored_unit_days(warehouse: Warehouse) -> DataFrame:
+    """The unit days of the stored facts, each with its known_fuel."""
     return staged_unit_days(warehouse.facts.read(), known_fuel())
 
 
@@ -59,7 +60,7 @@ _BY_INPUT: dict[Callable[[Warehouse], DataFrame], tuple[Callable[[DataFrame], Da
         system.intraday_profile,
         system.duration_curves,
     ),
-    _unit_days: (
+    stored_unit_days: (
         units.flat_runs,
         units.ramp_rates,
         units.utilisation,

@@ -39,6 +39,26 @@ UNIT_DAY = ("trading_date", "gen_code")
 # What describes a unit, in the order in which these columns break ties.
 UNIT_ATTRIBUTES = ("fuel_type", "site_code", "tech_code")
 
+# What the columns that analysts meet first mean. They become comments in Spark's catalog.
+COLUMN_NOTES = {
+    "generation_id": "MD5 of date|period|unit; the same in every run",
+    "trading_date": "Local date of the reading",
+    "trading_period": "Half hour of the date, from 1; a date has 46, 48 or 50",
+    "trading_month": "Month of the date, as yyyyMM",
+    "gen_code": "Generating unit",
+    "site_code": "Site at which the unit stands",
+    "poc_code": "Connection point that the unit feeds",
+    "nwk_code": "Network of the connection point",
+    "fuel_code": "Fuel as the publisher spelt it",
+    "fuel_type": "One of the ten standard fuels",
+    "tech_code": "Technology of the unit",
+    "generation_kwh": "Energy of the half hour in kWh",
+    "active_generators": "Units with at least one reading, zeros included",
+    "renewable_pct": "Share of hydro, geothermal, wind and solar; null if nothing was generated",
+    "monthly_rank": "Place by energy among the month's site and fuel pairs; ties share a place",
+    "day_mask": "Bit n is set if day n of the month has facts",
+}
+
 
 def struct(*inherited: StructField, **columns: DataType) -> StructType:
     """A schema of the inherited fields followed by the named columns."""

@@ -1,7 +1,7 @@
 """A Parquet table with a fixed schema and layout."""
 
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -17,6 +17,17 @@ Expand = Callable[[DataFrame], DataFrame]
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Spark cannot tell that expanded rows are still in order, and would sort and spill them all again.
+# It does not if a task may keep its files open; one that writes more than these is small anyway.
+_OPEN_FILES_PER_TASK = 8
+# Ids never repeat and readings rarely do, so a dictionary of them is built only to be dropped.
+_PARQUET_OPTIONS = {
+    "parquet.enable.dictionary#generation_id": "false",
+    "parquet.enable.dictionary#generation_kwh": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
@@ -39,7 +50,7 @@ class Table:
     """A folder of Parquet files, split by `partition_by` and sorted by `cluster_by` within files.
 
     The writing methods take an optional `expand`. The rows are then given in a compact form, such
-    as day vectors, and `expand` turns them into table rows after the shuffle.
+    as day vectors, and `expand` turns them into table rows after the shuffle and the sort.
     """
 
     spark: SparkSession
@@ -64,6 +75,10 @@ class Table:
             return self._empty()
         return self._scan(f"{self.path}/{glob}")
 
+    def read_partition(self, value: str) -> DataFrame:
+        """The rows that `write_partition` stored under `value`."""
+        return self.read_partitions([value]).drop(self.partition_by)
+
     def read_months(self, months: Iterable[str]) -> DataFrame:
         """The given yyyyMM months of a table that is partitioned by date."""
         return self.read_partitions(f"{date_prefix(month)}*" for month in months)
@@ -77,7 +92,7 @@ class Table:
         return sorted(self._partition_folders())
 
     def overwrite(self, rows: DataFrame, expand: Expand | None = None) -> None:
-        """Replace the whole table. `rows` must not be read from it."""
+        """Replace the whole table, once `rows` are computed. They must not be read from it."""
         self._write(rows, expand, "static")
 
     def replace_partitions(self, rows: DataFrame, expand: Expand | None = None) -> None:
@@ -125,13 +140,9 @@ class Table:
         with default_setting(self.spark, _LISTING_TASKS, cores):
             return reader.parquet(path).selectExpr(*self.schema.names)
 
-    def _arranged(
-        self, rows: DataFrame, keys: Sequence[str], expand: Expand | None = None
-    ) -> DataFrame:
+    def _arranged(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows in file order. A small key gets one task, and a hot one is spread over many."""
         rows = rows.hint("rebalance", *keys)
-        if expand:
-            rows = expand(rows)
         order = list(dict.fromkeys([*keys, *self.cluster_by]))
         return rows.sortWithinPartitions(order) if order else rows
 
@@ -140,13 +151,18 @@ class Table:
         rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def _write(self, rows: DataFrame, expand: Expand | None, overwrite_mode: str) -> None:
-        partitioning = [self.partition_by] if self.partition_by else []
-        writer = (
-            self._arranged(rows, partitioning, expand)
-            .selectExpr(*self.schema.names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(*partitioning)
-        )
-        with writing_many_files(rows.sparkSession) if partitioning else nullcontext():
-            writer.parquet(self.path)
+        spark, partitioning = rows.sparkSession, [self.partition_by] if self.partition_by else []
+        rows = self._arranged(rows, partitioning)
+        with ExitStack() as settings:
+            if partitioning:
+                settings.enter_context(writing_many_files(spark))
+            if expand:
+                settings.enter_context(default_setting(spark, _OPEN_FILES, _OPEN_FILES_PER_TASK))
+                rows = expand(rows)
+            (
+                rows.selectExpr(*self.schema.names)
+                .write.mode("overwrite")
+                .options(partitionOverwriteMode=overwrite_mode, **_PARQUET_OPTIONS)
+                .partitionBy(*partitioning)
+                .parquet(self.path)
+            )

@@ -15,6 +15,8 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 _BLANKS = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _READABLE = rf"\A{_BLANKS}(?:{_NUMBER}|NaN)?+{_BLANKS}\z"
+# Bare numbers, joined by the one character that no field of a line can hold.
+_ALL_PLAIN = rf"\A(?:{_NUMBER}(?:\n|\z))*+\z"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -27,19 +29,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Fields bind by position. Missing fields are null and surplus ones are ignored. Numbers are read
     as text and checked first, because a typed CSV scan would turn `abc` into a silent null:
-    first_bad_period names the first field that is neither empty, NaN nor a decimal number.
+    first_bad_period names the first field that is neither empty, NaN nor a decimal number. Most
+    lines hold only bare numbers; they pass in one match instead of being examined field by field.
     """
     # As a generator's output the fields are parsed once, however many filters come to use them.
     fields = F.inline(F.array(F.from_csv("line_text", schema.CSV_FIELDS.toDDL(), _DIALECT)))
     split = data_lines(lines).select("file_name", "line_text", fields)
-    numbers = period_cells()
+    numbers, is_plain = period_cells(), F.col("is_plain")
     is_bad = F.transform(numbers, lambda text: ~text.rlike(_READABLE))
-    return split.select(
+    first_bad = F.when(~is_plain, F.nullifzero(F.array_position(is_bad, True)))
+    bare = F.when(is_plain, numbers).otherwise(F.transform(numbers, trimmed))
+    return split.withColumn("is_plain", F.array_join(numbers, "\n").rlike(_ALL_PLAIN)).select(
         "file_name",
         "line_text",
         *TEXT_COLUMNS,
-        F.nullifzero(F.array_position(is_bad, True)).cast("int").alias("first_bad_period"),
-        F.transform(numbers, lambda text: trimmed(text).try_cast("double")).alias("readings"),
+        first_bad.cast("int").alias("first_bad_period"),
+        bare.try_cast("array<double>").alias("readings"),
     )
 
 

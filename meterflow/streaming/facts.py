@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.jobs.corrections import screen_corrections
 from meterflow.jobs.loads import upsert_readings
 from meterflow.plans.facts import FUEL, day_totals, raw_fact_days
 from meterflow.plans.marts import fuel_days, renewable_ratio
 from meterflow.plans.staging import dated_days
-from meterflow.quality.checks import split_rows
-from meterflow.quality.suites import READING_CHECKS
 from meterflow.sources.table import partition_values
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming.control import per_batch, start
@@ -26,9 +25,7 @@ def start_fact_upsert(
     """Upsert a stream of unchecked readings into the facts; failing ones are quarantined."""
 
     def load(batch: DataFrame, load_id: str) -> None:
-        accepted, rejected = split_rows(batch, READING_CHECKS)
-        warehouse.rejected_corrections.write_partition(load_id, rejected)
-        upsert_readings(warehouse, accepted)
+        upsert_readings(warehouse, screen_corrections(warehouse, batch, load_id))
 
     return start(per_batch(corrections, load), warehouse, "fact_upsert", every)
 
@@ -45,7 +42,7 @@ def start_renewable_ratio(
 
     def load(batch: DataFrame, load_id: str) -> None:
         received.write_partition(load_id, dated_days(batch))
-        months = partition_values(received.read_partitions([load_id]), "trading_month")
+        months = partition_values(received.read_partition(load_id), "trading_month")
         days = raw_fact_days(received.read().where(F.col("trading_month").isin(months)), FUEL)
         warehouse.renewable.replace_partitions(renewable_ratio(fuel_days(day_totals(days))))
 
