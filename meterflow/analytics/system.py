@@ -80,7 +80,7 @@ def low_wind_spells(fuels: DataFrame, low_share: float = 0.5, min_periods: int =
     yearly_mean = F.avg("wind_kwh").over(Window.partitionBy(F.year("trading_date")))
     low = windy.withColumn("is_low", F.col("wind_kwh") < low_share * yearly_mean).where("is_low")
     sums = (F.sum(name).alias(name) for name in ("wind_kwh", "fossil_kwh", "total_kwh"))
-    spells = period_runs(low, [], *sums)
+    spells = period_runs(low.withColumn("periods", F.lit(1)), [], *sums)
     return spells.where(F.col("periods") >= min_periods).drop("end_date", "end_period")
 
 

@@ -12,22 +12,23 @@ from meterflow.functions.energy import percent
 from meterflow.functions.vectors import filled_periods, slot_count, steps
 from meterflow.operators.reshape import unpack_periods
 from meterflow.operators.runs import period_runs
+from meterflow.operators.selection import keep_best
 from meterflow.plans.unit_days import within_day_length
+from meterflow.schema import UNIT_DAY
 
 # Keeps rounding noise from clipping a unit whose readings are all equal.
 CLIP_MARGIN_KWH = 0.001
 
 
-def _readings_by_unit(unit_days: DataFrame) -> DataFrame:
-    return unpack_periods(unit_days.repartition("gen_code"))
-
-
 def flat_runs(unit_days: DataFrame, min_periods: int = 6) -> DataFrame:
-    """Long runs of identical readings, also across midnight: idle at 0, otherwise stuck."""
-    kwh = F.col("generation_kwh")
-    readings = _readings_by_unit(within_day_length(unit_days))
-    runs = period_runs(readings, ["generation_kwh", "gen_code"])
-    return runs.where(F.col("periods") >= min_periods).select(
+    """Long runs of identical readings, also across midnight: idle at 0, otherwise stuck.
+
+    Only the spans that are long enough already, or that touch midnight, are shuffled.
+    """
+    kwh, is_long = F.col("generation_kwh"), F.col("periods") >= min_periods
+    spans = _flat_spans(within_day_length(unit_days)).where(is_long | F.col("touches_midnight"))
+    runs = period_runs(spans, ["generation_kwh", "gen_code"])
+    return runs.where(is_long).select(
         "gen_code",
         "start_date",
         "start_period",
@@ -39,6 +40,24 @@ def flat_runs(unit_days: DataFrame, min_periods: int = 6) -> DataFrame:
     )
 
 
+def _flat_spans(days: DataFrame) -> DataFrame:
+    """Each longest span of equal readings within a day."""
+    length, cuts, first, after = F.size("readings"), F.col("cuts"), F.col("first"), F.col("after")
+    changes = F.filter(
+        F.sequence(F.lit(0), length),
+        lambda slot: ~F.get("readings", slot).eqNullSafe(F.get("readings", slot - 1)),
+    )
+    between_cuts = F.inline(F.arrays_zip(cuts, F.slice(cuts, 2, length))).alias("first", "after")
+    spans = days.withColumn("cuts", changes).select("*", between_cuts)
+    return spans.select(
+        *UNIT_DAY,
+        (first + 1).alias("trading_period"),
+        (after - first).alias("periods"),
+        F.get("readings", first).alias("generation_kwh"),
+        ((first == 0) | (after == length)).alias("touches_midnight"),
+    ).dropna(subset=["generation_kwh"])
+
+
 def ramp_rates(unit_days: DataFrame) -> DataFrame:
     """The steepest rise and fall between neighbouring half hours, per unit and month."""
     by_date = Window.partitionBy("gen_code").orderBy("trading_date")
@@ -92,25 +111,36 @@ def utilisation(unit_days: DataFrame, capacity_percentile: int = 99) -> DataFram
 def clipped_baselines(unit_days: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Each unit's normal running level, after clipping its spikes pass by pass.
 
-    A pass removes the readings more than `sigmas` deviations above the mean of those left. Once a
-    pass removes nothing, neither does any later one, so all passes can be stacked in one plan that
-    shuffles once.
+    A pass removes the readings more than `sigmas` deviations above the mean of those left, so what
+    is left is always a unit's lowest readings. One sort gives the limit of every such set. Limits
+    only fall, so a pass can end only on a set whose next reading lies above its own limit, and the
+    passes then look at those few sets alone.
     """
-    kwh, removed_in = F.col("generation_kwh"), F.col("removed_in")
-    kept, same_unit = F.when(removed_in.isNull(), kwh), Window.partitionBy("gen_code")
-    limit = F.avg(kept).over(same_unit) + sigmas * F.stddev_pop(kept).over(same_unit)
-    is_spike = kwh > limit + CLIP_MARGIN_KWH
-
-    running = _readings_by_unit(unit_days).where(kwh > 0)
-    running = running.select("gen_code", kwh, F.lit(None).cast("int").alias("removed_in"))
-    for number in range(1, max_passes + 1):
-        running = running.withColumn("removed_in", F.coalesce(removed_in, F.when(is_spike, number)))
-    return running.groupBy("gen_code").agg(
-        F.count("*").alias("readings"),
-        F.count(removed_in).alias("removed"),
-        F.coalesce(F.max(removed_in), F.lit(0)).alias("rounds"),
-        F.avg(kept).alias("mean_kwh"),
-        F.max(kept).alias("max_kwh"),
+    if sigmas < 1:
+        raise ValueError("readings within one deviation of the mean are not spikes")
+    kwh, size, same_unit = F.col("generation_kwh"), F.col("size"), Window.partitionBy("gen_code")
+    ascending = same_unit.orderBy(kwh)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
+    running = unpack_periods(unit_days.repartition("gen_code")).where(kwh > 0)
+    sets = running.select(
+        "gen_code",
+        F.row_number().over(ascending).cast("long").alias("size"),
+        F.avg(kwh).over(so_far).alias("mean_kwh"),
+        kwh.alias("max_kwh"),
+        F.stddev_pop(kwh).over(so_far).alias("deviation"),
+        F.lead(kwh).over(ascending).alias("next_kwh"),
+    ).withColumn("limit_kwh", F.col("mean_kwh") + sigmas * F.col("deviation"))
+
+    left = sets.where("next_kwh IS NULL OR next_kwh > limit_kwh").withColumns(
+        {"readings": F.max(size).over(same_unit), "rounds": F.lit(0)}
+    )
+    limit = F.max_by("limit_kwh", size).over(same_unit) + CLIP_MARGIN_KWH
+    removes_any = (F.max("max_kwh").over(same_unit) > limit).cast("int")
+    one_pass = {"stays": F.col("max_kwh") <= limit, "rounds": F.col("rounds") + removes_any}
+    for _ in range(max_passes):
+        left = left.withColumns(one_pass).where("stays")
+    return keep_best(left, ["gen_code"], size).selectExpr(
+        "gen_code", "readings", "readings - size AS removed", "rounds", "mean_kwh", "max_kwh"
     )
 
 

@@ -10,7 +10,7 @@ from meterflow.functions.calendar import month_of
 from meterflow.functions.energy import is_finite, is_valid_reading
 from meterflow.functions.fuel import FUEL_CODES
 from meterflow.functions.text import clean_code
-from meterflow.functions.vectors import period_cells, slot_count, slot_sum, valid_cells
+from meterflow.functions.vectors import slot_count, slot_sum
 from meterflow.operators.reshape import merge_vectors
 from meterflow.plans.staging import raw_days
 from meterflow.schema import MAX_PERIODS, PERIOD_COLUMNS, TEXT_COLUMNS, UNIT_DAY
@@ -24,7 +24,7 @@ def cell_balance(raw: DataFrame) -> DataFrame:
     rows = raw_days(raw).select(
         *UNIT_DAY,
         "readings",
-        slot_count(period_cells()).alias("filled"),
+        slot_count("cells").alias("filled"),
         slot_count("readings").alias("valid"),
         slot_sum("readings").alias("kwh"),
     )
@@ -47,7 +47,7 @@ def unmapped_codes(raw: DataFrame) -> DataFrame:
     cleaned = raw.withColumn("clean_code", F.coalesce(clean_code("fuel_code"), F.lit("")))
     unmapped = cleaned.where(~F.col("clean_code").isin(*FUEL_CODES))
     return (
-        unmapped.withColumn("readings", valid_cells())
+        raw_days(unmapped)
         .groupBy("clean_code")
         .agg(
             F.count("*").alias("raw_rows"),

@@ -8,7 +8,7 @@ from meterflow.plans.staging import stage
 from meterflow.plans.unit_days import raw_unit_days
 from meterflow.quality.suites import staging_health_by_month
 from meterflow.sources.catalogue import first_versions, lines_of
-from meterflow.sources.inputs import read_catalogue, read_raw, read_staged
+from meterflow.sources.inputs import read_catalogue, read_corrections, read_raw, read_staged
 from meterflow.sources.warehouse import Warehouse
 
 
@@ -64,6 +64,11 @@ def reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.reload_effect(read_staged(spark, data_dir), read_raw(spark, data_dir))
 
 
+def correction_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How merging the corrections would restate each month's energy and renewable share."""
+    return revisions.merge_effect(read_staged(spark, data_dir), read_corrections(spark, data_dir))
+
+
 def incomplete_unit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw unit days with missing or surplus half hours."""
     return gaps.incomplete_days(raw_unit_days(read_raw(spark, data_dir)))

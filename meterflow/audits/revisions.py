@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import month_of
+from meterflow.functions.energy import percent, sum_where
+from meterflow.functions.fuel import RENEWABLE
+from meterflow.functions.vectors import slot_sum
 from meterflow.operators.joins import join_null_safe
 from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
+from meterflow.plans.facts import FUEL, fact_days
 from meterflow.plans.staging import dated_days
+from meterflow.quality.checks import row_passes
+from meterflow.quality.suites import READING_CHECKS
 from meterflow.runtime import materialize
 from meterflow.schema import READING_KEY, UNIT_DAY
 
@@ -106,3 +112,43 @@ def reload_effect(staged: DataFrame, raw: DataFrame) -> DataFrame:
 
 def _dates(rows: DataFrame) -> DataFrame:
     return rows.select("trading_date").distinct()
+
+
+def merge_effect(staged: DataFrame, corrections: DataFrame) -> DataFrame:
+    """How merging unchecked readings would restate each month's energy and renewable share.
+
+    A passing correction is inserted, raises a fact or is ignored. The stored and the corrected day
+    vectors meet in one shuffle, and are compared period by period only after it.
+    """
+    late = fact_days(corrections.where(row_passes(READING_CHECKS)), FUEL)
+    stored, is_late = fact_days(staged, FUEL), F.col("is_late")
+    both = stored.withColumn("is_late", F.lit(False)).union(late.withColumn("is_late", F.lit(True)))
+    kwh, is_renewable = F.col("generation_kwh"), F.col("fuel_type").isin(*RENEWABLE)
+    # A day without corrections has nothing to compare, so its total stands in for its periods.
+    is_corrected = F.bool_or(is_late).over(Window.partitionBy(*UNIT_DAY))
+    days = both.withColumn("is_corrected", is_corrected).withColumn(
+        "readings",
+        F.when(F.col("is_corrected"), F.col("readings")).otherwise(F.array(slot_sum("readings"))),
+    )
+    keys = (
+        unpack_periods(days)
+        .groupBy(*READING_KEY)
+        .agg(
+            F.sum(F.when(~is_late, kwh)).alias("old"),
+            F.sum(F.when(is_late, kwh)).alias("offered"),
+            sum_where(~is_late & is_renewable, "generation_kwh").alias("old_renewable"),
+            sum_where(is_late & is_renewable, "generation_kwh").alias("offered_renewable"),
+        )
+    )
+    old, offered = F.col("old"), F.col("offered")
+    wins, new_total = old.isNull() | (offered > old), F.sum(F.greatest(old, offered))
+    new_renewable = F.when(wins, F.col("offered_renewable")).otherwise(F.col("old_renewable"))
+    return keys.groupBy(month_of("trading_date").alias("trading_month")).agg(
+        F.count_if(old.isNull()).alias("inserted"),
+        F.count_if(offered > old).alias("raised"),
+        F.count_if(offered <= old).alias("ignored"),
+        F.zeroifnull(F.sum(old)).alias("old_kwh"),
+        new_total.alias("new_kwh"),
+        percent(F.sum("old_renewable"), F.sum(old)).alias("old_renewable_pct"),
+        percent(F.sum(new_renewable), new_total).alias("new_renewable_pct"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.functions.energy import is_valid_reading
+from meterflow.functions.energy import is_finite, is_valid_reading
 from meterflow.schema import PERIOD_COLUMNS
 
 
@@ -12,9 +12,11 @@ def period_cells() -> Column:
     return F.expr(f"array({', '.join(PERIOD_COLUMNS)})")
 
 
-def valid_cells() -> Column:
-    """The day vector of a wide row: its period columns, with null for every invalid value."""
-    return F.transform(period_cells(), lambda kwh: F.when(is_valid_reading(kwh), kwh))
+def only_valid(vector: Column) -> Column:
+    """The vector with null for every invalid value. Most have none, as their extremes show."""
+    is_clean = (F.array_min(vector) >= 0) & is_finite(F.array_max(vector))
+    cleaned = F.transform(vector, lambda kwh: F.when(is_valid_reading(kwh), kwh))
+    return F.when(is_clean, vector).otherwise(cleaned)
 
 
 def slot_count(vector: Column | str) -> Column:

@@ -7,7 +7,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.vectors import slot_count, slot_sum, valid_cells
+from meterflow.functions.vectors import slot_count, slot_sum
+from meterflow.plans.staging import raw_days
 from meterflow.sources.landing import LandingFolder
 from meterflow.sources.warehouse import Warehouse
 from meterflow.sources.wide_csv import bad_lines, has_bad_number, parse_lines, raw_rows
@@ -71,7 +72,7 @@ def ingest_new_files(
 def file_totals(raw: DataFrame) -> DataFrame:
     """Per file_name: its raw_rows, their valid readings and the total_kwh of those."""
     return (
-        raw.select("file_name", valid_cells().alias("readings"))
+        raw_days(raw)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("raw_rows"),

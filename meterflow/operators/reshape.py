@@ -27,8 +27,10 @@ def pack_periods(readings: DataFrame, keys: Sequence[str], *extra: Column) -> Da
     alongside. This happens before the shuffle, so any number of copies of one key leave a task as
     a single row.
     """
-    slot = "max(generation_kwh) FILTER (WHERE trading_period = {period})"
-    return readings.groupBy(*keys).agg(_vector_of(slot), *extra)
+    slot = "max(generation_kwh) FILTER (WHERE slot_no = {period})"
+    # Ruling out null once per row spares each of the fifty filters its own test for it.
+    numbered = readings.withColumn("slot_no", F.zeroifnull("trading_period"))
+    return numbered.groupBy(*keys).agg(_vector_of(slot), *extra)
 
 
 def merge_vectors(

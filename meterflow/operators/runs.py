@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from meterflow.functions.calendar import period_index
 
 
-def period_runs(rows: DataFrame, series: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per longest stretch of consecutive periods within each `series`.
+def period_runs(spans: DataFrame, series: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Join the spans that follow each other without a gap into one row per run and `series`.
 
-    `rows` holds at most one row per series, trading_date and trading_period, so the calendar
-    bounds a series at about 17,500 rows a year. Stretches continue across midnight and clock
-    changes. Each has its first and last date and period, its length and the given `aggregates`.
+    A span covers `periods` half hours of its trading_date, from trading_period on. Those of a
+    series do not overlap, so the calendar bounds a series at about 17,500 rows a year. Runs
+    continue across midnight and clock changes. Each has its first and last date and period, its
+    length and the given `aggregates`.
     """
-    in_time_order = Window.partitionBy(*series).orderBy("position")
+    length, in_time_order = F.col("periods"), Window.partitionBy(*series).orderBy("position")
     return (
-        rows.withColumn("position", period_index())
-        .withColumn("run", F.col("position") - F.row_number().over(in_time_order))
+        spans.withColumn("position", period_index())
+        .withColumn("run", F.col("position") + length - F.sum(length).over(in_time_order))
         .groupBy(*series, "run")
         .agg(
             F.min("trading_date").alias("start_date"),
             F.min_by("trading_period", "position").alias("start_period"),
             F.max("trading_date").alias("end_date"),
-            F.max_by("trading_period", "position").alias("end_period"),
-            F.count("*").cast("int").alias("periods"),
+            F.max_by(F.col("trading_period") + length - 1, "position").alias("end_period"),
+            F.sum(length).cast("int").alias("periods"),
             *aggregates,
         )
         .drop("run")

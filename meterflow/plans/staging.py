@@ -12,7 +12,7 @@ from meterflow.dates import DateWindow, date_prefix
 from meterflow.functions.calendar import month_of
 from meterflow.functions.fuel import fuel_type
 from meterflow.functions.text import parse_date
-from meterflow.functions.vectors import valid_cells
+from meterflow.functions.vectors import only_valid, period_cells
 from meterflow.operators.reshape import unpack_periods
 
 # Beyond this many months, a text filter per month costs more than it lets the scan skip.
@@ -20,14 +20,20 @@ _MAX_MONTH_FILTERS = 24
 
 
 def raw_days(raw: DataFrame) -> DataFrame:
-    """Every raw row with its parsed date (null if invalid), month, fuel type and day vector."""
-    return raw.withColumns(
+    """Every raw row with its parsed date (null if invalid), month and fuel type.
+
+    Its period columns become two vectors: all `cells`, and the valid `readings` among them.
+    """
+    parsed = raw.withColumns(
         {
             "trading_date": parse_date("trading_date"),
             "fuel_type": fuel_type("fuel_code"),
-            "readings": valid_cells(),
+            "cells": period_cells(),
         }
-    ).withColumn("trading_month", month_of("trading_date"))
+    ).drop(*schema.PERIOD_COLUMNS)
+    return parsed.withColumns(
+        {"trading_month": month_of("trading_date"), "readings": only_valid(F.col("cells"))}
+    )
 
 
 def dated_days(raw: DataFrame, window: DateWindow | None = None) -> DataFrame:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import month_index, month_of, month_start
 from meterflow.functions.energy import comparable, gwh, percent, sum_of_fuels
-from meterflow.plans.marts import energy_and_days, renewable_ratio, with_year_and_season
+from meterflow.plans.marts import (
+    energy_and_days,
+    plant_ranking,
+    renewable_ratio,
+    with_year_and_season,
+)
 
 ALL = "All"
 # A smaller drop in daily energy is rounding noise rather than decline.
@@ -92,6 +97,20 @@ def largest_sites(summary: DataFrame, count: int = 10) -> DataFrame:
     ).where("place > 0")
 
 
+def rank_movement(summary: DataFrame) -> DataFrame:
+    """The monthly ranking, with each pair's place in the month before and its best place so far."""
+    month, place = month_index(month_start("trading_month")), F.col("monthly_rank")
+    by_month = Window.partitionBy("site_code", "fuel_type").orderBy("month")
+    ranked = plant_ranking(summary).withColumn("month", month)
+    return ranked.withColumns(
+        {
+            "previous_rank": F.first(place).over(by_month.rangeBetween(-1, -1)),
+            "places_gained": F.first(place).over(by_month.rangeBetween(-1, -1)) - place,
+            "best_rank": F.min(place).over(by_month),
+        }
+    ).drop("month")
+
+
 def year_over_year(summary: DataFrame) -> DataFrame:
     """Each fuel's yearly energy against that of the calendar year just before."""
     years = energy_and_days(with_year_and_season(summary), "trading_year", "fuel_type")

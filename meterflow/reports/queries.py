@@ -37,6 +37,11 @@ def top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.largest_sites(_summary(spark, data_dir, FUEL_AND_SITE))
 
 
+def plant_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each site and fuel pair climbs and falls in the monthly ranking."""
+    return dashboard.rank_movement(_summary(spark, data_dir, FUEL_AND_SITE))
+
+
 def fuel_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's yearly energy against the year before."""
     return dashboard.year_over_year(_summary(spark, data_dir))

@@ -46,6 +46,7 @@ _BY_INPUT: dict[Callable[[Warehouse], DataFrame], tuple[Callable[[DataFrame], Da
         dashboard.fuel_shares,
         dashboard.monthly_trend,
         dashboard.largest_sites,
+        dashboard.rank_movement,
         dashboard.year_over_year,
         dashboard.peak_seasons,
         dashboard.trailing_renewable_share,

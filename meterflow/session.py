@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Plans with a term per period are costly to describe, and nothing here reads the descriptions.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -27,6 +30,8 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # With one class loader, code is compiled once for planning and tasks alike.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return _session(_SETTINGS | local | (settings or {}))
 

@@ -15,6 +15,8 @@ from tests.deliveries import odd_tables, write_delivery
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[8,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Neither UTC nor the market's zone, so a result that depends on it fails.

@@ -23,7 +23,7 @@ def apply(spark):
 
 
 def test_fuel_codes_map_in_any_case_and_padding(apply):
-    codes = " hyd ", "Geo", "\tGAS\xa0", "ELE", "　sol"
+    codes = " hyd ", "Geo", "\tGAS\xa0", "ELE", "\u3000sol"
     assert apply(fuel_type, *codes) == ["Hydro", "Geothermal", "Gas", "Battery", "Solar"]
 
 

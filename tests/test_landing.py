@@ -14,7 +14,7 @@ def contents(landing: LandingFolder) -> dict[str, str]:
 
 
 def test_a_file_lands_under_its_name_with_its_lines_unchanged(landing, frames):
-    lines = ["﻿" + HEADER, "", ' "ä" ', "b", "b"]
+    lines = ["\ufeff" + HEADER, "", ' "ä" ', "b", "b"]
     offered = (JANUARY, lines), (JANUARY, ["later"]), (FEBRUARY, []), ("notes.csv", ["x"])
     outcomes = rows_of(landing.land(*frames.catalogue(*offered)))
     assert [row[-1] for row in outcomes] == ["landed", "already_landed", "landed", "ignored"]

@@ -92,7 +92,8 @@ def test_runs_cross_midnight_only_after_the_days_real_last_period(frames):
     nights = {"2024-04-07": 50, "2024-06-01": 48, "2024-09-29": 46, "2025-04-06": 48}
     mornings = "2024-04-08", "2024-06-02", "2024-09-30", "2025-04-07"
     rows = [reading(day=day, period=period) for day, period in nights.items()]
-    runs = period_runs(frames.staged(*rows, *(reading(day=day) for day in mornings)), ["gen_code"])
+    spans = frames.staged(*rows, *(reading(day=day) for day in mornings))
+    runs = period_runs(spans.withColumn("periods", F.lit(1)), ["gen_code"])
     assert [length for _, length in rows_of(runs, "start_date", "periods")] == [2, 2, 2, 1, 1]
 
 
