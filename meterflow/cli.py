@@ -153,7 +153,12 @@ def _policy(args: Arguments) -> Policy:
 
 def _options(args: Arguments) -> refresh.RunOptions:
     return refresh.RunOptions(
-        args.strict, args.blocking, args.clear_window, args.incremental, _policy(args)
+        strict=args.strict,
+        blocking=args.blocking,
+        clear_window=args.clear_window,
+        incremental=args.incremental,
+        policy=_policy(args),
+        only=frozenset(args.only),
     )
 
 
@@ -183,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--blocking", action="store_true", help="stop after a failed check")
     run.add_argument("--clear-window", action="store_true", help="drop dates that get no rows")
     run.add_argument("--incremental", action="store_true", help="read only the window's months")
+    run.add_argument("--only", action="append", default=[], metavar="TABLE", help="skip the rest")
     result.add_argument("--output", help="write all rows to this new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="rows to print without --output")
 

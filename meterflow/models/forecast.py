@@ -1,7 +1,8 @@
 """A day-ahead forecast of every unit's half-hourly output.
 
-Yesterday's reading is a noisy guide: it repeats every gust, outage and spike. The model is a linear
-blend of it with steadier guides, with one set of weights learned from the whole fleet, so a new
+Yesterday's reading is a noisy guide: it repeats every gust, outage and spike. The model starts from
+the unit's usual reading in that period instead, and learns how much of each recent departure from
+it lasts into the next day. The weights have no unit, so one set fits plants of any size, and a new
 unit can be forecast from its second day.
 """
 
@@ -11,61 +12,69 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.vectors import slot_mean
-from meterflow.operators.regression import least_squares, prediction
+from meterflow.operators.regression import least_squares
 from meterflow.operators.reshape import unpack_periods
 from meterflow.runtime import materialize
 
 RECENT_DAYS = 7
-GUIDES = ("previous_day_kwh", "recent_kwh", "usual_kwh", "previous_level_kwh", "usual_level_kwh")
+DEPARTURES = ("last_reading", "recent_readings", "last_whole_day")
 
 
 def next_day_guides(unit_days: DataFrame) -> DataFrame:
     """For the day after each reading, what is known of that unit and period by the evening before.
 
-    The guides are the reading itself, its period's mean over recent and over all days so far, and
-    the unit's mean over that day and over all days so far. actual_kwh is what then came, if known.
+    usual_kwh is the period's mean over all days so far. The `DEPARTURES` say in kWh how far above
+    it the unit has lately been. actual_kwh is what then came, if known.
     """
-    kwh = F.col("generation_kwh")
+    kwh, usual = F.col("generation_kwh"), F.col("usual_kwh")
     unit_so_far = Window.partitionBy("gen_code").orderBy("trading_date")
-    levels = unit_days.withColumn("previous_level_kwh", slot_mean("readings")).withColumn(
-        "usual_level_kwh", F.avg("previous_level_kwh").over(unit_so_far)
+    levels = unit_days.withColumn("level", slot_mean("readings")).withColumn(
+        "relative_level", F.try_divide("level", F.avg("level").over(unit_so_far))
     )
     same_period = Window.partitionBy("trading_period", "gen_code").orderBy("trading_date")
     next_day = F.date_add("trading_date", 1)
     is_reported = F.lead("trading_date").over(same_period) == next_day
-    guides = unpack_periods(levels).withColumns(
+    history = unpack_periods(levels).withColumns(
         {
             "actual_kwh": F.when(is_reported, F.lead(kwh).over(same_period)),
-            "previous_day_kwh": kwh,
             "recent_kwh": F.avg(kwh).over(same_period.rowsBetween(1 - RECENT_DAYS, 0)),
             "usual_kwh": F.avg(kwh).over(same_period.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
-    return guides.select(
-        "gen_code", next_day.alias("trading_date"), "trading_period", "actual_kwh", *GUIDES
+    return history.select(
+        "gen_code",
+        next_day.alias("trading_date"),
+        "trading_period",
+        "actual_kwh",
+        kwh.alias("previous_day_kwh"),
+        usual,
+        (kwh - usual).alias("last_reading"),
+        (F.col("recent_kwh") - usual).alias("recent_readings"),
+        (usual * F.zeroifnull(F.col("relative_level") - 1)).alias("last_whole_day"),
     )
 
 
 def fit_weights(guides: DataFrame) -> DataFrame:
-    """The one-row model: the intercept and coefficients that best give actual_kwh from guides."""
-    known = guides.where(F.col("actual_kwh").isNotNull())
-    return least_squares(known, "actual_kwh", GUIDES).select(
-        F.lit(list(GUIDES)).alias("guides"), "coefficients", "intercept", "observations"
+    """The one-row model: a coefficient per departure. Periods that never ran teach nothing."""
+    known = guides.where("actual_kwh IS NOT NULL AND usual_kwh > 0")
+    examples = known.withColumn("next_reading", F.col("actual_kwh") - F.col("usual_kwh"))
+    return least_squares(examples, "next_reading", DEPARTURES).select(
+        F.lit(list(DEPARTURES)).alias("departures"), "coefficients", "observations"
     )
 
 
 def forecast(guides: DataFrame, weights: DataFrame) -> DataFrame:
-    """The forecast_kwh for each row of guides. A model that saw no data repeats yesterday."""
+    """The forecast_kwh for each row of guides. A model that saw no data expects the usual."""
     model = weights.first()
-    fit = {"coefficients": F.lit(model.coefficients), "intercept": F.lit(model.intercept)}
-    blend = prediction(GUIDES) if model.observations else F.col("previous_day_kwh")
-    return guides.withColumns(fit).select(
+    lasting = (F.col(name) * weight for name, weight in zip(model.departures, model.coefficients))
+    expected = sum(lasting if model.observations else (), F.col("usual_kwh"))
+    return guides.select(
         "gen_code",
         "trading_date",
         "trading_period",
         "actual_kwh",
         "previous_day_kwh",
-        F.greatest(blend, F.lit(0.0)).alias("forecast_kwh"),
+        F.greatest(expected, F.lit(0.0)).alias("forecast_kwh"),
     )
 
 

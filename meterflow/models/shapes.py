@@ -1,17 +1,40 @@
-"""Operating patterns, such as base load, solar and peaking, learned from the shape of unit days."""
+"""Operating patterns, such as base load, solar and peaking, learned from the shape of unit days.
 
+Most days are flat, and k-means with few centres tends to spend them on that crowd. So it first
+finds more clusters than wanted, and the most alike of those are then merged (Ward, 1963).
+"""
+
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from meterflow.functions.vectors import euclidean_length, slot_count, slot_sum
 from meterflow.operators.reshape import merge_vectors
-from meterflow.runtime import materialize
-from meterflow.schema import NORMAL_PERIODS
+from meterflow.runtime import local_rows, materialize
+from meterflow.schema import BIGINT, DOUBLE, INT, NORMAL_PERIODS, struct
+
+_FINE_PER_PATTERN = 4
+_K_MEANS = {"maxIter": 5, "seed": 7, "predictionCol": "fine_no"}
+_PATTERNS = struct(cluster_no=INT, days=BIGINT, shape=ArrayType(DOUBLE), fine_nos=ArrayType(INT))
+
 
-# Shapes have length 1, so a centre that moves by less than `tol` still stands for the same pattern.
-_K_MEANS = {"maxIter": 20, "tol": 0.005, "seed": 7, "predictionCol": "cluster_no"}
+@dataclass(frozen=True, eq=False)
+class _Pattern:
+    """Some fine clusters, the number of their days and the sum of those days' shapes."""
+
+    fine_nos: list[int]
+    days: int
+    total: np.ndarray
+
+    @property
+    def shape(self) -> np.ndarray:
+        return self.total / self.days
 
 
 def day_shapes(unit_days: DataFrame) -> DataFrame:
@@ -32,29 +55,49 @@ def day_shapes(unit_days: DataFrame) -> DataFrame:
 
 
 def cluster_days(unit_days: DataFrame, model_path: str, clusters: int = 6) -> DataFrame:
-    """Assign each `day_shapes` row a cluster_no by k-means, with its distance from the mean shape.
+    """Give each `day_shapes` row a cluster_no and its distance from that cluster's mean shape.
 
-    The mean shapes are saved as the Parquet table `mean_shapes` under `model_path`.
+    The commonest pattern is number 0. The `mean_shapes` are saved under `model_path`.
     """
-    shapes = materialize(day_shapes(unit_days)).withColumn("features", array_to_vector("readings"))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster_no", F.lit(0))
-    else:
-        assigned = KMeans(k=clusters, **_K_MEANS).fit(shapes).transform(shapes)
-
-    # The fitted centres are the means of the last step's clusters, not quite of the final ones.
-    sums = merge_vectors(assigned, ["cluster_no"], F.count("*").alias("days"), combine="sum")
-    mean = F.transform(F.slice("readings", 1, NORMAL_PERIODS), lambda total: total / F.col("days"))
-    path = f"{model_path}/mean_shapes"
-    sums.select("cluster_no", "days", mean.alias("shape")).write.mode("overwrite").parquet(path)
-
-    # One row per cluster.
-    mean_shapes = F.broadcast(unit_days.sparkSession.read.parquet(path))
+    days = _fine_clusters(materialize(day_shapes(unit_days)), clusters * _FINE_PER_PATTERN)
+    sums = merge_vectors(days, ["fine_no"], F.count("*").alias("days"), combine="sum")
+    # One row per fine cluster, so both what is collected and what is broadcast have a fixed size.
+    fine = [
+        _Pattern([row.fine_no], row.days, np.array(row.readings[:NORMAL_PERIODS]))
+        for row in sums.collect()
+    ]
+    rows = [(n, p.days, p.shape, p.fine_nos) for n, p in enumerate(_merged(fine, clusters))]
+    patterns = local_rows(unit_days.sparkSession, rows, _PATTERNS)
+    patterns.drop("fine_nos").coalesce(1).write.parquet(f"{model_path}/mean_shapes", "overwrite")
+
+    by_fine_no = F.broadcast(patterns.withColumn("fine_no", F.explode("fine_nos")))
     offset = F.zip_with("readings", "shape", lambda own, typical: own - typical)
-    return assigned.join(mean_shapes, "cluster_no").select(
+    return days.join(by_fine_no, "fine_no").select(
         "gen_code",
         "trading_date",
         "total_kwh",
         "cluster_no",
         euclidean_length(offset).alias("distance"),
     )
+
+
+def _fine_clusters(shapes: DataFrame, count: int) -> DataFrame:
+    if shapes.isEmpty():
+        return shapes.withColumn("fine_no", F.lit(0))
+    # Single precision hides the rounding noise between one shape at different levels of output.
+    examples = shapes.withColumn("features", array_to_vector(shapes.readings.cast("array<float>")))
+    return KMeans(k=count, **_K_MEANS).fit(examples).transform(examples)
+
+
+def _merged(patterns: list[_Pattern], count: int) -> list[_Pattern]:
+    """Merge the two patterns that add least to the squared distances, until `count` are left."""
+
+    def added_squares(pair: tuple[_Pattern, _Pattern]) -> float:
+        a, b = pair
+        return np.square(a.shape - b.shape).sum() / (1 / a.days + 1 / b.days)
+
+    while len(patterns) > count:
+        a, b = min(combinations(patterns, 2), key=added_squares)
+        both = _Pattern(a.fine_nos + b.fine_nos, a.days + b.days, a.total + b.total)
+        patterns = [both, *(pattern for pattern in patterns if pattern not in (a, b))]
+    return sorted(patterns, key=lambda pattern: (-pattern.days, min(pattern.fine_nos)))

@@ -37,14 +37,15 @@ def settle_rivals(days: DataFrame, day_keys: Sequence[str], tie_break: Sequence[
     already. Only days with rival spellings are cut into their periods, which compete one by one.
     """
     contested, whole, kwh = F.col("contested"), F.col("readings"), F.col("kwh")
-    alone = F.array_insert(F.array().cast("array<double>"), F.col("slot") + 1, kwh)
     pieces = (
         days.withColumn("contested", F.count("*").over(Window.partitionBy(*day_keys)) > 1)
         .select("*", F.posexplode_outer(F.when(contested, whole)).alias("slot", "kwh"))
         .where(~contested | kwh.isNotNull())
-        .withColumn("readings", F.when(contested, alone).otherwise(whole))
+        .withColumn("readings", F.when(~contested, whole))
     )
-    return keep_best(pieces, [*day_keys, "slot"], kwh, tie_break).select(days.columns)
+    winners = keep_best(pieces, [*day_keys, "slot"], kwh, tie_break)
+    alone = F.array_insert(F.array().cast("array<double>"), F.col("slot") + 1, kwh)
+    return winners.withColumn("readings", F.coalesce(whole, alone)).select(days.columns)
 
 
 def largest_readings(

@@ -17,6 +17,16 @@ _SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ONE_MACHINE = {
+    "spark.ui.showConsoleProgress": "false",
+    # With one class loader, code is compiled once for planning and tasks alike.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Local folders are listed faster than a job that lists them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Parquet pages carry checksums, so a second file of them beside each one adds only cost.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.parquet.page.verify-checksum.enabled": "true",
+}
 
 
 def cluster_session() -> SparkSession:
@@ -26,14 +36,8 @@ def cluster_session() -> SparkSession:
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
     """A session on one machine, with as many shuffle partitions as cores."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-        # With one class loader, code is compiled once for planning and tasks alike.
-        "spark.sql.artifact.isolation.enabled": "false",
-    }
-    return _session(_SETTINGS | local | (settings or {}))
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return _session(_SETTINGS | _ONE_MACHINE | size | (settings or {}))
 
 
 def _session(settings: dict[str, str]) -> SparkSession:

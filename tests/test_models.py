@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, timedelta
 from math import cos, tau
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -99,6 +100,18 @@ def test_distances_are_to_the_saved_mean_shape_of_each_cluster(spark, tables, de
         assert np.square(distances).sum() <= np.square(scaled - scaled.mean(axis=0)).sum() / 2
 
 
+def test_one_shape_at_any_level_of_output_is_one_cluster(frames, tmp_path):
+    curves = {"flat": [1.0] * 48, "evening": [0.0] * 36 + [3.0] * 12}
+    rows = [
+        row
+        for day in range(1, 29)
+        for unit, curve in curves.items()
+        for row in day_of([kwh * day / 7 for kwh in curve], date(2024, 2, day), unit=unit)
+    ]
+    found = shapes.cluster_days(staged_unit_days(frames.staged(*rows[:-1])), str(tmp_path))
+    assert set(rows_of(found, "gen_code", "cluster_no")) == {("flat", 0), ("evening", 1)}
+
+
 def test_fuels_are_suggested_for_held_out_and_unknown_days(spark, tables):
     wanted = f"""
         SELECT gen_code, trading_date, min(nullif(fuel_type, 'Unknown')) AS known_fuel
@@ -128,7 +141,7 @@ def test_the_saved_classifier_beats_naming_the_commonest_fuel(spark, delivery, t
 
 def test_every_held_out_reading_with_one_the_day_before_is_forecast(spark, tables):
     wanted = f"""
-        SELECT now.gen_code, now.trading_date, trading_period, now.generation_kwh, was.generation_kwh
+        SELECT gen_code, now.trading_date, trading_period, now.generation_kwh, was.generation_kwh
         FROM facts AS now JOIN facts AS was USING (gen_code, trading_period)
         WHERE now.trading_date = was.trading_date + 1 AND now.trading_date >= '{HOLD_OUT_FROM}'
     """
@@ -137,8 +150,10 @@ def test_every_held_out_reading_with_one_the_day_before_is_forecast(spark, table
     assert all(0 <= row[5] < np.inf for row in found)
 
 
-def test_the_forecast_beats_repeating_yesterday(spark, delivery, tmp_path):
-    found = rows_of(forecast.backtest(unit_days(spark, delivery), HOLD_OUT_FROM, str(tmp_path)))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_forecast_beats_repeating_yesterday(spark, delivery, tmp_path, scale):
+    days = unit_days(spark, Path(delivery).with_name(scale))
+    found = rows_of(forecast.backtest(days, HOLD_OUT_FROM, str(tmp_path)))
     actual, *guesses = np.array([row[3:] for row in found]).T
     naive, learned = (np.sqrt(np.mean((guess - actual) ** 2)) for guess in guesses)
     assert learned <= 0.95 * naive
@@ -151,7 +166,8 @@ def test_a_forecast_knows_nothing_of_its_own_date_or_later(frames, tmp_path):
         dice, rows = Random(0), []
         for n in range(-9, 4):
             factor = future_factor if n >= 2 else 1.0
-            rows += day_of([factor * dice.random() for _ in range(48)], HOLD_OUT_FROM + timedelta(n))
+            values = [factor * dice.random() for _ in range(48)]
+            rows += day_of(values, HOLD_OUT_FROM + timedelta(n))
         days = staged_unit_days(frames.staged(*rows))
         found = forecast.backtest(days, HOLD_OUT_FROM, str(tmp_path / str(future_factor)))
         return rows_of(found, "trading_date", "trading_period", "forecast_kwh")
@@ -163,8 +179,9 @@ def test_a_forecast_knows_nothing_of_its_own_date_or_later(frames, tmp_path):
 
 def test_planted_faults_are_flagged_but_a_calm_day_for_all_is_not(spark, tmp_path):
     dice, days = Random(0), [date(2024, 1, 1) + timedelta(n) for n in range(60)]
+    calm, windy = (0, 2), (80, 120)
     readings = {
-        (unit, day): [dice.uniform(0, 2) if day == days[30] else dice.uniform(80, 120) for _ in range(48)]
+        (unit, day): [dice.uniform(*(calm if day == days[30] else windy)) for _ in range(48)]
         for unit in ("A", "B", "C", "D", "E", None)
         for day in days
     }

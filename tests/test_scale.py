@@ -48,7 +48,8 @@ def test_staging_needs_no_shuffle_and_skips_other_months_in_the_scan(spark, deli
 
 
 def test_a_fuel_report_scans_once_and_only_the_columns_it_needs(spark, delivery, plan_of):
-    (scanned,) = re.findall("ReadSchema: struct<(.*)>", plan_of(reports.fuel_share(spark, delivery)))
+    plan = plan_of(reports.fuel_share(spark, delivery))
+    (scanned,) = re.findall("ReadSchema: struct<(.*)>", plan)
     needed = ["gen_code", "trading_date", "trading_period", "generation_kwh", "fuel_type"]
     assert re.findall(r"(\w+):", scanned) == needed
 
@@ -80,7 +81,7 @@ def test_copies_of_a_hot_key_are_merged_before_any_shuffle(spark, plan_of, job):
 
 def test_tasks_that_die_in_the_middle_of_a_write_lose_and_double_nothing(warehouse, frames):
     days = DateWindow(date(2024, 1, 1), date(2024, 1, 2)).dates()
-    rows = [row for day in days for n in range(300) for row in day_of([1.0] * 48, day, unit=f"U{n}")]
+    rows = [r for day in days for n in range(300) for r in day_of([1.0] * 48, day, unit=f"U{n}")]
     staged = frames.staged(*rows, *(reading(day=day, fuel="Wood") for day in days))
 
     @F.udf("string", useArrow=False)
