@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.calendar import month_of
 from meterflow.functions.energy import percent, sum_where
 from meterflow.functions.fuel import RENEWABLE
-from meterflow.functions.vectors import slot_sum
+from meterflow.functions.vectors import has_repeated_periods, slot_sum
 from meterflow.operators.joins import join_null_safe
 from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
 from meterflow.plans.facts import FUEL, fact_days
@@ -47,8 +47,7 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
 
 def _days_with_repeats(staged: DataFrame) -> DataFrame:
     """The unit days that have more rows than periods. Only they need grouping period by period."""
-    has_repeats = F.expr("count(*) > bit_count(bit_or(shiftleft(1L, trading_period)))")
-    days = staged.groupBy(*UNIT_DAY).agg(has_repeats.alias("has_repeats"))
+    days = staged.groupBy(*UNIT_DAY).agg(has_repeated_periods().alias("has_repeats"))
     return days.where("has_repeats").select(*UNIT_DAY)
 
 

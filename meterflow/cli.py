@@ -139,7 +139,7 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
         finish(raw.start_ingest(warehouse, LandingFolder(spark, args.folder), args.every))
     else:
         layout, starts = _FEED_STREAMS[args.name]
-        feed = read_feed(spark, args.folder, INPUT_SCHEMAS[layout])
+        feed = read_feed(spark, args.folder, INPUT_SCHEMAS[layout], args.files_per_batch)
         finish(*(start(warehouse, feed, args.every) for start in starts))
 
 
@@ -232,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("name", choices=["ingest", *_FEED_STREAMS])
     argument("folder", help="CSV files for ingest, otherwise Parquet files")
     argument("--every", help='keep running, such as "5 minutes" (default: stop when caught up)')
+    argument("--files-per-batch", type=int, help="take at most this many Parquet files at a time")
     return parser
 
 

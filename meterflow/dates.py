@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -59,3 +60,13 @@ HISTORY = DateWindow(date(2018, 1, 1), date(2026, 2, 28))
 def date_prefix(month: str) -> str:
     """What the yyyy-MM-dd text of every date in a yyyyMM month starts with."""
     return f"{month[:4]}-{month[4:]}-"
+
+
+def months_of(dates: Iterable[str]) -> list[str]:
+    """The yyyyMM months that yyyy-MM-dd dates lie in."""
+    return sorted({day[:4] + day[5:7] for day in dates})
+
+
+def is_one_of(dates: Iterable[str]) -> Column:
+    """Whether trading_date is among yyyy-MM-dd dates, as a filter that Parquet can apply."""
+    return F.col("trading_date").isin([F.lit(day).cast("date") for day in dates])

@@ -39,6 +39,23 @@ def filled_periods(vector: Column | str) -> Column:
     return F.array_compact(F.transform(vector, lambda kwh, slot: F.when(kwh.isNotNull(), slot + 1)))
 
 
+def slot_mask(vector: Column | str) -> Column:
+    """A number whose bit n says that the slot of period n holds a value."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    bits = F.transform(filled_periods(vector), lambda n: F.call_function("shiftleft", one, n))
+    return F.aggregate(bits, none, lambda mask, bit: mask + bit)
+
+
+def period_mask() -> Column:
+    """Aggregate: the `slot_mask` of the day vector that a group of readings would pack into."""
+    return F.expr("bit_or(shiftleft(1L, trading_period))")
+
+
+def has_repeated_periods() -> Column:
+    """Aggregate: whether a group of readings has more rows than it has periods."""
+    return F.count("*") > F.bit_count(F.zeroifnull(period_mask()))
+
+
 def steps(vector: Column | str, before: Column | None = None) -> Column:
     """Each slot minus the one before it; null where either is empty.
 

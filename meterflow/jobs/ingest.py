@@ -19,7 +19,7 @@ class BadNumberError(ValueError):
 
 
 @contextmanager
-def parsed_once(lines: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
+def _parsed_once(lines: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
     """The parsed lines, kept on the executors' disks while several tables are written from them.
 
     With `strict`, a single bad number fails the load before anything is written.
@@ -37,7 +37,7 @@ def parsed_once(lines: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
 
 def rebuild_raw(warehouse: Warehouse, landing: LandingFolder, strict: bool = False) -> None:
     """Create or replace the raw table and its quarantine from all landed files."""
-    with parsed_once(landing.read_lines(), strict) as parsed:
+    with _parsed_once(landing.read_lines(), strict) as parsed:
         warehouse.bad_lines.overwrite(bad_lines(parsed))
         warehouse.raw.overwrite(raw_rows(parsed))
 
@@ -49,12 +49,18 @@ def reload_files(
 
     This is how a file that was published again takes effect, even with lower readings or none.
     """
-    if not names:
-        return
-    with parsed_once(landing.read_lines(names), strict) as parsed:
+    if names:
+        load_lines(warehouse, landing.read_lines(names), strict, replaced=names)
+
+
+def load_lines(
+    warehouse: Warehouse, lines: DataFrame, strict: bool = False, replaced: Sequence[str] = ()
+) -> None:
+    """Store the lines of whole files. The `replaced` files lose their old rows in any case."""
+    with _parsed_once(lines, strict) as parsed:
         # The raw rows go last, because they are what marks a file as ingested.
-        warehouse.bad_lines.reload_partitions(names, bad_lines(parsed))
-        warehouse.raw.reload_partitions(names, raw_rows(parsed))
+        warehouse.bad_lines.reload_partitions(replaced, bad_lines(parsed))
+        warehouse.raw.reload_partitions(replaced, raw_rows(parsed))
 
 
 def ingest_new_files(

@@ -1,13 +1,11 @@
 """Loading single tables. These are the steps that whole runs are made of."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterflow.dates import DateWindow
+from meterflow.dates import DateWindow, is_one_of
 from meterflow.plans import marts, plants
 from meterflow.plans.facts import fact_days, fact_rows, raised_facts
 from meterflow.plans.staging import dated_days, staged_rows, undated_rows
@@ -72,8 +70,8 @@ def restore_corrections(warehouse: Warehouse, months: Sequence[str]) -> None:
     if not warehouse.corrections.partitions():
         return
     stored = warehouse.facts.read_months(months)
-    dates = map(date.fromisoformat, partition_values(stored, "trading_date"))
-    accepted = warehouse.corrections.read().where(F.col("trading_date").isin(*dates))
+    has_facts = is_one_of(partition_values(stored, "trading_date"))
+    accepted = warehouse.corrections.read().where(has_facts)
     upsert_readings(warehouse, materialize(raised_facts(stored, accepted)))
 
 

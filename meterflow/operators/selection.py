@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.vectors import period_mask
 from meterflow.operators.reshape import pack_periods
 
 
@@ -33,19 +34,24 @@ def settle_rivals(days: DataFrame, day_keys: Sequence[str], tie_break: Sequence[
     """Day vectors that hold, per `day_keys` and period, only the reading that `keep_best` keeps.
 
     `days` has one vector per `day_keys` and spelling of the `tie_break` columns, so copies of a key
-    were merged before the shuffle, however many there were. A day with a single spelling is settled
-    already. Only days with rival spellings are cut into their periods, which compete one by one.
+    were merged before the shuffle, however many there were. Its column `filled` is each vector's
+    `slot_mask`. Only days on which two spellings claim the same period are cut into their periods,
+    which then compete one by one.
     """
+    same_day = Window.partitionBy(*day_keys)
+    claims = F.sum(F.bit_count("filled")).over(same_day)
+    periods = F.bit_count(F.bit_or("filled").over(same_day))
     contested, whole, kwh = F.col("contested"), F.col("readings"), F.col("kwh")
     pieces = (
-        days.withColumn("contested", F.count("*").over(Window.partitionBy(*day_keys)) > 1)
+        days.withColumn("contested", claims > periods)
         .select("*", F.posexplode_outer(F.when(contested, whole)).alias("slot", "kwh"))
         .where(~contested | kwh.isNotNull())
-        .withColumn("readings", F.when(~contested, whole))
+        .withColumns({"readings": F.when(~contested, whole), "claim": F.coalesce("slot", "filled")})
     )
-    winners = keep_best(pieces, [*day_keys, "slot"], kwh, tie_break)
+    # The uncut vectors of a day all have different masks, so each wins its claim unopposed.
+    winners = keep_best(pieces, [*day_keys, "claim"], kwh, tie_break)
     alone = F.array_insert(F.array().cast("array<double>"), F.col("slot") + 1, kwh)
-    return winners.withColumn("readings", F.coalesce(whole, alone)).select(days.columns)
+    return winners.select(*day_keys, *tie_break, F.coalesce(whole, alone).alias("readings"))
 
 
 def largest_readings(
@@ -55,4 +61,5 @@ def largest_readings(
 
     Unpacked, the result equals `keep_best` on the readings, but only day vectors are shuffled.
     """
-    return settle_rivals(pack_periods(readings, [*day_keys, *tie_break]), day_keys, tie_break)
+    spellings = pack_periods(readings, [*day_keys, *tie_break], period_mask().alias("filled"))
+    return settle_rivals(spellings, day_keys, tie_break)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from meterflow import schema
 from meterflow.functions.calendar import month_of
 from meterflow.functions.text import surrogate_key
-from meterflow.functions.vectors import slot_sum
+from meterflow.functions.vectors import has_repeated_periods, slot_mask, slot_sum
 from meterflow.operators.joins import join_null_safe
 from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
 from meterflow.operators.selection import largest_readings, settle_rivals
-from meterflow.schema import READING_KEY, UNIT_ATTRIBUTES, UNIT_DAY
+from meterflow.schema import UNIT_ATTRIBUTES, UNIT_DAY
 
 FUEL, FUEL_AND_SITE = UNIT_ATTRIBUTES[:1], UNIT_ATTRIBUTES[:2]
 
@@ -34,7 +34,8 @@ def fact_days(staged: DataFrame, attributes: Sequence[str] = UNIT_ATTRIBUTES) ->
 def raw_fact_days(days: DataFrame, attributes: Sequence[str] = UNIT_ATTRIBUTES) -> DataFrame:
     """The `fact_days` of rows that are day vectors already, such as dated raw rows."""
     spellings = merge_vectors(days, [*UNIT_DAY, *attributes])
-    return settle_rivals(spellings, UNIT_DAY, _leading(attributes))
+    masked = spellings.withColumn("filled", slot_mask("readings"))
+    return settle_rivals(masked, UNIT_DAY, _leading(attributes))
 
 
 def day_totals(days: DataFrame) -> DataFrame:
@@ -46,11 +47,24 @@ def day_totals(days: DataFrame) -> DataFrame:
 
 def fact_rows(days: DataFrame, *extra: Column) -> DataFrame:
     """The fact rows of `fact_days`, under an id that is stable across runs, plus `extra`."""
-    readings = unpack_periods(days.withColumn("trading_month", month_of("trading_date")))
-    facts = readings.withColumn("generation_id", surrogate_key(*READING_KEY))
+    # The date is spelt out once per day rather than once per reading.
+    day = F.col("trading_date")
+    spelt = days.withColumns({"trading_month": month_of(day), "date_text": day.cast("string")})
+    facts = unpack_periods(spelt).withColumn("generation_id", _generation_id("date_text"))
     return facts.select(*schema.FACTS.names, *extra)
 
 
+def ids_follow_from_distinct_keys(facts: DataFrame) -> bool:
+    """Whether no natural key repeats and every fact has the id of its own key.
+
+    Short of an MD5 collision that makes the ids unique, and it shuffles one row per unit day where
+    comparing the ids themselves would shuffle them all.
+    """
+    has_wrong_id = F.bool_or(~F.col("generation_id").eqNullSafe(_generation_id()))
+    days = facts.groupBy(*UNIT_DAY).agg((has_wrong_id | has_repeated_periods()).alias("is_faulty"))
+    return days.where("is_faulty").count() == 0
+
+
 def build_facts(staged: DataFrame) -> DataFrame:
     """The facts of staged readings, one row each."""
     return fact_rows(fact_days(staged))
@@ -64,6 +78,10 @@ def raised_facts(stored: DataFrame, staged: DataFrame) -> DataFrame:
     return fact_rows(days, old_kwh).where("old_kwh IS NULL OR generation_kwh > old_kwh")
 
 
+def _generation_id(date: str = "trading_date") -> Column:
+    return surrogate_key(date, "trading_period", "gen_code")
+
+
 def _leading(attributes: Sequence[str]) -> Sequence[str]:
     if tuple(attributes) != UNIT_ATTRIBUTES[: len(attributes)]:
         raise ValueError(f"attributes must be a leading part of {UNIT_ATTRIBUTES}")

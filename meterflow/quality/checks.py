@@ -37,11 +37,20 @@ class ValueCheck:
 
 @dataclass(frozen=True)
 class UniqueCheck:
-    """No value of a column occurs twice. Its failures are the non-null values that do."""
+    """No value of a column occurs twice. Its failures are the non-null values that do.
+
+    `proof` may rule out repeats by cheaper means. The values are compared only if it cannot.
+    """
 
     column: str
+    proof: Callable[[DataFrame], bool] | None = None
     kind = name = "unique"
 
+    def repeated_values(self, rows: DataFrame) -> DataFrame:
+        is_proven = bool(self.proof and self.proof(rows))
+        suspects = rows.where(F.col(self.column).isNotNull() & F.lit(not is_proven))
+        return suspects.groupBy(self.column).count().where("count > 1")
+
 
 @dataclass(frozen=True)
 class TableCheck:
@@ -109,9 +118,8 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     results = rows.agg(F.array(*scanned).cast(_RESULTS).alias("results"))
     for check in checks:
         if isinstance(check, UniqueCheck):
-            repeated = rows.dropna(subset=[check.column]).groupBy(check.column).count()
-            found = _result(check, F.count_if(F.col("count") > 1))
-            results = results.union(repeated.agg(F.array(found)))
+            found = F.array(_result(check, F.count("*")))
+            results = results.union(check.repeated_values(rows).agg(found))
     return results.select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.fuel import FUEL_TYPES, UNKNOWN
+from meterflow.plans.facts import ids_follow_from_distinct_keys
 from meterflow.quality.checks import (
     ALL_CHECKS,
     Check,
@@ -52,7 +53,7 @@ STAGING_CHECKS = (
 )
 FACT_CHECKS = (
     not_null("generation_id"),
-    UniqueCheck("generation_id"),
+    UniqueCheck("generation_id", proof=ids_follow_from_distinct_keys),
     non_negative("generation_kwh"),
 )
 PLANT_CHECKS = (

@@ -85,9 +85,8 @@ STAGING = struct(
 )
 CORRECTIONS = struct(*struct(batch_id=BIGINT, received_at=TIMESTAMP), *STAGING)
 REJECTED_CORRECTIONS = struct(*CORRECTIONS, failed_checks=TEXT)
-DAY_VECTORS = struct(
-    trading_month=TEXT, trading_date=DATE, gen_code=TEXT, fuel_type=TEXT, readings=ArrayType(DOUBLE)
-)
+DAY_VECTORS = struct(trading_date=DATE, gen_code=TEXT, fuel_type=TEXT, readings=ArrayType(DOUBLE))
+FUEL_DAYS = struct(trading_month=TEXT, trading_date=DATE, fuel_type=TEXT, total_kwh=DOUBLE)
 
 FACTS = struct(
     generation_id=TEXT,

@@ -73,10 +73,10 @@ class LandingFolder:
         text = self._read_text()
         return mark_headers(text if names is None else text.where(F.col("file_name").isin(*names)))
 
-    def stream_text(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The monthly files as a stream; `mark_headers` turns each of its batches into lines."""
+    def stream_text(self) -> DataFrame:
+        """A stream whose batches hold whole monthly files; `mark_headers` turns one into lines."""
         self.folder.create()
-        reader = file_stream(self.spark, max_files_per_batch)
+        reader = file_stream(self.spark)
         return _monthly_text(reader.text(f"{self.path}/{_GLOB}", recursiveFileLookup=True))
 
     def sizes(self) -> DataFrame:

@@ -46,12 +46,11 @@ class Warehouse:
             "archive/stg_generation_monthly", schema.STAGING, "trading_month", "fuel_type"
         )
 
-        # Streams append where batch jobs replace, so they keep their own raw and staging tables.
-        self.stream_raw = self._by_load("stream/stream_generation_raw", schema.RAW)
-        self.stream_bad_lines = self._by_load("stream/stream_bad_lines", schema.BAD_LINES)
+        # A stream appends where batch jobs replace, so it keeps a staging table of its own.
         self.stream_staging = self._by_date("stream/stream_stg_generation", schema.STAGING)
         self.stream_undated_rows = self._table("stream/stream_undated_rows", schema.RAW)
-        self.stream_days = self._by_load("stream/stream_days", schema.DAY_VECTORS, "trading_month")
+        self.stream_days = self._by_load("stream/stream_days", schema.DAY_VECTORS, "trading_date")
+        self.stream_fuel_days = self._by_month("stream/stream_fuel_days", schema.FUEL_DAYS)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

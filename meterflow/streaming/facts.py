@@ -6,9 +6,9 @@ ever too late, and nothing grows in a state store.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.dates import is_one_of, months_of
 from meterflow.jobs.corrections import screen_corrections
 from meterflow.jobs.loads import upsert_readings
 from meterflow.plans.facts import FUEL, day_totals, raw_fact_days
@@ -35,15 +35,19 @@ def start_renewable_ratio(
 ) -> StreamingQuery:
     """Keep the renewable mart current from a stream of raw rows, originals and corrections alike.
 
-    A batch only appends its day vectors to `stream_days`; nothing stored is rewritten. The months
-    it touches are then summed again from all their vectors, so a correction is never counted twice.
+    A batch appends its day vectors to `stream_days`; no stored readings are rewritten. Only the
+    dates it touches are summed again, from all their vectors, so a correction is never counted
+    twice. Their months then follow from the stored daily totals.
     """
-    received = warehouse.stream_days
+    received, totals = warehouse.stream_days, warehouse.stream_fuel_days
 
     def load(batch: DataFrame, load_id: str) -> None:
         received.write_partition(load_id, dated_days(batch))
-        months = partition_values(received.read_partition(load_id), "trading_month")
-        days = raw_fact_days(received.read().where(F.col("trading_month").isin(months)), FUEL)
-        warehouse.renewable.replace_partitions(renewable_ratio(fuel_days(day_totals(days))))
+        dates = partition_values(received.read_partition(load_id), "trading_date")
+        months, is_touched = months_of(dates), is_one_of(dates)
+        days = raw_fact_days(received.read().where(is_touched), FUEL)
+        others = totals.read_partitions(months).where(~is_touched)
+        totals.replace_partitions(others.unionByName(fuel_days(day_totals(days))))
+        warehouse.renewable.replace_partitions(renewable_ratio(totals.read_partitions(months)))
 
     return start(per_batch(raw, load), warehouse, "renewable_ratio", every)

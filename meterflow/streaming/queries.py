@@ -15,6 +15,7 @@ from meterflow.sources.feeds import read_feed, split_by_arrival
 from meterflow.sources.inputs import read_catalogue, read_corrections, read_raw
 from meterflow.sources.landing import LandingFolder
 from meterflow.sources.warehouse import Warehouse
+from meterflow.sources.wide_csv import has_bad_number
 from meterflow.streaming import facts, raw, state
 from meterflow.streaming.control import finish
 
@@ -39,8 +40,8 @@ def stream_ingest_files(
     for published in split_by_arrival(versions, "published_at", deliveries):
         landing.land(published, lines, suffix="")
         finish(raw.start_ingest(warehouse, landing))
-    rejected = warehouse.stream_bad_lines.read().groupBy("file_name").count()
-    files = file_totals(warehouse.stream_raw.read()).join(rejected, "file_name", "full").fillna(0)
+    rejected = warehouse.bad_lines.read().where(has_bad_number()).groupBy("file_name").count()
+    files = file_totals(warehouse.raw.read()).join(rejected, "file_name", "full").fillna(0)
     return files.selectExpr(
         "file_name", "raw_rows AS accepted_rows", "count AS rejected_rows", "readings", "total_kwh"
     )

@@ -1,32 +1,29 @@
 """Streams that append: landed files to raw rows, and raw rows to staged readings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.jobs.ingest import parsed_once
+from meterflow.jobs.ingest import load_lines
 from meterflow.plans.staging import dated_days, staged_rows, undated_rows
 from meterflow.sources.landing import LandingFolder, mark_headers
 from meterflow.sources.warehouse import Warehouse
-from meterflow.sources.wide_csv import bad_lines, has_bad_number, raw_rows
 from meterflow.streaming.control import appending, per_batch, start
 
 
 def start_ingest(
-    warehouse: Warehouse,
-    landing: LandingFolder,
-    every: str | None = None,
-    max_files_per_batch: int | None = None,
+    warehouse: Warehouse, landing: LandingFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Append each newly landed file to `stream_raw` once; lines with a bad number are set aside."""
+    """Add each newly landed file to the raw table once, and its bad lines to the quarantine.
 
-    def load(text: DataFrame, load_id: str) -> None:
-        with parsed_once(mark_headers(text)) as parsed:
-            rejected = bad_lines(parsed.where(has_bad_number()))
-            warehouse.stream_bad_lines.write_partition(load_id, rejected)
-            warehouse.stream_raw.write_partition(load_id, raw_rows(parsed))
+    A file that a batch run has ingested already is skipped, so the two can take turns.
+    """
 
-    writer = per_batch(landing.stream_text(max_files_per_batch), load)
-    return start(writer, warehouse, "ingest", every)
+    def load(text: DataFrame, _: str) -> None:
+        is_new = ~F.col("file_name").isin(warehouse.raw.partitions())
+        load_lines(warehouse, mark_headers(text.where(is_new)))
+
+    return start(per_batch(landing.stream_text(), load), warehouse, "ingest", every)
 
 
 def start_staging(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:

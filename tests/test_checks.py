@@ -2,7 +2,7 @@ from math import nan
 
 import pytest
 
-from meterflow.plans.facts import build_facts
+from meterflow.plans.facts import build_facts, ids_follow_from_distinct_keys
 from meterflow.quality.checks import CHECK_KINDS, Policy, TableCheck, run_checks, split_rows
 from meterflow.quality.suites import (
     CHECKS_BY_TABLE,
@@ -79,6 +79,14 @@ def test_uniqueness_counts_repeated_values_and_leaves_nulls_to_not_null(frames):
     ]
 
 
+def test_an_id_shared_by_different_keys_is_found_and_a_foreign_one_is_no_failure(frames):
+    facts = build_facts(frames.staged(reading(), reading(day="2025-05-05", unit="B")))
+    assert ids_follow_from_distinct_keys(facts)
+    assert failures(facts.withColumn("generation_id", facts.gen_code), FACT_CHECKS) == []
+    shared = facts.withColumn("generation_id", facts.site_code)
+    assert failures(shared, FACT_CHECKS) == [("unique", "generation_id", 1)]
+
+
 def test_every_dimension_check_can_fail(frames):
     plants = frames.staged(reading(site_code=None), reading(fuel=None), reading(unit=None))
     assert [count for *_, count in failures(plants, PLANT_CHECKS)] == [1, 1, 1, 1]

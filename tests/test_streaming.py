@@ -6,10 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterflow.jobs.ingest import ingest_new_files
 from meterflow.sources.feeds import read_feed
+from meterflow.sources.landing import LandingFolder
 from meterflow.streaming import facts, raw, state
 from meterflow.streaming.control import finish, per_batch, start
-from tests.builders import FEBRUARY, JANUARY, csv_line, data_files, put_file, raw_row, reading
+from tests.builders import (
+    FEBRUARY,
+    HEADER,
+    JANUARY,
+    csv_line,
+    data_files,
+    put_file,
+    raw_row,
+    reading,
+)
 from tests.compare import rows_of
 
 
@@ -29,7 +40,7 @@ def deliver(warehouse, tmp_path):
         feed = str(tmp_path / "feed")
         for rows in deliveries:
             rows.write.mode("append").parquet(feed)
-            stream = read_feed(warehouse.spark, feed, rows.schema)
+            stream = read_feed(warehouse.spark, feed, rows.schema, max_files_per_batch=3)
             finish(start_stream(warehouse, stream))
         forget_last_batch(warehouse)
         finish(start_stream(warehouse, stream))
@@ -49,8 +60,21 @@ def test_files_are_ingested_exactly_once(warehouse, landing):
     finish(raw.start_ingest(warehouse, landing))
     forget_last_batch(warehouse)
     finish(raw.start_ingest(warehouse, landing))
-    assert rows_of(warehouse.stream_raw.read(), "file_name", "tp1") == [(JANUARY, 1), (FEBRUARY, 2)]
-    assert rows_of(warehouse.stream_bad_lines.read(), "line_text") == [(csv_line("abc"),)]
+    assert rows_of(warehouse.raw.read(), "file_name", "tp1") == [(JANUARY, 1), (FEBRUARY, 2)]
+    assert rows_of(warehouse.bad_lines.read(), "line_text") == [(csv_line("abc"),)]
+
+
+def test_the_stream_and_batch_runs_share_the_raw_table(warehouse, frames, tmp_path):
+    landing = LandingFolder(warehouse.spark, str(tmp_path / "landing"), lines_per_part=10)
+    put_file(landing.path, JANUARY, csv_line(1))
+    ingest_new_files(warehouse, landing)
+    january = data_files(warehouse.raw.path)
+
+    landing.land(*frames.catalogue((FEBRUARY, [HEADER, *map(csv_line, range(99))])))
+    finish(raw.start_ingest(warehouse, landing))
+    assert ingest_new_files(warehouse, landing) == []
+    assert warehouse.raw.read().count() == 100
+    assert january < data_files(warehouse.raw.path)
 
 
 def test_readings_are_staged_exactly_once_and_repeats_stay(warehouse, frames, deliver):
@@ -75,8 +99,9 @@ def test_facts_keep_the_best_reading_of_all_batches(warehouse, frames, deliver):
 
 def test_a_corrected_reading_moves_its_energy_to_the_new_fuel(warehouse, frames, deliver):
     original, revised = raw_row([4.0, 4.0]), raw_row([6.0, 1.0], fuel="GAS")
-    deliver(facts.start_renewable_ratio, frames.raw(original), frames.raw(revised))
-    assert rows_of(warehouse.renewable.read()) == [("202401", 10.0, 4.0, 40.0)]
+    first = frames.raw(original, raw_row([10.0], "2024-01-03"))
+    deliver(facts.start_renewable_ratio, first, frames.raw(raw_row(day=None)), frames.raw(revised))
+    assert rows_of(warehouse.renewable.read()) == [("202401", 20.0, 14.0, 70.0)]
 
 
 def test_a_late_row_extends_a_units_span_but_not_its_state(warehouse, frames, deliver):
