@@ -10,7 +10,7 @@ from meterflow.plans import marts, plants
 from meterflow.plans.facts import fact_days, fact_rows, raised_facts
 from meterflow.plans.staging import dated_days, staged_rows, undated_rows
 from meterflow.quality.checks import ALL_CHECKS, Policy
-from meterflow.quality.suites import CHECKS_BY_TABLE, check_report
+from meterflow.quality.suites import check_report
 from meterflow.runtime import materialize, run_together
 from meterflow.schema import READING_KEY, UNIT_ATTRIBUTES
 from meterflow.sources.table import Expand, Table, partition_values
@@ -137,6 +137,6 @@ def load_marts(warehouse: Warehouse, months: Sequence[str] | None = None) -> Non
 
 def check_tables(warehouse: Warehouse, *tables: Table, policy: Policy = ALL_CHECKS) -> None:
     """Run the declared checks on what the tables hold now, and save the results."""
-    reports = (check_report(t.name, t.read(), CHECKS_BY_TABLE[t.name], policy) for t in tables)
+    reports = (check_report(table.name, table.read(), policy) for table in tables)
     names = [table.name for table in tables]
     warehouse.check_results.reload_partitions(names, reduce(DataFrame.union, reports))

@@ -23,7 +23,7 @@ from meterflow.plans.marts import reading_totals, summarise_staged
 from meterflow.plans.plants import latest_raw_state
 from meterflow.plans.staging import stage
 from meterflow.quality.checks import ALL_CHECKS, Policy
-from meterflow.quality.suites import STAGING_CHECKS, check_report
+from meterflow.quality.suites import check_report
 from meterflow.runtime import materialize, run_together, scratch_folder
 from meterflow.schema import READING_KEY
 from meterflow.sources import catalogue
@@ -176,10 +176,8 @@ def check_staging_tables(
     spark: SparkSession, data_dir: str, policy: Policy = ALL_CHECKS
 ) -> DataFrame:
     """The saved results of the staging checks on the staged and on the incoming readings."""
-    stored = check_report("staged_readings", read_staged(spark, data_dir), STAGING_CHECKS, policy)
-    incoming = check_report(
-        "reading_corrections", read_corrections(spark, data_dir), STAGING_CHECKS, policy
-    )
+    stored = check_report("staged_readings", read_staged(spark, data_dir), policy)
+    incoming = check_report("reading_corrections", read_corrections(spark, data_dir), policy)
     results = Warehouse.scratch(spark).check_results
     results.replace_partitions(stored.union(incoming))
     return results.read()

@@ -67,14 +67,16 @@ CHECKS_BY_TABLE: dict[str, Sequence[Check]] = {
     "stg_generation": STAGING_CHECKS,
     "fct_generation": FACT_CHECKS,
     "dim_plant": PLANT_CHECKS,
+    # Delivered tables in the staging layout.
+    "staged_readings": STAGING_CHECKS,
+    "reading_corrections": STAGING_CHECKS,
 }
 
 
-def check_report(
-    asset: str, rows: DataFrame, checks: Sequence[Check], policy: Policy = ALL_CHECKS
-) -> DataFrame:
-    """The results of the checks that `policy` allows, labelled with the `asset` they ran on."""
-    return run_checks(rows, policy.select(checks)).select(F.lit(asset).alias("asset"), "*")
+def check_report(asset: str, rows: DataFrame, policy: Policy = ALL_CHECKS) -> DataFrame:
+    """The results of the checks that are declared for the table `asset` and allowed by `policy`."""
+    checks = policy.select(CHECKS_BY_TABLE[asset])
+    return run_checks(rows, checks).select(F.lit(asset).alias("asset"), "*")
 
 
 def staging_health_by_month(staged: DataFrame) -> DataFrame:

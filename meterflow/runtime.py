@@ -64,7 +64,8 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Apply a setting for the length of the block, unless the session has a value of its own.
 
-    Blocks in several threads may overlap. The last one to end leaves the session as it was.
+    Blocks in several threads may overlap. The last one to end leaves the session as it was. Other
+    threads see the setting come and go, so it must be one that affects only the size of tasks.
     """
     setting = (spark, key)
     with _settings_lock:

@@ -1,7 +1,7 @@
 """A Parquet table with a fixed schema and layout."""
 
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager, ExitStack
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -16,12 +16,12 @@ from meterflow.sources.filesystem import Folder
 Expand = Callable[[DataFrame], DataFrame]
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
-# Spark cannot tell that expanded rows are still in order, and would sort and spill them all again.
-# It does not if a task may keep its files open; one that writes more than these is small anyway.
-_OPEN_FILES_PER_TASK = 8
+# Spark sizes tasks by bytes alone, and would leave one task to write a few late readings into
+# hundreds of date folders.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# This many shuffled bytes expand to about three million rows, which a task can sort in memory.
+_EXPANDING_WRITE = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 # Ids never repeat and readings rarely do, so a dictionary of them is built only to be dropped.
 _PARQUET_OPTIONS = {
     "parquet.enable.dictionary#generation_id": "false",
@@ -36,13 +36,13 @@ def partition_values(rows: DataFrame, column: str) -> list[str]:
     return sorted(value for (value,) in values.collect())
 
 
-def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep small shuffles spread over all cores.
-
-    Spark sizes tasks by bytes alone, and would leave one task to write a few late readings into
-    hundreds of date folders.
-    """
-    return default_setting(spark, _SMALLEST_TASK, "1k")
+@contextmanager
+def writing_partitions(spark: SparkSession, expanding: bool = False) -> Iterator[None]:
+    """Size the tasks of a partitioned write by their work, unless the session says otherwise."""
+    with ExitStack() as stack:
+        for key, value in (_PARTITIONED_WRITE | (_EXPANDING_WRITE if expanding else {})).items():
+            stack.enter_context(default_setting(spark, key, value))
+        yield
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Table:
     """A folder of Parquet files, split by `partition_by` and sorted by `cluster_by` within files.
 
     The writing methods take an optional `expand`. The rows are then given in a compact form, such
-    as day vectors, and `expand` turns them into table rows after the shuffle and the sort.
+    as day vectors, and `expand` turns them into table rows after the shuffle.
     """
 
     spark: SparkSession
@@ -140,9 +140,13 @@ class Table:
         with default_setting(self.spark, _LISTING_TASKS, cores):
             return reader.parquet(path).selectExpr(*self.schema.names)
 
-    def _arranged(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _arranged(
+        self, rows: DataFrame, keys: Sequence[str], expand: Expand | None = None
+    ) -> DataFrame:
         """The rows in file order. A small key gets one task, and a hot one is spread over many."""
         rows = rows.hint("rebalance", *keys)
+        if expand:
+            rows = expand(rows)
         order = list(dict.fromkeys([*keys, *self.cluster_by]))
         return rows.sortWithinPartitions(order) if order else rows
 
@@ -151,18 +155,13 @@ class Table:
         rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def _write(self, rows: DataFrame, expand: Expand | None, overwrite_mode: str) -> None:
-        spark, partitioning = rows.sparkSession, [self.partition_by] if self.partition_by else []
-        rows = self._arranged(rows, partitioning)
-        with ExitStack() as settings:
-            if partitioning:
-                settings.enter_context(writing_many_files(spark))
-            if expand:
-                settings.enter_context(default_setting(spark, _OPEN_FILES, _OPEN_FILES_PER_TASK))
-                rows = expand(rows)
-            (
-                rows.selectExpr(*self.schema.names)
-                .write.mode("overwrite")
-                .options(partitionOverwriteMode=overwrite_mode, **_PARQUET_OPTIONS)
-                .partitionBy(*partitioning)
-                .parquet(self.path)
-            )
+        keys = [self.partition_by] if self.partition_by else []
+        writer = (
+            self._arranged(rows, keys, expand)
+            .selectExpr(*self.schema.names)
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode=overwrite_mode, **_PARQUET_OPTIONS)
+            .partitionBy(*keys)
+        )
+        with writing_partitions(rows.sparkSession, bool(expand)) if keys else nullcontext():
+            writer.parquet(self.path)

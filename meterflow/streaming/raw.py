@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.jobs.ingest import load_lines
 from meterflow.plans.staging import dated_days, staged_rows, undated_rows
 from meterflow.sources.landing import LandingFolder, mark_headers
+from meterflow.sources.table import writing_partitions
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming.control import appending, per_batch, start
 
@@ -30,7 +31,9 @@ def start_staging(warehouse: Warehouse, raw: DataFrame, every: str | None = None
     """Append each valid reading of a stream of raw rows to `stream_staging`, exactly once."""
     # Arranging the rows by date while they are still wide keeps the shuffle and the file count low.
     readings = staged_rows(dated_days(raw).hint("rebalance", "trading_date"))
-    return start(appending(readings, warehouse.stream_staging), warehouse, "staging", every)
+    # A stream keeps the settings that it was started with.
+    with writing_partitions(warehouse.spark, expanding=True):
+        return start(appending(readings, warehouse.stream_staging), warehouse, "staging", every)
 
 
 def start_undated_quarantine(

@@ -100,7 +100,7 @@ def test_a_custom_check_compares_an_aggregate_with_its_expected_value(frames):
 def test_a_policy_switches_kinds_of_check_off(frames):
     def kinds_run(*disabled: str) -> list[tuple]:
         policy = Policy(frozenset(disabled))
-        return rows_of(check_report("t", frames.staged(), PLANT_CHECKS, policy), "check_name")
+        return rows_of(check_report("dim_plant", frames.staged(), policy), "check_name")
 
     assert kinds_run("not_null") == [("unique",)]
     assert kinds_run(*CHECK_KINDS) == []
