@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from meterflow.audits.files import layout_drift
 from meterflow.dates import DateWindow
 from meterflow.jobs import corrections, ingest, loads, maintenance, refresh
 from meterflow.jobs.resume import resumable_backfill
@@ -14,7 +15,8 @@ from meterflow.jobs.runs import RunFailed, RunReport
 from meterflow.models import forecast, fuels, shapes
 from meterflow.quality.checks import CHECK_KINDS, Policy
 from meterflow.reports.stored import REPORTS, stored_report, stored_unit_days
-from meterflow.schema import CORRECTIONS
+from meterflow.runtime import local_rows
+from meterflow.schema import CORRECTIONS, TEXT, struct
 from meterflow.session import cluster_session
 from meterflow.sources.feeds import read_feed
 from meterflow.sources.inputs import INPUT_SCHEMAS, read_catalogue
@@ -50,6 +52,13 @@ def _land(warehouse: Warehouse, args: Arguments) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+def _layout(warehouse: Warehouse, args: Arguments) -> None:
+    """Show the landed files' dropped, added and swapped columns, which a load would not notice."""
+    landing = _landing(warehouse, args)
+    names = local_rows(warehouse.spark, zip(landing.file_names()), struct(file_name=TEXT))
+    _deliver(layout_drift(names, landing.read_lines()), args)
+
+
 def _backfill(warehouse: Warehouse, args: Arguments) -> int | None:
     """Ingest newly landed files and run a window of dates through every layer."""
     folders = _landing(warehouse, args).path, warehouse.root
@@ -73,11 +82,18 @@ def _resume(warehouse: Warehouse, args: Arguments) -> int | None:
 
 
 def _reload(warehouse: Warehouse, args: Arguments) -> None:
-    """Replace the raw rows of the files in a folder of republished files."""
+    """Replace the raw rows of republished files; a backfill of their months takes them further."""
     republished = LandingFolder(warehouse.spark, args.folder)
     ingest.reload_files(warehouse, republished, republished.file_names())
 
 
+def _correct(warehouse: Warehouse, args: Arguments) -> None:
+    """Run again the past months that a landed correction file has readings for."""
+    ingest.ingest_new_files(warehouse, _landing(warehouse, args))
+    changes = corrections.apply_correction_file(warehouse, args.file_name, args.load_id)
+    print(f"{changes.count()} fact(s) inserted or raised")
+
+
 def _merge(warehouse: Warehouse, args: Arguments) -> None:
     """Upsert a Parquet table of late readings into the facts, and update their mart months."""
     readings = warehouse.spark.read.schema(CORRECTIONS).parquet(args.readings)
@@ -205,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = add("land", _land)
     argument("data_dir", help="folder with source_files.parquet and file_lines.parquet")
+    add("layout", _layout, result)
     add("backfill", _backfill, window, run, policy)
     argument = add("refresh", _refresh, run, policy)
     argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
@@ -212,6 +229,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("--stop-before", type=date.fromisoformat, help="leave this and later dates for later")
     argument = add("reload", _reload)
     argument("folder", help="folder with the new versions, under their old names")
+    argument = add("correct", _correct)
+    argument("file_name", help="name of the correction file in the landing folder")
+    argument("load_id", help="label of its changes; repeat it to retry")
     argument = add("merge", _merge)
     argument("readings", help="Parquet table of unchecked readings")
     argument("load_id", help="label of this delivery; repeat it to retry")
@@ -245,6 +265,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except RunFailed as failure:
         _conclude(failure.report)
         log.error("the run failed: %s", failure, exc_info=failure.__cause__)
-    except (ingest.BadNumberError, maintenance.CompactionError) as error:
+    except (FileNotFoundError, ingest.BadNumberError, maintenance.CompactionError) as error:
         log.error("%s", error)
     return FAILED

@@ -1,12 +1,14 @@
 """Taking late corrections into the stored facts. In all of them, the larger reading wins."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from meterflow.jobs.loads import load_facts, load_marts, restore_corrections, upsert_readings
+from meterflow.jobs import loads
 from meterflow.operators.joins import replace_by_key
 from meterflow.plans.facts import raised_facts
+from meterflow.plans.plants import latest_state
 from meterflow.plans.staging import days_of_months, stage, staged_rows
 from meterflow.quality.checks import split_rows
 from meterflow.quality.suites import READING_CHECKS
@@ -38,29 +40,45 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, load_id: str
     """
     accepted = screen_corrections(warehouse, corrections, load_id)
     changes = _log_changes(warehouse, accepted, load_id)
-    upsert_readings(warehouse, changes)
+    loads.upsert_readings(warehouse, changes)
     return changes
 
 
 def update_corrected_marts(warehouse: Warehouse, load_id: str) -> None:
     """Bring the marts up to date after a correction, reading only the months that it changed."""
     changes = warehouse.fact_changes.read_partition(load_id)
-    load_marts(warehouse, partition_values(changes, "trading_month"))
+    loads.load_marts(warehouse, partition_values(changes, "trading_month"))
 
 
-def rerun_corrected_months(
-    warehouse: Warehouse, raw: DataFrame, correction_rows: DataFrame, load_id: str
+def months_with_readings(raw: DataFrame) -> list[str]:
+    """The yyyyMM months for which raw rows hold a valid reading."""
+    return partition_values(stage(raw), "trading_month")
+
+
+def rerun_months(
+    warehouse: Warehouse, raw: DataFrame, months: Sequence[str], load_id: str
 ) -> DataFrame:
-    """Run again the months that correction files have readings for, and return the changes.
+    """Load staging and facts of `months` again, and return the facts that are new or raised.
 
-    `raw` holds all raw rows, originals and corrections; `correction_rows` are the new ones.
+    `raw` holds all raw rows, originals and corrections together.
     """
-    months = partition_values(stage(correction_rows), "trading_month")
     warehouse.staging.replace_partitions(days_of_months(raw, months), staged_rows)
     staged = warehouse.staging.read_months(months)
     changes = _log_changes(warehouse, staged, load_id)
-    load_facts(warehouse, staged)
-    restore_corrections(warehouse, months)
+    loads.load_facts(warehouse, staged)
+    loads.restore_corrections(warehouse, months)
+    return changes
+
+
+def apply_correction_file(warehouse: Warehouse, file_name: str, load_id: str) -> DataFrame:
+    """Carry an ingested correction file through to the dimension and marts; return the changes."""
+    if file_name not in warehouse.raw.partitions():
+        raise FileNotFoundError(f"the raw table holds no rows of {file_name}")
+    raw = warehouse.raw.read()
+    months = months_with_readings(raw.where(raw.file_name == file_name))
+    changes = rerun_months(warehouse, raw, months, load_id)
+    loads.upsert_plants(warehouse, latest_state(warehouse.staging.read_months(months)))
+    loads.load_marts(warehouse, months)
     return changes
 
 

@@ -317,8 +317,8 @@ def apply_late_correction_files(spark: SparkSession, data_dir: str) -> DataFrame
         partial(loads.load_staging, warehouse, originals),
         partial(loads.load_facts, warehouse, stage(originals)),
     )
-    late = raw.where(catalogue.is_correction_file())
-    changes = corrections.rerun_corrected_months(warehouse, raw, late, _LOAD_ID)
+    months = corrections.months_with_readings(raw.where(catalogue.is_correction_file()))
+    changes = corrections.rerun_months(warehouse, raw, months, _LOAD_ID)
     return changes.selectExpr(*READING_KEY, "old_kwh", "generation_kwh AS new_kwh")
 
 

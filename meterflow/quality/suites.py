@@ -67,7 +67,8 @@ CHECKS_BY_TABLE: dict[str, Sequence[Check]] = {
     "stg_generation": STAGING_CHECKS,
     "fct_generation": FACT_CHECKS,
     "dim_plant": PLANT_CHECKS,
-    # Delivered tables in the staging layout.
+}
+CHECKS_BY_DELIVERED_TABLE: dict[str, Sequence[Check]] = {
     "staged_readings": STAGING_CHECKS,
     "reading_corrections": STAGING_CHECKS,
 }
@@ -75,7 +76,7 @@ CHECKS_BY_TABLE: dict[str, Sequence[Check]] = {
 
 def check_report(asset: str, rows: DataFrame, policy: Policy = ALL_CHECKS) -> DataFrame:
     """The results of the checks that are declared for the table `asset` and allowed by `policy`."""
-    checks = policy.select(CHECKS_BY_TABLE[asset])
+    checks = policy.select((CHECKS_BY_TABLE | CHECKS_BY_DELIVERED_TABLE)[asset])
     return run_checks(rows, checks).select(F.lit(asset).alias("asset"), "*")
 
 

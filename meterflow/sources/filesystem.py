@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_GLOB_SIGNS = re.compile(r"[*?\[\]{}\\]")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet.
@@ -32,9 +35,10 @@ class Folder:
         """Whether the folder, or the entry `name` in it, exists."""
         return self._fs.exists(self._at(name))
 
-    def has_match(self, glob: str) -> bool:
-        """Whether any entry matches a glob pattern."""
-        return bool(self._fs.globStatus(self._at(glob)))
+    def matches(self, glob: str) -> list[str]:
+        """The paths of the entries that match a pattern, escaped for Spark's readers."""
+        names = (entry.getPath().getName() for entry in self._fs.globStatus(self._at(glob)) or [])
+        return [f"{self.path}/" + _GLOB_SIGNS.sub(r"\\\g<0>", name) for name in names]
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""

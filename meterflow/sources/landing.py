@@ -95,9 +95,10 @@ class LandingFolder:
         )
 
     def _read_text(self) -> DataFrame:
-        if not self.folder.has_match(_GLOB):
+        files = self.folder.matches(_GLOB)
+        if not files:
             return local_rows(self.spark, [], _TEXT_ROWS)
-        return _monthly_text(self.spark.read.text(f"{self.path}/{_GLOB}", recursiveFileLookup=True))
+        return _monthly_text(self.spark.read.text(files, recursiveFileLookup=True))
 
     def _write(self, names: dict[int, str], lines: DataFrame) -> None:
         counted = lines.groupBy("file_id").agg(

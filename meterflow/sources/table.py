@@ -70,10 +70,8 @@ class Table:
 
     def read_partitions(self, patterns: Iterable[str]) -> DataFrame:
         """The partitions whose values match the glob patterns; no other files are even listed."""
-        glob = f"{self.partition_by}={{{','.join(patterns)}}}"
-        if not self._folder().has_match(glob):
-            return self._empty()
-        return self._scan(f"{self.path}/{glob}")
+        folders = self._folder().matches(f"{self.partition_by}={{{','.join(patterns)}}}")
+        return self._scan(*folders) if folders else self._empty()
 
     def read_partition(self, value: str) -> DataFrame:
         """The rows that `write_partition` stored under `value`."""
@@ -133,12 +131,12 @@ class Table:
     def _empty(self) -> DataFrame:
         return local_rows(self.spark, [], self.schema)
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         # Left alone, Spark starts a task of its own to list each date's folder.
         cores = self.spark.sparkContext.defaultParallelism
         with default_setting(self.spark, _LISTING_TASKS, cores):
-            return reader.parquet(path).selectExpr(*self.schema.names)
+            return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def _arranged(
         self, rows: DataFrame, keys: Sequence[str], expand: Expand | None = None

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from meterflow.audits.queries import file_layout_drift
 from meterflow.cli import FAILED, main
 from meterflow.reports.stored import REPORTS, stored_report
 from meterflow.sources.warehouse import Warehouse
@@ -70,6 +71,16 @@ def test_republished_files_and_late_readings_reach_the_marts(warehouse, frames,
     assert rows_of(warehouse.monthly.read(), "total_kwh") == [(6.0,)]
 
 
+def test_a_correction_file_must_have_landed(warehouse):
+    assert run(warehouse, "correct", "202401_rev1_Generation_MD.csv", "rev1") == FAILED
+
+
+def test_landed_files_show_the_layout_drift_of_their_catalogue(spark, loaded, delivery, tmp_path):
+    assert run(loaded, "layout", "--output", tmp_path / "drift") == 0
+    landed = spark.read.parquet(str(tmp_path / "drift"))
+    assert rows_of(landed) == rows_of(file_layout_drift(spark, delivery))
+
+
 def test_a_stream_command_stops_when_it_has_caught_up(warehouse, frames, tmp_path):
     frames.raw(raw_row(), raw_row(day=None)).write.parquet(str(tmp_path / "feed"))
     assert run(warehouse, "stream", "staging", tmp_path / "feed") == 0

@@ -71,11 +71,11 @@ def test_corrections_do_not_bring_a_withdrawn_date_back(loaded, late, frames):
 
 
 def test_a_correction_file_reruns_only_its_months(loaded, frames):
-    untouched, revised = february_files(loaded), raw_row([4.0, 7.0])
-    changes = corrections.rerun_corrected_months(
-        loaded, frames.raw(*ORIGINALS, revised), frames.raw(revised), "rev1"
-    )
+    untouched, name = february_files(loaded), "202401_rev1_Generation_MD.csv"
+    loaded.raw.overwrite(frames.raw(*ORIGINALS, raw_row([4.0, 7.0], file_name=name)))
+    changes = corrections.apply_correction_file(loaded, name, "rev1")
     assert rows_of(changes, "trading_period", "old_kwh", "generation_kwh") == [(2, 5.0, 7.0)]
     assert [kwh for _, kwh, _ in january(loaded)] == [5.0, 7.0, 5.0]
     assert loaded.staging.read().count() == 6
+    assert rows_of(loaded.monthly.read(), "trading_month", "total_kwh") == [("202401", 17.0)]
     assert february_files(loaded) == untouched

@@ -53,3 +53,9 @@ def test_unrelated_files_are_not_read(landing, name):
     put_file(landing.path, name, csv_line(1))
     assert landing.file_names() == []
     assert landing.read_lines().isEmpty()
+
+
+def test_a_file_put_there_by_hand_may_have_pattern_signs_in_its_name(landing):
+    name = f"[copy] {{2}} {JANUARY}"
+    put_file(landing.path, name)
+    assert rows_of(landing.read_lines()) == [(name, True, HEADER)]
