@@ -68,5 +68,6 @@ def months_of(dates: Iterable[str]) -> list[str]:
 
 
 def is_one_of(dates: Iterable[str]) -> Column:
-    """Whether trading_date is among yyyy-MM-dd dates, as a filter that Parquet can apply."""
-    return F.col("trading_date").isin([F.lit(day).cast("date") for day in dates])
+    """Whether trading_date is among yyyy-MM-dd dates, of which there may be thousands."""
+    literals = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"trading_date IN ({literals})") if literals else F.lit(False)

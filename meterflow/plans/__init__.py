@@ -1 +1 @@
-"""What each warehouse layer holds, as lazy DataFrame plans that write nothing."""
+"""What each warehouse layer holds, as functions of DataFrames that touch no stored table."""

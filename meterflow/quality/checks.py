@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 CHECK_KINDS = ("not_null", "unique", "min", "max", "non_negative", "accepted_values", "custom")
 
+_RESULT = "struct<check_name: string, column_name: string, failures: bigint>"
+
 
 @dataclass(frozen=True)
 class ValueCheck:
@@ -115,7 +117,7 @@ ALL_CHECKS = Policy()
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: check_name, column_name, failures and passed."""
     scanned = [_result(c, c.failures()) for c in checks if not isinstance(c, UniqueCheck)]
-    results = rows.agg(F.array(*scanned).cast(_RESULTS).alias("results"))
+    results = rows.agg(F.array(*scanned).cast(f"array<{_RESULT}>").alias("results"))
     for check in checks:
         if isinstance(check, UniqueCheck):
             found = F.array(_result(check, F.count("*")))
@@ -142,12 +144,5 @@ def split_rows(rows: DataFrame, checks: Sequence[ValueCheck]) -> tuple[DataFrame
     return rows.where(passes), rejected
 
 
-_RESULTS = "array<struct<check_name: string, column_name: string, failures: bigint>>"
-
-
 def _result(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.column).cast("string").alias("column_name"),
-        failures.alias("failures"),
-    )
+    return F.struct(F.lit(check.name), F.lit(check.column), failures).cast(_RESULT)

@@ -1,7 +1,6 @@
 """Entering the warehouse's tables in Spark's catalog, for SQL users and dashboards."""
 
 from meterflow.schema import COLUMN_NOTES
-from meterflow.sources.filesystem import Folder
 from meterflow.sources.table import Table
 from meterflow.sources.warehouse import Warehouse
 
@@ -16,8 +15,7 @@ def register_tables(warehouse: Warehouse, prefix: str = "") -> list[str]:
     """
     if prefix and not (prefix.isascii() and prefix.isidentifier()):
         raise ValueError(f"a database name cannot start with {prefix!r}")
-    written = (table for table in warehouse.tables() if Folder(table.spark, table.path).exists())
-    return [_register(table, prefix) for table in written]
+    return [_register(table, prefix) for table in warehouse.tables() if table.folder.exists()]
 
 
 def _register(table: Table, prefix: str) -> str:

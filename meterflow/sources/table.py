@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,8 @@ class Table:
     """A folder of Parquet files, split by `partition_by` and sorted by `cluster_by` within files.
 
     The writing methods take an optional `expand`. The rows are then given in a compact form, such
-    as day vectors, and `expand` turns them into table rows after the shuffle.
+    as day vectors, and `expand` turns them into table rows after the shuffle. A table whose rows
+    always `arrive_grouped` by partition is written without a shuffle.
     """
 
     spark: SparkSession
@@ -58,6 +59,7 @@ class Table:
     schema: StructType
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    arrive_grouped: bool = False
 
     @property
     def name(self) -> str:
@@ -66,11 +68,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        return self._scan(self.path) if self._folder().exists() else self._empty()
+        return self._scan(self.path) if self.folder.exists() else self._empty()
 
     def read_partitions(self, patterns: Iterable[str]) -> DataFrame:
         """The partitions whose values match the glob patterns; no other files are even listed."""
-        folders = self._folder().matches(f"{self.partition_by}={{{','.join(patterns)}}}")
+        folders = self.folder.matches(f"{self.partition_by}={{{','.join(patterns)}}}")
         return self._scan(*folders) if folders else self._empty()
 
     def read_partition(self, value: str) -> DataFrame:
@@ -90,7 +92,7 @@ class Table:
         return sorted(self._partition_folders())
 
     def overwrite(self, rows: DataFrame, expand: Expand | None = None) -> None:
-        """Replace the whole table, once `rows` are computed. They must not be read from it."""
+        """Replace the whole table, once `rows` are shuffled. They must not be read from it."""
         self._write(rows, expand, "static")
 
     def replace_partitions(self, rows: DataFrame, expand: Expand | None = None) -> None:
@@ -108,7 +110,7 @@ class Table:
 
         Every write names its files anew, so those are the partitions where an old file survives.
         """
-        root, folders = self._folder(), self._partition_folders()
+        root, folders = self.folder, self._partition_folders()
         old_files = {folders[v]: root.any_name(folders[v]) for v in values if v in folders}
         self.replace_partitions(rows, expand)
         stale = [name for name, file in old_files.items() if file and root.exists(f"{name}/{file}")]
@@ -120,12 +122,14 @@ class Table:
             raise ValueError(f"a partition label takes letters, digits, - and _, not {value!r}")
         self._write_folder(f"{self.partition_by}={value}", self._arranged(rows, self.cluster_by))
 
-    def _folder(self) -> Folder:
+    @cached_property
+    def folder(self) -> Folder:
+        """The table's folder, which exists once the table has been written."""
         return Folder(self.spark, self.path)
 
     def _partition_folders(self) -> dict[str, str]:
         prefix = f"{self.partition_by}="
-        names = (name for name in self._folder().names() if name.startswith(prefix))
+        names = (name for name in self.folder.names() if name.startswith(prefix))
         return {unquote(name.removeprefix(prefix)): name for name in names}
 
     def _empty(self) -> DataFrame:
@@ -142,7 +146,8 @@ class Table:
         self, rows: DataFrame, keys: Sequence[str], expand: Expand | None = None
     ) -> DataFrame:
         """The rows in file order. A small key gets one task, and a hot one is spread over many."""
-        rows = rows.hint("rebalance", *keys)
+        if not self.arrive_grouped:
+            rows = rows.hint("rebalance", *keys)
         if expand:
             rows = expand(rows)
         order = list(dict.fromkeys([*keys, *self.cluster_by]))

@@ -17,7 +17,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-        self.raw = self._by_file("raw/generation_raw", schema.RAW)
+        self.raw = self._by_file("raw/generation_raw", schema.RAW, arrive_grouped=True)
         self.staging = self._by_date("staging/stg_generation", schema.STAGING)
         self.corrections = self._by_load("staging/stg_corrections", schema.CORRECTIONS)
 
@@ -37,13 +37,15 @@ class Warehouse:
         self.rejected_corrections = self._by_load(
             "quarantine/rejected_corrections", schema.REJECTED_CORRECTIONS
         )
-        self.check_results = self._table("quality/check_results", schema.CHECK_RESULTS, "asset")
+        self.check_results = self._table(
+            "quality/check_results", schema.CHECK_RESULTS, partition_by="asset"
+        )
         self.run_outcomes = self._table("quality/run_outcomes", schema.RUN_OUTCOMES)
         self.arrival_quality = self._table("quality/arrival_quality", schema.ARRIVAL_QUALITY)
         self.distinct_sketches = self._table("quality/distinct_sketches", schema.DISTINCT_SKETCHES)
 
-        self.staging_archive = self._table(
-            "archive/stg_generation_monthly", schema.STAGING, "trading_month", "fuel_type"
+        self.staging_archive = self._by_month(
+            "archive/stg_generation_monthly", schema.STAGING, "fuel_type"
         )
 
         # A stream appends where batch jobs replace, so it keeps a staging table of its own.
@@ -74,21 +76,21 @@ class Warehouse:
         """Where the stream or backfill called `name` saves how far it has come."""
         return f"{self.root}/progress/{name}"
 
-    def _table(
-        self, path: str, columns: StructType, partition_by: str | None = None, *cluster_by: str
-    ) -> Table:
-        return Table(self.spark, f"{self.root}/{path}", columns, partition_by, cluster_by)
+    def _table(self, path: str, columns: StructType, **layout: object) -> Table:
+        return Table(self.spark, f"{self.root}/{path}", columns, **layout)
 
     def _by_date(self, path: str, columns: StructType) -> Table:
-        return self._table(path, columns, "trading_date", "fuel_type")
+        return self._table(path, columns, partition_by="trading_date", cluster_by=("fuel_type",))
 
-    def _by_month(self, path: str, columns: StructType) -> Table:
-        return self._table(path, columns, "trading_month")
+    def _by_month(self, path: str, columns: StructType, *cluster_by: str) -> Table:
+        return self._table(path, columns, partition_by="trading_month", cluster_by=cluster_by)
 
-    def _by_file(self, path: str, columns: StructType) -> Table:
-        return self._table(path, columns, "file_name")
+    def _by_file(self, path: str, columns: StructType, arrive_grouped: bool = False) -> Table:
+        return self._table(path, columns, partition_by="file_name", arrive_grouped=arrive_grouped)
 
     def _by_load(self, path: str, columns: StructType, *cluster_by: str) -> Table:
         """A table that grows by one partition per load, so a repeated load doubles nothing."""
         labelled = schema.struct(*columns, load_id=schema.TEXT)
-        return self._table(path, labelled, "load_id", *cluster_by)
+        return self._table(
+            path, labelled, partition_by="load_id", cluster_by=cluster_by, arrive_grouped=True
+        )

@@ -81,6 +81,12 @@ def test_banded_ranks_equal_sql_ranks(spark, band_width):
     assert rows_of(banded) == rows_of(rows.withColumn("place", plain))
 
 
+def test_ranking_loses_no_row_when_a_measure_differs_between_evaluations(spark):
+    rows = spark.range(50).selectExpr("0 AS team", "double(reflect('java.lang.Math', 'random')) x")
+    ranked = rank_within(rows, ["team"], F.col("x"), "place", 0.1)
+    assert [place for _, place in rows_of(ranked, "x", "place")] == list(range(50, 0, -1))
+
+
 def test_replacing_by_key_swaps_whole_keys_and_treats_null_as_one(frames):
     old = frames.staged(reading(1.0), reading(2.0), reading(3.0, unit="B"), reading(4.0, unit=None))
     new = frames.staged(reading(5.0), reading(6.0, unit=None), reading(6.0, unit=None))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterflow.analytics import network, units
 from meterflow.dates import DateWindow
 from meterflow.plans.facts import build_facts, fact_days, fact_rows
-from meterflow.plans.marts import plant_ranking, summarise_staged
+from meterflow.plans.marts import summarise_staged
 from meterflow.plans.plants import attribute_history, latest_state
 from meterflow.plans.staging import stage
 from meterflow.plans.unit_days import staged_unit_days
@@ -66,7 +66,7 @@ def test_the_dimension_is_broadcast_only_when_spark_finds_it_small(spark, delive
         latest_state,
         attribute_history,
         network.point_totals,
-        pytest.param(lambda staged: plant_ranking(summarise_staged(staged)), id="ranking"),
+        summarise_staged,
         pytest.param(lambda staged: units.utilisation(staged_unit_days(staged)), id="utilisation"),
     ],
 )
