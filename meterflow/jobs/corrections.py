@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from meterflow.dates import DateWindow
 from meterflow.jobs import loads
 from meterflow.operators.joins import replace_by_key
 from meterflow.plans.facts import raised_facts
@@ -50,9 +51,9 @@ def update_corrected_marts(warehouse: Warehouse, load_id: str) -> None:
     loads.load_marts(warehouse, partition_values(changes, "trading_month"))
 
 
-def months_with_readings(raw: DataFrame) -> list[str]:
-    """The yyyyMM months for which raw rows hold a valid reading."""
-    return partition_values(stage(raw), "trading_month")
+def months_with_readings(raw: DataFrame, window: DateWindow | None = None) -> list[str]:
+    """The yyyyMM months for which raw rows hold a valid reading, within `window` if given."""
+    return partition_values(stage(raw, window), "trading_month")
 
 
 def rerun_months(

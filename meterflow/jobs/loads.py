@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from meterflow.dates import DateWindow, is_one_of
 from meterflow.plans import marts, plants
-from meterflow.plans.facts import fact_days, fact_rows, raised_facts
+from meterflow.plans.facts import fact_days, fact_rows, raised_facts, raw_fact_days
 from meterflow.plans.staging import dated_days, staged_rows, undated_rows
 from meterflow.quality.checks import ALL_CHECKS, Policy
 from meterflow.quality.suites import check_report
@@ -38,6 +38,13 @@ def load_facts(
     _load_dates(warehouse.facts, days, fact_rows, window, clear)
 
 
+def load_raw_facts(
+    warehouse: Warehouse, raw: DataFrame, window: DateWindow | None = None, clear: bool = False
+) -> None:
+    """As `load_facts` of the staged `raw` rows, without unpacking them only to pack them again."""
+    _load_dates(warehouse.facts, raw_fact_days(dated_days(raw, window)), fact_rows, window, clear)
+
+
 def _load_dates(
     table: Table, days: DataFrame, expand: Expand, window: DateWindow | None, clear: bool
 ) -> None:

@@ -21,7 +21,6 @@ from meterflow.jobs.runs import ChecksFailed
 from meterflow.plans.facts import FUEL, FUEL_AND_SITE, fact_days
 from meterflow.plans.marts import reading_totals, summarise_staged
 from meterflow.plans.plants import latest_raw_state
-from meterflow.plans.staging import stage
 from meterflow.quality.checks import ALL_CHECKS, Policy
 from meterflow.quality.suites import check_report
 from meterflow.runtime import materialize, run_together, scratch_folder
@@ -29,7 +28,7 @@ from meterflow.schema import READING_KEY
 from meterflow.sources import catalogue
 from meterflow.sources.inputs import read_catalogue, read_corrections, read_raw, read_staged
 from meterflow.sources.landing import LandingFolder
-from meterflow.sources.table import Table, partition_values
+from meterflow.sources.table import Table
 from meterflow.sources.warehouse import Warehouse
 from meterflow.sources.wide_csv import bad_lines, parse_lines, read_export
 
@@ -288,7 +287,7 @@ def clear_and_reload_facts(
     """The facts per date after a whole window was replaced by the facts of the raw rows."""
     warehouse = Warehouse.scratch(spark)
     loads.load_facts(warehouse, read_staged(spark, data_dir))
-    loads.load_facts(warehouse, stage(read_raw(spark, data_dir), window), window, clear=True)
+    loads.load_raw_facts(warehouse, read_raw(spark, data_dir), window, clear=True)
     per_date = reading_totals(warehouse.facts.read(), "trading_date")
     return per_date.selectExpr("trading_date", "row_count AS fact_rows", "units", "total_kwh")
 
@@ -297,12 +296,12 @@ def refresh_changed_mart_months(
     spark: SparkSession, data_dir: str, window: DateWindow = MARCH_TO_APRIL_2024
 ) -> DataFrame:
     """The monthly mart after only the months touched by a window of raw rows were refreshed."""
-    warehouse, batch = Warehouse.scratch(spark), stage(read_raw(spark, data_dir), window)
+    warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
     loads.load_facts(warehouse, read_staged(spark, data_dir))
     loads.load_marts(warehouse)
 
-    loads.load_facts(warehouse, batch)
-    months = partition_values(batch, "trading_month")
+    loads.load_raw_facts(warehouse, raw, window)
+    months = corrections.months_with_readings(raw, window)
     loads.load_marts(warehouse, months)
     refreshed = F.col("trading_month").isin(months)
     return warehouse.monthly.read().drop("total_gwh").withColumn("refreshed", refreshed)
@@ -315,7 +314,7 @@ def apply_late_correction_files(spark: SparkSession, data_dir: str) -> DataFrame
     run_together(
         spark,
         partial(loads.load_staging, warehouse, originals),
-        partial(loads.load_facts, warehouse, stage(originals)),
+        partial(loads.load_raw_facts, warehouse, originals),
     )
     months = corrections.months_with_readings(raw.where(catalogue.is_correction_file()))
     changes = corrections.rerun_months(warehouse, raw, months, _LOAD_ID)

@@ -45,7 +45,7 @@ def settle_rivals(days: DataFrame, day_keys: Sequence[str], tie_break: Sequence[
     pieces = (
         days.withColumn("contested", claims > periods)
         .select("*", F.posexplode_outer(F.when(contested, whole)).alias("slot", "kwh"))
-        .where(~contested | kwh.isNotNull())
+        .where(F.when(contested, kwh.isNotNull()).otherwise(F.col("filled") != 0))
         .withColumns({"readings": F.when(~contested, whole), "claim": F.coalesce("slot", "filled")})
     )
     # The uncut vectors of a day all have different masks, so each wins its claim unopposed.

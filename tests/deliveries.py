@@ -105,6 +105,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         for row in dice.sample(staged, 400)
     ]
     raw = _spoil(dice, list(_raw_rows(dice)), _ODD_RAW, 0.15)
+    # A month, a staged date and a unit that the raw rows mention without a single valid reading.
+    raw += [raw_row([nan, -1.0], day, "EMPTY") for day in ("2025-06-15", "2024-02-28")]
 
     def lines() -> list[str]:
         return [*map(_as_csv, dice.sample(raw, 40)), *_ODD_LINES]
