@@ -59,6 +59,12 @@ def _layout(warehouse: Warehouse, args: Arguments) -> None:
     _deliver(layout_drift(names, landing.read_lines()), args)
 
 
+def _ingest(warehouse: Warehouse, args: Arguments) -> None:
+    """Read landed files into the raw table, and go no further."""
+    load = ingest.rebuild_raw if args.rebuild else ingest.ingest_new_files
+    load(warehouse, _landing(warehouse, args), args.strict)
+
+
 def _backfill(warehouse: Warehouse, args: Arguments) -> int | None:
     """Ingest newly landed files and run a window of dates through every layer."""
     folders = _landing(warehouse, args).path, warehouse.root
@@ -222,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     argument = add("land", _land)
     argument("data_dir", help="folder with source_files.parquet and file_lines.parquet")
     add("layout", _layout, result)
+    argument = add("ingest", _ingest)
+    argument("--strict", action="store_true", help="fail on a bad number")
+    argument("--rebuild", action="store_true", help="start again from the files that are there now")
     add("backfill", _backfill, window, run, policy)
     argument = add("refresh", _refresh, run, policy)
     argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())

@@ -65,6 +65,8 @@ def test_republished_files_and_late_readings_reach_the_marts(warehouse, frames,
     put_file(tmp_path / "republished", JANUARY, csv_line(1, 1))
     frames.corrections(reading(5.0)).write.parquet(str(tmp_path / "late"))
 
+    assert run(warehouse, "ingest") == 0
+    assert rows_of(warehouse.raw.read(), "tp1") == [(9.0,)]
     assert run(warehouse, "reload", tmp_path / "republished") == 0
     run(warehouse, "resume", "2024-01-01", "2024-01-31")
     assert run(warehouse, "merge", tmp_path / "late", "late-1") == 0
