@@ -1,7 +1,7 @@
 """How single units behave over time. Every function takes unit days.
 
 A unit has at most one reading per half hour, so a window over one unit is bounded by the calendar.
-Unit days are moved to their unit's task as vectors and only unpacked there.
+What is moved to a unit's task is vectors or spans, never single readings.
 """
 
 from pyspark.sql import DataFrame, Window

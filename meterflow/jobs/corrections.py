@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from meterflow.dates import DateWindow
 from meterflow.jobs import loads
 from meterflow.operators.joins import replace_by_key
-from meterflow.plans.facts import raised_facts
+from meterflow.plans.facts import fact_days, fact_rows, raised_facts, raw_fact_days
 from meterflow.plans.plants import latest_state
 from meterflow.plans.staging import days_of_months, stage, staged_rows
 from meterflow.quality.checks import split_rows
@@ -40,7 +40,8 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, load_id: str
     if it is strictly larger. Only the dates with a change are rewritten.
     """
     accepted = screen_corrections(warehouse, corrections, load_id)
-    changes = _log_changes(warehouse, accepted, load_id)
+    stored = warehouse.facts.read_partitions(partition_values(accepted, "trading_date"))
+    changes = _log_changes(warehouse, raised_facts(stored, fact_days(accepted)), load_id)
     loads.upsert_readings(warehouse, changes)
     return changes
 
@@ -63,10 +64,15 @@ def rerun_months(
 
     `raw` holds all raw rows, originals and corrections together.
     """
-    warehouse.staging.replace_partitions(days_of_months(raw, months), staged_rows)
-    staged = warehouse.staging.read_months(months)
-    changes = _log_changes(warehouse, staged, load_id)
-    loads.load_facts(warehouse, staged)
+    rows = days_of_months(raw, months)
+    days, _ = run_together(
+        warehouse.spark,
+        partial(materialize, raw_fact_days(rows)),
+        partial(warehouse.staging.replace_partitions, rows, staged_rows),
+    )
+    stored = warehouse.facts.read_months(months)
+    changes = _log_changes(warehouse, raised_facts(stored, days), load_id)
+    warehouse.facts.replace_partitions(days, fact_rows)
     loads.restore_corrections(warehouse, months)
     return changes
 
@@ -83,14 +89,12 @@ def apply_correction_file(warehouse: Warehouse, file_name: str, load_id: str) ->
     return changes
 
 
-def _log_changes(warehouse: Warehouse, staged: DataFrame, load_id: str) -> DataFrame:
-    """Record which facts of `staged` are new or raised, before the stored ones are replaced.
+def _log_changes(warehouse: Warehouse, changes: DataFrame, load_id: str) -> DataFrame:
+    """Record the new and raised facts, before the stored ones are replaced.
 
     A retry no longer sees what an earlier attempt changed, so that attempt's record is kept.
     """
     log = warehouse.fact_changes
-    stored = warehouse.facts.read_partitions(partition_values(staged, "trading_date"))
-    changes = raised_facts(stored, staged)
     if load_id in log.partitions():
         changes = materialize(replace_by_key(log.read_partition(load_id), changes, READING_KEY))
     log.write_partition(load_id, changes)

@@ -79,7 +79,7 @@ def restore_corrections(warehouse: Warehouse, months: Sequence[str]) -> None:
     stored = warehouse.facts.read_months(months)
     has_facts = is_one_of(partition_values(stored, "trading_date"))
     accepted = warehouse.corrections.read().where(has_facts)
-    upsert_readings(warehouse, materialize(raised_facts(stored, accepted)))
+    upsert_readings(warehouse, materialize(raised_facts(stored, fact_days(accepted))))
 
 
 def quarantine_undated_rows(warehouse: Warehouse, raw: DataFrame) -> None:

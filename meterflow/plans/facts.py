@@ -23,7 +23,7 @@ FUEL, FUEL_AND_SITE = UNIT_ATTRIBUTES[:1], UNIT_ATTRIBUTES[:2]
 
 
 def fact_days(staged: DataFrame, attributes: Sequence[str] = UNIT_ATTRIBUTES) -> DataFrame:
-    """The facts of staged readings as day vectors.
+    """The facts of staged readings as day vectors; a day whose codes vary has several of them.
 
     `attributes` may be any leading part of the tie-break order. The ones left out cannot change
     the values of the ones kept, and their columns are then not read at all.
@@ -70,12 +70,12 @@ def build_facts(staged: DataFrame) -> DataFrame:
     return fact_rows(fact_days(staged))
 
 
-def raised_facts(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The facts of `staged` that are new or strictly above the `stored` ones, with old_kwh."""
+def raised_facts(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The facts in `days` that are new or strictly above the `stored` ones, with old_kwh."""
     old = pack_periods(stored, UNIT_DAY).withColumnRenamed("readings", "old_readings")
-    days = join_null_safe(fact_days(staged), old, UNIT_DAY, "left")
+    paired = join_null_safe(days, old, UNIT_DAY, "left")
     old_kwh = F.element_at("old_readings", F.col("trading_period")).alias("old_kwh")
-    return fact_rows(days, old_kwh).where("old_kwh IS NULL OR generation_kwh > old_kwh")
+    return fact_rows(paired, old_kwh).where("old_kwh IS NULL OR generation_kwh > old_kwh")
 
 
 def _generation_id(date: str = "trading_date") -> Column:

@@ -19,10 +19,14 @@ class Warehouse:
 
         self.raw = self._by_file("raw/generation_raw", schema.RAW, arrive_grouped=True)
         self.staging = self._by_date("staging/stg_generation", schema.STAGING)
-        self.corrections = self._by_load("staging/stg_corrections", schema.CORRECTIONS)
+        self.corrections = self._by_load(
+            "staging/stg_corrections", schema.CORRECTIONS, arrive_grouped=True
+        )
 
         self.facts = self._by_date("core/fct_generation", schema.FACTS)
-        self.fact_changes = self._by_load("core/fct_generation_changes", schema.FACT_CHANGES)
+        self.fact_changes = self._by_load(
+            "core/fct_generation_changes", schema.FACT_CHANGES, arrive_grouped=True
+        )
         self.plants = self._table("core/dim_plant", schema.PLANTS)
         self.plant_history = self._table("core/dim_plant_history", schema.PLANT_HISTORY)
 
@@ -51,7 +55,12 @@ class Warehouse:
         # A stream appends where batch jobs replace, so it keeps a staging table of its own.
         self.stream_staging = self._by_date("stream/stream_stg_generation", schema.STAGING)
         self.stream_undated_rows = self._table("stream/stream_undated_rows", schema.RAW)
-        self.stream_days = self._by_load("stream/stream_days", schema.DAY_VECTORS, "trading_date")
+        self.stream_days = self._by_load(
+            "stream/stream_days",
+            schema.DAY_VECTORS,
+            cluster_by=("trading_date",),
+            arrive_grouped=True,
+        )
         self.stream_fuel_days = self._by_month("stream/stream_fuel_days", schema.FUEL_DAYS)
 
     @classmethod
@@ -88,9 +97,7 @@ class Warehouse:
     def _by_file(self, path: str, columns: StructType, arrive_grouped: bool = False) -> Table:
         return self._table(path, columns, partition_by="file_name", arrive_grouped=arrive_grouped)
 
-    def _by_load(self, path: str, columns: StructType, *cluster_by: str) -> Table:
+    def _by_load(self, path: str, columns: StructType, **layout: object) -> Table:
         """A table that grows by one partition per load, so a repeated load doubles nothing."""
         labelled = schema.struct(*columns, load_id=schema.TEXT)
-        return self._table(
-            path, labelled, partition_by="load_id", cluster_by=cluster_by, arrive_grouped=True
-        )
+        return self._table(path, labelled, partition_by="load_id", **layout)
