@@ -7,7 +7,6 @@ from meterflow.functions.calendar import month_of
 from meterflow.functions.energy import percent, sum_where
 from meterflow.functions.fuel import RENEWABLE
 from meterflow.functions.vectors import has_repeated_periods, slot_sum
-from meterflow.operators.joins import join_null_safe
 from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
 from meterflow.plans.facts import FUEL, fact_days
 from meterflow.plans.staging import dated_days
@@ -16,11 +15,13 @@ from meterflow.quality.suites import READING_CHECKS
 from meterflow.runtime import materialize
 from meterflow.schema import READING_KEY, UNIT_DAY
 
+# As 8-byte hashes, this many unit days make a broadcast of well under 100 MB.
+_MAX_BROADCAST_DAYS = 1_000_000
 
-def repeated_keys(staged: DataFrame) -> DataFrame:
+
+def repeated_keys(staged: DataFrame, max_broadcast_days: int = _MAX_BROADCAST_DAYS) -> DataFrame:
     """Why natural keys repeat, per month and unit: several_points, revised or merely repeated."""
-    days = materialize(_days_with_repeats(staged))
-    suspects = join_null_safe(staged, days, UNIT_DAY, "left_semi")
+    suspects = _suspect_readings(staged, max_broadcast_days)
     keys = suspects.groupBy(*READING_KEY).agg(
         F.count("*").alias("copies"),
         (F.min("poc_code") != F.max("poc_code")).alias("several_points"),
@@ -45,10 +46,18 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
     )
 
 
-def _days_with_repeats(staged: DataFrame) -> DataFrame:
-    """The unit days that have more rows than periods. Only they need grouping period by period."""
-    days = staged.groupBy(*UNIT_DAY).agg(has_repeated_periods().alias("has_repeats"))
-    return days.where("has_repeats").select(*UNIT_DAY)
+def _suspect_readings(staged: DataFrame, max_broadcast_days: int) -> DataFrame:
+    """At least the readings of the unit days that have more rows than periods.
+
+    The others are dropped only if a broadcast can do it. A shuffled join would move every copy of a
+    hot key, whereas grouping all readings merges those copies first.
+    """
+    hashed = staged.withColumn("day_hash", F.xxhash64(*UNIT_DAY))
+    days = hashed.groupBy("day_hash").agg(has_repeated_periods().alias("has_repeats"))
+    suspects = materialize(days.where("has_repeats").select("day_hash"))
+    if suspects.count() > max_broadcast_days:
+        return staged
+    return hashed.join(F.broadcast(suspects), "day_hash", "left_semi")
 
 
 def overstated_energy(raw: DataFrame) -> DataFrame:

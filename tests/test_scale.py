@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.analytics import network, units
+from meterflow.audits.revisions import repeated_keys
 from meterflow.dates import DateWindow
 from meterflow.plans.facts import build_facts, fact_days, fact_rows
 from meterflow.plans.marts import summarise_staged
@@ -17,9 +18,9 @@ from meterflow.plans.staging import stage
 from meterflow.plans.unit_days import staged_unit_days
 from meterflow.reports import queries as reports
 from meterflow.runtime import default_setting
-from meterflow.sources.inputs import read_raw
+from meterflow.sources.inputs import read_raw, read_staged
 from tests.builders import day_of, reading
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.test_queries import QUERIES
 
 READ_ONLY = [n for n, query in QUERIES.items() if not re.search("jobs|stream", query.__module__)]
@@ -67,6 +68,8 @@ def test_the_dimension_is_broadcast_only_when_spark_finds_it_small(spark, delive
         attribute_history,
         network.point_totals,
         summarise_staged,
+        repeated_keys,
+        pytest.param(lambda staged: repeated_keys(staged, 0), id="repeated_keys_unfiltered"),
         pytest.param(lambda staged: units.utilisation(staged_unit_days(staged)), id="utilisation"),
     ],
 )
@@ -74,11 +77,19 @@ def test_copies_of_a_hot_key_are_merged_before_any_shuffle(spark, plan_of, job):
     tasks, columns = 4, {name: F.lit(value) for name, value in reading().items()}
     copies = spark.range(0, 200_000, 1, tasks).withColumns(columns | {"generation_kwh": F.rand(1)})
     result = job(copies)
-    assert len(result.collect()) == 1
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert len(result.collect()) == 1
     shuffled_rows = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(result))
     assert max(map(float, shuffled_rows)) == tasks
 
 
+def test_repeated_keys_are_the_same_beyond_the_broadcast_limit(spark, odd_delivery, plan_of):
+    staged = read_staged(spark, odd_delivery)
+    unfiltered = repeated_keys(staged, max_broadcast_days=0)
+    assert "Join" not in plan_of(unfiltered)
+    assert_same_rows(rows_of(unfiltered), rows_of(repeated_keys(staged)))
+
+
 def test_tasks_that_die_in_the_middle_of_a_write_lose_and_double_nothing(warehouse, frames):
     days = DateWindow(date(2024, 1, 1), date(2024, 1, 2)).dates()
     rows = [r for day in days for n in range(300) for r in day_of([1.0] * 48, day, unit=f"U{n}")]
