@@ -22,8 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Neither UTC nor the market's zone, so a result that depends on it fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
-        # The jobs here end long before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of different plans outgrow the default space for compiled code.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
