@@ -136,15 +136,15 @@ def _with_next(words: Column) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """The words and word pairs that can enter the vocabulary."""
+    """The words and word pairs that can enter the vocabulary. Version numbers mark no family."""
 
-    def telling(word: Column) -> Column:
-        return ~word.isin(*notices.FUNCTION_WORDS) & word.rlike(r"\p{L}")
+    def gram(*parts: Column) -> Column:
+        spelled = F.forall(F.array(*parts), lambda word: word.rlike(r"\p{L}"))
+        telling = F.exists(F.array(*parts), lambda word: ~word.isin(*notices.FUNCTION_WORDS))
+        return F.when(spelled & telling, F.concat_ws(" ", *parts))
 
     def starting_at(pair: Column) -> Column:
-        word, following = pair["word"], pair["next"]
-        both = F.when(telling(word) | telling(following), F.concat(word, F.lit(" "), following))
-        return F.array(F.when(telling(word), word), both)
+        return F.array(gram(pair["word"]), gram(pair["word"], pair["next"]))
 
     return F.array_compact(F.flatten(F.transform(_with_next(words), starting_at)))
 
