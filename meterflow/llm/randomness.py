@@ -1,6 +1,5 @@
 """Tests of whether a token looks like random bytes in some encoding, as DataFrame functions."""
 
-import math
 import re
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -46,7 +45,8 @@ def run_battery(tokens: DataFrame) -> DataFrame:
       capitals, small letters and signs. The second has power where a token is too short for the first.
     - p_runs: the number of runs in the alphabet's lower and upper half.
     - p_serial: the correlation of each symbol's value with the next.
-    - p_value: the four combined by Fisher's method.
+    - p_value: the smallest of the four, with Sidak's correction. That stays valid although runs and
+      serial correlation tend to fail together.
     """
     token, length = F.col("token"), F.length("token")
     alphabet = constant(ALPHABETS, "map<string, string>")[F.col("encoding")]
@@ -80,10 +80,7 @@ def run_battery(tokens: DataFrame) -> DataFrame:
         "p_serial": 2 * _normal_tail(F.abs(_sum(F.col("products"))) / variance / F.sqrt(steps)),
     }
     tested = rows.select("token", "encoding", *(p.alias(name) for name, p in tests.items()))
-    surprise = -sum(F.log(F.greatest(name, F.lit(_SMALLEST_P))) for name in tests)
-    series = sum(F.col("surprise") ** k / math.factorial(k) for k in range(len(tests)))
-    combined = F.least(F.exp(-F.col("surprise")) * series, F.lit(1.0))
-    return tested.withColumn("surprise", surprise).withColumn("p_value", combined).drop("surprise")
+    return tested.withColumn("p_value", 1 - (1 - F.least(*tests)) ** len(tests))
 
 
 def random_tokens(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
