@@ -1,8 +1,8 @@
 """Scoring unit days for a second look before they are published.
 
-A day is suspect when it departs from what the unit normally does, and the other units of its fuel
-did not depart likewise on that date. A calm day stops every wind farm and is no anomaly; one idle
-farm on a windy day is.
+What the other units of its fuel did on a date implies what a unit should have done. A day is suspect
+when it departs both from that and from the unit's own habit. A calm day stops every wind farm and is
+no anomaly; one idle farm on a windy day is, however much that farm varies with the weather.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +12,16 @@ from meterflow.functions.fuel import UNKNOWN
 from meterflow.functions.vectors import slot_count, slot_mean, slot_quantile, slot_sum, steps
 from meterflow.runtime import materialize
 
-# A unit needs this many days before anything it does can be called unusual.
-MIN_HISTORY_DAYS = 7
+# What is known of a unit's fuel counts as much as this many days of the unit's own history.
+PRIOR_DAYS = 7
 # The span from the 10th to the 90th percentile of a normal distribution, in deviations.
 _DECILE_SPAN = 2.563
-# The smallest deviation granted to a unit, as a share of its capacity or of a day.
-_MIN_SPREAD = 0.05
-# How far a single peer can pull the peers' mean, in deviations.
-_PEER_LIMIT = 20.0
+# The smallest deviation granted, on the scale of each signal.
+_MIN_SPREAD = {"level": 0.1, "overshoot": 0.05, "frozen": 0.05}
+# Levels are compared as ratios. Below this share of a unit's usual level, all count as idle.
+_IDLE = 0.01
+# No single peer counts for more than this, in usual levels or capacities.
+_PEER_LIMIT = {"level": 3.0, "overshoot": 0.5, "frozen": 1.0}
 
 # Each signal with what it means when too high and when too low; None if that side is harmless.
 SIGNALS = {
@@ -32,20 +34,15 @@ SIGNALS = {
 def score_days(unit_days: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score every unit day; `unit_days` has a known_fuel column.
 
-    own_score is the day's departure from the unit's history in robust deviations, and peer_score
-    what remains of it after subtracting its peers' mean departure. The score is the smaller of the
+    peer_score is the day's residual from what its peers imply, in robust deviations of that
+    residual. own_score is its departure from the unit's usual day. The score is the smaller of the
     two, for the signal where that is largest. From `threshold` on, a day is anomalous.
     """
-    own = materialize(_own_departures(_signals(unit_days)))
-    # A fuel can hold most units, so its daily sums are joined back rather than taken over a window.
-    fleets = own.groupBy("fuel_type", "trading_date").agg(
-        (F.count("*") - 1).alias("peers"),
-        *(F.sum(_limited(name)).alias(f"fleet_{name}") for name in SIGNALS),
-    )
-    worst = F.greatest(*(_verdict(name) for name in SIGNALS))
+    days = materialize(_with_residuals(materialize(_signals(unit_days))))
+    worst = F.greatest(*map(_verdict, SIGNALS))
     is_anomalous = F.col("worst.score") >= threshold
     return (
-        own.join(fleets, ["fuel_type", "trading_date"])
+        days.join(_habits(days), "gen_code")
         .withColumn("worst", worst)
         .select(
             "gen_code",
@@ -64,59 +61,105 @@ def score_days(unit_days: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 
 def _signals(unit_days: DataFrame) -> DataFrame:
-    """Each day's signals, as shares of the unit's capacity or of the day's readings."""
-    same_unit, capacity = Window.partitionBy("gen_code"), F.col("capacity")
+    """Each day's signals, as shares of the unit's usual level, its capacity and the day's readings."""
+    same_unit, mean = Window.partitionBy("gen_code"), slot_mean("readings")
     # Percentiles within and across days, so that spikes do not count as capacity.
     high = slot_quantile(F.sort_array(F.filter("readings", lambda kwh: kwh > 0)), 0.9)
     repeats = F.zip_with(
         "readings", steps("readings"), lambda kwh, step: F.when((kwh > 0) & (step == 0), kwh)
     )
     usual_fuel = F.mode("known_fuel", deterministic=True).over(same_unit)
-    return unit_days.withColumns(
-        {"capacity": F.percentile(high, 0.98).over(same_unit), "total_kwh": slot_sum("readings")}
-    ).select(
+    scales = {
+        "capacity": F.percentile(high, 0.98).over(same_unit),
+        "running_level": F.median(F.nullifzero(mean)).over(same_unit),
+        "total_kwh": slot_sum("readings"),
+    }
+    return unit_days.withColumns(scales).select(
         "gen_code",
         "trading_date",
         F.coalesce("known_fuel", usual_fuel, F.lit(UNKNOWN)).alias("fuel_type"),
         "total_kwh",
         F.median("total_kwh").over(same_unit).alias("usual_kwh"),
-        F.zeroifnull(slot_mean("readings") / capacity).alias("level"),
-        F.greatest(F.array_max("readings") / capacity - 1, F.lit(0.0)).alias("overshoot"),
+        (mean / F.col("running_level")).alias("level"),
+        F.greatest(F.array_max("readings") / F.col("capacity") - 1, F.lit(0.0)).alias("overshoot"),
         (slot_count(repeats) / slot_count("readings")).alias("frozen"),
     )
 
 
-def _own_departures(signals: DataFrame) -> DataFrame:
-    """Replace each signal by its distance from the unit's median, in robust deviations."""
-    same_unit = Window.partitionBy("gen_code")
-    has_history = F.count("*").over(same_unit) >= MIN_HISTORY_DAYS
+def _with_residuals(signals: DataFrame) -> DataFrame:
+    """Put each signal on its scale, and add how far it lies above the mean of its peers.
+
+    A unit that has never run has no level to fall from, and says nothing about that of the others.
+    """
+    limited = {name: F.least(F.zeroifnull(name), F.lit(_PEER_LIMIT[name])) for name in SIGNALS}
+    # A fuel can hold most units, so its daily sums are joined back rather than taken over a window.
+    fleets = signals.groupBy("fuel_type", "trading_date").agg(
+        (F.count("*") - 1).alias("peers"),
+        *(F.sum(limited[name]).alias(f"fleet_{name}") for name in SIGNALS),
+        *((F.count(name) - 1).alias(f"{name}_peers") for name in SIGNALS),
+    )
+
+    def scaled(name: str, value: Column) -> Column:
+        return F.log(value + _IDLE) if name == "level" else value
 
-    def departure(name: str) -> Column:
-        deciles = F.col(f"{name}_deciles")
-        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(_MIN_SPREAD))
-        return F.when(F.col("has_history"), (F.col(name) - deciles[1]) / spread).otherwise(0.0)
+    def residual(name: str) -> Column:
+        peer_mean = F.try_divide(F.col(f"fleet_{name}") - limited[name], f"{name}_peers")
+        return scaled(name, F.col(name)) - F.zeroifnull(scaled(name, peer_mean))
 
-    learned = {f"{s}_deciles": F.percentile(s, [0.1, 0.5, 0.9]).over(same_unit) for s in SIGNALS}
     return (
-        signals.withColumns({"has_history": has_history, **learned})
-        .withColumns({name: departure(name) for name in SIGNALS})
-        .drop("has_history", *learned)
+        signals.join(fleets, ["fuel_type", "trading_date"])
+        .withColumns({f"{name}_residual": F.zeroifnull(residual(name)) for name in SIGNALS})
+        .withColumns({name: F.zeroifnull(scaled(name, F.col(name))) for name in SIGNALS})
+    )
+
+
+def _habits(days: DataFrame) -> DataFrame:
+    """Per unit, the centre and spread of each signal and of its residual.
+
+    A unit's own figures count in proportion to its history. The rest of its spread is the median
+    spread of its fuel's units, and the rest of its centre is 0, an unremarkable day.
+    """
+    floors = {f"{name}{kind}": _MIN_SPREAD[name] for name in SIGNALS for kind in ("", "_residual")}
+    units = days.groupBy("gen_code").agg(
+        F.count("*").alias("days"),
+        F.mode("fuel_type", deterministic=True).alias("usual_fuel"),
+        *(F.percentile(name, [0.1, 0.5, 0.9]).alias(name) for name in floors),
+    )
+    spreads = {name: (F.col(name)[2] - F.col(name)[0]) / _DECILE_SPAN for name in floors}
+    fuels = units.groupBy("usual_fuel").agg(
+        F.sum("days").alias("fuel_days"),
+        *(F.percentile_approx(spreads[name], 0.5).alias(f"fuel_{name}") for name in floors),
     )
 
+    def blend(own: Column, history: str, prior: Column | float) -> Column:
+        return (own * F.col(history) + prior * PRIOR_DAYS) / (F.col(history) + PRIOR_DAYS)
 
-def _limited(name: str) -> Column:
-    return F.greatest(F.lit(-_PEER_LIMIT), F.least(F.col(name), F.lit(_PEER_LIMIT)))
+    def spread(name: str) -> Column:
+        of_fuel = blend(F.col(f"fuel_{name}"), "fuel_days", floors[name])
+        return F.greatest(blend(spreads[name], "days", of_fuel), F.lit(floors[name]))
+
+    return units.join(fuels, "usual_fuel").select(
+        "gen_code",
+        *(blend(F.col(name)[1], "days", 0.0).alias(f"{name}_centre") for name in floors),
+        *(spread(name).alias(f"{name}_spread") for name in floors),
+    )
 
 
 def _verdict(name: str) -> Column:
-    """One signal's scores and meaning, as a struct that sorts by score."""
+    """One signal's scores and meaning, as a struct that sorts by score.
+
+    A rise must stand out among all the unit's days. A fall is measured against the residual's spread
+    if that is narrower, so that the unit's swings with the weather cannot hide an outage.
+    """
     too_high, too_low = SIGNALS[name]
-    departure = F.col(name) if too_low else F.greatest(F.col(name), F.lit(0.0))
-    peer_mean = F.zeroifnull(F.try_divide(F.col(f"fleet_{name}") - _limited(name), "peers"))
-    own_score, peer_score = F.abs(departure), F.abs(departure - peer_mean)
+    own, residual = (F.col(c) - F.col(f"{c}_centre") for c in (name, f"{name}_residual"))
+    own_spread, peer_spread = F.col(f"{name}_spread"), F.col(f"{name}_residual_spread")
+    own_score = F.abs(own) / F.when(own >= 0, own_spread).otherwise(F.least(own_spread, peer_spread))
+    peer_score = F.abs(residual) / peer_spread
+    reason = F.when((own > 0) & (residual > 0), too_high).when((own < 0) & (residual < 0), too_low)
     return F.struct(
-        F.least(own_score, peer_score).alias("score"),
+        F.when(reason.isNull(), 0.0).otherwise(F.least(own_score, peer_score)).alias("score"),
         own_score.alias("own_score"),
         peer_score.alias("peer_score"),
-        F.when(departure >= 0, too_high).otherwise(too_low).alias("reason"),
+        reason.alias("reason"),
     )
