@@ -12,7 +12,8 @@ from meterflow.dates import HISTORY
 from meterflow.functions.calendar import month_of, month_start
 from meterflow.functions.energy import gwh, percent, sum_of_fuels
 from meterflow.functions.fuel import FUEL_TYPES, RENEWABLE
-from meterflow.operators.regression import least_squares, prediction, prediction_error
+from meterflow.operators.regression import error_factor, least_squares, prediction
+from meterflow.runtime import materialize
 
 DAYS_PER_YEAR = 365.25
 TERMS = ("years", "cosine", "sine")
@@ -21,10 +22,11 @@ TERMS = ("years", "cosine", "sine")
 MIN_TREND_DAYS = 12
 MIN_TREND_MONTHS_OF_YEAR = 4
 
-# The outlook leaves a term out until it has seen this many months.
-MIN_MONTHS = {"years": 18, "cosine": 12, "sine": 12}
-# The standard errors on either side of a 95% band.
-BAND_ERRORS = 1.96
+# Until the data says otherwise, trend and season are taken to be about twice a month's noise.
+_RIDGE = 0.25
+# Units start and retire however calm the past was. In a year, that is taken to move the share by this
+# many points and a fuel by this many percent, as a standard deviation.
+_YEARLY_DRIFT = 2.0
 _SHARE_SERIES = "renewable_pct"
 
 
@@ -56,54 +58,44 @@ def fuel_mix_outlook(fuel_days: DataFrame, months: int = 12) -> DataFrame:
     """Each fuel's energy, and the renewable share, for the `months` after the data; 95% bands.
 
     Fuels are fitted to their mean day in each month, so partly loaded months do not look like
-    slumps. The share follows from the projected fuels. Its band comes from a fit of the past share,
-    because the fuels' errors offset each other: gas makes up for a dry month.
+    slumps, and the share follows from the projected fuels. The same projection is made from every
+    past month, and each band is sized by how far those missed. One model serves every length of
+    history; a short one only widens the band. With a single month the share's band is 0 to 100 and
+    high_gwh is null.
     """
-    fits = least_squares(
-        _monthly_series(fuel_days),
-        "value",
-        TERMS,
-        by=["series"],
-        extra=[F.max("last_month").alias("last_month")],
+    series = materialize(_monthly_series(fuel_days))
+    projections = _projections(series, months).join(series, ["series", "month"], "left")
+    outlook = (
+        projections.withColumn("margin", _margin())
+        .where("is_latest")
+        .withColumns(
+            {
+                "low": F.greatest(F.col("fitted") - F.col("margin"), F.lit(0.0)),
+                "high": F.col("fitted") + F.col("margin"),
+            }
+        )
     )
+    same_month, days = Window.partitionBy("month"), F.day(F.last_day("month"))
     is_share = F.col("series") == _SHARE_SERIES
-    future = (
-        fits.where(is_share | (F.col("target_mean") > 0))
-        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
-        .withColumn("month", F.add_months("last_month", "months_ahead"))
-        .withColumns(_terms(F.col("month")))
-        .withColumns({"fitted": prediction(TERMS), "margin": BAND_ERRORS * prediction_error(TERMS)})
-    )
-
-    def month_gwh(daily_gwh: Column) -> Column:
-        return _clamp(daily_gwh, math.inf) * F.day(F.last_day("month"))
-
-    fitted, margin, same_month = F.col("fitted"), F.col("margin"), Window.partitionBy("month")
-    fuels = (
-        future.withColumn("share_margin", F.max(F.when(is_share, margin)).over(same_month))
+    share = F.max(F.when(is_share, F.struct("fitted", "low", "high"))).over(same_month)
+    return (
+        outlook.withColumn("share", share)
         .where(~is_share)
-        .withColumns({"fuel_type": F.col("series"), "projected_gwh": month_gwh(fitted)})
-    )
-    total = F.sum("projected_gwh").over(same_month)
-    renewable = percent(sum_of_fuels(RENEWABLE, "projected_gwh").over(same_month), total)
-    return fuels.select(
-        month_of("month").alias("trading_month"),
-        "months_ahead",
-        "fuel_type",
-        "projected_gwh",
-        month_gwh(fitted - margin).alias("low_gwh"),
-        month_gwh(fitted + margin).alias("high_gwh"),
-        percent(F.col("projected_gwh"), total).alias("share_pct"),
-        renewable.alias("renewable_pct"),
-        _clamp(renewable - F.col("share_margin"), 100.0).alias("renewable_low_pct"),
-        _clamp(renewable + F.col("share_margin"), 100.0).alias("renewable_high_pct"),
+        .select(
+            month_of("month").alias("trading_month"),
+            "months_ahead",
+            F.col("series").alias("fuel_type"),
+            (F.col("fitted") * days).alias("projected_gwh"),
+            (F.col("low") * days).alias("low_gwh"),
+            (F.col("high") * days).alias("high_gwh"),
+            percent(F.col("fitted"), F.sum("fitted").over(same_month)).alias("share_pct"),
+            F.col("share.fitted").alias("renewable_pct"),
+            F.col("share.low").alias("renewable_low_pct"),
+            F.least("share.high", F.lit(100.0)).alias("renewable_high_pct"),
+        )
     )
 
 
-def _clamp(value: Column, highest: float) -> Column:
-    return F.when(value < 0, 0.0).when(value > highest, highest).otherwise(value)
-
-
 def _monthly_series(fuel_days: DataFrame) -> DataFrame:
     """A value per month for each fuel (0 where absent) and for the renewable share.
 
@@ -115,14 +107,52 @@ def _monthly_series(fuel_days: DataFrame) -> DataFrame:
         *((gwh(sum_of_fuels([fuel], "total_kwh")) / days).alias(fuel) for fuel in FUEL_TYPES),
         share.alias(_SHARE_SERIES),
     )
-    all_months = Window.partitionBy()
-    seen = F.count(_SHARE_SERIES).over(all_months)
-    terms = {
-        name: F.when(seen >= MIN_MONTHS[name], term).otherwise(0.0)
-        for name, term in _terms(F.col("month")).items()
-    }
     return (
-        months.withColumns({"last_month": F.max("month").over(all_months), **terms})
+        months.withColumn("last_month", F.max("month").over(Window.partitionBy()))
         .where(F.col(_SHARE_SERIES).isNotNull())
-        .unpivot(["last_month", *TERMS], [*FUEL_TYPES, _SHARE_SERIES], "series", "value")
+        .unpivot(["month", "last_month"], [*FUEL_TYPES, _SHARE_SERIES], "series", "value")
     )
+
+
+def _projections(series: DataFrame, months: int) -> DataFrame:
+    """Every series as projected from every origin month, using only the months up to that one."""
+    origins = F.sequence("month", "last_month", F.make_ym_interval(months=F.lit(1)))
+    known = (
+        series.where(F.col("series") != _SHARE_SERIES)
+        .withColumns({"origin": F.explode(origins), **_terms(F.col("month"))})
+        .withColumn("is_latest", F.col("origin") == F.col("last_month"))
+    )
+    fits = least_squares(known, "value", TERMS, by=["series", "origin", "is_latest"], ridge=_RIDGE)
+    keys = ["origin", "is_latest", "observations", "months_ahead", "month"]
+    fuels = (
+        fits.where("target_mean > 0")
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
+        .withColumn("month", F.add_months("origin", "months_ahead"))
+        .withColumns(_terms(F.col("month")))
+        .select(*keys, "series", F.greatest(prediction(TERMS), F.lit(0.0)), error_factor(TERMS))
+        .toDF(*keys, "fuel_type", "fitted", "factor")
+    )
+    share = percent(sum_of_fuels(RENEWABLE, "fitted"), F.sum("fitted"))
+    shares = fuels.groupBy(keys).agg(F.lit(_SHARE_SERIES), share, F.max("factor"))
+    return fuels.union(shares).withColumnRenamed("fuel_type", "series")
+
+
+def _margin() -> Column:
+    """Half the width of a 95% band, from the series' projections whose month is known, and drift.
+
+    Origins with a long history weigh most, as they are most like the last one. Neighbouring months
+    miss alike, so only every second one counts as a degree of freedom.
+    """
+    same_series = Window.partitionBy("series")
+    miss = (F.col("value") - F.col("fitted")) / F.col("factor")
+    weight = F.when(miss.isNotNull(), F.col("observations") ** 2)
+    deviation = F.sqrt(F.sum(weight * miss**2).over(same_series) / F.sum(weight).over(same_series))
+    freedom = F.greatest(F.col("observations") / 2, F.lit(1.0))
+    point = F.when(F.col("series") == _SHARE_SERIES, 1.0).otherwise(F.col("fitted") / 100)
+    drift = _YEARLY_DRIFT * point * F.sqrt(F.col("months_ahead") / 12)
+    return _t_quantile(freedom) * F.hypot(deviation * F.col("factor"), drift)
+
+
+def _t_quantile(freedom: Column) -> Column:
+    """The 97.5% point of Student's t, by a series in 1 / freedom that is within 4% from 1 on."""
+    return 1.96 + 2.372 / freedom + 2.823 / freedom**2 + 2.556 / freedom**3 + 3.0 / freedom**4

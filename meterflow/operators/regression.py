@@ -1,4 +1,4 @@
-"""Ordinary least squares per group, in one aggregation."""
+"""Least squares per group, in one aggregation."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,7 @@ def least_squares(
     features: Sequence[str],
     by: Sequence[str] = (),
     extra: Sequence[Column] = (),
+    ridge: float = 0.0,
 ) -> DataFrame:
     """Fit `target` to an intercept and `features`, none of them null; one row per `by` group.
 
@@ -24,9 +25,17 @@ def least_squares(
     size. A constant or redundant feature gets the coefficient 0. Columns: observations,
     target_mean, feature_means, coefficients, intercept, mse (the mean squared residual), precision
     (the inverse covariance of the features) and the `extra` aggregates.
+
+    `ridge` times the squared coefficients is added to the squared residuals, and so to mse. It
+    keeps a coefficient near 0 for as long as the rows say little about it.
     """
     names, size = [*features, target], len(features)
-    covariance = F.array(*(F.array(*(F.covar_pop(*sorted((a, b))) for b in names)) for a in names))
+
+    def entry(a: str, b: str) -> Column:
+        measured = F.covar_pop(*sorted((a, b)))
+        return measured + F.try_divide(F.lit(ridge), F.count("*")) if a == b != target else measured
+
+    covariance = F.array(*(F.array(*(entry(a, b) for b in names)) for a in names))
     moments = rows.groupBy(*by).agg(
         F.count("*").alias("observations"),
         F.avg(target).alias("target_mean"),
@@ -54,13 +63,11 @@ def prediction(features: Sequence[str]) -> Column:
     return sum(terms, F.col("intercept"))
 
 
-def prediction_error(features: Sequence[str]) -> Column:
-    """The standard error of `prediction` for a new observation; null without spare observations."""
+def error_factor(features: Sequence[str]) -> Column:
+    """The standard error of `prediction` for a new observation, in deviations of the noise."""
     offset = F.zip_with(F.array(*features), "feature_means", lambda value, mean: value - mean)
     distance = _dot(offset, F.transform("precision", lambda row: _dot(row, offset)))
-    used_features = F.size(F.filter("precision", lambda row, slot: row[slot] > 0))
-    count = F.col("observations")
-    return F.sqrt(F.try_divide(F.col("mse") * (count + 1 + distance), count - used_features - 1))
+    return F.sqrt(1 + (1 + distance) / F.col("observations"))
 
 
 def _dot(left: Column, right: Column) -> Column:

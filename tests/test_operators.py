@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.components import connected_components
 from meterflow.operators.joins import replace_by_key
 from meterflow.operators.ranking import rank_within
-from meterflow.operators.regression import least_squares, prediction, prediction_error
+from meterflow.operators.regression import error_factor, least_squares, prediction
 from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
 from meterflow.operators.runs import period_runs
 from meterflow.operators.selection import best_values, keep_best, largest_readings
@@ -111,21 +111,27 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert rows_of(connected_components(edges)) == expected
 
 
-def test_least_squares_and_its_prediction_error_match_numpy(spark):
+def test_least_squares_and_its_error_factor_match_numpy(spark):
     dice = np.random.default_rng(0)
     design = np.column_stack([np.ones(40), dice.normal(size=(40, 2))])
     target = design @ [5, 2, -1] + dice.normal(size=40)
     weights, (squares,), *_ = np.linalg.lstsq(design, target)
     point = np.array([1, 3, -2])
-    error = np.sqrt(squares / 37 * (1 + point @ np.linalg.inv(design.T @ design) @ point))
+    error = np.sqrt(1 + point @ np.linalg.inv(design.T @ design) @ point)
 
     rows = spark.createDataFrame(np.column_stack([design[:, 1:], target]).tolist(), ["a", "b", "y"])
     fit = least_squares(rows, "y", ["a", "b"]).withColumns({"a": F.lit(3.0), "b": F.lit(-2.0)})
-    found = fit.select("*", prediction(["a", "b"]), prediction_error(["a", "b"])).first()
+    found = fit.select("*", prediction(["a", "b"]), error_factor(["a", "b"])).first()
     assert [found.intercept, *found.coefficients] == pytest.approx(weights)
     assert [found.mse, *found[-2:]] == pytest.approx([squares / 40, point @ weights, error])
 
 
+def test_a_ridge_shrinks_the_slope_but_not_the_mean(spark):
+    rows = spark.range(-1, 2).selectExpr("id AS a", "3 * id + 4 AS y")
+    fit = least_squares(rows, "y", ["a"], ridge=1.0).first()
+    assert [fit.intercept, *fit.coefficients] == pytest.approx([4, 2])
+
+
 def test_least_squares_ignores_constant_and_redundant_features(spark):
     rows = spark.range(9).selectExpr("id AS a", "2 * id AS twice", "1 AS flat", "3 * id + 4 AS y")
     fit = least_squares(rows, "y", ["flat", "a", "twice"]).first()
