@@ -47,8 +47,9 @@ def assert_same_rows(
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str | Path, statement: str) -> None:
-    """A DataFrame has the columns, types and rows of a DuckDB statement."""
+    """A DataFrame has the columns, types and rows of a DuckDB statement that returns some."""
     actual, expected = frame.toArrow(), run_sql(data_dir, statement)
+    assert expected.num_rows, "these tables give the statement nothing to return"
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected), expected.column_names)
