@@ -6,23 +6,19 @@ from pyspark.sql import functions as F
 from meterflow.functions.calendar import month_of
 from meterflow.functions.energy import percent, sum_where
 from meterflow.functions.fuel import RENEWABLE
-from meterflow.functions.vectors import has_repeated_periods, slot_sum
+from meterflow.functions.vectors import slot_count, slot_mask, slot_sum
 from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
+from meterflow.operators.selection import settle_rivals
 from meterflow.plans.facts import FUEL, fact_days
-from meterflow.plans.staging import dated_days
+from meterflow.plans.staging import dated_days, raw_days
 from meterflow.quality.checks import row_passes
 from meterflow.quality.suites import READING_CHECKS
-from meterflow.runtime import materialize
 from meterflow.schema import READING_KEY, UNIT_DAY
 
-# As 8-byte hashes, this many unit days make a broadcast of well under 100 MB.
-_MAX_BROADCAST_DAYS = 1_000_000
 
-
-def repeated_keys(staged: DataFrame, max_broadcast_days: int = _MAX_BROADCAST_DAYS) -> DataFrame:
+def repeated_keys(staged: DataFrame) -> DataFrame:
     """Why natural keys repeat, per month and unit: several_points, revised or merely repeated."""
-    suspects = _suspect_readings(staged, max_broadcast_days)
-    keys = suspects.groupBy(*READING_KEY).agg(
+    keys = staged.groupBy(*READING_KEY).agg(
         F.count("*").alias("copies"),
         (F.min("poc_code") != F.max("poc_code")).alias("several_points"),
         F.min("generation_kwh").alias("lowest_kwh"),
@@ -46,20 +42,6 @@ def repeated_keys(staged: DataFrame, max_broadcast_days: int = _MAX_BROADCAST_DA
     )
 
 
-def _suspect_readings(staged: DataFrame, max_broadcast_days: int) -> DataFrame:
-    """At least the readings of the unit days that have more rows than periods.
-
-    The others are dropped only if a broadcast can do it. A shuffled join would move every copy of a
-    hot key, whereas grouping all readings merges those copies first.
-    """
-    hashed = staged.withColumn("day_hash", F.xxhash64(*UNIT_DAY))
-    days = hashed.groupBy("day_hash").agg(has_repeated_periods().alias("has_repeats"))
-    suspects = materialize(days.where("has_repeats").select("day_hash"))
-    if suspects.count() > max_broadcast_days:
-        return staged
-    return hashed.join(F.broadcast(suspects), "day_hash", "left_semi")
-
-
 def overstated_energy(raw: DataFrame) -> DataFrame:
     """Per month and unit, the keys where a later file lowered the reading but the larger stays."""
     named = dated_days(raw).where(F.col("gen_code").isNotNull())
@@ -86,6 +68,24 @@ def overstated_energy(raw: DataFrame) -> DataFrame:
     )
 
 
+def facts_by_file(raw: DataFrame) -> DataFrame:
+    """Per file_name: its raw_rows and readings, and the number and energy of the facts it supplies.
+
+    A fact is credited to the file with its reading, the earliest one if several have it.
+    """
+    arrival = ["landed_at", "file_name"]
+    offers = merge_vectors(dated_days(raw), [*UNIT_DAY, *arrival])
+    facts = settle_rivals(offers.withColumn("filled", slot_mask("readings")), UNIT_DAY, arrival)
+    credited = facts.groupBy("file_name").agg(
+        F.sum(slot_count("readings")).alias("fact_rows"),
+        F.sum(slot_sum("readings")).alias("fact_kwh"),
+    )
+    dated_readings = F.when(F.col("trading_date").isNotNull(), slot_count("readings"))
+    counts = F.count("*").alias("raw_rows"), F.sum(dated_readings).alias("readings")
+    delivered = raw_days(raw).groupBy("file_name").agg(*counts)
+    return delivered.join(credited, "file_name", "left").fillna(0)
+
+
 def reload_effect(staged: DataFrame, raw: DataFrame) -> DataFrame:
     """For each date that both sides have readings for, how reloading would change its facts."""
     incoming = dated_days(raw)

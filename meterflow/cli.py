@@ -21,7 +21,6 @@ from meterflow.session import cluster_session
 from meterflow.sources.feeds import read_feed
 from meterflow.sources.inputs import INPUT_SCHEMAS, read_catalogue
 from meterflow.sources.landing import LandingFolder
-from meterflow.sources.metastore import register_tables
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming import facts, raw, state
 from meterflow.streaming.control import finish
@@ -37,9 +36,10 @@ FAILED = 1
 # The streams that read a folder of Parquet files, each with the layout of those files.
 _FEED_STREAMS = {
     "staging": ("generation_raw", (raw.start_staging, raw.start_undated_quarantine)),
-    "plants": ("generation_raw", (state.start_plant_dimension,)),
+    "plants": ("generation_raw", (facts.start_plant_dimension,)),
     "renewable": ("generation_raw", (facts.start_renewable_ratio,)),
     "facts": ("reading_corrections", (facts.start_fact_upsert,)),
+    "marts": ("reading_corrections", (facts.start_corrections_to_marts,)),
     "quality": ("reading_corrections", (state.start_quality_monitor,)),
 }
 # The models that learn from earlier dates and are tested on later ones.
@@ -81,10 +81,9 @@ def _refresh(warehouse: Warehouse, args: Arguments) -> int | None:
 
 def _resume(warehouse: Warehouse, args: Arguments) -> int | None:
     """Run a long backfill year by year, skipping what an earlier attempt finished."""
-    ingest.ingest_new_files(warehouse, _landing(warehouse, args))
-    window = DateWindow(args.start, args.end)
-    report = resumable_backfill(warehouse, warehouse.raw.read(), window, args.stop_before)
-    return _conclude(report) if report else None
+    ingest.ingest_new_files(warehouse, _landing(warehouse, args), args.strict)
+    rows, window = warehouse.raw.read(), DateWindow(args.start, args.end)
+    return _conclude(resumable_backfill(warehouse, rows, window, args.stop_before, _options(args)))
 
 
 def _reload(warehouse: Warehouse, args: Arguments) -> None:
@@ -143,9 +142,17 @@ def _train(warehouse: Warehouse, args: Arguments) -> None:
         raise SystemExit(f"the {args.name} model needs --hold-out-from")
 
 
+def _predict(warehouse: Warehouse, args: Arguments) -> None:
+    """Forecast every unit's half hours on one date with a saved day_ahead model, and store them."""
+    model = args.model or warehouse.model_path("day_ahead")
+    forecasts = forecast.predict_day(stored_unit_days(warehouse), model, args.day)
+    warehouse.forecasts.write_partition(str(args.day), forecasts)
+    _deliver(warehouse.forecasts.read_partitions([str(args.day)]), args)
+
+
 def _register(warehouse: Warehouse, args: Arguments) -> None:
-    """Enter the written tables in Spark's catalog as LAYER.TABLE, or update their partitions."""
-    print(*register_tables(warehouse, args.prefix), sep="\n")
+    """Enter the written tables in Spark's catalog as LAYER.TABLE; loads keep them current."""
+    print(*warehouse.register_tables(args.prefix), sep="\n")
 
 
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
@@ -234,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, window, run, policy)
     argument = add("refresh", _refresh, run, policy)
     argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
-    argument = add("resume", _resume, window)
+    argument = add("resume", _resume, window, run, policy)
     argument("--stop-before", type=date.fromisoformat, help="leave this and later dates for later")
     argument = add("reload", _reload)
     argument("folder", help="folder with the new versions, under their old names")
@@ -253,6 +260,9 @@ def _parser() -> argparse.ArgumentParser:
     argument = add("train", _train, result)
     argument("name", choices=["day_shapes", *_TESTED_MODELS])
     argument("--hold-out-from", type=date.fromisoformat, help="first date to test on, not learn")
+    argument = add("predict", _predict, result)
+    argument("day", type=date.fromisoformat, help="date to forecast; the day before must be loaded")
+    argument("--model", help="folder of the saved model (default: the warehouse's own)")
     argument = add("register", _register)
     argument("--prefix", default="", help="put this before each layer's database name")
     argument = add("sql", _sql, result)

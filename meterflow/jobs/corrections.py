@@ -83,7 +83,7 @@ def apply_correction_file(warehouse: Warehouse, file_name: str, load_id: str) ->
         raise FileNotFoundError(f"the raw table holds no rows of {file_name}")
     raw = warehouse.raw.read()
     months = months_with_readings(raw.where(raw.file_name == file_name))
-    changes = rerun_months(warehouse, raw, months, load_id)
+    changes = rerun_months(warehouse, warehouse.raw.read_months(months), months, load_id)
     loads.upsert_plants(warehouse, latest_state(warehouse.staging.read_months(months)))
     loads.load_marts(warehouse, months)
     return changes

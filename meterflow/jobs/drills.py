@@ -1,0 +1,25 @@
+"""Rehearsing a failure, to see what it leaves behind on a given file system."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from meterflow.sources.table import Expand, Table
+from meterflow.sources.warehouse import Warehouse
+
+
+class _FailingTable(Table):
+    """A table whose writes get one more task, which fails while the others write their files."""
+
+    def _arranged(self, rows: DataFrame, expand: Expand | None) -> DataFrame:
+        failure = F.raise_error(f"rehearsed failure while writing {self.name}")
+        last_task = rows.sparkSession.range(0, 1, 1, 1).select(failure.alias(self.schema.names[-1]))
+        return super()._arranged(rows, expand).unionByName(last_task, allowMissingColumns=True)
+
+
+class FailingWarehouse(Warehouse):
+    """A warehouse in which every write fails part-way, except for the run's own report."""
+
+    def _table(self, path: str, columns: StructType, **layout: object) -> Table:
+        table = super()._table(path, columns, **layout)
+        return table if table.layer == "quality" else _FailingTable(**vars(table))

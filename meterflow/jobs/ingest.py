@@ -37,9 +37,11 @@ def _parsed_once(lines: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
 
 def rebuild_raw(warehouse: Warehouse, landing: LandingFolder, strict: bool = False) -> None:
     """Create or replace the raw table and its quarantine from all landed files."""
-    with _parsed_once(landing.read_lines(), strict) as parsed:
+    names = landing.file_names()
+    with _parsed_once(landing.read_lines(names), strict) as parsed:
         warehouse.bad_lines.overwrite(bad_lines(parsed))
         warehouse.raw.overwrite(raw_rows(parsed))
+    warehouse.ingested_files.overwrite(landing.arrival_times(names))
 
 
 def reload_files(
@@ -49,28 +51,37 @@ def reload_files(
 
     This is how a file that was published again takes effect, even with lower readings or none.
     """
-    if names:
-        load_lines(warehouse, landing.read_lines(names), strict, replaced=names)
+    if not names:
+        return
+    with _parsed_once(landing.read_lines(names), strict) as parsed:
+        warehouse.bad_lines.reload_partitions(names, bad_lines(parsed))
+        warehouse.raw.reload_partitions(names, raw_rows(parsed))
+    # The record goes last, so that a load that died is repeated.
+    warehouse.ingested_files.replace_partitions(landing.arrival_times(names))
 
 
-def load_lines(
-    warehouse: Warehouse, lines: DataFrame, strict: bool = False, replaced: Sequence[str] = ()
-) -> None:
-    """Store the lines of whole files. The `replaced` files lose their old rows in any case."""
-    with _parsed_once(lines, strict) as parsed:
-        # The raw rows go last, because they are what marks a file as ingested.
-        warehouse.bad_lines.reload_partitions(replaced, bad_lines(parsed))
-        warehouse.raw.reload_partitions(replaced, raw_rows(parsed))
+def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Store the lines of whole new files, and record the files that they came from."""
+    with _parsed_once(lines) as parsed:
+        warehouse.bad_lines.replace_partitions(bad_lines(parsed))
+        warehouse.raw.replace_partitions(raw_rows(parsed))
+        files = parsed.select("file_name", "landed_at").distinct()
+        warehouse.ingested_files.replace_partitions(files)
+
+
+def new_files(warehouse: Warehouse, landing: LandingFolder) -> list[str]:
+    """The names of the landed files that no load has recorded."""
+    return sorted(set(landing.file_names()) - set(warehouse.ingested_files.partitions()))
 
 
 def ingest_new_files(
     warehouse: Warehouse, landing: LandingFolder, strict: bool = False
 ) -> list[str]:
-    """Add the landed files that the raw table does not hold yet, and return their names.
+    """Add the landed files that are not recorded yet, and return their names.
 
     Each file is parsed once in its life, and its rows outlive its stay in the landing folder.
     """
-    new_names = sorted(set(landing.file_names()) - set(warehouse.raw.partitions()))
+    new_names = new_files(warehouse, landing)
     reload_files(warehouse, landing, new_names, strict)
     return new_names
 

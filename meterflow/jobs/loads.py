@@ -11,8 +11,8 @@ from meterflow.plans.facts import fact_days, fact_rows, raised_facts, raw_fact_d
 from meterflow.plans.staging import dated_days, staged_rows, undated_rows
 from meterflow.quality.checks import ALL_CHECKS, Policy
 from meterflow.quality.suites import check_report
-from meterflow.runtime import materialize, run_together
-from meterflow.schema import READING_KEY, UNIT_ATTRIBUTES
+from meterflow.runtime import local_rows, materialize, run_together
+from meterflow.schema import FACT_CHANGES, READING_KEY, UNIT_ATTRIBUTES
 from meterflow.sources.table import Expand, Table, partition_values
 from meterflow.sources.warehouse import Warehouse
 
@@ -69,17 +69,19 @@ def rebuild_facts(warehouse: Warehouse, window: DateWindow, clear: bool = False)
     restore_corrections(warehouse, window.months())
 
 
-def restore_corrections(warehouse: Warehouse, months: Sequence[str]) -> None:
-    """Merge the accepted corrections of `months` again, on the dates that have facts.
+def restore_corrections(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:
+    """Merge the accepted corrections of `months` again where a date has facts; return the changes.
 
     Staging does not hold them, so rebuilding facts from it would otherwise undo earlier merges.
     """
-    if not warehouse.corrections.partitions():
-        return
+    accepted = warehouse.corrections.read_months(months)
+    if not accepted.inputFiles():
+        return local_rows(warehouse.spark, [], FACT_CHANGES)
     stored = warehouse.facts.read_months(months)
     has_facts = is_one_of(partition_values(stored, "trading_date"))
-    accepted = warehouse.corrections.read().where(has_facts)
-    upsert_readings(warehouse, materialize(raised_facts(stored, fact_days(accepted))))
+    changes = materialize(raised_facts(stored, fact_days(accepted.where(has_facts))))
+    upsert_readings(warehouse, changes)
+    return changes
 
 
 def quarantine_undated_rows(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -99,6 +101,11 @@ def upsert_plants(warehouse: Warehouse, states: DataFrame) -> DataFrame:
     return merged
 
 
+def add_plant_sightings(warehouse: Warehouse, states: DataFrame) -> None:
+    """Let the `states` of further readings compete with the stored ones, in any order."""
+    warehouse.plants.overwrite(plants.combine_states(warehouse.plants.read(), states))
+
+
 def rebuild_plant_history(warehouse: Warehouse, staged: DataFrame) -> None:
     """Replace the history of the units' attributes."""
     warehouse.plant_history.overwrite(plants.attribute_history(staged))

@@ -7,17 +7,20 @@ to try a job on a delivery without touching the real warehouse.
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.audits.revisions import facts_by_file
 from meterflow.dates import HISTORY, DateWindow
-from meterflow.functions.calendar import utc_date
+from meterflow.functions.calendar import month_start, utc_date
 from meterflow.jobs import corrections, ingest, loads, maintenance, refresh
+from meterflow.jobs.drills import FailingWarehouse
 from meterflow.jobs.refresh import RunOptions
 from meterflow.jobs.resume import resumable_backfill
-from meterflow.jobs.runs import ChecksFailed
+from meterflow.jobs.runs import ChecksFailed, RunFailed
 from meterflow.plans.facts import FUEL, FUEL_AND_SITE, fact_days
 from meterflow.plans.marts import reading_totals, summarise_staged
 from meterflow.plans.plants import latest_raw_state
@@ -28,6 +31,7 @@ from meterflow.schema import READING_KEY
 from meterflow.sources import catalogue
 from meterflow.sources.inputs import read_catalogue, read_corrections, read_raw, read_staged
 from meterflow.sources.landing import LandingFolder
+from meterflow.sources.metastore import catalog_name
 from meterflow.sources.table import Table
 from meterflow.sources.warehouse import Warehouse
 from meterflow.sources.wide_csv import bad_lines, parse_lines, read_export
@@ -55,7 +59,7 @@ def read_monthly_csv(spark: SparkSession, data_dir: str, strict: bool = False) -
     warehouse, landing = Warehouse.scratch(spark), LandingFolder.scratch(spark)
     landing.land(*read_catalogue(spark, data_dir), suffix="")
     ingest.rebuild_raw(warehouse, landing, strict)
-    return warehouse.raw.read()
+    return warehouse.raw.read().drop("landed_at")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +98,15 @@ def reload_republished_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trace_facts_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingested file: when it landed, what it delivered, and its part of the facts."""
+    warehouse, landing = Warehouse.scratch(spark), LandingFolder.scratch(spark)
+    landing.land(*read_catalogue(spark, data_dir))
+    ingest.ingest_new_files(warehouse, landing)
+    supplied = facts_by_file(warehouse.raw.read())
+    return warehouse.ingested_files.read().join(supplied, "file_name", "left").fillna(0)
+
+
 def stage_generation(spark: SparkSession, data_dir: str, window: DateWindow = HISTORY) -> DataFrame:
     """The staging table of the raw rows, written and checked, with undated rows quarantined."""
     warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
@@ -121,7 +134,7 @@ def build_plant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     loads.rebuild_plants(warehouse, read_staged(spark, data_dir))
     loads.check_tables(warehouse, warehouse.plants)
-    return warehouse.plants.read().drop("first_date", "latest_date")
+    return warehouse.plants.read().drop("first_date", "latest_date", "latest_period")
 
 
 def upsert_plant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +142,7 @@ def upsert_plant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     loads.rebuild_plants(warehouse, read_staged(spark, data_dir))
     incoming = latest_raw_state(read_raw(spark, data_dir))
-    return loads.upsert_plants(warehouse, incoming).drop("first_date")
+    return loads.upsert_plants(warehouse, incoming).drop("first_date", "latest_period")
 
 
 def plant_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,14 +275,90 @@ def resume_stopped_backfill(
 ) -> DataFrame:
     """The facts per date after a backfill was stopped part-way and then started again."""
     warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
-    resumable_backfill(warehouse, raw, window, stop_before)
-    resumable_backfill(warehouse, raw, window)
+    for stop in stop_before, None:
+        resumable_backfill(warehouse, raw, window, stop, RunOptions(incremental=True))
     per_date = reading_totals(warehouse.facts.read(), "trading_date")
     return per_date.selectExpr(
         "trading_date", "row_count AS fact_rows", "null_unit_rows", "renewable_kwh", "total_kwh"
     )
 
 
+def backfill_under_check_policy(
+    spark: SparkSession, data_dir: str, window: DateWindow = HISTORY
+) -> DataFrame:
+    """Each year after a backfill with blocking checks, and after its restart under another policy."""
+    warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
+    year = F.year(month_start("trading_month")).alias("trading_year")
+    totals = {
+        warehouse.staging: F.count("*").alias("staged_rows"),
+        warehouse.facts: F.count("*").alias("fact_rows"),
+        warehouse.monthly: F.sum("total_kwh").alias("mart_kwh"),
+    }
+
+    def attempt(number: int, disabled: str) -> DataFrame:
+        options = RunOptions(blocking=True, policy=Policy(frozenset({disabled})))
+        with suppress(ChecksFailed):
+            resumable_backfill(warehouse, raw, window, options=options)
+        years = warehouse.backfill_years.read()
+        for table, total in totals.items():
+            years = years.join(table.read().groupBy(year).agg(total), "trading_year", "left")
+        years = years.fillna(0, ["staged_rows", "fact_rows", "mart_kwh"])
+        return materialize(years.select(F.lit(number).alias("attempt"), "*"))
+
+    return attempt(1, "custom").union(attempt(2, "not_null"))
+
+
+def _table_totals(tables: dict[Table, DataFrame]) -> DataFrame:
+    """The layer, asset, row_count and total_kwh that a reader sees of each table right now."""
+
+    def totals(table: Table, rows: DataFrame) -> DataFrame:
+        energy = {"generation_kwh", "total_kwh"} & set(rows.columns)
+        total = F.zeroifnull(F.sum(*energy)) if energy else F.lit(None).cast("double")
+        return rows.agg(F.lit(table.layer), F.lit(table.name), F.count("*"), total)
+
+    found = reduce(DataFrame.union, map(totals, tables, tables.values()))
+    return materialize(found.toDF("layer", "asset", "row_count", "total_kwh"))
+
+
+def publish_catalog_tables(
+    spark: SparkSession, data_dir: str, second_run_from: date = date(2025, 1, 1)
+) -> DataFrame:
+    """What SQL users see under each table's name right after each of two runs."""
+    warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
+    tables = warehouse.raw, warehouse.staging, warehouse.facts, warehouse.plants
+    prefix = f"trial_{uuid4().hex[:12]}_"
+    names = {table: catalog_name(table, prefix) for table in (*tables, *loads.mart_plans(warehouse))}
+    warehouse.register_tables(prefix)
+
+    def run(number: int, arrived: DataFrame) -> DataFrame:
+        warehouse.raw.append(arrived)
+        refresh.run_window(warehouse, warehouse.raw.read(), HISTORY)
+        seen = _table_totals({table: spark.table(name) for table, name in names.items()})
+        return seen.select(F.lit(number).alias("run_no"), "*")
+
+    is_early = utc_date("landed_at") < second_run_from
+    return run(1, raw.where(is_early)).union(run(2, raw.where(~is_early)))
+
+
+def rebuild_survives_failure(
+    spark: SparkSession, data_dir: str, built_before: date = date(2022, 7, 1)
+) -> DataFrame:
+    """The dimension and marts after a rebuild whose writes all fail, and after the next one."""
+    warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
+    tables = warehouse.plants, *loads.mart_plans(warehouse)
+
+    def stored(attempt: int) -> DataFrame:
+        seen = _table_totals({table: table.read() for table in tables}).drop("layer")
+        return seen.select(F.lit(attempt).alias("attempt"), "*")
+
+    refresh.rebuild_published(warehouse, staged.where(F.col("trading_date") < built_before))
+    with suppress(RunFailed):
+        refresh.rebuild_published(FailingWarehouse(spark, warehouse.root), staged)
+    after_failure = stored(1)
+    refresh.rebuild_published(warehouse, staged)
+    return after_failure.union(stored(2))
+
+
 def replace_staging_dates(
     spark: SparkSession, data_dir: str, window: DateWindow = FEBRUARY_TO_APRIL_2024
 ) -> DataFrame:
@@ -335,6 +424,27 @@ def merge_corrections_into_facts(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def reload_keeps_corrections(
+    spark: SparkSession, data_dir: str, window: DateWindow = FEBRUARY_TO_MARCH_2024
+) -> DataFrame:
+    """Every fact with its origin, after a merge of corrections and then the reload of a window."""
+    warehouse = Warehouse.scratch(spark)
+    loads.load_facts(warehouse, read_staged(spark, data_dir))
+    merged = corrections.merge_corrections(warehouse, read_corrections(spark, data_dir), _LOAD_ID)
+    loads.load_raw_facts(warehouse, read_raw(spark, data_dir), window, clear=True)
+    restored = loads.restore_corrections(warehouse, window.months())
+
+    corrected = merged.where(~window.contains()).unionByName(restored)
+    corrected = corrected.select(*READING_KEY, F.lit("correction").alias("origin"))
+    loaded = F.when(window.contains(), "reloaded").otherwise("stored")
+    return (
+        warehouse.facts.read()
+        .select(*READING_KEY, "site_code", "fuel_type", "tech_code", "generation_kwh")
+        .join(corrected, list(READING_KEY), "left")
+        .withColumn("origin", F.coalesce("origin", loaded))
+    )
+
+
 def compact_staging_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verified control totals of staging after its rewrite into month partitions."""
     warehouse = Warehouse.scratch(spark)

@@ -11,9 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.dates import ONE_DAY
+from meterflow.functions.calendar import periods_in_day
 from meterflow.functions.vectors import slot_mean
 from meterflow.operators.regression import least_squares
 from meterflow.operators.reshape import unpack_periods
+from meterflow.operators.selection import keep_best
 from meterflow.runtime import materialize
 
 RECENT_DAYS = 7
@@ -103,3 +106,32 @@ def backtest(unit_days: DataFrame, hold_out_from: date, model_path: str) -> Data
     forecasts = forecast(guides.where(is_held_out), weights)
     error_report(forecasts).write.mode("overwrite").parquet(f"{model_path}/evaluation")
     return forecasts
+
+
+def predict_day(unit_days: DataFrame, model_path: str, day: date) -> DataFrame:
+    """Forecast every period of `day` with saved weights, for the units read on the day before.
+
+    A period that was not read then gets its usual value, or, if it has never been read, the unit's
+    mean of that day. actual_kwh is shown where known, but no reading from `day` on is used.
+    """
+    weights = unit_days.sparkSession.read.parquet(f"{model_path}/weights")
+    slot, trading_date = ["gen_code", "trading_period"], F.col("trading_date")
+    periods = (
+        unit_days.where(trading_date == day - ONE_DAY)
+        .withColumn("trading_date", F.lit(day))
+        .withColumn("trading_period", F.explode(F.sequence(F.lit(1), periods_in_day())))
+    )
+    guides = keep_best(next_day_guides(unit_days.where(trading_date < day)), slot, trading_date)
+    actual = unpack_periods(unit_days.where(trading_date == day))
+    previous = F.element_at("readings", F.col("trading_period"))
+    filled = {
+        "previous_day_kwh": previous,
+        "usual_kwh": F.coalesce("usual_kwh", slot_mean("readings")),
+        **{name: F.when(previous.isNull(), 0.0).otherwise(F.col(name)) for name in DEPARTURES},
+    }
+    return forecast(
+        periods.join(guides.select(*slot, "usual_kwh", *DEPARTURES), slot, "left")
+        .join(actual.select(*slot, F.col("generation_kwh").alias("actual_kwh")), slot, "left")
+        .withColumns(filled),
+        weights,
+    )

@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.models import anomalies, forecast, fuels, shapes, trends
 from meterflow.plans.facts import FUEL, day_totals, fact_days
 from meterflow.plans.marts import fuel_days
 from meterflow.plans.unit_days import known_fuel, staged_unit_days
+from meterflow.runtime import materialize
 from meterflow.sources.inputs import read_staged
 from meterflow.sources.warehouse import Warehouse
 
@@ -50,6 +52,20 @@ def forecast_unit_output(
     return forecast.backtest(days, hold_out_from, Warehouse.scratch(spark).model_path("day_ahead"))
 
 
+def predict_from_saved_model(
+    spark: SparkSession, data_dir: str, trial_date: date = date(2024, 3, 1)
+) -> DataFrame:
+    """The stored forecasts, by a saved model, for the day after the data and for one known day."""
+    warehouse = Warehouse.scratch(spark)
+    days = materialize(staged_unit_days(read_staged(spark, data_dir)))
+    model = warehouse.model_path("day_ahead")
+    forecast.backtest(days, HOLD_OUT_FROM, model)
+    tomorrow = days.agg(F.max("trading_date") + 1).first()[0]
+    for day in {trial_date, tomorrow or trial_date}:
+        warehouse.forecasts.write_partition(str(day), forecast.predict_day(days, model, day))
+    return warehouse.forecasts.read()
+
+
 def anomalous_unit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit day scored against the unit's history and its peers; suspect ones are flagged."""
     return anomalies.score_days(staged_unit_days(read_staged(spark, data_dir), known_fuel()))

@@ -8,7 +8,7 @@ Each step is a minimum per node and a join, so no node's neighbours are ever gat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.runtime import materialize
+from meterflow.runtime import iterate
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where("high != low").distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.toDF("node", "component")
+    links = links.where("high != low").distinct()
+    stars = iterate(links, lambda current: _small_star(_large_star(current)), _all_stars)
+    return stars.toDF("node", "component")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

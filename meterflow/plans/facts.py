@@ -54,15 +54,13 @@ def fact_rows(days: DataFrame, *extra: Column) -> DataFrame:
     return facts.select(*schema.FACTS.names, *extra)
 
 
-def ids_follow_from_distinct_keys(facts: DataFrame) -> bool:
-    """Whether no natural key repeats and every fact has the id of its own key.
+def day_may_repeat_ids() -> Column:
+    """Aggregate: whether a unit day repeats a period, or has a fact without the id of its own key.
 
-    Short of an MD5 collision that makes the ids unique, and it shuffles one row per unit day where
-    comparing the ids themselves would shuffle them all.
+    If no day does, the ids are unique short of an MD5 collision. Finding that out shuffles one row
+    per unit day, where comparing the ids themselves would shuffle them all.
     """
-    has_wrong_id = F.bool_or(~F.col("generation_id").eqNullSafe(_generation_id()))
-    days = facts.groupBy(*UNIT_DAY).agg((has_wrong_id | has_repeated_periods()).alias("is_faulty"))
-    return days.where("is_faulty").count() == 0
+    return F.bool_or(~F.col("generation_id").eqNullSafe(_generation_id())) | has_repeated_periods()
 
 
 def build_facts(staged: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Staging: from wide raw rows to one row per valid reading, with standard fuel types."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,6 @@ from meterflow.functions.text import parse_date
 from meterflow.functions.vectors import only_valid, period_cells
 from meterflow.operators.reshape import unpack_periods
 
-# Beyond this many months, a text filter per month costs more than it lets the scan skip.
-_MAX_MONTH_FILTERS = 24
-
 
 def raw_days(raw: DataFrame) -> DataFrame:
     """Every raw row with its parsed date (null if invalid), month and fuel type.
@@ -65,7 +61,4 @@ def undated_rows(raw: DataFrame) -> DataFrame:
 
 def _mentioning(raw: DataFrame, months: Sequence[str]) -> DataFrame:
     """Drop rows whose date text cannot lie in `months`, by a filter that Parquet can apply."""
-    if len(months) > _MAX_MONTH_FILTERS:
-        return raw
-    mentions = (F.col("trading_date").contains(date_prefix(month)) for month in months)
-    return raw.where(reduce(or_, mentions, F.lit(False)))
+    return raw.where(F.col("trading_date").contains(commonprefix([*map(date_prefix, months)])))

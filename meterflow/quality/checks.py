@@ -1,7 +1,7 @@
 """Declaring checks and evaluating them.
 
-All checks of a table share one aggregation over one scan, except that each uniqueness check needs
-a grouping of its own. One failure therefore never hides another.
+A table's checks and its row count come from one scan, and one failure never hides another. Only
+counting the values that break a uniqueness check takes a second scan.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -41,17 +41,21 @@ class ValueCheck:
 class UniqueCheck:
     """No value of a column occurs twice. Its failures are the non-null values that do.
 
-    `proof` may rule out repeats by cheaper means. The values are compared only if it cannot.
+    The values are compared only if the aggregate `may_repeat` holds for some group of `by`. Left
+    out, these are the column's own groups and whether one has several values.
     """
 
     column: str
-    proof: Callable[[DataFrame], bool] | None = None
+    by: tuple[str, ...] = ()
+    may_repeat: Callable[[], Column] | None = None
     kind = name = "unique"
 
-    def repeated_values(self, rows: DataFrame) -> DataFrame:
-        is_proven = bool(self.proof and self.proof(rows))
-        suspects = rows.where(F.col(self.column).isNotNull() & F.lit(not is_proven))
-        return suspects.groupBy(self.column).count().where("count > 1")
+    def doubt(self) -> Column:
+        return self.may_repeat() if self.may_repeat else F.count(self.column) > 1
+
+    def count_repeated(self, rows: DataFrame) -> int:
+        values = rows.where(F.col(self.column).isNotNull()).groupBy(self.column).count()
+        return values.where("count > 1").count()
 
 
 @dataclass(frozen=True)
@@ -115,14 +119,38 @@ ALL_CHECKS = Policy()
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: check_name, column_name, failures and passed."""
-    scanned = [_result(c, c.failures()) for c in checks if not isinstance(c, UniqueCheck)]
-    results = rows.agg(F.array(*scanned).cast(f"array<{_RESULT}>").alias("results"))
-    for check in checks:
+    """One row per check: check_name, column_name, failures, passed and the table's row_count."""
+    if any(isinstance(check, UniqueCheck) for check in checks):
+        counts = _grouped_counts(rows, checks)
+        rows, totals = rows.sparkSession.range(0, 1, 1, 1), [F.lit(n).cast("long") for n in counts]
+    else:
+        totals = [F.count("*"), *(check.failures() for check in checks)]
+    results = F.array(*map(_result, checks, totals[1:])).cast(f"array<{_RESULT}>")
+    return (
+        rows.select(results.alias("results"), totals[0].alias("row_count"))
+        .select(F.inline("results"), "row_count")
+        .selectExpr("check_name", "column_name", "failures", "failures = 0 AS passed", "row_count")
+    )
+
+
+def _grouped_counts(rows: DataFrame, checks: Sequence[Check]) -> list[int]:
+    """The row count and each check's failures, summed over the first uniqueness check's groups."""
+    unique = next(check for check in checks if isinstance(check, UniqueCheck))
+    summable = {check: check.failures() for check in checks if isinstance(check, ValueCheck)}
+    parts = [F.count("*"), unique.doubt().cast("long"), *summable.values()]
+    groups = rows.groupBy(*(unique.by or [unique.column])).agg(F.array(*parts).alias("parts"))
+    sums = (F.zeroifnull(F.sum(F.col("parts")[slot])) for slot in range(len(parts)))
+    row_count, doubtful_groups, *failures = groups.agg(*sums).first()
+    known = dict(zip(summable, failures)) | ({} if doubtful_groups else {unique: 0})
+
+    def count(check: Check) -> int:
+        if check in known:
+            return known[check]
         if isinstance(check, UniqueCheck):
-            found = F.array(_result(check, F.count("*")))
-            results = results.union(check.repeated_values(rows).agg(found))
-    return results.select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
+            return check.count_repeated(rows)
+        return rows.agg(check.failures()).first()[0]
+
+    return [row_count, *map(count, checks)]
 
 
 def all_pass(checks: Iterable[ValueCheck | TableCheck]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.fuel import FUEL_TYPES, UNKNOWN
-from meterflow.plans.facts import ids_follow_from_distinct_keys
+from meterflow.plans.facts import day_may_repeat_ids
 from meterflow.quality.checks import (
     ALL_CHECKS,
     Check,
@@ -21,7 +21,7 @@ from meterflow.quality.checks import (
     not_null,
     run_checks,
 )
-from meterflow.schema import MAX_PERIODS, NORMAL_PERIODS
+from meterflow.schema import MAX_PERIODS, NORMAL_PERIODS, UNIT_DAY
 
 MIN_ROWS = 1000
 MAX_UNKNOWN_PCT = 1
@@ -53,7 +53,7 @@ STAGING_CHECKS = (
 )
 FACT_CHECKS = (
     not_null("generation_id"),
-    UniqueCheck("generation_id", proof=ids_follow_from_distinct_keys),
+    UniqueCheck("generation_id", by=UNIT_DAY, may_repeat=day_may_repeat_ids),
     non_negative("generation_kwh"),
 )
 PLANT_CHECKS = (

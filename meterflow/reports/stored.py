@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from meterflow.analytics import network, system, units
-from meterflow.audits import cells, gaps, revisions, sketches
+from meterflow.audits import cells, files, gaps, revisions, sketches
 from meterflow.models import anomalies, trends
 from meterflow.plans.marts import fuel_days
 from meterflow.plans.unit_days import known_fuel, staged_unit_days
@@ -77,7 +77,15 @@ _BY_INPUT: dict[Callable[[Warehouse], DataFrame], tuple[Callable[[DataFrame], Da
         sketches.reading_quantiles,
         network.point_totals,
     ),
-    _raw: (cells.cell_balance, cells.unmapped_codes, cells.column_profile, network.plant_groups),
+    _raw: (
+        cells.cell_balance,
+        cells.unmapped_codes,
+        cells.column_profile,
+        files.arrival_lags,
+        revisions.facts_by_file,
+        revisions.overstated_energy,
+        network.plant_groups,
+    ),
 }
 REPORTS = {
     report.__name__: (read, report) for read, reports in _BY_INPUT.items() for report in reports

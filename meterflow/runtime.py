@@ -48,10 +48,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor and has no lineage. Its size is known, so Spark
     broadcasts it in a join exactly when it is small enough.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until `is_done`. Each round is materialized, and only the last two are kept."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    for folder in Folder(spark, scratch_folder(spark, "rounds")).successive_folders(keep=2):
+        rows = _written(rows, folder.path)
+        if is_done(rows):
+            return rows
+        rows = step(rows)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -60,12 +74,21 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A separate session with the settings of `spark`, except for the given ones."""
+    session = spark.newSession()
+    inherited = {k: value for k, value in spark.conf.getAll.items() if spark.conf.isModifiable(k)}
+    for key, value in (inherited | settings).items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Apply a setting for the length of the block, unless the session has a value of its own.
 
     Blocks in several threads may overlap. The last one to end leaves the session as it was. Other
-    threads see the setting come and go, so it must be one that affects only the size of tasks.
+    threads see the setting come and go, so it must be one that changes no result.
     """
     setting = (spark, key)
     with _settings_lock:

@@ -56,6 +56,8 @@ COLUMN_NOTES = {
     "active_generators": "Units with at least one reading, zeros included",
     "renewable_pct": "Share of hydro, geothermal, wind and solar; null if nothing was generated",
     "monthly_rank": "Place by energy among the month's site and fuel pairs; ties share a place",
+    "landed_at": "When the file that the row came in was published",
+    "month": "Month of the date, as yyyyMM, or none; filter on it to skip other files",
     "day_mask": "Bit n is set if day n of the month has facts",
 }
 
@@ -67,8 +69,12 @@ def struct(*inherited: StructField, **columns: DataType) -> StructType:
 
 CSV_FIELDS = struct(**dict.fromkeys(WIDE_COLUMNS, TEXT))
 RAW = struct(
-    file_name=TEXT, **dict.fromkeys(TEXT_COLUMNS, TEXT), **dict.fromkeys(PERIOD_COLUMNS, DOUBLE)
+    file_name=TEXT,
+    **dict.fromkeys(TEXT_COLUMNS, TEXT),
+    **dict.fromkeys(PERIOD_COLUMNS, DOUBLE),
+    landed_at=TIMESTAMP,
 )
+INGESTED_FILES = struct(file_name=TEXT, landed_at=TIMESTAMP)
 BAD_LINES = struct(file_name=TEXT, line_text=TEXT, reason=TEXT, first_bad_period=INT)
 
 STAGING = struct(
@@ -86,7 +92,6 @@ STAGING = struct(
 CORRECTIONS = struct(*struct(batch_id=BIGINT, received_at=TIMESTAMP), *STAGING)
 REJECTED_CORRECTIONS = struct(*CORRECTIONS, failed_checks=TEXT)
 DAY_VECTORS = struct(trading_date=DATE, gen_code=TEXT, fuel_type=TEXT, readings=ArrayType(DOUBLE))
-FUEL_DAYS = struct(trading_month=TEXT, trading_date=DATE, fuel_type=TEXT, total_kwh=DOUBLE)
 
 FACTS = struct(
     generation_id=TEXT,
@@ -101,7 +106,13 @@ FACTS = struct(
 )
 FACT_CHANGES = struct(*FACTS, old_kwh=DOUBLE)
 PLANTS = struct(
-    gen_code=TEXT, site_code=TEXT, fuel_type=TEXT, tech_code=TEXT, first_date=DATE, latest_date=DATE
+    gen_code=TEXT,
+    site_code=TEXT,
+    fuel_type=TEXT,
+    tech_code=TEXT,
+    first_date=DATE,
+    latest_date=DATE,
+    latest_period=INT,
 )
 PLANT_HISTORY = struct(
     gen_code=TEXT,
@@ -134,6 +145,14 @@ RANKING_MART = struct(
 )
 SEASONAL_MART = struct(season=TEXT, fuel_type=TEXT, total_kwh=DOUBLE, total_gwh=DOUBLE, days=BIGINT)
 
+FORECASTS = struct(
+    gen_code=TEXT,
+    trading_date=DATE,
+    trading_period=INT,
+    previous_day_kwh=DOUBLE,
+    actual_kwh=DOUBLE,
+    forecast_kwh=DOUBLE,
+)
 EXPORT = struct(
     trading_month=TEXT,
     site_code=TEXT,
@@ -148,6 +167,7 @@ CHECK_RESULTS = struct(
     asset=TEXT, check_name=TEXT, column_name=TEXT, failures=BIGINT, passed=BOOLEAN
 )
 RUN_OUTCOMES = struct(asset=TEXT, status=TEXT, row_count=BIGINT, failed_checks=INT)
+BACKFILL_YEARS = struct(trading_year=INT, status=TEXT, failed_checks=INT)
 ARRIVAL_QUALITY = struct(
     received_date=DATE,
     row_count=BIGINT,

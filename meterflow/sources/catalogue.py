@@ -43,7 +43,7 @@ def landing_outcomes(versions: DataFrame, taken: Sequence[str], suffix: str) ->
         .when(name.isin(*taken) | (_version_no() > 1), "already_landed")
         .otherwise("landed")
     )
-    return versions.select("file_id", "file_name", outcome.alias("outcome"))
+    return versions.select("file_id", "file_name", "published_at", outcome.alias("outcome"))
 
 
 def first_versions(versions: DataFrame) -> DataFrame:
@@ -58,6 +58,9 @@ def republished_versions(versions: DataFrame) -> DataFrame:
 
 def lines_of(versions: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of `versions`, with the columns that reading a landing folder gives."""
-    return lines.join(versions.select("file_id", "file_name"), "file_id").select(
-        "file_name", (F.col("line_no") == HEADER_LINE).alias("is_header"), "line_text"
+    return lines.join(versions, "file_id").select(
+        "file_name",
+        F.col("published_at").alias("landed_at"),
+        (F.col("line_no") == HEADER_LINE).alias("is_header"),
+        "line_text",
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +37,8 @@ class Folder:
 
     def matches(self, glob: str) -> list[str]:
         """The paths of the entries that match a pattern, escaped for Spark's readers."""
-        names = (entry.getPath().getName() for entry in self._fs.globStatus(self._at(glob)) or [])
+        paths = (entry.getPath().toString() for entry in self._fs.globStatus(self._at(glob)) or [])
+        names = ("/".join(path.split("/")[-1 - glob.count("/") :]) for path in paths)
         return [f"{self.path}/" + _GLOB_SIGNS.sub(r"\\\g<0>", name) for name in names]
 
     def names(self) -> list[str]:
@@ -61,6 +62,20 @@ class Folder:
         """Create an empty file, unless one of that name exists."""
         self._fs.createNewFile(self._at(name))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a short note."""
+        with closing(self._fs.create(self._at(name))) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Read a short note."""
+        with closing(self._fs.open(self._at(name))) as file:
+            return file.readAllBytes().decode()
+
+    def modified_millis(self, name: str) -> int:
+        """When an entry was last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
     def move(self, name: str, target: Folder, new_name: str) -> None:
         """Move an entry to `target` on the same file system, never over an existing entry."""
         if target.exists(new_name):
@@ -79,6 +94,15 @@ class Folder:
         self._fs.deleteOnExit(folder._at())
         return folder
 
+    def successive_folders(self, keep: int) -> Iterator[Folder]:
+        """Create one new subfolder after the other, removing all but the last `keep` of them."""
+        made: list[Folder] = []
+        while True:
+            if len(made) == keep:
+                self._fs.delete(made.pop(0)._at(), True)
+            made.append(self._new_subfolder("round"))
+            yield made[-1]
+
     @contextmanager
     def work_folder(self) -> Iterator[Folder]:
         """Create a hidden subfolder that is removed when the block ends."""

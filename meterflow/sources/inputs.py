@@ -9,7 +9,7 @@ from meterflow.schema import BIGINT, TEXT, TIMESTAMP, struct
 INPUT_SCHEMAS: dict[str, StructType] = {
     "source_files": struct(file_id=BIGINT, file_name=TEXT, published_at=TIMESTAMP),
     "file_lines": struct(file_id=BIGINT, line_no=BIGINT, line_text=TEXT),
-    "generation_raw": struct(*schema.RAW, landed_at=TIMESTAMP),
+    "generation_raw": schema.RAW,
     "staged_readings": schema.STAGING,
     "reading_corrections": schema.CORRECTIONS,
 }

@@ -1,51 +1,54 @@
-"""The landing folder: published files, each kept once under its own name and never changed.
+"""The landing folder: published files, each kept once as one plain file and never changed.
 
-A landed file is normally one plain file whose first line is the header. A file too long for one
-task is a folder of that name instead, holding its lines in parts that sort in order; the part that
-starts with the header is called `head`. A version that came without a header is also kept as a
-folder, without that part, so that its first line is not mistaken for one.
+A note per file in the hidden folder `_arrivals` says when it was published and whether it came with
+a header. A file put there by other means has a header, and arrived when it was last modified.
 """
 
 from __future__ import annotations
 
-import math
+import json
+import re
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import BYTE_ORDER_MARK
-from meterflow.runtime import local_rows, scratch_folder
-from meterflow.schema import BIGINT, BOOLEAN, TEXT, struct
+from meterflow.runtime import local_rows, run_together, scratch_folder, session_like
+from meterflow.schema import BIGINT, TEXT, struct
 from meterflow.sources.catalogue import FILE_SUFFIX, HEADER_LINE, landing_outcomes
 from meterflow.sources.feeds import file_stream
 from meterflow.sources.filesystem import Folder
 
-# About 128 MB of text.
-LINES_PER_PART = 250_000
-
-_HEAD_PART = "head"
+_LINES_PER_BLOCK = 1024
+# Hadoop cannot address a colon, and hides a name that starts with an underscore or a dot. The percent
+# sign is escaped only where it would be taken for one of these escapes, and is restored last.
+_ESCAPES = {":": "%3A", "_": "%5F", ".": "%2E", "%": "%25"}
+_UNSAFE = re.compile(r":|^[_.]|%(?=3A|5F|2E|25)")
 # Without the suffix's underscore, which is escaped in a name that starts with it.
 _GLOB = "*" + FILE_SUFFIX.lstrip("_")
-_TEXT_ROWS = struct(
-    file_name=TEXT,
-    starts_file=BOOLEAN,
-    path=TEXT,
-    size=BIGINT,
-    split_start=BIGINT,
-    line_text=TEXT,
-)
+
+# At this cost for opening a file, no task is given a second one. A file's first line is then the
+# first row of a task, which can be told without a shuffle.
+_ONE_SPLIT_PER_TASK = {
+    "spark.sql.files.openCostInBytes": "64g",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+# The lower bits of `monotonically_increasing_id` count the rows of a task.
+_ROWS_PER_TASK = 2**33
+_TEXT_ROWS = struct(file_name=TEXT, size=BIGINT, split_start=BIGINT, line_text=TEXT)
+_ARRIVALS = "map<string, struct<micros: bigint, has_header: boolean>>"
 
 
 class LandingFolder:
     """Lands published versions and reads the monthly files back as lines."""
 
-    def __init__(self, spark: SparkSession, path: str, lines_per_part: int = LINES_PER_PART):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
-        self.lines_per_part = lines_per_part
+        self._notes = self.folder.child("_arrivals")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> LandingFolder:
@@ -54,130 +57,130 @@ class LandingFolder:
 
     def file_names(self) -> list[str]:
         """The names of the monthly files that have landed."""
-        return [name for name in map(unquote, self.folder.names()) if name.endswith(FILE_SUFFIX)]
+        return [name for name in self._stored_names() if name.endswith(FILE_SUFFIX)]
 
     def land(self, versions: DataFrame, lines: DataFrame, suffix: str = FILE_SUFFIX) -> DataFrame:
         """Write the `versions` whose names are new and end in `suffix`; return each one's outcome.
 
         A file appears by a rename, so it is never seen half written.
         """
-        outcomes = landing_outcomes(versions, list(map(unquote, self.folder.names())), suffix)
+        outcomes = landing_outcomes(versions, list(self._stored_names()), suffix)
+        landed = outcomes.where("outcome = 'landed'")
         # One row per file to be renamed; its lines stay on the executors.
-        arriving = dict(outcomes.where("outcome = 'landed'").drop("outcome").collect())
-        if arriving:
-            self._write(arriving, lines.where(F.col("file_id").isin(*arriving)))
-        return outcomes
+        if files := landed.select("file_id", "file_name", F.unix_micros("published_at")).collect():
+            self._write(files, lines.where(F.col("file_id").isin([file.file_id for file in files])))
+        return outcomes.drop("published_at")
 
     def read_lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """Columns file_name, is_header and line_text of the given monthly files, or of all."""
-        text = self._read_text()
-        return mark_headers(text if names is None else text.where(F.col("file_name").isin(*names)))
+        """The `lines_in` the given monthly files, or in all. Each is read once, with no shuffle."""
+        return self.lines_in(self._read_text(), self.file_names() if names is None else names)
 
     def stream_text(self) -> DataFrame:
-        """A stream whose batches hold whole monthly files; `mark_headers` turns one into lines."""
+        """A stream whose batches hold whole monthly files; `lines_in` turns one into lines."""
         self.folder.create()
-        reader = file_stream(self.spark)
-        return _monthly_text(reader.text(f"{self.path}/{_GLOB}", recursiveFileLookup=True))
+        return _monthly_text(file_stream(self._reader).text(f"{self.path}/{_GLOB}"))
+
+    def lines_in(self, text: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Columns file_name, landed_at, is_header and line_text of the named files in `text`.
+
+        The header is found by position, as a copy of it further down is a bad line, not a header.
+        """
+        arrival = self._arrivals(names)[F.col("file_name")]
+        opens_task = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+        return text.where(F.col("file_name").isin(*names)).select(
+            "file_name",
+            F.timestamp_micros(arrival["micros"]).alias("landed_at"),
+            (opens_task & (F.col("split_start") == 0) & arrival["has_header"]).alias("is_header"),
+            "line_text",
+        )
+
+    def arrival_times(self, names: Sequence[str]) -> DataFrame:
+        """Columns file_name and landed_at of the named files, with or without lines."""
+        files = self.spark.range(0, 1, 1, 1).select(F.explode(self._arrivals(names)))
+        return files.selectExpr("key AS file_name", "timestamp_micros(value.micros) AS landed_at")
 
     def sizes(self) -> DataFrame:
         """Per monthly file with lines: line_count and char_count, without line breaks."""
-        parts = self._read_text().groupBy("file_name", "path", "size")
-        measured = parts.agg(
-            F.count("*").alias("lines"),
-            F.sum(F.length("line_text")).alias("chars"),
-            F.sum(F.octet_length("line_text") + 1).alias("bytes"),
-        )
+        unread = F.col("size") - F.sum(F.octet_length("line_text") + 1)
         # The line reader swallows a leading byte order mark, which shows only in the file's size.
-        has_mark = F.col("size") - F.col("bytes") == len(BYTE_ORDER_MARK.encode())
-        return measured.groupBy("file_name").agg(
-            F.sum("lines").alias("line_count"),
-            F.sum(F.col("chars") + has_mark.cast("int")).alias("char_count"),
+        has_mark = unread == len(BYTE_ORDER_MARK.encode())
+        return (
+            self._read_text()
+            .groupBy("file_name", "size")
+            .agg(
+                F.count("*").alias("line_count"),
+                (F.sum(F.length("line_text")) + has_mark.cast("int")).alias("char_count"),
+            )
+            .drop("size")
         )
 
+    @cached_property
+    def _reader(self) -> SparkSession:
+        return session_like(self.spark, _ONE_SPLIT_PER_TASK)
+
+    def _stored_names(self) -> dict[str, str]:
+        signs = {escape: sign for sign, escape in _ESCAPES.items()}
+        restore = partial(re.sub, "|".join(signs), lambda escape: signs[escape[0]])
+        return {restore(stored): stored for stored in self.folder.names()}
+
+    def _arrivals(self, names: Sequence[str]) -> Column:
+        noted = set(self._notes.names())
+
+        def arrival(stored: str) -> dict:
+            if stored in noted:
+                return json.loads(self._notes.read_text(stored))
+            return {"micros": 1000 * self.folder.modified_millis(stored), "has_header": True}
+
+        files = self._stored_names()
+        return F.from_json(F.lit(json.dumps({n: arrival(files[n]) for n in names})), _ARRIVALS)
+
     def _read_text(self) -> DataFrame:
         files = self.folder.matches(_GLOB)
         if not files:
             return local_rows(self.spark, [], _TEXT_ROWS)
-        return _monthly_text(self.spark.read.text(files, recursiveFileLookup=True))
+        return _monthly_text(self._reader.read.text(files))
 
-    def _write(self, names: dict[int, str], lines: DataFrame) -> None:
-        counted = lines.groupBy("file_id").agg(
-            F.count("*").alias("lines"), (F.min("line_no") == HEADER_LINE).alias("has_header")
-        )
-        files = {file.file_id: file for file in counted.collect()}
+    def _write(self, files: list[Row], lines: DataFrame) -> None:
+        headers = lines.where(F.col("line_no") == HEADER_LINE).select("file_id").distinct()
+        writer = _in_blocks(lines).write.partitionBy("file_id").option("compression", "none")
         with self.folder.work_folder() as work:
             written = work.child("text")
-            self._in_parts(lines, list(files.values())).write.partitionBy("file_id").text(
-                written.path, compression="none"
-            )
-            for file_id, name in names.items():
-                if file_id in files:
-                    self._publish(written, files[file_id], _stored_name(name))
+            found, _ = run_together(self.spark, headers.collect, partial(writer.text, written.path))
+            with_header = {row.file_id for row in found}
+            for file_id, name, micros in files:
+                stored = _UNSAFE.sub(lambda sign: _ESCAPES[sign[0]], name)
+                note = {"micros": micros, "has_header": file_id in with_header}
+                self._notes.write_text(stored, json.dumps(note))
+                if part := written.any_name(f"file_id={file_id}"):
+                    written.move(f"file_id={file_id}/{part}", self.folder, stored)
                 else:
-                    self.folder.touch(_stored_name(name))
-
-    def _in_parts(self, lines: DataFrame, files: list[Row]) -> DataFrame:
-        """The lines in order: a short file whole in one task, a long one cut between tasks."""
-        long_files = [file.file_id for file in files if file.lines > self.lines_per_part]
-        cut_point = F.when(F.col("file_id").isin(long_files), F.col("line_no"))
-        parts = math.ceil(sum(file.lines for file in files) / self.lines_per_part)
-        tasks = max(parts, self.spark.sparkContext.defaultParallelism)
-        return (
-            lines.repartitionByRange(tasks, "file_id", cut_point)
-            .sortWithinPartitions("file_id", "line_no")
-            .select("file_id", "line_text")
-        )
-
-    def _publish(self, written: Folder, file: Row, stored_name: str) -> None:
-        entry = f"file_id={file.file_id}"
-        parts = written.child(entry)
-        first, *others = sorted(parts.names(), key=lambda name: (len(name), name))
-        if file.has_header and not others:
-            parts.move(first, self.folder, stored_name)
-            return
-        if file.has_header:
-            parts.move(first, parts, _HEAD_PART)
-        written.move(entry, self.folder, stored_name)
+                    self.folder.touch(stored)
 
 
-def mark_headers(text: DataFrame) -> DataFrame:
-    """Turn rows of landed text into lines that know whether they are their file's header.
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """The text of each file, in order and in one task.
 
-    The header is found by position, as a copy of it further down is a bad line, not a header. Only
-    the first input split of each file is shuffled for this, however long the file is.
+    All tasks share the work of sorting and joining the lines into blocks. The task that writes a
+    file only copies its finished blocks.
     """
-    holds_header = F.col("starts_file") & (F.col("split_start") == 0)
-    is_first = F.col("position") == F.min("position").over(Window.partitionBy("file_name"))
-    heads = (
-        text.where(holds_header)
-        .withColumn("position", F.monotonically_increasing_id())
-        .select("file_name", is_first.alias("is_header"), "line_text")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        lines.groupBy("file_id", F.expr(f"line_no DIV {_LINES_PER_BLOCK}").alias("block"))
+        .agg(F.array_join(in_order, "\n").alias("text"))
+        .repartition("file_id")
+        .sortWithinPartitions("file_id", "block")
+        .drop("block")
     )
-    return heads.union(text.where(~holds_header).select("file_name", F.lit(False), "line_text"))
-
-
-def _stored_name(name: str) -> str:
-    """The name itself, with percent escapes where Spark would hide it or take it for a pattern."""
-    escaped = quote(name, safe=" ()+")
-    return f"%{ord(name[0]):02X}{escaped[1:]}" if name.startswith(("_", ".")) else escaped
-
-
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def _monthly_text(files: DataFrame) -> DataFrame:
     """Each line of a text scan with the file it belongs to. Filters on the file skip its bytes."""
-    path = F.col("_metadata.file_path")
-    leaf = F.substring_index(path, "/", -1)
-    is_part = (leaf == _HEAD_PART) | leaf.endswith(".txt")
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    # The path is a URI, so it escapes the stored name's own escapes once more.
-    file_name = _unescaped(_unescaped(F.when(is_part, parent).otherwise(leaf)))
+    in_uri = F.substring_index("_metadata.file_path", "/", -1)
+    name = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
+    for sign, escape in _ESCAPES.items():
+        name = F.replace(name, F.lit(escape), F.lit(sign))
     return files.select(
-        file_name.alias("file_name"),
-        (~is_part | (leaf == _HEAD_PART)).alias("starts_file"),
-        path.alias("path"),
+        name.alias("file_name"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),

@@ -1,43 +1,63 @@
-"""Entering the warehouse's tables in Spark's catalog, for SQL users and dashboards."""
+"""The warehouse's tables in Spark's catalog, for SQL users and dashboards."""
+
+from collections.abc import Iterable
 
 from meterflow.schema import COLUMN_NOTES
+from meterflow.sources.filesystem import Folder
 from meterflow.sources.table import Table
-from meterflow.sources.warehouse import Warehouse
 
 _PATH_PROPERTY = "meterflow.path"
+_MARKER = "prefix="
 
 
-def register_tables(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Make each written table an external table such as core.fct_generation; return the names.
+class Catalog:
+    """Keeps external tables such as core.fct_generation current. No data is moved or removed.
 
-    Every layer is a database, and `prefix` keeps those of several warehouses apart. Call this again
-    after a load to make its new partitions known. No data is moved or removed.
+    Every layer is a database, and a prefix keeps those of several warehouses apart. `markers`
+    remembers the prefixes in use, so that later runs and other applications maintain them too.
     """
-    if prefix and not (prefix.isascii() and prefix.isidentifier()):
-        raise ValueError(f"a database name cannot start with {prefix!r}")
-    return [_register(table, prefix) for table in warehouse.tables() if table.folder.exists()]
-
-
-def _register(table: Table, prefix: str) -> str:
-    spark, layer_path = table.spark, table.path.rpartition("/")[0]
-    database = prefix + layer_path.rpartition("/")[2]
-    name = f"{database}.{table.name}"
-    columns = ", ".join(
-        f"{column.name} {column.dataType.simpleString()} COMMENT :{column.name}"
-        for column in table.schema
-    )
-    notes = {column: COLUMN_NOTES.get(column, "") for column in table.schema.names}
-    partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
 
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": layer_path})
+    def __init__(self, markers: Folder) -> None:
+        self._markers = markers
+
+    def publish(self, tables: Iterable[Table], prefix: str) -> list[str]:
+        """Enter the written tables now, and return their names."""
+        if prefix and not (prefix.isascii() and prefix.isidentifier()):
+            raise ValueError(f"a database name cannot start with {prefix!r}")
+        names = [_enter(table, prefix) for table in tables if table.folder.exists()]
+        self._markers.touch(_MARKER + prefix)
+        return names
+
+    def refresh(self, table: Table) -> None:
+        """Show what a table now holds under every prefix that was published."""
+        for marker in self._markers.names():
+            _enter(table, marker.removeprefix(_MARKER))
+
+
+def catalog_name(table: Table, prefix: str = "") -> str:
+    """The name under which a published table is queried."""
+    return f"{prefix}{table.layer}.{table.name}"
+
+
+def _enter(table: Table, prefix: str) -> str:
+    spark, name = table.spark, catalog_name(table, prefix)
+    folders = table.folder_columns if table.partition_by else []
+    types = {column.name: column.dataType.simpleString() for column in table.schema}
+    types |= {column: types.get(column, "string") for column in folders}
+    columns = ", ".join(f"{column} {kind} COMMENT :{column}" for column, kind in types.items())
+    notes = {column: COLUMN_NOTES.get(column, "") for column in types}
+    partitioning = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
+
+    layer = {"path": table.path.rpartition("/")[0]}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{table.layer} LOCATION :path", layer)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} "
         f"LOCATION :path TBLPROPERTIES ('{_PATH_PROPERTY}' = :path)",
-        {"path": table.path, **notes},
+        {"path": table.data_path, **notes},
     )
-    if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_PATH_PROPERTY}')").first().value != table.path:
+    if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_PATH_PROPERTY}')").first().value != table.data_path:
         raise ValueError(f"{name} already names another table; choose a prefix")
-    if table.partition_by:
+    if folders:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return name

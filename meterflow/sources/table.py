@@ -1,12 +1,15 @@
 """A Parquet table with a fixed schema and layout."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.dates import DateWindow, date_prefix
@@ -15,6 +18,8 @@ from meterflow.sources.filesystem import Folder
 
 Expand = Callable[[DataFrame], DataFrame]
 
+_MONTH = "month"
+_SNAPSHOT, _CURRENT = "snapshot", "current"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Spark sizes tasks by bytes alone, and would leave one task to write a few late readings into
@@ -51,7 +56,12 @@ class Table:
 
     The writing methods take an optional `expand`. The rows are then given in a compact form, such
     as day vectors, and `expand` turns them into table rows after the shuffle. A table whose rows
-    always `arrive_grouped` by partition is written without a shuffle.
+    always `arrive_grouped` by partition is written without a shuffle. With `month_of_row`, each
+    partition is split again into a folder per month.
+
+    Every write goes beside the old files and replaces them only after all its tasks have succeeded.
+    So a failed write changes nothing, and the rows may be read from this very table. Spark offers
+    that only for partitions, so a table without any keeps its files in the one `snapshot=current`.
     """
 
     spark: SparkSession
@@ -60,27 +70,46 @@ class Table:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     arrive_grouped: bool = False
+    month_of_row: Callable[[], Column] | None = field(default=None, compare=False)
+    after_write: Callable[[Table], None] = field(default=lambda _: None, compare=False)
 
     @property
     def name(self) -> str:
         """The name under which reports and SQL views refer to the table."""
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def layer(self) -> str:
+        """The name of the folder that the table lies in."""
+        return self.path.rsplit("/", 2)[-2]
+
+    @property
+    def data_path(self) -> str:
+        """The folder that holds the partitions, or the files if there are none."""
+        return self.path if self.partition_by else f"{self.path}/{_SNAPSHOT}={_CURRENT}"
+
+    @property
+    def folder_columns(self) -> list[str]:
+        """The columns that name the folders below `path`, outermost first."""
+        return [self.partition_by or _SNAPSHOT, *([_MONTH] if self.month_of_row else [])]
+
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        return self._scan(self.path) if self.folder.exists() else self._empty()
+        return self._scan([self.data_path] if self.folder.any_name("") else [])
 
     def read_partitions(self, patterns: Iterable[str]) -> DataFrame:
         """The partitions whose values match the glob patterns; no other files are even listed."""
-        folders = self.folder.matches(f"{self.partition_by}={{{','.join(patterns)}}}")
-        return self._scan(*folders) if folders else self._empty()
+        return self._scan(self.folder.matches(_any_of(self.partition_by, patterns)))
 
     def read_partition(self, value: str) -> DataFrame:
         """The rows that `write_partition` stored under `value`."""
         return self.read_partitions([value]).drop(self.partition_by)
 
     def read_months(self, months: Iterable[str]) -> DataFrame:
-        """The given yyyyMM months of a table that is partitioned by date."""
+        """The given yyyyMM months of a table that is partitioned by date or split by month."""
+        if self.month_of_row:
+            folders = f"{self.partition_by}=*/{_any_of(_MONTH, months)}"
+            return self._scan(self.folder.matches(folders))
         return self.read_partitions(f"{date_prefix(month)}*" for month in months)
 
     def read_window(self, window: DateWindow) -> DataFrame:
@@ -92,35 +121,30 @@ class Table:
         return sorted(self._partition_folders())
 
     def overwrite(self, rows: DataFrame, expand: Expand | None = None) -> None:
-        """Replace the whole table, once `rows` are shuffled. They must not be read from it."""
-        self._write(rows, expand, "static")
+        """Replace the whole table."""
+        self._replace(self._partition_folders().values(), rows, expand)
 
-    def replace_partitions(self, rows: DataFrame, expand: Expand | None = None) -> None:
-        """Replace exactly the partitions that `rows` has rows for; no rows replace nothing.
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`. Unlike the other writes, this one doubles them if it is repeated."""
+        self._write(rows, None, "append")
+        self.after_write(self)
 
-        Old files stay until every task has succeeded, so `rows` may be read from this table, and
-        a task that is retried finds its input unchanged.
-        """
-        self._write(rows, expand, "dynamic")
+    def replace_partitions(self, rows: DataFrame, expand: Expand | None = None) -> None:
+        """Replace exactly the folders that `rows` has rows for; no rows replace nothing."""
+        self._replace([], rows, expand)
 
     def reload_partitions(
         self, values: Iterable[str], rows: DataFrame, expand: Expand | None = None
     ) -> None:
-        """As `replace_partitions`, but partitions among `values` that get no rows are emptied.
-
-        Every write names its files anew, so those are the partitions where an old file survives.
-        """
-        root, folders = self.folder, self._partition_folders()
-        old_files = {folders[v]: root.any_name(folders[v]) for v in values if v in folders}
-        self.replace_partitions(rows, expand)
-        stale = [name for name, file in old_files.items() if file and root.exists(f"{name}/{file}")]
-        run_together(self.spark, *(partial(self._write_folder, n, self._empty()) for n in stale))
+        """As `replace_partitions`, but the partitions among `values` keep none of their old rows."""
+        folders = self._partition_folders()
+        self._replace([folders[value] for value in values if value in folders], rows, expand)
 
     def write_partition(self, value: str, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, even if there are none."""
         if not value.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a partition label takes letters, digits, - and _, not {value!r}")
-        self._write_folder(f"{self.partition_by}={value}", self._arranged(rows, self.cluster_by))
+        self.reload_partitions([value], rows.withColumn(self.partition_by, F.lit(value)))
 
     @cached_property
     def folder(self) -> Folder:
@@ -128,43 +152,58 @@ class Table:
         return Folder(self.spark, self.path)
 
     def _partition_folders(self) -> dict[str, str]:
-        prefix = f"{self.partition_by}="
+        prefix = f"{self.folder_columns[0]}="
         names = (name for name in self.folder.names() if name.startswith(prefix))
         return {unquote(name.removeprefix(prefix)): name for name in names}
 
-    def _empty(self) -> DataFrame:
-        return local_rows(self.spark, [], self.schema)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return local_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.data_path)
         # Left alone, Spark starts a task of its own to list each date's folder.
         cores = self.spark.sparkContext.defaultParallelism
         with default_setting(self.spark, _LISTING_TASKS, cores):
             return reader.parquet(*paths).selectExpr(*self.schema.names)
 
-    def _arranged(
-        self, rows: DataFrame, keys: Sequence[str], expand: Expand | None = None
-    ) -> DataFrame:
-        """The rows in file order. A small key gets one task, and a hot one is spread over many."""
+    def _replace(self, cleared: Iterable[str], rows: DataFrame, expand: Expand | None) -> None:
+        """Write `rows`, then empty what is left in the `cleared` partition folders.
+
+        Every write names its files anew, so a folder got no rows if an old file survives in it.
+        """
+        root = self.folder
+        if self.month_of_row:
+            cleared = [f"{name}/{month}" for name in cleared for month in root.child(name).names()]
+        old_files = {name: root.any_name(name) for name in cleared}
+        self._write(rows, expand, "overwrite")
+        stale = [name for name, file in old_files.items() if file and root.exists(f"{name}/{file}")]
+        run_together(self.spark, *(partial(self._empty_folder, name) for name in stale))
+        self.after_write(self)
+
+    def _empty_folder(self, name: str) -> None:
+        self._scan([]).drop(*self.folder_columns).write.parquet(f"{self.path}/{name}", "overwrite")
+
+    def _arranged(self, rows: DataFrame, expand: Expand | None) -> DataFrame:
+        """The rows in file order. A small partition gets one task, and a hot one gets many."""
         if not self.arrive_grouped:
-            rows = rows.hint("rebalance", *keys)
-        if expand:
-            rows = expand(rows)
-        order = list(dict.fromkeys([*keys, *self.cluster_by]))
-        return rows.sortWithinPartitions(order) if order else rows
-
-    def _write_folder(self, name: str, rows: DataFrame) -> None:
-        columns = [column for column in self.schema.names if column != self.partition_by]
-        rows.selectExpr(*columns).write.mode("overwrite").parquet(f"{self.path}/{name}")
-
-    def _write(self, rows: DataFrame, expand: Expand | None, overwrite_mode: str) -> None:
-        keys = [self.partition_by] if self.partition_by else []
+            rows = rows.hint("rebalance", *filter(None, [self.partition_by]))
+        rows = (expand(rows) if expand else rows).selectExpr(*self.schema.names)
+        if self.month_of_row:
+            rows = rows.withColumn(_MONTH, F.coalesce(self.month_of_row(), F.lit("none")))
+        if not self.partition_by:
+            rows = rows.withColumn(_SNAPSHOT, F.lit(_CURRENT))
+        return rows.sortWithinPartitions(*self.folder_columns, *self.cluster_by)
+
+    def _write(self, rows: DataFrame, expand: Expand | None, mode: str) -> None:
         writer = (
-            self._arranged(rows, keys, expand)
-            .selectExpr(*self.schema.names)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode=overwrite_mode, **_PARQUET_OPTIONS)
-            .partitionBy(*keys)
+            self._arranged(rows, expand)
+            .write.mode(mode)
+            .options(partitionOverwriteMode="dynamic", **_PARQUET_OPTIONS)
+            .partitionBy(*self.folder_columns)
         )
-        with writing_partitions(rows.sparkSession, bool(expand)) if keys else nullcontext():
+        sized = writing_partitions(rows.sparkSession, bool(expand))
+        with sized if self.partition_by else nullcontext():
             writer.parquet(self.path)
+
+
+def _any_of(column: str, patterns: Iterable[str]) -> str:
+    return f"{column}={{{','.join(patterns)}}}"

@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from meterflow import schema
+from meterflow.functions.calendar import month_of
+from meterflow.functions.text import parse_date
 from meterflow.runtime import scratch_folder
+from meterflow.sources.filesystem import Folder
+from meterflow.sources.metastore import Catalog
 from meterflow.sources.table import Table
 
 
@@ -16,11 +20,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._catalog = Catalog(Folder(spark, f"{self.root}/catalog"))
 
-        self.raw = self._by_file("raw/generation_raw", schema.RAW, arrive_grouped=True)
+        self.raw = self._by_file(
+            "raw/generation_raw",
+            schema.RAW,
+            arrive_grouped=True,
+            month_of_row=lambda: month_of(parse_date("trading_date")),
+        )
+        self.ingested_files = self._by_file(
+            "raw/ingested_files", schema.INGESTED_FILES, arrive_grouped=True
+        )
         self.staging = self._by_date("staging/stg_generation", schema.STAGING)
         self.corrections = self._by_load(
-            "staging/stg_corrections", schema.CORRECTIONS, arrive_grouped=True
+            "staging/stg_corrections",
+            schema.CORRECTIONS,
+            arrive_grouped=True,
+            month_of_row=lambda: month_of("trading_date"),
         )
 
         self.facts = self._by_date("core/fct_generation", schema.FACTS)
@@ -35,6 +51,9 @@ class Warehouse:
         self.renewable = self._by_month("marts/mart_renewable_ratio", schema.RENEWABLE_MART)
         self.ranking = self._by_month("marts/mart_plant_ranking", schema.RANKING_MART)
         self.seasonal = self._table("marts/mart_seasonal_pattern", schema.SEASONAL_MART)
+        self.forecasts = self._table(
+            "marts/unit_forecasts", schema.FORECASTS, partition_by="trading_date"
+        )
 
         self.bad_lines = self._by_file("quarantine/bad_lines", schema.BAD_LINES)
         self.undated_rows = self._by_file("quarantine/undated_rows", schema.RAW)
@@ -45,6 +64,7 @@ class Warehouse:
             "quality/check_results", schema.CHECK_RESULTS, partition_by="asset"
         )
         self.run_outcomes = self._table("quality/run_outcomes", schema.RUN_OUTCOMES)
+        self.backfill_years = self._table("quality/backfill_years", schema.BACKFILL_YEARS)
         self.arrival_quality = self._table("quality/arrival_quality", schema.ARRIVAL_QUALITY)
         self.distinct_sketches = self._table("quality/distinct_sketches", schema.DISTINCT_SKETCHES)
 
@@ -55,13 +75,7 @@ class Warehouse:
         # A stream appends where batch jobs replace, so it keeps a staging table of its own.
         self.stream_staging = self._by_date("stream/stream_stg_generation", schema.STAGING)
         self.stream_undated_rows = self._table("stream/stream_undated_rows", schema.RAW)
-        self.stream_days = self._by_load(
-            "stream/stream_days",
-            schema.DAY_VECTORS,
-            cluster_by=("trading_date",),
-            arrive_grouped=True,
-        )
-        self.stream_fuel_days = self._by_month("stream/stream_fuel_days", schema.FUEL_DAYS)
+        self.stream_days = self._by_date("stream/stream_days", schema.DAY_VECTORS)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -72,6 +86,13 @@ class Warehouse:
         """All tables, written or not."""
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
+    def register_tables(self, prefix: str = "") -> list[str]:
+        """Enter the written tables in Spark's catalog as LAYER.TABLE, and return their names.
+
+        From then on, every write enters or refreshes its table.
+        """
+        return self._catalog.publish(self.tables(), prefix)
+
     def register_views(self) -> None:
         """Create or replace a temporary view of each table's present content, for `spark.sql`."""
         for table in self.tables():
@@ -86,7 +107,9 @@ class Warehouse:
         return f"{self.root}/progress/{name}"
 
     def _table(self, path: str, columns: StructType, **layout: object) -> Table:
-        return Table(self.spark, f"{self.root}/{path}", columns, **layout)
+        return Table(
+            self.spark, f"{self.root}/{path}", columns, after_write=self._catalog.refresh, **layout
+        )
 
     def _by_date(self, path: str, columns: StructType) -> Table:
         return self._table(path, columns, partition_by="trading_date", cluster_by=("fuel_type",))
@@ -94,8 +117,8 @@ class Warehouse:
     def _by_month(self, path: str, columns: StructType, *cluster_by: str) -> Table:
         return self._table(path, columns, partition_by="trading_month", cluster_by=cluster_by)
 
-    def _by_file(self, path: str, columns: StructType, arrive_grouped: bool = False) -> Table:
-        return self._table(path, columns, partition_by="file_name", arrive_grouped=arrive_grouped)
+    def _by_file(self, path: str, columns: StructType, **layout: object) -> Table:
+        return self._table(path, columns, partition_by="file_name", **layout)
 
     def _by_load(self, path: str, columns: StructType, **layout: object) -> Table:
         """A table that grows by one partition per load, so a repeated load doubles nothing."""

@@ -31,21 +31,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     as text and checked first, because a typed CSV scan would turn `abc` into a silent null:
     first_bad_period names the first field that is neither empty, NaN nor a decimal number. Most
     lines hold only bare numbers; they pass in one match instead of being examined field by field.
+    Only a line with a bad number or date keeps its line_text.
     """
     # As a generator's output the fields are parsed once, however many filters come to use them.
     fields = F.inline(F.array(F.from_csv("line_text", schema.CSV_FIELDS.toDDL(), _DIALECT)))
-    split = data_lines(lines).select("file_name", "line_text", fields)
+    split = data_lines(lines).select("file_name", "landed_at", "line_text", fields)
     numbers, is_plain = period_cells(), F.col("is_plain")
     is_bad = F.transform(numbers, lambda text: ~text.rlike(_READABLE))
     first_bad = F.when(~is_plain, F.nullifzero(F.array_position(is_bad, True)))
     bare = F.when(is_plain, numbers).otherwise(F.transform(numbers, trimmed))
-    return split.withColumn("is_plain", F.array_join(numbers, "\n").rlike(_ALL_PLAIN)).select(
+    parsed = split.withColumn("is_plain", F.array_join(numbers, "\n").rlike(_ALL_PLAIN)).select(
         "file_name",
+        "landed_at",
         "line_text",
         *TEXT_COLUMNS,
         first_bad.cast("int").alias("first_bad_period"),
         bare.try_cast("array<double>").alias("readings"),
     )
+    is_faulty = has_bad_number() | parse_date("trading_date").isNull()
+    return parsed.withColumn("line_text", F.when(is_faulty, F.col("line_text")))
 
 
 def has_bad_number() -> Column:
@@ -62,7 +66,7 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that cannot be staged, with the reason: bad_number, else bad_date."""
     reason = F.when(has_bad_number(), "bad_number").otherwise("bad_date")
     return (
-        parsed.where(has_bad_number() | parse_date("trading_date").isNull())
+        parsed.where(F.col("line_text").isNotNull())
         .withColumn("reason", reason)
         .select(*schema.BAD_LINES.names)
     )

@@ -52,4 +52,4 @@ def appending(rows: DataFrame, table: Table) -> DataStreamWriter:
     writer = rows.selectExpr(*table.schema.names).writeStream.format("parquet")
     if table.partition_by:
         writer = writer.partitionBy(table.partition_by)
-    return writer.option("path", table.path)
+    return writer.option("path", table.data_path)

@@ -1,19 +1,25 @@
-"""Streams that keep the fact table and the renewable mart current.
+"""Streams that keep the fact table, the dimension and the marts current.
 
 Their state is a stored table. Taking the best of the stored and the arriving readings gives the
 same result in any order and any number of times, so a replayed batch does no harm, no reading is
 ever too late, and nothing grows in a state store.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.dates import is_one_of, months_of
+from meterflow.dates import months_of
 from meterflow.jobs.corrections import screen_corrections
-from meterflow.jobs.loads import upsert_readings
+from meterflow.jobs.loads import add_plant_sightings, load_marts, upsert_readings
+from meterflow.operators.reshape import pack_periods
 from meterflow.plans.facts import FUEL, day_totals, raw_fact_days
 from meterflow.plans.marts import fuel_days, renewable_ratio
+from meterflow.plans.plants import latest_raw_state, latest_state
 from meterflow.plans.staging import dated_days
+from meterflow.runtime import run_together
+from meterflow.schema import DAY_VECTORS, UNIT_DAY
 from meterflow.sources.table import partition_values
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming.control import per_batch, start
@@ -30,24 +36,55 @@ def start_fact_upsert(
     return start(per_batch(corrections, load), warehouse, "fact_upsert", every)
 
 
+def start_corrections_to_marts(
+    warehouse: Warehouse, corrections: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """As `start_fact_upsert`, and carry each batch on to the dimension and the marts."""
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        accepted = screen_corrections(warehouse, batch, f"marts-{load_id}")
+        dates, *_ = run_together(
+            warehouse.spark,
+            partial(partition_values, accepted, "trading_date"),
+            partial(upsert_readings, warehouse, accepted),
+            partial(add_plant_sightings, warehouse, latest_state(accepted)),
+        )
+        load_marts(warehouse, months_of(dates))
+
+    return start(per_batch(corrections, load), warehouse, "corrections_to_marts", every)
+
+
+def start_plant_dimension(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Merge a stream of raw rows into the dimension; an old date never displaces a newer state."""
+
+    def load(batch: DataFrame, _: str) -> None:
+        add_plant_sightings(warehouse, latest_raw_state(batch))
+
+    return start(per_batch(raw, load), warehouse, "plants", every)
+
+
 def start_renewable_ratio(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the renewable mart current from a stream of raw rows, originals and corrections alike.
 
-    A batch appends its day vectors to `stream_days`; no stored readings are rewritten. Only the
-    dates it touches are summed again, from all their vectors, so a correction is never counted
-    twice. Their months then follow from the stored daily totals.
+    The best streamed readings are kept as day vectors in `stream_days`, where a batch replaces only
+    its own dates. In its months they then compete with the stored facts, so a correction is never
+    counted twice and what a batch run has loaded stays counted. No other month is opened.
     """
-    received, totals = warehouse.stream_days, warehouse.stream_fuel_days
+    streamed = warehouse.stream_days
 
-    def load(batch: DataFrame, load_id: str) -> None:
-        received.write_partition(load_id, dated_days(batch))
-        dates = partition_values(received.read_partition(load_id), "trading_date")
-        months, is_touched = months_of(dates), is_one_of(dates)
-        days = raw_fact_days(received.read().where(is_touched), FUEL)
-        others = totals.read_partitions(months).where(~is_touched)
-        totals.replace_partitions(others.unionByName(fuel_days(day_totals(days))))
-        warehouse.renewable.replace_partitions(renewable_ratio(totals.read_partitions(months)))
+    def load(batch: DataFrame, _: str) -> None:
+        arrived = dated_days(batch).select(*DAY_VECTORS.names)
+        dates = partition_values(arrived, "trading_date")
+        rivals = streamed.read_partitions(dates).union(arrived)
+        streamed.replace_partitions(raw_fact_days(rivals, FUEL))
+
+        months = months_of(dates)
+        stored = pack_periods(warehouse.facts.read_months(months), [*UNIT_DAY, *FUEL])
+        days = raw_fact_days(streamed.read_months(months).unionByName(stored), FUEL)
+        warehouse.renewable.replace_partitions(renewable_ratio(fuel_days(day_totals(days))))
 
     return start(per_batch(raw, load), warehouse, "renewable_ratio", every)

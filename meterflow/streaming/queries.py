@@ -8,11 +8,13 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.jobs import loads
 from meterflow.jobs.ingest import file_totals
+from meterflow.operators.joins import join_null_safe
 from meterflow.plans.marts import reading_totals
 from meterflow.runtime import scratch_folder
 from meterflow.sources.feeds import read_feed, split_by_arrival
-from meterflow.sources.inputs import read_catalogue, read_corrections, read_raw
+from meterflow.sources.inputs import read_catalogue, read_corrections, read_raw, read_staged
 from meterflow.sources.landing import LandingFolder
 from meterflow.sources.warehouse import Warehouse
 from meterflow.sources.wide_csv import has_bad_number
@@ -70,6 +72,22 @@ def stream_fact_upsert(
     return warehouse.facts.read()
 
 
+def stream_corrections_to_marts(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """The ranking mart, with each pair's present units, after a stream corrects a loaded warehouse."""
+    warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
+    loads.load_facts(warehouse, staged)
+    loads.rebuild_plants(warehouse, staged)
+    loads.load_marts(warehouse)
+    for stream in _replay(read_corrections(spark, data_dir), "received_at", deliveries):
+        finish(facts.start_corrections_to_marts(warehouse, stream))
+
+    pair, ranking = ["site_code", "fuel_type"], warehouse.ranking.read()
+    counted = join_null_safe(ranking, warehouse.plants.read().groupBy(pair).count(), pair, "left")
+    return counted.selectExpr(*ranking.columns, "zeroifnull(count) AS current_units")
+
+
 def stream_renewable_ratio(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -86,8 +104,8 @@ def stream_plant_dimension(
     """The plant dimension that a stream of raw rows, old dates among new ones, leaves."""
     warehouse = Warehouse.scratch(spark)
     for stream in _replay(read_raw(spark, data_dir), "landed_at", deliveries):
-        finish(state.start_plant_dimension(warehouse, stream))
-    return warehouse.plants.read()
+        finish(facts.start_plant_dimension(warehouse, stream))
+    return warehouse.plants.read().drop("latest_period")
 
 
 def stream_quality_monitor(

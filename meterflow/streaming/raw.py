@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.jobs.ingest import load_lines
+from meterflow.jobs.ingest import load_lines, new_files
 from meterflow.plans.staging import dated_days, staged_rows, undated_rows
-from meterflow.sources.landing import LandingFolder, mark_headers
+from meterflow.sources.landing import LandingFolder
 from meterflow.sources.table import writing_partitions
 from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming.control import appending, per_batch, start
@@ -21,8 +21,7 @@ def start_ingest(
     """
 
     def load(text: DataFrame, _: str) -> None:
-        is_new = ~F.col("file_name").isin(warehouse.raw.partitions())
-        load_lines(warehouse, mark_headers(text.where(is_new)))
+        load_lines(warehouse, landing.lines_in(text, new_files(warehouse, landing)))
 
     return start(per_batch(landing.stream_text(), load), warehouse, "ingest", every)
 

@@ -1,4 +1,4 @@
-"""Streams that aggregate in Spark's state store: one row per unit, or per day of arrival."""
+"""A stream that aggregates in Spark's state store, with one row per day of arrival."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.calendar import utc_date
 from meterflow.functions.fuel import UNKNOWN
-from meterflow.plans.plants import latest_raw_state
 from meterflow.quality.checks import all_pass, row_passes
 from meterflow.quality.suites import FUELS_ARE_MAPPED, READING_CHECKS
 from meterflow.sources.warehouse import Warehouse
@@ -29,13 +28,6 @@ def arrival_quality(corrections: DataFrame) -> DataFrame:
     )
 
 
-def start_plant_dimension(
-    warehouse: Warehouse, raw: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep the plant dimension current; a late row of an old date never displaces a newer state."""
-    return start(replacing(latest_raw_state(raw), warehouse.plants), warehouse, "plants", every)
-
-
 def start_quality_monitor(
     warehouse: Warehouse, corrections: DataFrame, every: str | None = None
 ) -> StreamingQuery:

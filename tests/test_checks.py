@@ -1,8 +1,9 @@
 from math import nan
 
 import pytest
+from pyspark.sql import functions as F
 
-from meterflow.plans.facts import build_facts, ids_follow_from_distinct_keys
+from meterflow.plans.facts import build_facts
 from meterflow.quality.checks import CHECK_KINDS, Policy, TableCheck, run_checks, split_rows
 from meterflow.quality.suites import (
     CHECKS_BY_TABLE,
@@ -81,12 +82,20 @@ def test_uniqueness_counts_repeated_values_and_leaves_nulls_to_not_null(frames):
 
 def test_an_id_shared_by_different_keys_is_found_and_a_foreign_one_is_no_failure(frames):
     facts = build_facts(frames.staged(reading(), reading(day="2025-05-05", unit="B")))
-    assert ids_follow_from_distinct_keys(facts)
     assert failures(facts.withColumn("generation_id", facts.gen_code), FACT_CHECKS) == []
     shared = facts.withColumn("generation_id", facts.site_code)
     assert failures(shared, FACT_CHECKS) == [("unique", "generation_id", 1)]
 
 
+def test_sound_facts_are_checked_and_counted_in_one_pass(spark, frames):
+    rows_read = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: rows_read.add(1) or True, "boolean", useArrow=False)
+    facts = build_facts(frames.staged(reading(), reading(unit="B")))
+    results = run_checks(facts.where(counting.asNondeterministic()()), FACT_CHECKS)
+    assert rows_of(results, "passed", "row_count") == [(True, 2)] * 3
+    assert rows_read.value == 2
+
+
 def test_every_dimension_check_can_fail(frames):
     plants = frames.staged(reading(site_code=None), reading(fuel=None), reading(unit=None))
     assert [count for *_, count in failures(plants, PLANT_CHECKS)] == [1, 1, 1, 1]

@@ -46,6 +46,8 @@ def test_training_saves_the_model_and_needs_a_date_to_test_from(loaded):
         run(loaded, "train", "day_ahead")
     assert run(loaded, "train", "day_ahead", "--hold-out-from", "2024-05-01") == 0
     assert data_files(loaded.model_path("day_ahead"), "weights/*.parquet")
+    assert run(loaded, "predict", "2024-07-01") == 0
+    assert loaded.forecasts.read().where("actual_kwh IS NULL AND forecast_kwh > 0").count() > 48
 
 
 def test_failed_checks_stop_nothing_but_fail_the_command(warehouse, capsys):

@@ -51,11 +51,18 @@ def test_each_file_is_ingested_once(warehouse, landing):
     assert rows_of(warehouse.raw.read(), "file_name", "tp1") == [(JANUARY, 1), (FEBRUARY, 2)]
 
 
+def test_a_file_without_accepted_rows_is_ingested_once_too(warehouse, landing):
+    put_file(landing.path, JANUARY)
+    put_file(landing.path, FEBRUARY, csv_line("abc"))
+    assert ingest.ingest_new_files(warehouse, landing) == [JANUARY, FEBRUARY]
+    assert ingest.ingest_new_files(warehouse, landing) == []
+
+
 def test_a_republished_file_wins_even_with_lower_readings_or_none(warehouse, landing, tmp_path):
     for name in JANUARY, FEBRUARY, MARCH:
         put_file(landing.path, name, csv_line(9), csv_line("abc"))
     ingest.ingest_new_files(warehouse, landing)
-    untouched = data_files(warehouse.raw.path, f"*{MARCH}/*")
+    untouched = data_files(warehouse.raw.path, f"*{MARCH}/*/*")
 
     republished = LandingFolder(warehouse.spark, str(tmp_path / "republished"))
     put_file(republished.path, JANUARY, csv_line(1))
@@ -64,4 +71,4 @@ def test_a_republished_file_wins_even_with_lower_readings_or_none(warehouse, lan
 
     assert rows_of(warehouse.raw.read(), "file_name", "tp1") == [(JANUARY, 1), (MARCH, 9)]
     assert rows_of(warehouse.bad_lines.read(), "file_name") == [(MARCH,)]
-    assert data_files(warehouse.raw.path, f"*{MARCH}/*") == untouched
+    assert data_files(warehouse.raw.path, f"*{MARCH}/*/*") == untouched

@@ -1,15 +1,18 @@
+import os
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from meterflow.runtime import default_setting
 from meterflow.sources.landing import LandingFolder
-from tests.builders import FEBRUARY, HEADER, JANUARY, csv_line, put_file
-from tests.compare import assert_same_rows, rows_of
+from meterflow.sources.wide_csv import parse_lines
+from tests.builders import FEBRUARY, FIRST_ARRIVAL, HEADER, JANUARY, csv_line, put_file
+from tests.compare import rows_of
 
 
 def contents(landing: LandingFolder) -> dict[str, str]:
-    files = (file for file in Path(landing.path).iterdir() if not file.name.startswith("."))
+    files = (file for file in Path(landing.path).iterdir() if file.name[0] not in "._")
     return {file.name: file.read_text("utf-8") for file in files}
 
 
@@ -29,16 +32,46 @@ def test_a_landed_file_is_never_overwritten(landing, frames):
     assert contents(landing) == {JANUARY: "first\n"}
 
 
-def test_a_long_file_is_written_by_many_tasks_and_keeps_its_order(spark, frames, tmp_path):
-    landing = LandingFolder(spark, str(tmp_path), lines_per_part=20)
-    lines = [HEADER, *map(csv_line, range(300))]
-    landing.land(*frames.catalogue((JANUARY, lines)))
+@pytest.mark.parametrize("count", [3, 250_001])
+def test_a_file_of_any_length_lands_as_one_plain_file(spark, landing, frames, count):
+    versions, _ = frames.catalogue((JANUARY, []))
+    numbers = spark.range(1, count + 1).repartition(5)
+    landing.land(versions, numbers.selectExpr("0L file_id", "id line_no", "string(id) line_text"))
+    assert contents(landing) == {JANUARY: "".join(f"{number + 1}\n" for number in range(count))}
 
-    parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob(f"{JANUARY}/[!.]*"))]
-    assert [line for part in parts for line in part] == lines
-    assert max(map(len, parts)) <= 40
-    expected = [(JANUARY, line == HEADER, line) for line in lines]
-    assert_same_rows(rows_of(landing.read_lines()), expected)
+
+def test_a_version_without_a_header_lands_as_it_is_and_keeps_its_first_line(landing, frames):
+    landing.land(*frames.catalogue((JANUARY, [None, "data"])))
+    assert contents(landing) == {JANUARY: "data\n"}
+    assert rows_of(landing.read_lines()) == [(JANUARY, FIRST_ARRIVAL, False, "data")]
+
+
+def test_only_what_the_file_system_cannot_take_is_escaped(landing, frames):
+    stored = {"révisé [1]+100%": "révisé [1]+100%", "_a:b%3A": "%5Fa%3Ab%253A"}
+    landing.land(*frames.catalogue(*((name + JANUARY, [HEADER]) for name in stored)))
+    assert set(contents(landing)) == {name + JANUARY for name in stored.values()}
+    names = sorted(name + JANUARY for name in stored)
+    assert sorted(landing.file_names()) == names
+    assert rows_of(landing.read_lines(), "file_name", "is_header") == [(n, True) for n in names]
+
+
+def test_a_file_arrives_when_it_was_published_or_else_last_modified(landing, frames):
+    landing.land(*frames.catalogue((JANUARY, [])))
+    put_file(landing.path, FEBRUARY)
+    later = FIRST_ARRIVAL + timedelta(30)
+    os.utime(Path(landing.path, FEBRUARY), (0, later.timestamp()))
+    expected = [(JANUARY, FIRST_ARRIVAL), (FEBRUARY, later)]
+    assert rows_of(landing.arrival_times(landing.file_names())) == expected
+
+
+def test_many_small_files_are_read_in_one_scan_without_a_shuffle(landing, capsys):
+    for number in range(40):
+        put_file(landing.path, f"{number}{JANUARY}", csv_line(1))
+    parsed = parse_lines(landing.read_lines())
+    parsed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
+    assert rows_of(parsed, "first_bad_period") == [(None,)] * 40
 
 
 def test_only_the_first_line_is_the_header_even_when_a_file_is_read_in_splits(spark, landing):
@@ -58,4 +91,4 @@ def test_unrelated_files_are_not_read(landing, name):
 def test_a_file_put_there_by_hand_may_have_pattern_signs_in_its_name(landing):
     name = f"[copy] {{2}} {JANUARY}"
     put_file(landing.path, name)
-    assert rows_of(landing.read_lines()) == [(name, True, HEADER)]
+    assert rows_of(landing.read_lines().drop("landed_at")) == [(name, True, HEADER)]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from math import cos, tau
 from pathlib import Path
 from random import Random
@@ -10,9 +11,12 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
-from meterflow.models import forecast, fuels, queries, shapes
+from meterflow.models import forecast, fuels, queries, shapes, trends
 from meterflow.models.queries import HOLD_OUT_FROM
+from meterflow.plans.facts import build_facts
+from meterflow.plans.marts import fuel_days, renewable_ratio
 from meterflow.plans.unit_days import known_fuel, staged_unit_days
+from meterflow.runtime import materialize, run_together
 from meterflow.sources.inputs import read_staged
 from tests.builders import day_of, reading
 from tests.compare import assert_same_rows, rows_of, sql_rows
@@ -70,6 +74,21 @@ def test_the_outlook_covers_a_year_that_it_has_not_seen(spark, tmp_path):
         assert share - 5 < row.renewable_low_pct < share < row.renewable_high_pct < share + 5
 
 
+def test_the_outlooks_band_covers_the_months_after_rolling_origins(spark, delivery):
+    days = materialize(fuel_days(build_facts(read_staged(spark, Path(delivery).with_name("sf0.1")))))
+    actual = dict(rows_of(renewable_ratio(days), "trading_month", "renewable_pct"))
+
+    def bands(origin: str) -> set[tuple]:
+        outlook = trends.fuel_mix_outlook(days.where(days.trading_month <= origin))
+        return set(rows_of(outlook, "trading_month", "renewable_low_pct", "renewable_high_pct"))
+
+    outlooks = run_together(spark, *(partial(bands, origin) for origin in sorted(actual)[2:-1:2]))
+    held_out = [(low, actual[m], high) for found in outlooks for m, low, high in found if actual.get(m)]
+    assert np.mean([low <= share <= high for low, share, high in held_out]) >= 0.9
+    widths = [np.mean([high - low for _, low, high in found]) for found in outlooks]
+    assert widths[-1] < min(widths[0], 25)
+
+
 def test_the_outlooks_shares_add_up_in_each_of_twelve_months(spark, tables):
     months = Counter()
     for row in queries.renewable_share_outlook(spark, tables).collect():
@@ -177,6 +196,57 @@ def test_a_forecast_knows_nothing_of_its_own_date_or_later(frames, tmp_path):
     assert plain[up_to_the_change:] != changed[up_to_the_change:]
 
 
+def test_the_saved_model_forecasts_every_period_of_tomorrow_and_of_a_known_day(spark, tables):
+    wanted = """
+        WITH named AS (FROM facts WHERE gen_code IS NOT NULL),
+        slots AS (
+            SELECT DISTINCT gen_code, trading_date + 1 AS day, unnest(range(1, 49)) AS trading_period
+            FROM named
+            WHERE trading_date IN ('2024-02-29', (SELECT max(trading_date) FROM named))
+        ),
+        was AS (SELECT *, trading_date + 1 AS day FROM named),
+        now AS (SELECT *, trading_date AS day FROM named)
+        SELECT gen_code, day, trading_period, was.generation_kwh, now.generation_kwh
+        FROM slots
+        LEFT JOIN was USING (gen_code, day, trading_period)
+        LEFT JOIN now USING (gen_code, day, trading_period)
+    """
+    found = rows_of(queries.predict_from_saved_model(spark, tables))
+    assert_same_rows([row[:5] for row in found], sql_rows(tables, wanted))
+    assert all(0 <= row[5] < np.inf for row in found)
+    naive, actual, learned = np.array([row[3:] for row in found if None not in row]).T
+    assert len(actual) < 1000 or np.linalg.norm(learned - actual) <= np.linalg.norm(naive - actual)
+
+
+def test_faults_are_flagged_in_fleets_whose_level_swings_from_day_to_day(spark, tmp_path):
+    dice, rows, planted = Random(0), [], {}
+    for fuel, weather in {"Wind": 0.8, "Solar": 0.5, "Geothermal": 0.02}.items():
+        for n in range(80):
+            day, level = date(2024, 1, 1) + timedelta(n), dice.lognormvariate(0, weather)
+            for k in range(6):
+                own = (k + 1) * level * dice.lognormvariate(0, weather / 3)
+                kwh = [min(own, 3 * (k + 1)) * dice.uniform(80, 120) for _ in range(24)]
+                if n % 16 == k:
+                    faults = {"low_output": [0.0] * 24, "stuck_meter": kwh[:1] * 24}
+                    faults["spike"] = [2000.0 * (k + 1), *kwh[1:]]
+                    planted[f"{fuel}{k}", day], kwh = dice.choice(list(faults.items()))
+                rows += day_of(kwh, day, unit=f"{fuel}{k}", fuel=fuel)
+
+    scored = queries.anomalous_unit_days(spark, write_delivery(tmp_path, staged_readings=rows))
+    found = set(rows_of(scored.where("is_anomalous"), "gen_code", "trading_date", "reason"))
+    assert {(*key, reason) for key, reason in planted.items()} <= found
+    assert len(found) <= 1.05 * len(planted)
+
+
+@pytest.mark.parametrize("age", [1, 3, 6])
+def test_a_spike_on_a_new_unit_is_flagged(spark, tmp_path, age):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(age)]
+    rows = [row for day in days for row in day_of([100.0, 101.0] * 24, day)]
+    tables = write_delivery(tmp_path, staged_readings=[*rows, reading(1e6, days[-1])])
+    flagged = queries.anomalous_unit_days(spark, tables).where("is_anomalous")
+    assert rows_of(flagged, "trading_date") == [(days[-1],)]
+
+
 def test_planted_faults_are_flagged_but_a_calm_day_for_all_is_not(spark, tmp_path):
     dice, days = Random(0), [date(2024, 1, 1) + timedelta(n) for n in range(60)]
     calm, windy = (0, 2), (80, 120)
@@ -209,6 +279,7 @@ def test_planted_faults_are_flagged_but_a_calm_day_for_all_is_not(spark, tmp_pat
         queries.daily_shape_clusters,
         queries.infer_unknown_fuel,
         queries.forecast_unit_output,
+        queries.predict_from_saved_model,
         queries.anomalous_unit_days,
     ],
 )

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from meterflow.runtime import default_setting, materialize, run_together, shared_folder
+from meterflow.runtime import default_setting, iterate, materialize, run_together, shared_folder
 from meterflow.sources.filesystem import Folder
 
 
@@ -14,6 +14,12 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
+def test_an_iteration_keeps_only_its_last_two_rounds(spark):
+    rows = iterate(spark.range(1), lambda r: r.selectExpr("id + 1 id"), lambda r: r.first().id == 4)
+    rounds = Path(rows.inputFiles()[0].removeprefix("file:")).parents[2]
+    assert rows.first().id == 4 and len(list(rounds.iterdir())) == 2
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

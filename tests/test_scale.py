@@ -69,7 +69,6 @@ def test_the_dimension_is_broadcast_only_when_spark_finds_it_small(spark, delive
         network.point_totals,
         summarise_staged,
         repeated_keys,
-        pytest.param(lambda staged: repeated_keys(staged, 0), id="repeated_keys_unfiltered"),
         pytest.param(lambda staged: units.utilisation(staged_unit_days(staged)), id="utilisation"),
     ],
 )
@@ -83,11 +82,9 @@ def test_copies_of_a_hot_key_are_merged_before_any_shuffle(spark, plan_of, job):
     assert max(map(float, shuffled_rows)) == tasks
 
 
-def test_repeated_keys_are_the_same_beyond_the_broadcast_limit(spark, odd_delivery, plan_of):
-    staged = read_staged(spark, odd_delivery)
-    unfiltered = repeated_keys(staged, max_broadcast_days=0)
-    assert "Join" not in plan_of(unfiltered)
-    assert_same_rows(rows_of(unfiltered), rows_of(repeated_keys(staged)))
+def test_repeated_keys_are_found_in_one_scan(spark, delivery, plan_of):
+    plan = plan_of(repeated_keys(read_staged(spark, delivery)))
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
 
 
 def test_tasks_that_die_in_the_middle_of_a_write_lose_and_double_nothing(warehouse, frames):

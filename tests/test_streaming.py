@@ -6,9 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterflow.dates import HISTORY
 from meterflow.jobs.ingest import ingest_new_files
+from meterflow.jobs.refresh import run_window
+from meterflow.plans.marts import renewable_ratio, summarise_staged
+from meterflow.plans.plants import latest_state
+from meterflow.plans.staging import stage
 from meterflow.sources.feeds import read_feed
-from meterflow.sources.landing import LandingFolder
 from meterflow.streaming import facts, raw, state
 from meterflow.streaming.control import finish, per_batch, start
 from tests.builders import (
@@ -64,8 +68,7 @@ def test_files_are_ingested_exactly_once(warehouse, landing):
     assert rows_of(warehouse.bad_lines.read(), "line_text") == [(csv_line("abc"),)]
 
 
-def test_the_stream_and_batch_runs_share_the_raw_table(warehouse, frames, tmp_path):
-    landing = LandingFolder(warehouse.spark, str(tmp_path / "landing"), lines_per_part=10)
+def test_the_stream_and_batch_runs_share_the_raw_table(warehouse, landing, frames):
     put_file(landing.path, JANUARY, csv_line(1))
     ingest_new_files(warehouse, landing)
     january = data_files(warehouse.raw.path)
@@ -106,11 +109,30 @@ def test_a_corrected_reading_moves_its_energy_to_the_new_fuel(warehouse, frames,
 
 def test_a_late_row_extends_a_units_span_but_not_its_state(warehouse, frames, deliver):
     old = raw_row(day="2019-01-01", fuel="COAL")
-    deliver(state.start_plant_dimension, frames.raw(raw_row()), frames.raw(old))
-    expected = ("A1", "S", "Hydro", "T", date(2019, 1, 1), date(2024, 1, 2))
+    deliver(facts.start_plant_dimension, frames.raw(raw_row()), frames.raw(old))
+    expected = ("A1", "S", "Hydro", "T", date(2019, 1, 1), date(2024, 1, 2), 1)
     assert rows_of(warehouse.plants.read()) == [expected]
 
 
+@pytest.mark.parametrize(
+    "stream, table, rebuilt",
+    [
+        (facts.start_plant_dimension, "plants", latest_state),
+        (facts.start_renewable_ratio, "renewable", lambda s: renewable_ratio(summarise_staged(s))),
+    ],
+)
+def test_a_stream_after_a_backfill_equals_a_rebuild(warehouse, frames, deliver, stream, table, rebuilt):
+    loaded = raw_row([50.0, 220.0]), raw_row([50.0], unit="B", fuel="GAS"), raw_row(day="2023-05-05")
+    correction = raw_row([60.0], fuel="COAL")
+    run_window(warehouse, frames.raw(*loaded), HISTORY)
+    # Made-up damage to a month that the stream does not mention.
+    for file in data_files(warehouse.root, "*/*/trading_date=2023-*/*.parquet"):
+        file.write_text("not Parquet")
+    deliver(stream, frames.raw(correction))
+    expected = rebuilt(stage(frames.raw(*loaded, correction)))
+    assert rows_of(getattr(warehouse, table).read()) == rows_of(expected)
+
+
 def test_the_monitor_adds_later_batches_to_their_day_of_arrival(warehouse, frames, deliver):
     good, bad = frames.corrections(reading()), frames.corrections(reading(-1.0, "2024-01-01"))
     deliver(state.start_quality_monitor, good, bad)

@@ -2,14 +2,14 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import NumberFormatException
+from pyspark.errors import NumberFormatException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from meterflow.dates import DateWindow
 from meterflow.functions.fuel import FUEL_TYPES
 from meterflow.jobs import loads
+from meterflow.jobs.drills import FailingWarehouse
 from meterflow.runtime import default_setting
-from meterflow.sources.metastore import register_tables
 from meterflow.sources.warehouse import Warehouse
 from tests.builders import data_files, day_of, reading
 from tests.compare import rows_of
@@ -60,6 +60,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, frames, write):
     assert readings(table) == before
 
 
+@pytest.mark.parametrize("name", ["staging", "plants"])
+def test_a_failure_while_files_are_written_leaves_the_old_rows(warehouse, table, name):
+    loads.rebuild_plants(warehouse, table.read())
+    stored = getattr(warehouse, name)
+    before = rows_of(stored.read())
+    failing = getattr(FailingWarehouse(warehouse.spark, warehouse.root), name)
+    with pytest.raises(SparkRuntimeException, match="rehearsed failure"):
+        failing.overwrite(stored.read().withColumn("site_code", F.lit("new")))
+    assert rows_of(stored.read()) == before != []
+
+    stored.overwrite(stored.read().limit(0))
+    assert stored.read().isEmpty()
+
+
 def test_reading_a_window_lists_only_its_months(table):
     window = table.read_window(DateWindow(SECOND, date(2024, 1, 31)))
     assert rows_of(window, "trading_date") == [(SECOND,)]
@@ -92,9 +106,14 @@ def test_a_partition_label_cannot_leave_its_folder(warehouse, frames, label):
 
 
 def test_registered_tables_answer_sql_by_layer_and_learn_of_new_dates(spark, warehouse, frames):
-    for day in FIRST, LATER:
-        loads.load_facts(warehouse, frames.staged(reading(2.0, day)))
-        assert register_tables(warehouse, "trial_") == ["trial_core.fct_generation"]
+    loads.load_facts(warehouse, frames.staged(reading(1.0, FIRST)))
+    assert warehouse.register_tables("trial_") == ["trial_core.fct_generation"]
+    assert spark.table("trial_core.fct_generation").count() == 1
+
+    next_run, staged = Warehouse(spark, warehouse.root), [reading(2.0, FIRST), reading(2.0, LATER)]
+    loads.load_facts(next_run, frames.staged(*staged))
+    loads.rebuild_plants(next_run, frames.staged(*staged))
+    assert rows_of(spark.table("trial_core.dim_plant")) == rows_of(warehouse.plants.read())
     assert rows_of(spark.sql("SELECT sum(generation_kwh) FROM trial_core.fct_generation")) == [(4,)]
     columns = spark.catalog.listColumns("trial_core.fct_generation")
     assert all(column.description for column in columns)
@@ -102,4 +121,4 @@ def test_registered_tables_answer_sql_by_layer_and_learn_of_new_dates(spark, war
     other = Warehouse(spark, f"{warehouse.root}-other")
     loads.load_facts(other, frames.staged(reading()))
     with pytest.raises(ValueError, match="already names another table"):
-        register_tables(other, "trial_")
+        other.register_tables("trial_")
