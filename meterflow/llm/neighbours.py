@@ -63,7 +63,8 @@ def build_index(
     chosen = _farthest_first(_matrix(sample["vector"]), pivots) if count else np.empty((0, 0))
     depth, blocks = min(depth, len(chosen)), max(1, math.ceil(count / block_size))
     entries = vectors.mapInArrow(partial(_rank_pivots, chosen, depth), _ENTRY)
-    return PermutationIndex(chosen, depth, blocks, stored(entries.withColumn("block", _deal(blocks))))
+    entries = stored(entries.withColumn("block", _deal(blocks)))
+    return PermutationIndex(chosen, depth, blocks, entries)
 
 
 def search(
@@ -71,7 +72,7 @@ def search(
     queries: DataFrame,
     k: int = 10,
     rerank_share: float = 0.04,
-    queries_per_block: int = 512,
+    queries_per_block: int = 8_192,
 ) -> DataFrame:
     """Each query's `k` nearest found: query_id, rank from 1, vec_id, and the distance as score.
 
@@ -96,7 +97,8 @@ def search(
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         found.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")))
-        .toDF("query_id", "vec_id", "score")
+        .groupBy("query_id", F.col("vec_ids").alias("vec_id"))
+        .agg(F.min("scores").alias("score"))
         .select("query_id", F.row_number().over(nearest).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -167,31 +169,21 @@ class InvertedFiles:
 
 
 def _search_block(asked: pa.Table, block: pa.Table, k: int, shortlist: int) -> pa.Table:
-    found: dict[int, dict[int, float]] = {}
-    if len(asked) and len(block):
-        block = block.sort_by("vec_id")
-        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
-        files = InvertedFiles(_matrix(block["pivots"]))
-        queries = asked["vec_id"].to_pylist(), _matrix(asked["vector"]), _matrix(asked["pivots"])
-        for query_id, vector, permutation in zip(*queries):
-            ranked = np.argsort(files.footrule(permutation), kind="stable")
-            rows = ranked[ids[ranked] != query_id][:shortlist]
-            distances = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
-            earlier = ((distance, vec_id) for vec_id, distance in found.get(query_id, {}).items())
-            found[query_id] = _nearest([*earlier, *zip(distances.tolist(), ids[rows].tolist())], k)
-    return pa.table(
-        {
-            "query_id": pa.array(list(found), pa.int64()),
-            "vec_ids": pa.array([list(best) for best in found.values()], pa.list_(pa.int64())),
-            "scores": pa.array([[*best.values()] for best in found.values()], pa.list_(pa.float64())),
-        }
-    )
-
-
-def _nearest(candidates: list[tuple[float, int]], k: int) -> dict[int, float]:
-    best: dict[int, float] = {}
-    for distance, vec_id in sorted(candidates):
-        best.setdefault(vec_id, distance)
-        if len(best) == k:
-            break
-    return best
+    block = block.sort_by("vec_id")
+    found = list(_nearest_in(block, asked, k, shortlist)) if len(asked) and len(block) else []
+    columns = {"vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())}
+    return pa.Table.from_pylist(found, pa.schema({"query_id": pa.int64(), **columns}))
+
+
+def _nearest_in(block: pa.Table, asked: pa.Table, k: int, shortlist: int) -> Iterator[dict]:
+    ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
+    files = InvertedFiles(_matrix(block["pivots"]))
+    queries = asked["vec_id"].to_pylist(), _matrix(asked["vector"]), _matrix(asked["pivots"])
+    for query_id, vector, permutation in zip(*queries):
+        ranked = np.argsort(files.footrule(permutation), kind="stable")
+        rows = ranked[ids[ranked] != query_id][:shortlist]
+        distances = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
+        order = np.lexsort([ids[rows], distances])
+        _, first_of_each_id = np.unique(ids[rows[order]], return_index=True)
+        best = order[np.sort(first_of_each_id)[:k]]
+        yield {"query_id": query_id, "vec_ids": ids[rows[best]], "scores": distances[best]}
