@@ -16,7 +16,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, release the shuffle files behind them, and read them back.
 
     Besides cutting lineage, this matters before a join on a hot key: Spark splits a skewed join
-    only if neither side is an aggregate on the join's key, and broadcasts only what it has measured.
+    only if neither side is an aggregate on the join's key, and broadcasts only what it has
+    measured.
     """
     with default_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(rows)

@@ -1,7 +1,8 @@
 """HyperMinHash sketches of sets of 64-bit hashes (Yu and Weber, "HyperMinHash", 2017).
 
 The top bits of a hash choose a bucket. Of each bucket's smallest hash, a 16-bit register keeps only
-the count of leading zeros and the ten bits after the leading one, like a tiny floating-point number.
+the count of leading zeros and the ten bits after the leading one, like a tiny floating-point
+number.
 """
 
 import numpy as np
@@ -34,7 +35,8 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     smallest = run_starts(buckets)
     fraction, exponent = np.frexp((hashes[smallest] << np.uint64(_BUCKET_BITS)) / 2.0**64)
     mantissa = (fraction * (2 << _MANTISSA_BITS)).astype(np.int32) % (1 << _MANTISSA_BITS)
-    registers[buckets[smallest]] = np.minimum(abs(exponent), _MAX_ZEROS) << _MANTISSA_BITS | mantissa
+    zeros = np.minimum(abs(exponent), _MAX_ZEROS)
+    registers[buckets[smallest]] = zeros << _MANTISSA_BITS | mantissa
 
     empty = registers == _EMPTY
     minima = np.multiply.outer(_REHASH[empty], hashes).min(axis=1)

@@ -1,7 +1,7 @@
 """Language identification that labels the spans of mixed-language text.
 
-A naive Bayes model over hashed letter n-grams scores each word. The script that a word is written in
-rules out the languages that do not use it. Viterbi's algorithm then picks the best sequence of
+A naive Bayes model over hashed letter n-grams scores each word. The script that a word is written
+in rules out the languages that do not use it. Viterbi's algorithm then picks the best sequence of
 languages, paying a penalty for each switch, so that one foreign-looking word does not start a span.
 """
 
@@ -49,10 +49,8 @@ _SMOOTHING = 0.01
 _MAX_LANGUAGES = 256
 _CHUNK_BYTES_TIMES_LANGUAGES = 32 << 20
 
-_LABELS = (
-    "doc_id long, lang_pred string, score double, "
-    "spans array<struct<start long, end long, lang string>>"
-)
+_SPANS = "array<struct<start long, end long, lang string>>"
+_LABELS = f"doc_id long, lang_pred string, score double, spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -107,7 +105,7 @@ def identify_languages(
     Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     if not model.languages:
-        nothing = F.array().cast(_LABELS.rpartition("spans ")[2])
+        nothing = F.array().cast(_SPANS)
         labels = id_and_text(docs).select("doc_id", F.lit(UNDETERMINED), F.lit(0.0), nothing)
         return labels.toDF("doc_id", "lang_pred", "score", "spans")
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
@@ -226,8 +224,8 @@ def _label_texts(
         scores = _word_scores(model, spelling).take(words.codes, axis=1)
         path, rows = viterbi(scores, words.counts, penalty), words.rows()
 
-        letters = np.bincount(rows * known + path, spelling.letters[words.codes], len(chunk) * known)
-        letters = letters.reshape(-1, known)
+        weights = spelling.letters[words.codes]
+        letters = np.bincount(rows * known + path, weights, len(chunk) * known).reshape(-1, known)
         best, has_letters = letters.argmax(axis=1), letters.any(axis=1)
         in_best = path == best[rows]
         evidence = np.array([np.bincount(rows, row * in_best, len(chunk)) for row in scores])

@@ -15,7 +15,9 @@ TEMPLATES = {
         "Use of this source code is governed by a BSD-style license",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
-    "CC-BY": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
+    "CC-BY": (
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    ),
     "CC-BY-NC": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
         "International License",

@@ -30,7 +30,7 @@ _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A row of class weights per n-gram of the vocabulary, and each family's templates as n-grams."""
+    """Class weights per n-gram of the vocabulary, and each family's templates as n-grams."""
 
     classes: Sequence[str]
     vocabulary: Sequence[str]

@@ -40,7 +40,8 @@ def share_out(
     targets = dict.fromkeys(sizes, 0.0)
     words_left, weight_left = Fraction(total), sum(weight.values())
     for source in sorted(weight, key=lambda source: sizes[source] / weight[source]):
-        target = min(words_left * weight[source] / weight_left, Fraction(max_epochs) * sizes[source])
+        share = words_left * weight[source] / weight_left
+        target = min(share, Fraction(max_epochs) * sizes[source])
         targets[source] = float(target)
         words_left -= target
         weight_left -= weight[source]

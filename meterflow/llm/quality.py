@@ -1,13 +1,13 @@
 """Quality rules: plain counts, then bands on how well a text compresses.
 
-Prose compresses to a share of its size that depends mostly on its length. Text that shrinks far more
-repeats itself, and text that hardly shrinks is noise or encoded data. Fixed chunks are judged as
-well, since repetition and noise in one document can average out to a ratio that looks like prose.
+Prose compresses to a share of its size that depends mostly on its length. Text that shrinks far
+more repeats itself, and text that hardly shrinks is noise or encoded data. Fixed chunks are judged
+as well, since repetition and noise in one document can average out to a ratio that looks like
+prose.
 
 Every document is judged on its own, so nothing is shuffled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -57,7 +57,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of equal count, clustered by source, language and length."""
+    """Each document's place in 24 equal shards, clustered by source, language and length."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     manifest = read_documents(spark, data_dir).select(
         "doc_id",
@@ -78,9 +78,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 13-word runs of earlier ones, and a digest of the rest."""
+    """The words each document loses to 13-word runs of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir), window=13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,5 +139,5 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(spans: Column, label: str) -> Column:
     """Spans as label:start:end, joined by commas."""
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    parts = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
     return F.array_join(parts, ",")

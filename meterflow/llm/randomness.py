@@ -39,10 +39,11 @@ def infer_encoding(token: Column) -> Column:
 
 
 def run_battery(tokens: DataFrame) -> DataFrame:
-    """For each `token` that has an encoding, p-values for "its symbols are uniform and independent".
+    """Per `token` with an encoding, p-values for "its symbols are uniform and independent".
 
     - p_symbols, p_classes: chi-squared tests of uniformity, over single symbols and over digits,
-      capitals, small letters and signs. The second has power where a token is too short for the first.
+      capitals, small letters and signs. The second has power where a token is too short for the
+      first.
     - p_runs: the number of runs in the alphabet's lower and upper half.
     - p_serial: the correlation of each symbol's value with the next.
     - p_value: the smallest of the four, with Sidak's correction. That stays valid although runs and
@@ -71,10 +72,11 @@ def run_battery(tokens: DataFrame) -> DataFrame:
         _misfit(F.regexp_count(token, F.lit(kind)), length * (count / size))
         for kind, count in zip(_SYMBOL_CLASSES, members)
     )
+    symbol_misfit = _sum(F.transform(F.split("alphabet", ""), misfit))
     crossings = F.size(F.filter("products", lambda product: product < 0))
     steps, variance = length - 1, (size * size - 1) / 12
     tests = {
-        "p_symbols": _chi_squared_tail(_sum(F.transform(F.split("alphabet", ""), misfit)), size - 1),
+        "p_symbols": _chi_squared_tail(symbol_misfit, size - 1),
         "p_classes": _chi_squared_tail(class_misfit, sum(map(F.signum, members)) - 1),
         "p_runs": 2 * _normal_tail(F.abs(2 * crossings - steps) / F.sqrt(steps)),
         "p_serial": 2 * _normal_tail(F.abs(_sum(F.col("products"))) / variance / F.sqrt(steps)),
@@ -84,7 +86,7 @@ def run_battery(tokens: DataFrame) -> DataFrame:
 
 
 def random_tokens(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
-    """The distinct values of `token` in which the battery finds no structure, with their p-values."""
+    """The distinct values of `token` in which the battery finds no structure, with p-values."""
     return without_discoveries(stored(run_battery(tokens.distinct())), false_discovery_rate)
 
 

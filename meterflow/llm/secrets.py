@@ -24,7 +24,8 @@ class Form(NamedTuple):
 # The known forms. Spans that start together are listed in this order.
 KNOWN_FORMS = {
     "assign": Form(
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -45,9 +46,9 @@ def find_secrets(
     of `min_token_length` or more encoding symbols is tested, and is of kind `random` unless the
     tests find structure in it; see `randomness`. Spans of different kinds may overlap.
 
-    A null or empty text has no spans. Long texts are read whole. Null and repeated ids pass through,
-    each row with the spans of its own text, and a repeated token is tested once. Other columns are
-    ignored; no rows give no rows.
+    A null or empty text has no spans. Long texts are read whole. Null and repeated ids pass
+    through, each row with the spans of its own text, and a repeated token is tested once. Other
+    columns are ignored; no rows give no rows.
     """
     span = F.struct("start", "form", "end")
     found = _spans(docs, min_token_length, false_discovery_rate)

@@ -110,7 +110,8 @@ def hilbert_index(cells: Column, dimensions: int, bits: int) -> Column:
         corner = sum(F.getbit(cells[axis], level) * (1 << axis) for axis in range(dimensions))
         move = moves[walk["state"] + corner]
         digit = move % corners
-        return F.struct((walk["index"] * corners + digit).alias("index"), (move - digit).alias("state"))
+        index = walk["index"] * corners + digit
+        return F.struct(index.alias("index"), (move - digit).alias("state"))
 
     start = F.struct(F.lit(0).cast("long").alias("index"), F.lit(0).alias("state"))
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]

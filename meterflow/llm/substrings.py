@@ -34,7 +34,8 @@ _ANCHORS = "anchor long, doc_id long, version int, place int"
 _PARSED = "doc_id long, version int, start int, end int, leftover binary"
 _PARSED_TYPES = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
 _CLEANED = (
-    "doc_id long, n_words long, n_removed long, spans array<struct<start int, end int>>, text binary"
+    "doc_id long, n_words long, n_removed long, "
+    "spans array<struct<start int, end int>>, text binary"
 )
 _SPANS_TYPE = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 

@@ -72,7 +72,8 @@ def quality_counts(text: str | None) -> tuple:
 
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Spans of the known forms as kind, start and end."""
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

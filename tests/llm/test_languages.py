@@ -29,8 +29,8 @@ def test_viterbi_finds_the_best_of_all_paths_in_every_text():
     cuts = np.cumsum(counts)[:-1]
     for own, path in zip(np.hsplit(scores, cuts), np.split(viterbi(scores, counts, 1.5), cuts)):
         values = {
-            labels: own[list(labels), range(len(path))].sum() - 1.5 * np.count_nonzero(np.diff(labels))
-            for labels in product(range(3), repeat=len(path))
+            way: own[list(way), range(len(path))].sum() - 1.5 * np.count_nonzero(np.diff(way))
+            for way in product(range(3), repeat=len(path))
         }
         assert tuple(path) == max(values, key=values.get)
 

@@ -62,4 +62,5 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 
 def test_an_empty_index_finds_nothing(spark):
-    assert rows_of(search(build_index(embeddings(spark, [])), embeddings(spark, [(0, [1.0])]))) == []
+    index = build_index(embeddings(spark, []))
+    assert rows_of(search(index, embeddings(spark, [(0, [1.0])]))) == []

@@ -49,4 +49,5 @@ def test_no_step_of_these_scans_leaves_the_jvm(spark, delivery, query, monkeypat
     materialize = frames.materialize
     monkeypatch.setattr(frames, "materialize", lambda rows: rows.explain() or materialize(rows))
     query(spark, delivery).explain()
-    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
+    plans = capsys.readouterr().out
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)

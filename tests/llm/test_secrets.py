@@ -42,7 +42,8 @@ def test_the_delivered_corpus_equals_brute_force(spark, delivery, delivered_text
 
 
 def test_known_forms_equal_brute_force_on_awkward_text(corpus):
-    parts = ["token", "API_Key", "ſecret", ":", "=", " ", '"', "😀", "\n", "abc", "AKIA", "B7" * 8, HEX]
+    parts = ["token", "API_Key", "ſecret", ":", "=", " ", '"', "😀", "\n"]
+    parts += ["abc", "AKIA", "B7" * 8, HEX]
     dice = Random(0)
     texts = ["".join(dice.choices(parts, k=40)) for _ in range(150)]
     texts += ["token: token :abcdefg", HEX[:23], HEX[:24], f"{LONG} passwd='hunter2'"]
