@@ -15,7 +15,7 @@ def linked_groups(links: DataFrame, links_per_task: int = 1_000_000) -> DataFram
     """Columns node and component, from the long columns a and b.
 
     A component is named by its smallest node, which has no row of its own. Each task first shrinks
-    a bounded share of the links to stars, which leaves few distributed rounds to run.
+    a bounded share of the links to stars, which leaves few distributed steps to run.
     """
     links = stored(links.select("a", "b"))
     tasks = max(1, math.ceil(links.count() / links_per_task))

@@ -112,7 +112,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _deal(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+    return F.pmod(F.xxhash64("vec_id", "vector"), parts).cast("int")
 
 
 def _each(parts: int) -> Column:
