@@ -7,7 +7,7 @@ to try a job on a delivery without touching the real warehouse.
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,9 @@ from meterflow.audits.revisions import facts_by_file
 from meterflow.dates import HISTORY, DateWindow
 from meterflow.functions.calendar import month_start, utc_date
 from meterflow.jobs import corrections, ingest, loads, maintenance, refresh
-from meterflow.jobs.drills import FailingWarehouse
 from meterflow.jobs.refresh import RunOptions
 from meterflow.jobs.resume import resumable_backfill
-from meterflow.jobs.runs import ChecksFailed, RunFailed
+from meterflow.jobs.runs import ChecksFailed
 from meterflow.plans.facts import FUEL, FUEL_AND_SITE, fact_days
 from meterflow.plans.marts import reading_totals, summarise_staged
 from meterflow.plans.plants import latest_raw_state
@@ -286,7 +285,7 @@ def resume_stopped_backfill(
 def backfill_under_check_policy(
     spark: SparkSession, data_dir: str, window: DateWindow = HISTORY
 ) -> DataFrame:
-    """Each year after a backfill with blocking checks, and after its restart under another policy."""
+    """Each year after a backfill with blocking checks, and after a restart under a new policy."""
     warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
     year = F.year(month_start("trading_month")).alias("trading_year")
     totals = {
@@ -308,57 +307,27 @@ def backfill_under_check_policy(
     return attempt(1, "custom").union(attempt(2, "not_null"))
 
 
-def _table_totals(tables: dict[Table, DataFrame]) -> DataFrame:
-    """The layer, asset, row_count and total_kwh that a reader sees of each table right now."""
-
-    def totals(table: Table, rows: DataFrame) -> DataFrame:
-        energy = {"generation_kwh", "total_kwh"} & set(rows.columns)
-        total = F.zeroifnull(F.sum(*energy)) if energy else F.lit(None).cast("double")
-        return rows.agg(F.lit(table.layer), F.lit(table.name), F.count("*"), total)
-
-    found = reduce(DataFrame.union, map(totals, tables, tables.values()))
-    return materialize(found.toDF("layer", "asset", "row_count", "total_kwh"))
-
-
 def publish_catalog_tables(
     spark: SparkSession, data_dir: str, second_run_from: date = date(2025, 1, 1)
 ) -> DataFrame:
     """What SQL users see under each table's name right after each of two runs."""
     warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
     tables = warehouse.raw, warehouse.staging, warehouse.facts, warehouse.plants
+    tables += tuple(loads.mart_plans(warehouse))
     prefix = f"trial_{uuid4().hex[:12]}_"
-    names = {table: catalog_name(table, prefix) for table in (*tables, *loads.mart_plans(warehouse))}
+    names = {table: catalog_name(table, prefix) for table in tables}
     warehouse.register_tables(prefix)
 
     def run(number: int, arrived: DataFrame) -> DataFrame:
         warehouse.raw.append(arrived)
         refresh.run_window(warehouse, warehouse.raw.read(), HISTORY)
-        seen = _table_totals({table: spark.table(name) for table, name in names.items()})
+        seen = maintenance.table_totals({table: spark.table(name) for table, name in names.items()})
         return seen.select(F.lit(number).alias("run_no"), "*")
 
     is_early = utc_date("landed_at") < second_run_from
     return run(1, raw.where(is_early)).union(run(2, raw.where(~is_early)))
 
 
-def rebuild_survives_failure(
-    spark: SparkSession, data_dir: str, built_before: date = date(2022, 7, 1)
-) -> DataFrame:
-    """The dimension and marts after a rebuild whose writes all fail, and after the next one."""
-    warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
-    tables = warehouse.plants, *loads.mart_plans(warehouse)
-
-    def stored(attempt: int) -> DataFrame:
-        seen = _table_totals({table: table.read() for table in tables}).drop("layer")
-        return seen.select(F.lit(attempt).alias("attempt"), "*")
-
-    refresh.rebuild_published(warehouse, staged.where(F.col("trading_date") < built_before))
-    with suppress(RunFailed):
-        refresh.rebuild_published(FailingWarehouse(spark, warehouse.root), staged)
-    after_failure = stored(1)
-    refresh.rebuild_published(warehouse, staged)
-    return after_failure.union(stored(2))
-
-
 def replace_staging_dates(
     spark: SparkSession, data_dir: str, window: DateWindow = FEBRUARY_TO_APRIL_2024
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Scoring unit days for a second look before they are published.
 
-What the other units of its fuel did on a date implies what a unit should have done. A day is suspect
-when it departs both from that and from the unit's own habit. A calm day stops every wind farm and is
-no anomaly; one idle farm on a windy day is, however much that farm varies with the weather.
+What the other units of its fuel did on a date implies what a unit should have done. A day is
+suspect when it departs both from that and from the unit's own habit. A calm day stops every wind
+farm and is no anomaly; one idle farm on a windy day is, however much that farm varies with the
+weather.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,7 +62,7 @@ def score_days(unit_days: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 
 def _signals(unit_days: DataFrame) -> DataFrame:
-    """Each day's signals, as shares of the unit's usual level, its capacity and the day's readings."""
+    """Each day's signals, as shares of the usual level, the capacity and the day's readings."""
     same_unit, mean = Window.partitionBy("gen_code"), slot_mean("readings")
     # Percentiles within and across days, so that spikes do not count as capacity.
     high = slot_quantile(F.sort_array(F.filter("readings", lambda kwh: kwh > 0)), 0.9)
@@ -148,13 +149,13 @@ def _habits(days: DataFrame) -> DataFrame:
 def _verdict(name: str) -> Column:
     """One signal's scores and meaning, as a struct that sorts by score.
 
-    A rise must stand out among all the unit's days. A fall is measured against the residual's spread
-    if that is narrower, so that the unit's swings with the weather cannot hide an outage.
+    A rise must stand out among all the unit's days. A fall is measured against the residual's
+    spread if that is narrower, so that the unit's swings with the weather cannot hide an outage.
     """
     too_high, too_low = SIGNALS[name]
     own, residual = (F.col(c) - F.col(f"{c}_centre") for c in (name, f"{name}_residual"))
     own_spread, peer_spread = F.col(f"{name}_spread"), F.col(f"{name}_residual_spread")
-    own_score = F.abs(own) / F.when(own >= 0, own_spread).otherwise(F.least(own_spread, peer_spread))
+    own_score = F.abs(own) / F.least(own_spread, F.when(own < 0, peer_spread))
     peer_score = F.abs(residual) / peer_spread
     reason = F.when((own > 0) & (residual > 0), too_high).when((own < 0) & (residual < 0), too_low)
     return F.struct(

@@ -20,7 +20,7 @@ from meterflow.runtime import local_rows, materialize
 from meterflow.schema import BIGINT, DOUBLE, INT, NORMAL_PERIODS, struct
 
 _FINE_PER_PATTERN = 4
-# Rounds go on until no centre moves by more than this share of a shape's length.
+# K-means goes on until no centre moves by more than this share of a shape's length.
 _K_MEANS = {"tol": 0.01, "maxIter": 2**31 - 1, "seed": 7, "predictionCol": "fine_no"}
 _PATTERNS = struct(cluster_no=INT, days=BIGINT, shape=ArrayType(DOUBLE), fine_nos=ArrayType(INT))
 

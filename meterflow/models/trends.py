@@ -24,8 +24,8 @@ MIN_TREND_MONTHS_OF_YEAR = 4
 
 # Until the data says otherwise, trend and season are taken to be about twice a month's noise.
 _RIDGE = 0.25
-# Units start and retire however calm the past was. In a year, that is taken to move the share by this
-# many points and a fuel by this many percent, as a standard deviation.
+# Units start and retire however calm the past was. In a year, that is taken to move the share by
+# this many points and a fuel by this many percent, as a standard deviation.
 _YEARLY_DRIFT = 2.0
 _SHARE_SERIES = "renewable_pct"
 

@@ -54,9 +54,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def iterate(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
 ) -> DataFrame:
-    """Apply `step` until `is_done`. Each round is materialized, and only the last two are kept."""
+    """Apply `step` until `is_done`. Each result is materialized, and only the last two are kept."""
     spark = rows.sparkSession
-    for folder in Folder(spark, scratch_folder(spark, "rounds")).successive_folders(keep=2):
+    for folder in Folder(spark, scratch_folder(spark, "steps")).successive_folders(keep=2):
         rows = _written(rows, folder.path)
         if is_done(rows):
             return rows

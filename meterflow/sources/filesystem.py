@@ -100,7 +100,7 @@ class Folder:
         while True:
             if len(made) == keep:
                 self._fs.delete(made.pop(0)._at(), True)
-            made.append(self._new_subfolder("round"))
+            made.append(self._new_subfolder("step"))
             yield made[-1]
 
     @contextmanager

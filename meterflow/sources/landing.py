@@ -22,8 +22,9 @@ from meterflow.sources.feeds import file_stream
 from meterflow.sources.filesystem import Folder
 
 _LINES_PER_BLOCK = 1024
-# Hadoop cannot address a colon, and hides a name that starts with an underscore or a dot. The percent
-# sign is escaped only where it would be taken for one of these escapes, and is restored last.
+# Hadoop cannot address a colon, and hides a name that starts with an underscore or a dot. The
+# percent sign is escaped only where it would be taken for one of these escapes, and is restored
+# last.
 _ESCAPES = {":": "%3A", "_": "%5F", ".": "%2E", "%": "%25"}
 _UNSAFE = re.compile(r":|^[_.]|%(?=3A|5F|2E|25)")
 # Without the suffix's underscore, which is escaped in a name that starts with it.

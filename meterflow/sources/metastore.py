@@ -55,7 +55,8 @@ def _enter(table: Table, prefix: str) -> str:
         f"LOCATION :path TBLPROPERTIES ('{_PATH_PROPERTY}' = :path)",
         {"path": table.data_path, **notes},
     )
-    if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_PATH_PROPERTY}')").first().value != table.data_path:
+    entered = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_PATH_PROPERTY}')").first().value
+    if entered != table.data_path:
         raise ValueError(f"{name} already names another table; choose a prefix")
     if folders:
         spark.catalog.recoverPartitions(name)

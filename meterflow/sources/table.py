@@ -136,7 +136,7 @@ class Table:
     def reload_partitions(
         self, values: Iterable[str], rows: DataFrame, expand: Expand | None = None
     ) -> None:
-        """As `replace_partitions`, but the partitions among `values` keep none of their old rows."""
+        """As `replace_partitions`, but the partitions among `values` keep no old rows."""
         folders = self._partition_folders()
         self._replace([folders[value] for value in values if value in folders], rows, expand)
 

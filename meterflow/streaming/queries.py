@@ -75,7 +75,7 @@ def stream_fact_upsert(
 def stream_corrections_to_marts(
     spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """The ranking mart, with each pair's present units, after a stream corrects a loaded warehouse."""
+    """The ranking, with each pair's present units, after a stream corrects a loaded warehouse."""
     warehouse, staged = Warehouse.scratch(spark), read_staged(spark, data_dir)
     loads.load_facts(warehouse, staged)
     loads.rebuild_plants(warehouse, staged)

@@ -1,7 +1,6 @@
 """Streams that append: landed files to raw rows, and raw rows to staged readings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.jobs.ingest import load_lines, new_files

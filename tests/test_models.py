@@ -75,7 +75,8 @@ def test_the_outlook_covers_a_year_that_it_has_not_seen(spark, tmp_path):
 
 
 def test_the_outlooks_band_covers_the_months_after_rolling_origins(spark, delivery):
-    days = materialize(fuel_days(build_facts(read_staged(spark, Path(delivery).with_name("sf0.1")))))
+    staged = read_staged(spark, Path(delivery).with_name("sf0.1"))
+    days = materialize(fuel_days(build_facts(staged)))
     actual = dict(rows_of(renewable_ratio(days), "trading_month", "renewable_pct"))
 
     def bands(origin: str) -> set[tuple]:
@@ -83,8 +84,8 @@ def test_the_outlooks_band_covers_the_months_after_rolling_origins(spark, delive
         return set(rows_of(outlook, "trading_month", "renewable_low_pct", "renewable_high_pct"))
 
     outlooks = run_together(spark, *(partial(bands, origin) for origin in sorted(actual)[2:-1:2]))
-    held_out = [(low, actual[m], high) for found in outlooks for m, low, high in found if actual.get(m)]
-    assert np.mean([low <= share <= high for low, share, high in held_out]) >= 0.9
+    held_out = [band for found in outlooks for band in found if actual.get(band[0])]
+    assert np.mean([low <= actual[month] <= high for month, low, high in held_out]) >= 0.9
     widths = [np.mean([high - low for _, low, high in found]) for found in outlooks]
     assert widths[-1] < min(widths[0], 25)
 
@@ -200,7 +201,8 @@ def test_the_saved_model_forecasts_every_period_of_tomorrow_and_of_a_known_day(s
     wanted = """
         WITH named AS (FROM facts WHERE gen_code IS NOT NULL),
         slots AS (
-            SELECT DISTINCT gen_code, trading_date + 1 AS day, unnest(range(1, 49)) AS trading_period
+            SELECT DISTINCT gen_code, trading_date + 1 AS day,
+                unnest(range(1, 49)) AS trading_period
             FROM named
             WHERE trading_date IN ('2024-02-29', (SELECT max(trading_date) FROM named))
         ),

@@ -14,10 +14,10 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
-def test_an_iteration_keeps_only_its_last_two_rounds(spark):
+def test_an_iteration_keeps_only_its_last_two_results(spark):
     rows = iterate(spark.range(1), lambda r: r.selectExpr("id + 1 id"), lambda r: r.first().id == 4)
-    rounds = Path(rows.inputFiles()[0].removeprefix("file:")).parents[2]
-    assert rows.first().id == 4 and len(list(rounds.iterdir())) == 2
+    results = Path(rows.inputFiles()[0].removeprefix("file:")).parents[2]
+    assert rows.first().id == 4 and len(list(results.iterdir())) == 2
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

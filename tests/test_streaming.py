@@ -121,8 +121,11 @@ def test_a_late_row_extends_a_units_span_but_not_its_state(warehouse, frames, de
         (facts.start_renewable_ratio, "renewable", lambda s: renewable_ratio(summarise_staged(s))),
     ],
 )
-def test_a_stream_after_a_backfill_equals_a_rebuild(warehouse, frames, deliver, stream, table, rebuilt):
-    loaded = raw_row([50.0, 220.0]), raw_row([50.0], unit="B", fuel="GAS"), raw_row(day="2023-05-05")
+def test_a_stream_after_a_backfill_equals_a_rebuild(
+    warehouse, frames, deliver, stream, table, rebuilt
+):
+    january = raw_row([50.0, 220.0]), raw_row([50.0], unit="B", fuel="GAS")
+    loaded = [*january, raw_row(day="2023-05-05")]
     correction = raw_row([60.0], fuel="COAL")
     run_window(warehouse, frames.raw(*loaded), HISTORY)
     # Made-up damage to a month that the stream does not mention.

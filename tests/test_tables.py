@@ -2,13 +2,12 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import NumberFormatException, SparkRuntimeException
+from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
 from meterflow.dates import DateWindow
 from meterflow.functions.fuel import FUEL_TYPES
 from meterflow.jobs import loads
-from meterflow.jobs.drills import FailingWarehouse
 from meterflow.runtime import default_setting
 from meterflow.sources.warehouse import Warehouse
 from tests.builders import data_files, day_of, reading
@@ -65,9 +64,9 @@ def test_a_failure_while_files_are_written_leaves_the_old_rows(warehouse, table,
     loads.rebuild_plants(warehouse, table.read())
     stored = getattr(warehouse, name)
     before = rows_of(stored.read())
-    failing = getattr(FailingWarehouse(warehouse.spark, warehouse.root), name)
-    with pytest.raises(SparkRuntimeException, match="rehearsed failure"):
-        failing.overwrite(stored.read().withColumn("site_code", F.lit("new")))
+    unreadable = F.col("gen_code").cast("int").cast("string")
+    with pytest.raises(NumberFormatException):
+        stored.overwrite(stored.read(), lambda rows: rows.withColumn("site_code", unreadable))
     assert rows_of(stored.read()) == before != []
 
     stored.overwrite(stored.read().limit(0))
