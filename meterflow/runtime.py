@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -42,13 +43,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).new_session_folder(f"meterflow-{purpose}").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Write `rows` to the shared folder, or to a `folder` within it, and read them back.
 
     The result survives the loss of any executor and has no lineage. Its size is known, so Spark
     broadcasts it in a join exactly when it is small enough.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    path = f"{folder.path if folder else scratch_folder(spark, 'rows')}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def iterate(
@@ -57,17 +61,12 @@ def iterate(
     """Apply `step` until `is_done`. Each result is materialized, and only the last two are kept."""
     spark = rows.sparkSession
     for folder in Folder(spark, scratch_folder(spark, "steps")).successive_folders(keep=2):
-        rows = _written(rows, folder.path)
+        rows = materialize(rows, folder)
         if is_done(rows):
             return rows
         rows = step(rows)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/data")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
-
-
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of job metadata as a DataFrame, without starting a Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
