@@ -2,12 +2,14 @@
 
 1. Documents with equal sets become one node, so any number of copies costs what one does.
 2. Nodes that agree on a band of registers share a bucket.
-3. Each member of a bucket is compared with the bucket's lead. That takes linear work and joins up
-   nearly all of a group of near copies, however large.
-4. What is left are members of one bucket that still lie in different components. They are compared
-   in tiles of bounded size, so a crowded bucket is spread over tasks and loses no link.
-
-A comparison is first an estimate from the sketches. Only pairs that pass it have their texts read.
+3. Each member of a bucket is compared with the bucket's most central member. That takes linear work
+   and joins up nearly all of a group of near copies, however large.
+4. Members of one bucket may still lie in different components. One that has too few shingles in
+   common with all other components together is done. So documents that only share boilerplate, or
+   that just miss a large group, are never compared with each of its members.
+5. The rest are compared in tiles of bounded size, so a crowded bucket loses no link.
+
+A comparison is first an estimate from the sketches. Only pairs that pass it meet as full sets.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.frames import id_and_text, row_key, stored, whole_row
@@ -25,7 +27,14 @@ from meterflow.llm.hyperminhash import BUCKETS, band_keys, may_reach, sketch
 from meterflow.llm.links import linked_groups
 from meterflow.llm.words import offsets_of, run_starts, split_words, text_chunks, utf8
 
+Counts = Column | np.ndarray
+
+_BITMAP_BITS = 4096
 _SKETCHED = "doc_id long, row_key string, n_shingles long, digest binary, sketch binary"
+_SHINGLED = (
+    "node long, n_shingles long, sketch binary, centrality long, "
+    "shingles array<long>, bitmap binary"
+)
 _PAIR = "a long, b long"
 
 
@@ -54,9 +63,9 @@ def drop_near_duplicates(
     Of rows that repeat both doc_id and text, one stays.
     """
     groups = _groups(docs, shingle_words, min_percent, tile_size)
-    kept = stored(groups.where("kept").select("row_key"))
-    rows = docs.select(whole_row(), row_key()).join(kept, "row_key", "semi")
-    return rows.dropDuplicates(["row_key"]).select("row.*")
+    kept = stored(groups.where("kept").select("row_key").distinct())
+    rows = docs.select(whole_row(), row_key()).dropDuplicates(["row_key"])
+    return rows.join(kept, "row_key").select("row.*")
 
 
 def _groups(docs: DataFrame, shingle_words: int, min_percent: int, tile_size: int) -> DataFrame:
@@ -88,29 +97,70 @@ def _groups(docs: DataFrame, shingle_words: int, min_percent: int, tile_size: in
 def _components(
     nodes: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, tile_size: int
 ) -> DataFrame:
-    similarity = min_percent / 100
-    members = _bucket_members(nodes, similarity)
-    suspects = nodes.join(members, "node", "semi").select("node", "row_key", "n_shingles", "sketch")
-    suspects = stored(suspects.join(texts.drop("doc_id"), "row_key").distinct())
+    members = _bucket_members(nodes, min_percent / 100)
+    suspects = _suspects(members, nodes, texts, shingle_words)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        with_texts = _with_both(pairs, suspects, "text")
-        return with_texts.mapInArrow(partial(_confirm_pairs, shingle_words, min_percent), _PAIR)
+        common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+        enough = _reaches(min_percent, common, F.col("n_shingles"), F.col("other_n_shingles"))
+        return _with_both(pairs, suspects, "n_shingles", "shingles").where(enough).select("a", "b")
 
-    to_leads = members.where("node != lead").selectExpr("node AS a", "lead AS b").distinct()
-    to_leads = _with_both(to_leads, suspects, "n_shingles", "sketch")
-    first = linked_groups(confirmed(to_leads.mapInArrow(partial(_screen_pairs, similarity), _PAIR)))
+    to_leads = _with_both(_pairs_with_leads(members, suspects), suspects, "n_shingles", "sketch")
+    likely = to_leads.mapInArrow(partial(_screen_pairs, min_percent), _PAIR)
+    first = linked_groups(confirmed(likely))
 
-    tiles = _open_tiles(stored(_with_component(members, first)), suspects, tile_size)
-    remaining = tiles.mapInArrow(partial(_screen_tiles, similarity), _PAIR).distinct()
+    unsettled = _unsettled(stored(_with_component(members, first)), suspects, min_percent)
+    tiles = _tile_pairs(members, unsettled, tile_size)
+    remaining = tiles.mapInArrow(partial(_screen_tiles, min_percent), _PAIR).distinct()
     return linked_groups(confirmed(remaining).union(first))
 
 
+def _reaches(percent: int, common: Counts, size_a: Counts, size_b: Counts) -> Counts:
+    """Whether two sets with `common` members in common have at least that Jaccard similarity."""
+    return (100 + percent) * common >= percent * (size_a + size_b)
+
+
 def _bucket_members(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Columns bucket, node and lead for every bucket that holds more than one node."""
+    """Columns bucket, node and the bucket's count, for every bucket with more than one node."""
     bands = nodes.select("node", F.explode(band_keys(F.col("sketch"), similarity)).alias("bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("node").alias("lead"), F.count("*").alias("size"))
-    return stored(bands.join(stored(buckets.where("size > 1").drop("size")), "bucket"))
+    return stored(bands.join(stored(bands.groupBy("bucket").count().where("count > 1")), "bucket"))
+
+
+def _suspects(members: DataFrame, nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The nodes that share a bucket, with their full sets.
+
+    A node's centrality is the size of all its buckets. Every edit costs bands, so it is highest for
+    the text from which the others were derived.
+    """
+    central = members.groupBy("node").agg(F.sum("count").alias("centrality")).join(nodes, "node")
+    with_text = central.join(texts.drop("doc_id").dropDuplicates(["row_key"]), "row_key")
+    return stored(with_text.mapInArrow(partial(_shingle_texts, size), _SHINGLED))
+
+
+def _pairs_with_leads(members: DataFrame, suspects: DataFrame) -> DataFrame:
+    ranked = members.join(suspects.select("node", "centrality"), "node")
+    leads = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("b"))
+    pairs = members.join(stored(leads), "bucket").selectExpr("node AS a", "b")
+    return pairs.where("a != b").distinct()
+
+
+def _unsettled(members: DataFrame, suspects: DataFrame, min_percent: int) -> DataFrame:
+    """The nodes that may yet be linked with another component.
+
+    `common` counts a node's shingles that another component has too, which bounds its intersection
+    with any one member of those.
+    """
+
+    def spanning_components(rows: DataFrame, key: str) -> DataFrame:
+        spans = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"))
+        return rows.join(stored(spans.where("spans").select(key)), key, "semi")
+
+    in_doubt = spanning_components(members, "bucket").select("node", "component").distinct()
+    in_doubt = stored(in_doubt.join(suspects, "node"))
+    shingles = in_doubt.select("node", "component", F.explode("shingles").alias("shingle"))
+    shared = spanning_components(shingles, "shingle").groupBy("node").count()
+    bounded = in_doubt.drop("shingles").join(shared.toDF("node", "common"), "node")
+    return stored(bounded.where(100 * F.col("common") >= min_percent * F.col("n_shingles")))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -125,11 +175,12 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     return pairs.join(other, "b").join(own, "a")
 
 
-def _open_tiles(members: DataFrame, suspects: DataFrame, tile_size: int) -> DataFrame:
+def _tile_pairs(members: DataFrame, unsettled: DataFrame, tile_size: int) -> DataFrame:
     """One list of members per pair of tiles that may hold an unknown link.
 
     A bucket's largest component gets tiles of its own, and those are never paired with each other.
     """
+    members = members.select("bucket", "node").join(unsettled, "node")
     sizes = members.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
         F.max_by("component", "count").alias("largest"),
@@ -142,13 +193,12 @@ def _open_tiles(members: DataFrame, suspects: DataFrame, tile_size: int) -> Data
     last = F.when(settled, open_tiles).otherwise(open_tiles + F.col("settled_tiles")) - 1
     dealt = (
         members.join(stored(buckets.where("open_tiles > 0")), "bucket")
-        .join(suspects.select("node", "n_shingles", "sketch"), "node")
         .withColumn("tile", own.otherwise(F.pmod(draw, open_tiles)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
         .where("tile != partner")
     )
     tile_pair = ["bucket", F.least("tile", "partner"), F.greatest("tile", "partner")]
-    member = F.struct("node", "component", "n_shingles", "sketch")
+    member = F.struct("node", "component", "n_shingles", "common", "sketch", "bitmap")
     return dealt.groupBy(*tile_pair).agg(F.collect_list(member).alias("members")).select("members")
 
 
@@ -175,41 +225,53 @@ def _sketch_texts(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         )
 
 
+def _shingle_texts(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        sets = [hashes.view(np.int64) for hashes in _shingle_sets(chunk["text"], size)]
+        known = {name: chunk[name] for name in ("node", "n_shingles", "sketch", "centrality")}
+        yield pa.record_batch(known | {"shingles": sets, "bitmap": list(map(_bitmap, sets))})
+
+
+def _bitmap(shingles: np.ndarray) -> bytes:
+    return np.packbits(np.bincount(shingles % _BITMAP_BITS, minlength=_BITMAP_BITS)).tobytes()
+
+
 def _registers(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(utf8(sketches)), np.uint16).reshape(-1, BUCKETS)
 
 
-def _screen_pairs(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _screen_pairs(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sketches = _registers(batch["sketch"]), _registers(batch["other_sketch"])
         sizes = batch["n_shingles"].to_numpy(), batch["other_n_shingles"].to_numpy()
-        yield batch.select(["a", "b"]).filter(may_reach(similarity, *sketches, *sizes))
+        yield batch.select(["a", "b"]).filter(may_reach(percent / 100, *sketches, *sizes))
 
 
-def _screen_tiles(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each member with the one `step` places on in its list, for all lists at once."""
+def _screen_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each member with the one `step` places on in its list, for all lists at once.
+
+    An estimate is too coarse to part a near miss from a link, and a crowd is full of near misses.
+    So a pair must also pass an exact bound: every bit set in only one bitmap is a shingle not
+    shared.
+    """
     for batch in batches:
         members = batch["members"].flatten()
-        node, component, size = (members.field(k).to_numpy() for k in range(3))
+        node, component, size, common = (members.field(k).to_numpy() for k in range(4))
         registers = _registers(members.field("sketch"))
+        bitmaps = np.frombuffer(b"".join(utf8(members.field("bitmap"))), np.uint64)
+        bitmaps = bitmaps.reshape(-1, _BITMAP_BITS // 64)
+        without_own_bit = size - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
         lengths = pc.list_value_length(batch["members"]).to_numpy()
         followers = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(node)) - 1
-        for step in range(1, lengths.max(initial=0)):
-            a = np.flatnonzero(followers >= step)
-            a = a[component[a] != component[a + step]]
-            b = a + step
-            likely = may_reach(similarity, registers[a], registers[b], size[a], size[b])
-            low, high = np.sort([node[a[likely]], node[b[likely]]], axis=0)
-            yield pa.record_batch({"a": high, "b": low})
-
 
-def _confirm_pairs(
-    size: int, min_percent: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def linked(own: np.ndarray, other: np.ndarray) -> bool:
-        common = len(np.intersect1d(own, other, assume_unique=True))
-        return 100 * common >= min_percent * (len(own) + len(other) - common)
-
-    for batch in batches:
-        sets = _shingle_sets(batch["text"], size), _shingle_sets(batch["other_text"], size)
-        yield batch.select(["a", "b"]).filter(np.fromiter(map(linked, *sets), bool))
+        for step in range(1, lengths.max(initial=0)):
+            apart = component[:-step] != component[step:]
+            a = np.flatnonzero(apart & (followers[:-step] >= step))
+            ends = np.stack([a, a + step])
+            both = np.bitwise_count(bitmaps[a] & bitmaps[a + step]).sum(axis=1, dtype=np.int64)
+            at_most = np.minimum(common[ends], both + without_own_bit[ends]).min(axis=0)
+            ends = ends[:, _reaches(percent, at_most, *size[ends])]
+            if ends.size:
+                likely = may_reach(percent / 100, *registers[ends], *size[ends])
+                low, high = np.sort(node[ends[:, likely]], axis=0)
+                yield pa.record_batch({"a": high, "b": low})
