@@ -1,15 +1,18 @@
 """DataFrame building blocks that the corpus operators share. None of them runs Python on rows."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar, copy_context
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from meterflow.runtime import default_setting, materialize
+from meterflow.runtime import default_setting, materialize, shared_folder
+from meterflow.sources.filesystem import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_work_folder: ContextVar[Folder | None] = ContextVar("work_folder", default=None)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -20,7 +23,15 @@ def stored(rows: DataFrame) -> DataFrame:
     measured.
     """
     with default_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return materialize(rows)
+        return materialize(rows, _work_folder.get())
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, and remove the tables that it `stored` on the way there."""
+    with Folder(spark, shared_folder(spark)).work_folder() as folder:
+        building = copy_context()
+        building.run(_work_folder.set, folder)
+        return stored(building.run(build))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import id_and_text, row_key, stored, whole_row
+from meterflow.llm.frames import id_and_text, row_key, stored, stored_result, whole_row
 from meterflow.llm.hyperminhash import BUCKETS, band_keys, may_reach, sketch
 from meterflow.llm.links import linked_groups
 from meterflow.llm.words import offsets_of, run_starts, split_words, text_chunks, utf8
@@ -52,7 +52,8 @@ def near_duplicate_groups(
     are each judged by their own text, and repeated rows repeat their result. A null doc_id names a
     component only if it has no other. Other columns are ignored; no rows give no rows.
     """
-    return _groups(docs, shingle_words, min_percent, tile_size).drop("row_key")
+    groups = partial(_groups, docs, shingle_words, min_percent, tile_size)
+    return stored_result(docs.sparkSession, groups).drop("row_key")
 
 
 def drop_near_duplicates(
@@ -62,8 +63,8 @@ def drop_near_duplicates(
 
     Of rows that repeat both doc_id and text, one stays.
     """
-    groups = _groups(docs, shingle_words, min_percent, tile_size)
-    kept = stored(groups.where("kept").select("row_key").distinct())
+    groups = partial(_groups, docs, shingle_words, min_percent, tile_size)
+    kept = stored_result(docs.sparkSession, groups).where("kept").select("row_key").distinct()
     rows = docs.select(whole_row(), row_key()).dropDuplicates(["row_key"])
     return rows.join(kept, "row_key").select("row.*")
 

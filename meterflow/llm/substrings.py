@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import id_and_text, stored
+from meterflow.llm.frames import id_and_text, stored, stored_result
 from meterflow.llm.words import split_words, text_chunks, utf8, words_of
 
 # The version is a hash of the text, which tells apart different texts under one doc_id.
@@ -57,6 +57,16 @@ def remove_repeated_passages(
     if not 1 <= anchor_words <= window or block_words < 1:
         raise ValueError("sizes must be positive, and an anchor no longer than a window")
     texts = id_and_text(docs).withColumn("version", F.hash("text"))
+    find_spans = partial(_duplicate_spans, texts, window, anchor_words, block_words)
+    spans = stored_result(docs.sparkSession, find_spans)
+    cleaned = texts.join(spans, _DOCUMENT, "left").mapInArrow(_cut_spans, _CLEANED)
+    return cleaned.withColumn("text", F.col("text").cast("string"))
+
+
+def _duplicate_spans(
+    texts: DataFrame, window: int, anchor_words: int, block_words: int
+) -> DataFrame:
+    """Per document that has any, the spans of words to remove. They may overlap."""
     find_anchors = partial(_find_anchors, window, anchor_words)
     anchors = stored(texts.where("doc_id IS NOT NULL").mapInArrow(find_anchors, _ANCHORS))
     routes = _routes(anchors, block_words)
@@ -65,9 +75,7 @@ def remove_repeated_passages(
     parsed = stored(texts.join(references, _DOCUMENT).mapInArrow(parse, _PARSED))
 
     spans = parsed.where("leftover IS NULL").unionByName(_repeated_leftovers(parsed))
-    spans = spans.groupBy(_DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    cleaned = texts.join(spans, _DOCUMENT, "left").mapInArrow(_cut_spans, _CLEANED)
-    return cleaned.withColumn("text", F.col("text").cast("string"))
+    return spans.groupBy(_DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
 
 
 def _routes(anchors: DataFrame, block_words: int) -> DataFrame:

@@ -47,7 +47,12 @@ def test_no_documents_give_no_rows(spark, corpus, tmp_path):
 )
 def test_no_step_of_these_scans_leaves_the_jvm(spark, delivery, query, monkeypatch, capsys):
     materialize = frames.materialize
-    monkeypatch.setattr(frames, "materialize", lambda rows: rows.explain() or materialize(rows))
+
+    def explained_first(rows, folder):
+        rows.explain()
+        return materialize(rows, folder)
+
+    monkeypatch.setattr(frames, "materialize", explained_first)
     query(spark, delivery).explain()
     plans = capsys.readouterr().out
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
