@@ -73,6 +73,11 @@ def constant(value: Sequence | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where `use` loops. Spark would inline `value` and compute it in every turn."""
+    return F.transform(F.array(value), use)[0]
+
+
 def range_number(value: Column, bounds: Sequence) -> Column:
     """How many of the sorted `bounds` are at most `value`, by binary search; 0 for null."""
     if not bounds:
@@ -80,10 +85,13 @@ def range_number(value: Column, bounds: Sequence) -> Column:
     table = F.lit(list(bounds))
     steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(table, count + step - 1) <= value, count + step).otherwise(count)
+    def search(wanted: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.get(table, count + step - 1) <= wanted, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    return evaluated_once(value, search)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -107,5 +115,6 @@ def prefix_sums(rows: DataFrame, offsets: DataFrame, order: Sequence[Column | st
     in_range = Window.partitionBy("series", "range").orderBy(*order)
     through = F.sum("weight").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     summed = rows.withColumn("before", through - F.col("weight"))
-    placed = summed.join(offsets.drop("total"), ["series", "range"])
+    # An inner join would add a null test on the range, and with it compute the range twice.
+    placed = summed.join(offsets.drop("total"), ["series", "range"], "left")
     return placed.withColumn("before", F.col("before") + F.col("offset")).drop("offset")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.frames import (
     constant,
+    evaluated_once,
     prefix_sums,
     range_number,
     range_offsets,
@@ -106,15 +107,17 @@ def hilbert_index(cells: Column, dimensions: int, bits: int) -> Column:
     corners = 1 << dimensions
     moves = constant(_hilbert_moves(dimensions), "array<int>")
 
-    def descend(walk: Column, level: Column) -> Column:
-        corner = sum(F.getbit(cells[axis], level) * (1 << axis) for axis in range(dimensions))
+    def descend(point: Column, walk: Column, level: Column) -> Column:
+        corner = sum(F.getbit(point[axis], level) * (1 << axis) for axis in range(dimensions))
         move = moves[walk["state"] + corner]
         digit = move % corners
         index = walk["index"] * corners + digit
         return F.struct(index.alias("index"), (move - digit).alias("state"))
 
     start = F.struct(F.lit(0).cast("long").alias("index"), F.lit(0).alias("state"))
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]
+    levels = F.sequence(F.lit(bits - 1), F.lit(0))
+    walked = evaluated_once(cells, lambda at: F.aggregate(levels, start, partial(descend, at)))
+    return walked["index"]
 
 
 def _hilbert_moves(dimensions: int) -> list[int]:
