@@ -81,28 +81,29 @@ class SourceMixer:
 
         A source's taken words add up to its target, rounded, unless it has no words.
         """
-        columns = ["row.doc_id", "size", "source_size", "target", "taken", "series.source"]
-        return self._taken(targets, ["key", "row.doc_id", "weight"]).select(columns)
+        without_text = self._rows.withColumn("doc_id", F.col("row.doc_id")).drop("row")
+        planned = self._taken(without_text, ["key", "doc_id", "weight"], targets)
+        return planned.select("doc_id", "size", "source_size", "target", "taken", "series.source")
 
     def draw(self, targets: Mapping[Source, float]) -> DataFrame:
         """The mix itself, with the corpus's columns: each row once for every epoch that takes it.
 
         The one document per source in which the budget ends is cut after its last taken word.
         """
-        chosen = self._taken(targets, self._order).where("taken > 0")
+        chosen = self._taken(self._rows, self._order, targets).where("taken > 0")
         epochs = F.sequence(F.lit(0), F.col("taken") - 1, F.col("size"))
         copies = chosen.withColumn("given", F.explode(epochs))
         wanted = F.col("taken") - F.col("given")
         cut = F.when(wanted < F.col("size"), first_words("row.text", wanted))
         return with_text(copies, cut.otherwise(F.col("row.text")))
 
-    def _taken(self, targets: Mapping[Source, float], order: list) -> DataFrame:
+    def _taken(self, rows: DataFrame, order: list, targets: Mapping[Source, float]) -> DataFrame:
         if any(target < 0 for target in targets.values()):
             raise ValueError("a target cannot be negative")
         layout = "series struct<source string>, source_size long, target double"
         known = (({"source": s}, size, targets.get(s, 0.0)) for s, size in self.sizes.items())
         budgets = local_rows(self._rows.sparkSession, known, StructType.fromDDL(layout))
-        rows = prefix_sums(self._rows, self._offsets, order).join(F.broadcast(budgets), "series")
+        rows = prefix_sums(rows, self._offsets, order).join(F.broadcast(budgets), "series")
         rows = rows.withColumnRenamed("weight", "size").withColumns(
             {"budget": F.round("target").cast("long"), "epoch": F.greatest("source_size", F.lit(1))}
         )
