@@ -68,7 +68,9 @@ def pack(pieces: DataFrame, capacity: int = 4096, pool_size: int = 20_000) -> Da
     def place_pool(pool: pa.Table) -> pa.Table:
         return _place(pool.sort_by("item"), capacity)
 
-    placed = items.join(lengths.groupBy("pool").applyInArrow(place_pool, _PLACES), "item")
+    # Pools are few bytes but much work, so Spark must not merge them into tasks by size.
+    places = lengths.repartition(pools, "pool").groupBy("pool").applyInArrow(place_pool, _PLACES)
+    placed = items.join(places, "item")
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     return placed.select(row.withField("offset", F.col("offset")).alias("row")).select("row.*")
 
