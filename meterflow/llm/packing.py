@@ -2,15 +2,16 @@
 
 The method is from Gupta and Ho, "A new heuristic algorithm for the one-dimensional bin-packing
 problem" (1999). It fills one sequence at a time with the fullest combination of the pieces that are
-left. As Fleszar and Hindi (2002) suggest, each sequence starts with the longest of them, so that the
-short pieces are not used up first.
+left. As Fleszar and Hindi (2002) suggest, each sequence starts with the longest of them, so that
+the short pieces are not used up first.
 """
 
 import math
 import os
+import struct
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,8 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A Python worker keeps its copy of a broadcast between tasks, and with it the words it has seen.
+    # A Python worker keeps its copy of a broadcast between tasks, and with it the words it has
+    # seen.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     return id_and_text(docs).mapInArrow(partial(_cut_pieces, shared, end_id, capacity), _PIECES)
 
@@ -76,7 +78,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, pool_size: int = 20_000) -> Da
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of packed token pieces: its ids end to end, and each piece's doc_id and offset."""
+    """Per sequence of packed pieces: its ids end to end, and each piece's doc_id and offset."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     return (
@@ -100,7 +102,7 @@ def minimum_slack_bins(lengths: np.ndarray, capacity: int) -> Iterator[list[int]
 
 
 def _fullest_combination(stock: np.ndarray, room: int) -> list[int]:
-    """Subset sum over the lengths in stock, longest first. Bit s of `sums` says that s can be made."""
+    """Subset sum over the lengths in stock, longest first. Bit s of `sums`: s can be made."""
     sums, within_room, steps = 1, (2 << room) - 1, []
     for length in map(int, np.flatnonzero(stock[: room + 1])[::-1]):
         for _ in range(min(stock[length], room // length)):
@@ -140,7 +142,7 @@ def _cut_pieces(
 ) -> Iterator[pa.RecordBatch]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, known = shared.value
-    encode = partial(_encode_by_word, known) if _ignores_spacing(tokenizer) else _encode_whole
+    encode = partial(_encode_by_word, known) if _encodes_words_alone(tokenizer) else _encode_whole
     end, width = np.array(end_id, TOKEN_ID).tobytes(), TOKEN_ID.itemsize
     for chunk in text_chunks(batches):
         pieces = [
@@ -160,11 +162,11 @@ def _cut_pieces(
         )
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer splits at white space and drops it, so words can be encoded alone."""
-    whole, *words = tokenizer.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
+def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits at white space, drops it, and leaves small letters alone."""
+    probe = pa.array([_PROBE])
     splits = tokenizer.pre_tokenizer is not None
-    return splits and whole.ids == list(chain.from_iterable(word.ids for word in words))
+    return splits and _encode_by_word({}, tokenizer, probe) == [*_encode_whole(tokenizer, probe)]
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
@@ -173,7 +175,9 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
         yield np.array(encoding.ids, TOKEN_ID).tobytes()
 
 
-def _encode_by_word(known: dict[bytes, bytes], tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
+def _encode_by_word(
+    known: dict[bytes, bytes], tokenizer: Tokenizer, texts: pa.Array
+) -> list[bytes]:
     """The same ids several times faster: the tokenizer sees only the words that are not known."""
     words = split_words(texts)
     vocabulary = utf8(words.vocabulary)
@@ -189,9 +193,17 @@ def _encode_by_word(known: dict[bytes, bytes], tokenizer: Tokenizer, texts: pa.A
     return utf8(pc.binary_join(pa.ListArray.from_arrays(offsets_of(words.counts), in_order), b""))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    decoded = [word.decode(errors="replace") for word in words]
-    encoding = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
+    """A word of the letters a to z needs no normalising, and goes straight to the model."""
+    spelled = [(word.decode(errors="replace"), word.isalpha() and word.islower()) for word in words]
+    others = [word for word, is_plain in spelled if not is_plain]
+    encoding = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
     ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-    return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    bounds = np.searchsorted(encoding.word_ids, np.arange(len(others) + 1)) * TOKEN_ID.itemsize
+    stretches, tokenize = pairwise(bounds.tolist()), tokenizer.model.tokenize
+    for word, is_plain in spelled:
+        if is_plain:
+            own = [token.id for token in tokenize(word)]
+            yield struct.pack(f"<{len(own)}I", *own)
+        else:
+            yield ids[slice(*next(stretches))]
