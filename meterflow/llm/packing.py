@@ -11,7 +11,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ from meterflow.llm.words import offsets_of, split_words, text_chunks, utf8
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+# With their ids, this many words take about 60 MB.
+_REMEMBERED_WORDS = 1_500_000
+_KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 500
 _PROBE = " It's  a\ttest,\n\nnaïve – 12 34 (Ünï) 漢字 . "
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -50,7 +52,7 @@ def token_pieces(
     tokenizer.no_padding()
     # A Python worker keeps its copy of a broadcast between tasks, and with it the words it has
     # seen.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
     return id_and_text(docs).mapInArrow(partial(_cut_pieces, shared, end_id, capacity), _PIECES)
 
 
@@ -166,7 +168,7 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer splits at white space, drops it, and leaves small letters alone."""
     probe = pa.array([_PROBE])
     splits = tokenizer.pre_tokenizer is not None
-    return splits and _encode_by_word({}, tokenizer, probe) == [*_encode_whole(tokenizer, probe)]
+    return splits and _encode_by_word([], tokenizer, probe) == [*_encode_whole(tokenizer, probe)]
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
@@ -176,20 +178,25 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
 
 
 def _encode_by_word(
-    known: dict[bytes, bytes], tokenizer: Tokenizer, texts: pa.Array
+    known: list[pa.RecordBatch], tokenizer: Tokenizer, texts: pa.Array
 ) -> list[bytes]:
     """The same ids several times faster: the tokenizer sees only the words that are not known."""
     words = split_words(texts)
-    vocabulary = utf8(words.vocabulary)
-    ids = list(map(known.get, vocabulary))
-    missing = iter([code for code, found in enumerate(ids) if found is None])
-    while codes := list(islice(missing, _WORDS_PER_CALL)):
-        new_words = [vocabulary[code] for code in codes]
-        for code, word, found in zip(codes, new_words, _encode_words(tokenizer, new_words)):
-            ids[code] = found
-            if len(known) < _REMEMBERED_WORDS:
-                known[word] = found
-    in_order = pa.array(ids, pa.binary()).take(words.codes)
+    vocabulary = words.vocabulary.cast(pa.binary())
+    seen = pa.Table.from_batches(known, _KNOWN_WORDS)
+    seen = seen.append_column("code", pc.index_in(seen["word"], vocabulary)).drop_null()
+    old_codes = seen["code"].to_numpy()
+    new_codes = np.delete(np.arange(len(vocabulary)), old_codes)
+
+    new_words = vocabulary.take(new_codes)
+    calls = (new_words.slice(k, _WORDS_PER_CALL) for k in range(0, len(new_words), _WORDS_PER_CALL))
+    encoded = (ids for call in calls for ids in _encode_words(tokenizer, utf8(call)))
+    new_ids = pa.array(encoded, pa.binary())
+    if len(new_words) and sum(map(len, known)) < _REMEMBERED_WORDS:
+        known.append(pa.record_batch([new_words, new_ids], schema=_KNOWN_WORDS))
+
+    place_of_code = np.argsort(np.concatenate([old_codes, new_codes]))
+    in_order = pa.concat_arrays([*seen["ids"].chunks, new_ids]).take(place_of_code[words.codes])
     return utf8(pc.binary_join(pa.ListArray.from_arrays(offsets_of(words.counts), in_order), b""))
 
 
