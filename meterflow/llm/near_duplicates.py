@@ -197,10 +197,12 @@ def _tile_pairs(members: DataFrame, unsettled: DataFrame, tile_size: int) -> Dat
         .withColumn("tile", own.otherwise(F.pmod(draw, open_tiles)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
         .where("tile != partner")
+        .withColumn("tiles", F.sort_array(F.array("tile", "partner")))
+        # Otherwise Spark would keep the join's partitioning, with a whole bucket in one task.
+        .repartition("bucket", "tiles")
     )
-    tile_pair = ["bucket", F.least("tile", "partner"), F.greatest("tile", "partner")]
     member = F.struct("node", "component", "n_shingles", "common", "sketch", "bitmap")
-    return dealt.groupBy(*tile_pair).agg(F.collect_list(member).alias("members")).select("members")
+    return dealt.groupBy("bucket", "tiles").agg(F.collect_list(member).alias("members"))
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
