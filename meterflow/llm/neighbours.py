@@ -77,7 +77,7 @@ def search(
     """Each query's `k` nearest found: query_id, rank from 1, vec_id, and the distance as score.
 
     Distances are Euclidean, on the original vectors in double precision; ties go to the smaller
-    vec_id. Each block reranks 4 * k vectors and `rerank_share` of its size on top.
+    vec_id. Each block reranks 8 * k vectors and `rerank_share` of its size on top.
 
     `queries` has the columns of the indexed table, and the same rows take no part. A query never
     finds its own id. An id with several vectors counts once, with its nearest. With fewer than `k`
@@ -90,7 +90,7 @@ def search(
     entries = index.entries.withColumn("batch", _each(batches))
 
     def search_block(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_block(asked, block, k, 4 * k + math.ceil(rerank_share * len(block)))
+        return _search_block(asked, block, k, 8 * k + math.ceil(rerank_share * len(block)))
 
     pairs = queries.groupBy("block", "batch").cogroup(entries.groupBy("block", "batch"))
     found = pairs.applyInArrow(search_block, _FOUND)
