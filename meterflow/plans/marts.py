@@ -16,9 +16,6 @@ from meterflow.functions.fuel import RENEWABLE
 from meterflow.operators.ranking import rank_within
 from meterflow.plans.facts import FUEL_AND_SITE, day_totals, fact_days
 
-# Totals are compared in watt-hours, so a band of this width holds at most a million of them.
-_RANK_BAND_KWH = 1000.0
-
 
 def unit_months(facts: DataFrame, attributes: Sequence[str] = FUEL_AND_SITE) -> DataFrame:
     """Energy per month, unit and `attributes`. Bit n of day_mask says that day n has facts."""
@@ -103,9 +100,7 @@ def plant_ranking(summary: DataFrame) -> DataFrame:
     totals = summary.groupBy("trading_month", "site_code", "fuel_type").agg(
         F.sum("total_kwh").alias("total_kwh")
     )
-    ranked = rank_within(
-        totals, ["trading_month"], comparable("total_kwh"), "monthly_rank", _RANK_BAND_KWH
-    )
+    ranked = rank_within(totals, ["trading_month"], comparable("total_kwh"), "monthly_rank")
     return ranked.to(schema.RANKING_MART)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.components import connected_components
 from meterflow.operators.joins import replace_by_key
-from meterflow.operators.ranking import rank_within
+from meterflow.operators.ranking import rank_within, value_band
 from meterflow.operators.regression import error_factor, least_squares, prediction
 from meterflow.operators.reshape import merge_vectors, pack_periods, unpack_periods
 from meterflow.operators.runs import period_runs
@@ -73,14 +73,21 @@ def test_vectors_merge_slot_by_slot(frames, combine, first):
     assert merged.readings == [first, 2.0, *[None] * 48]
 
 
-@pytest.mark.parametrize("band_width", [0.5, 7.0, 1e6])
-def test_banded_ranks_equal_sql_ranks(spark, band_width):
+@pytest.mark.parametrize("band_percent", [0.5, 7.0, 1e6])
+def test_banded_ranks_equal_sql_ranks(spark, band_percent):
     rows = spark.range(300).selectExpr("id", "nullif(id % 3, 0) AS team", "id * id % 41 - 9 AS x")
     plain = F.rank().over(Window.partitionBy("team").orderBy(F.desc("x")))
-    banded = rank_within(rows, ["team"], F.col("x"), "place", band_width)
+    banded = rank_within(rows, ["team"], F.col("x"), "place", band_percent)
     assert rows_of(banded) == rows_of(rows.withColumn("place", plain))
 
 
+def test_bands_keep_the_order_of_values_and_stay_few_over_a_wide_range(spark):
+    values = spark.range(-50_000, 50_000).selectExpr("id * 2e4 AS x")
+    bands = [band for _, band in rows_of(values.select("x", value_band(F.col("x"), 1.0)))]
+    assert bands == sorted(bands)
+    assert 1_000 < len(set(bands)) < 2_000
+
+
 def test_ranking_loses_no_row_when_a_measure_differs_between_evaluations(spark):
     rows = spark.range(50).selectExpr("0 AS team", "double(reflect('java.lang.Math', 'random')) x")
     ranked = rank_within(rows, ["team"], F.col("x"), "place", 0.1)
