@@ -132,14 +132,16 @@ def _report(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _train(warehouse: Warehouse, args: Arguments) -> None:
-    """Learn a model from the facts, save it in the warehouse and deliver its predictions."""
-    days, path = stored_unit_days(warehouse), warehouse.model_path(args.name)
-    if args.name == "day_shapes":
-        _deliver(shapes.cluster_days(days, path), args)
-    elif args.hold_out_from:
-        _deliver(_TESTED_MODELS[args.name](days, args.hold_out_from, path), args)
-    else:
+    """Learn a model from the facts, save it as a new version and deliver its predictions."""
+    if args.name in _TESTED_MODELS and not args.hold_out_from:
         raise SystemExit(f"the {args.name} model needs --hold-out-from")
+    days = stored_unit_days(warehouse)
+    with warehouse.new_model(args.name) as path:
+        if args.name in _TESTED_MODELS:
+            predictions = _TESTED_MODELS[args.name](days, args.hold_out_from, path)
+        else:
+            predictions = shapes.cluster_days(days, path)
+    _deliver(predictions, args)
 
 
 def _predict(warehouse: Warehouse, args: Arguments) -> None:
@@ -262,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--hold-out-from", type=date.fromisoformat, help="first date to test on, not learn")
     argument = add("predict", _predict, result)
     argument("day", type=date.fromisoformat, help="date to forecast; the day before must be loaded")
-    argument("--model", help="folder of the saved model (default: the warehouse's own)")
+    argument("--model", help="folder of the saved model (default: the newest version)")
     argument = add("register", _register)
     argument("--prefix", default="", help="put this before each layer's database name")
     argument = add("sql", _sql, result)

@@ -97,14 +97,15 @@ def error_report(forecasts: DataFrame) -> DataFrame:
 def backtest(unit_days: DataFrame, hold_out_from: date, model_path: str) -> DataFrame:
     """Learn from the dates before `hold_out_from` and forecast the readings of the later ones.
 
-    The `weights` and their `evaluation` on the held-out dates are saved under `model_path`.
+    The `weights` and their `evaluation` on the held-out dates are saved under `model_path`, which
+    must not hold a model yet.
     """
     guides = materialize(next_day_guides(unit_days).where(F.col("actual_kwh").isNotNull()))
     is_held_out = F.col("trading_date") >= hold_out_from
-    fit_weights(guides.where(~is_held_out)).write.mode("overwrite").parquet(f"{model_path}/weights")
+    fit_weights(guides.where(~is_held_out)).write.parquet(f"{model_path}/weights")
     weights = guides.sparkSession.read.parquet(f"{model_path}/weights")
     forecasts = forecast(guides.where(is_held_out), weights)
-    error_report(forecasts).write.mode("overwrite").parquet(f"{model_path}/evaluation")
+    error_report(forecasts).write.parquet(f"{model_path}/evaluation")
     return forecasts
 
 

@@ -96,7 +96,7 @@ def infer_fuels(unit_days: DataFrame, hold_out_from: date, model_path: str) -> D
     """Learn from the days before `hold_out_from`; predict the later days and all unknown ones.
 
     `unit_days` has a known_fuel column. The `forest` and its `evaluation` on the held-out days are
-    saved under `model_path`.
+    saved under `model_path`, which must not hold a model yet.
     """
     days = materialize(day_features(unit_days))
     if days.isEmpty():
@@ -104,10 +104,10 @@ def infer_fuels(unit_days: DataFrame, hold_out_from: date, model_path: str) -> D
     is_held_out = F.col("trading_date") >= hold_out_from
     model = train_classifier(days.where(~is_held_out))
     predictions = classify(days.where(is_held_out | F.col("known_fuel").isNull()), model)
-    evaluation = accuracy_report(predictions).write.mode("overwrite")
+    evaluation = accuracy_report(predictions)
     run_together(
         days.sparkSession,
-        lambda: model.write().overwrite().save(f"{model_path}/forest"),
-        lambda: evaluation.parquet(f"{model_path}/evaluation"),
+        lambda: model.save(f"{model_path}/forest"),
+        lambda: evaluation.write.parquet(f"{model_path}/evaluation"),
     )
     return predictions

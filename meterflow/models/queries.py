@@ -33,7 +33,8 @@ def renewable_share_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete unit days, sorted into six operating patterns."""
     days = staged_unit_days(read_staged(spark, data_dir))
-    return shapes.cluster_days(days, Warehouse.scratch(spark).model_path("day_shapes"))
+    with Warehouse.scratch(spark).new_model("day_shapes") as model:
+        return shapes.cluster_days(days, model)
 
 
 def infer_unknown_fuel(
@@ -41,7 +42,8 @@ def infer_unknown_fuel(
 ) -> DataFrame:
     """The fuel that the readings suggest, for held-out unit days and those of unknown fuel."""
     days = staged_unit_days(read_staged(spark, data_dir), known_fuel())
-    return fuels.infer_fuels(days, hold_out_from, Warehouse.scratch(spark).model_path("fuel"))
+    with Warehouse.scratch(spark).new_model("fuel") as model:
+        return fuels.infer_fuels(days, hold_out_from, model)
 
 
 def forecast_unit_output(
@@ -49,7 +51,8 @@ def forecast_unit_output(
 ) -> DataFrame:
     """The day-ahead forecast of every held-out reading, beside what was then read."""
     days = staged_unit_days(read_staged(spark, data_dir))
-    return forecast.backtest(days, hold_out_from, Warehouse.scratch(spark).model_path("day_ahead"))
+    with Warehouse.scratch(spark).new_model("day_ahead") as model:
+        return forecast.backtest(days, hold_out_from, model)
 
 
 def predict_from_saved_model(
@@ -58,8 +61,8 @@ def predict_from_saved_model(
     """The stored forecasts, by a saved model, for the day after the data and for one known day."""
     warehouse = Warehouse.scratch(spark)
     days = materialize(staged_unit_days(read_staged(spark, data_dir)))
-    model = warehouse.model_path("day_ahead")
-    forecast.backtest(days, HOLD_OUT_FROM, model)
+    with warehouse.new_model("day_ahead") as model:
+        forecast.backtest(days, HOLD_OUT_FROM, model)
     tomorrow = days.agg(F.max("trading_date") + 1).first()[0]
     for day in {trial_date, tomorrow or trial_date}:
         warehouse.forecasts.write_partition(str(day), forecast.predict_day(days, model, day))

@@ -58,7 +58,8 @@ def day_shapes(unit_days: DataFrame) -> DataFrame:
 def cluster_days(unit_days: DataFrame, model_path: str, clusters: int = 6) -> DataFrame:
     """Give each `day_shapes` row a cluster_no and its distance from that cluster's mean shape.
 
-    The commonest pattern is number 0. The `mean_shapes` are saved under `model_path`.
+    The commonest pattern is number 0. The `mean_shapes` are saved under `model_path`, which must
+    not hold a model yet.
     """
     days = _fine_clusters(materialize(day_shapes(unit_days)), clusters * _FINE_PER_PATTERN)
     sums = merge_vectors(days, ["fine_no"], F.count("*").alias("days"), combine="sum")
@@ -69,7 +70,7 @@ def cluster_days(unit_days: DataFrame, model_path: str, clusters: int = 6) -> Da
     ]
     rows = [(n, p.days, p.shape, p.fine_nos) for n, p in enumerate(_merged(fine, clusters))]
     patterns = local_rows(unit_days.sparkSession, rows, _PATTERNS)
-    patterns.drop("fine_nos").coalesce(1).write.parquet(f"{model_path}/mean_shapes", "overwrite")
+    patterns.drop("fine_nos").coalesce(1).write.parquet(f"{model_path}/mean_shapes")
 
     by_fine_no = F.broadcast(patterns.withColumn("fine_no", F.explode("fine_nos")))
     offset = F.zip_with("readings", "shape", lambda own, typical: own - typical)

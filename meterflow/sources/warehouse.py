@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +16,8 @@ from meterflow.sources.filesystem import Folder
 from meterflow.sources.metastore import Catalog
 from meterflow.sources.table import Table
 
+_COMPLETE = "_COMPLETE"
+
 
 class Warehouse:
     """Every stored table, by layer. Creating one writes nothing."""
@@ -98,9 +103,29 @@ class Warehouse:
         for table in self.tables():
             table.read().createOrReplaceTempView(table.name)
 
+    @contextmanager
+    def new_model(self, name: str) -> Iterator[str]:
+        """Give the folder for the next version of a model, which counts once the block succeeds.
+
+        Earlier versions are never touched, so a failed training leaves the one in use as it was.
+        """
+        folder, versions = self._model_versions(name)
+        version = folder.child(str(max(versions, default=0) + 1))
+        version.create()
+        yield version.path
+        version.touch(_COMPLETE)
+
     def model_path(self, name: str) -> str:
-        """Where the model called `name` and its evaluation are kept."""
-        return f"{self.root}/models/{name}"
+        """Where the newest complete version of a model and its evaluation are kept."""
+        folder, versions = self._model_versions(name)
+        for version in sorted(versions, reverse=True):
+            if folder.exists(f"{version}/{_COMPLETE}"):
+                return f"{folder.path}/{version}"
+        raise FileNotFoundError(f"no {name} model has been trained in {self.root}")
+
+    def _model_versions(self, name: str) -> tuple[Folder, list[int]]:
+        folder = Folder(self.spark, f"{self.root}/models/{name}")
+        return folder, [int(entry) for entry in folder.names() if entry.isdecimal()]
 
     def progress_path(self, name: str) -> str:
         """Where the stream or backfill called `name` saves how far it has come."""

@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -121,3 +122,21 @@ def test_registered_tables_answer_sql_by_layer_and_learn_of_new_dates(spark, war
     loads.load_facts(other, frames.staged(reading()))
     with pytest.raises(ValueError, match="already names another table"):
         other.register_tables("trial_")
+
+
+def test_a_failed_training_leaves_the_model_in_use(warehouse):
+    with pytest.raises(FileNotFoundError, match="no day_ahead model"):
+        warehouse.model_path("day_ahead")
+    with warehouse.new_model("day_ahead") as first:
+        Path(first, "weights").write_text("good")
+
+    with pytest.raises(RuntimeError), warehouse.new_model("day_ahead") as broken:
+        Path(broken, "weights").write_text("half")
+        raise RuntimeError("the training stopped")
+    assert Path(warehouse.model_path("day_ahead"), "weights").read_text() == "good"
+
+    for _ in range(10):
+        with warehouse.new_model("day_ahead") as newest:
+            assert not any(Path(newest).iterdir())
+        assert warehouse.model_path("day_ahead") == newest
+    assert Path(first, "weights").read_text() == "good"
