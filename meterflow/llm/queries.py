@@ -11,6 +11,7 @@ from meterflow.llm.near_duplicates import near_duplicate_groups
 from meterflow.llm.quality import judge_quality
 from meterflow.llm.sharding import hilbert_shards
 from meterflow.llm.substrings import remove_repeated_passages
+from meterflow.llm.words import joined_words
 
 SHARDS = 24
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
@@ -80,7 +81,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words each document loses to 13-word runs of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir), window=13)
-    digest = F.sha2("text", 256).alias("kept_sha256")
+    digest = F.sha2(joined_words("text"), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 

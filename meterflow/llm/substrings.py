@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.frames import id_and_text, stored, stored_result
-from meterflow.llm.words import split_words, text_chunks, utf8, words_of
+from meterflow.llm.words import split_words, text_chunks, utf8, word_gaps, words_of
 
 # The version is a hash of the text, which tells apart different texts under one doc_id.
 _DOCUMENT = ["doc_id", "version"]
@@ -47,10 +47,10 @@ def remove_repeated_passages(
 
     A word goes if it lies in a run of `window` words that also occurs in a document with a smaller
     doc_id. Runs are judged on the input, not on what is left. Spans count words from 0, end
-    exclusive, and the remaining words are joined by one space. `anchor_words` and `block_words`
-    change only the cost.
+    exclusive. What remains keeps its lines and spacing, so a text without spans is unchanged.
+    `anchor_words` and `block_words` change only the cost.
 
-    A null or empty text has no words. Long texts are read whole. Rows that share a doc_id remove
+    A null text comes back empty. Long texts are read whole. Rows that share a doc_id remove
     nothing from each other, and repeated rows repeat their result. A row without a doc_id neither
     loses words nor removes any. Other columns are ignored; no rows give no rows.
     """
@@ -213,17 +213,24 @@ def _merged(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, bytes]:
-        words, kept, resume = text.split(), [], 0
-        for start, end in [*spans, (len(words), len(words))]:
-            kept += words[resume:start]
-            resume = end
-        return len(words), len(words) - len(kept), b" ".join(kept)
+def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, bytes]:
+    """The number of words, the number in `spans`, and the text without those.
+
+    Of the white space on the two sides of a span, that with more line breaks stays.
+    """
+    gaps, kept, resume = word_gaps(text), [], 0
+    for start, end in spans:
+        before, after = gaps[start], gaps[end]
+        edge = 0 if text.count(b"\n", *before) < text.count(b"\n", *after) else 1
+        kept.append(text[resume : before[edge]])
+        resume = after[edge]
+    return len(gaps) - 1, sum(end - start for start, end in spans), b"".join([*kept, text[resume:]])
 
+
+def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         spans = [_merged(found or []) for found in chunk["spans"].to_pylist()]
-        n_words, n_removed, texts = map(list, zip(*map(cut, utf8(chunk["text"]), spans)))
+        n_words, n_removed, texts = map(list, zip(*map(_cut, utf8(chunk["text"]), spans)))
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],

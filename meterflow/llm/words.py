@@ -18,6 +18,7 @@ SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
 
 _CHUNK_BYTES = 4 << 20
+_IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,6 +32,11 @@ def word_count(text: Column | str) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def joined_words(text: Column | str) -> Column:
+    """The words of a text with one space between them."""
+    return F.trim(F.regexp_replace(text, rf"[{SPACES}]{{2,}}|[\x09-\x0D]", " "))
+
+
 def first_words(text: Column | str, count: Column) -> Column:
     """A text up to the end of its `count`-th word, with its spacing unchanged."""
     spaced_words = F.split(text, f"(?<=[^{SPACES}])(?=[{SPACES}])")
@@ -53,6 +59,12 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def word_gaps(text: bytes) -> np.ndarray:
+    """Start and end of the white space, if any, before each word and after the last."""
+    edges = np.flatnonzero(np.diff(_IS_SPACE.take(np.frombuffer(b" %b " % text, np.uint8))))
+    return np.concatenate([[0], edges, [len(text)]]).reshape(-1, 2)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

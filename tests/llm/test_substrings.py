@@ -4,6 +4,7 @@ import pytest
 
 from meterflow.llm import queries
 from meterflow.llm.substrings import factorize, remove_repeated_passages
+from meterflow.llm.words import joined_words
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, prose
@@ -31,6 +32,7 @@ def test_text_of_three_words_where_anchors_mislead_equals_brute_force(
     dice = Random(window)
     texts = [(k, " ".join(dice.choices("abc", k=dice.randrange(90)))) for k in range(60)]
     found = remove_repeated_passages(corpus(texts), window, anchor_words, block_words)
+    found = found.withColumn("text", joined_words("text"))
     assert rows_of(found, *COLUMNS) == brute_force.without_repeats(texts, window)
 
 
@@ -40,15 +42,27 @@ def test_only_whole_windows_of_other_earlier_documents_go(corpus):
     found = remove_repeated_passages(corpus([*enumerate(texts), (None, passage)]))
     assert rows_of(found, "doc_id", "text", "spans.start", "spans.end") == [
         (0, texts[0], [], []),
-        (1, f"one two {short}", [1], [14]),
+        (1, f"one\ntwo {short}", [1], [14]),
         (2, texts[2], [], []),
         (None, passage, [], []),
     ]
 
 
+def test_what_remains_keeps_its_lines_and_spacing(corpus):
+    remains = {
+        " clean\r\n\n\ttext  ": " clean\r\n\n\ttext  ",
+        "Títle {0}\n\n  body\ttext\n": "Títle\n\n  body\ttext\n",
+        "Head\n\n{0} 漢字  tail": "Head\n\n漢字  tail",
+        "{0} left {0} right": "left right",
+    }
+    texts = [prose(13), *(layout.format(prose(13)) for layout in remains)]
+    found = rows_of(remove_repeated_passages(corpus(enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in found[1:]] == list(remains.values())
+
+
 def test_odd_rows_each_get_their_own_result(odd_corpus):
-    rows = [(doc_id, brute_force.words(text)) for doc_id, text, *_ in ODD_ROWS]
-    expected = [(k, 80, 80, "") if k == 5 else (k, len(own), 0, " ".join(own)) for k, own in rows]
+    whole = [(doc_id, len(brute_force.words(text)), 0, text or "") for doc_id, text, *_ in ODD_ROWS]
+    expected = [(5, 80, 80, "") if row[0] == 5 else row for row in whole]
     assert_same_rows(rows_of(remove_repeated_passages(odd_corpus), *COLUMNS), expected)
 
 
