@@ -2,7 +2,7 @@
 
 A multinomial logistic regression reads the words and word pairs of a paragraph. Besides the licence
 families it has two classes: `unknown` for licence terms of no family that it knows, and `none`. Its
-probabilities are calibrated on held-out examples. A family stands only if it is probable enough and
+probabilities are calibrated on held-out wordings. A family stands only if it is probable enough and
 the paragraph holds most of one of its templates; otherwise the notice is `unknown`.
 
 MLlib fits the model. Scanning is DataFrame functions alone and shuffles no text.
@@ -11,17 +11,21 @@ MLlib fits the model. Scanning is DataFrame functions alone and shuffles no text
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm import license_notices as notices
 from meterflow.llm.frames import constant, id_and_text, row_key, stored
+from meterflow.runtime import run_together
 
 UNKNOWN, NONE = "unknown", "none"
 
+# Any line break but one that wraps: after 40 or more characters that do not end a sentence.
+_PARAGRAPH_BREAK = r"\n(?<![^\n]{39}[^.!?\s][ \r]{0,2}\n)"
 _VARIANTS = 40
 _DROPPED_WORD_PERCENT = 6
 _HELD_OUT_FOLDS = 5
@@ -59,30 +63,40 @@ def train_license_model(
     """Learn from paragraphs with a `family` and a `text`, which also serve as the templates.
 
     At most `max_examples` of them are used, chosen by a hash, and their `max_grams` commonest
-    n-grams. Each is learned in many variants with words left out; a fifth of those is held out to
-    fit the temperature that calibrates the probabilities.
+    n-grams. Each is learned in many variants with words left out. The temperature that calibrates
+    the probabilities comes from a second fit without every fifth example of each family, scored on
+    those; it is 1 if no family has five.
+
+    Rows with a null are skipped and repeated rows count once. Fewer than two families are an error.
     """
     examples = examples.select("family", "text").dropna().distinct()
     examples = stored(examples.orderBy(F.xxhash64("family", "text")).limit(max_examples))
     wording = examples.select("family", _grams(_words(F.col("text"))).alias("grams")).collect()
     classes = sorted({row.family for row in wording})
+    if len(classes) < 2:
+        raise ValueError("the examples must cover at least two families")
 
     label = F.array_position(F.lit(classes), F.col("family")) - 1
     variants = stored(_variants(examples).withColumn("label", label))
-    training = variants.where("NOT held_out")
     counter = CountVectorizer(inputCol="grams", outputCol="features", binary=True)
-    counter = counter.setVocabSize(max_grams).fit(training)
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False)
-    regression = regression.setTol(1e-4).fit(counter.transform(training))
-
+    counter = counter.setVocabSize(max_grams).fit(variants)
     number = {gram: k for k, gram in enumerate(counter.vocabulary)}
     templates = {family: [] for family in classes}
     for family, grams in wording:
         templates[family].append(sorted({number[gram] for gram in grams if gram in number}))
-    weights = regression.coefficientMatrix.toArray().T.tolist()
-    intercepts = regression.interceptVector.toArray().tolist()
-    model = LicenseModel(classes, counter.vocabulary, weights, intercepts, templates)
-    return replace(model, temperature=_best_temperature(model, variants.where("held_out")))
+
+    def fit(rows: DataFrame) -> LicenseModel:
+        regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False)
+        regression = regression.setTol(1e-4).fit(counter.transform(rows))
+        weights = regression.coefficientMatrix.toArray().T.tolist()
+        intercepts = regression.interceptVector.toArray().tolist()
+        return LicenseModel(classes, list(number), weights, intercepts, templates)
+
+    def calibrate() -> float:
+        return _best_temperature(fit(variants.where("NOT held_out")), variants.where("held_out"))
+
+    model, temperature = run_together(examples.sparkSession, partial(fit, variants), calibrate)
+    return replace(model, temperature=temperature)
 
 
 def scan_licenses(
@@ -90,7 +104,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: doc_id, its `license`, its confirmed `families` and its `notices`.
 
-    A paragraph is a line, counted from 0. Each notice has its paragraph and family, the probability
+    A paragraph is a line, counted from 0, together with the lines onto which its last sentence is
+    wrapped, as in a source file's header. Each notice has its paragraph and family, the probability
     of the classifier's choice, and the overlap: the largest share of a template's n-grams that the
     paragraph holds. A paragraph with under half of `min_overlap` is no notice. `license` is the
     most probable confirmed family, else `unknown` if there is a notice, else `none`.
@@ -154,7 +169,9 @@ def _variants(examples: DataFrame) -> DataFrame:
 
     Ordinary sentences lose any share of their words, as most real paragraphs match just one or two.
     """
-    rows = examples.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
+    turn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("text"), "text"))
+    rows = examples.withColumn("held_out", turn % _HELD_OUT_FOLDS == 0)
+    rows = rows.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
     any_share = F.when(F.col("family") == NONE, F.col("variant") * 100 / (_VARIANTS - 1))
     percent = any_share.otherwise(_DROPPED_WORD_PERCENT)
 
@@ -162,8 +179,7 @@ def _variants(examples: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64("text", "variant", word, place), 100) >= percent
 
     rows = rows.withColumn("words", F.filter(_words(F.col("text")), stays))
-    held_out = (F.col("variant") % _HELD_OUT_FOLDS == 1).alias("held_out")
-    return rows.select("family", _grams(F.col("words")).alias("grams"), held_out)
+    return rows.select("family", _grams(F.col("words")).alias("grams"), "held_out")
 
 
 def _best_temperature(model: LicenseModel, held_out: DataFrame) -> float:
@@ -173,7 +189,8 @@ def _best_temperature(model: LicenseModel, held_out: DataFrame) -> float:
     scored = scored.withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
     right = _probability(F.col("logits")[F.col("label").cast("int")], F.col("temperature"))
     loss = -F.log(F.greatest(right, F.lit(math.ulp(1.0))))
-    return min(scored.groupBy("temperature").agg(F.sum(loss)).collect(), key=lambda row: row[1])[0]
+    losses = dict(scored.groupBy("temperature").agg(F.sum(loss)).collect())
+    return min(losses, key=losses.get, default=1.0)
 
 
 def _logits(features: Column, model: LicenseModel) -> Column:
@@ -200,9 +217,10 @@ def _paragraph_features(texts: DataFrame, model: LicenseModel) -> DataFrame:
     vocabulary = texts.sparkSession.range(0, 1, 1, 1).select(vocabulary)
     place = ["row_key", "paragraph"]
     grams = F.array("word", F.concat("word", F.lit(" "), "next"))
+    paragraphs = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "lines")
     return (
-        texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-        .select(*place, _words(F.col("line")).alias("words"))
+        texts.select("row_key", paragraphs)
+        .select(*place, _words(F.col("lines")).alias("words"))
         .select(*place, F.inline(_with_next(F.col("words"))))
         .select(*place, F.explode(grams).alias("gram"))
         .join(F.broadcast(vocabulary), "gram")

@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from meterflow.llm import licenses, queries
@@ -22,6 +24,21 @@ HELD_OUT = {
     "The general public may read the report.": "none",
 }
 
+# The opening paragraphs of some public licences' standard headers.
+HEADERS = {
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:",
+    "GPL": "This program is free software; you can redistribute it and/or modify it under the "
+    "terms of the GNU General Public License as published by the Free Software Foundation; either "
+    "version 2 of the License, or (at your option) any later version.",
+    "LGPL": "This library is free software: you can redistribute it and/or modify it under the "
+    "terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+    "either version 3 of the License, or (at your option) any later version.",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software '
+    "without restriction, subject to the following conditions:",
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -50,6 +67,27 @@ def test_each_paragraph_is_judged_even_at_the_end_of_a_long_text(corpus, model):
     assert rows_of(found, "notices.paragraph", "notices.family") == [([], []), both, both]
 
 
+def test_a_header_wrapped_over_comment_lines_is_one_notice(corpus, model):
+    layouts = (60, " * ", "\n"), (72, "# ", "\r\n"), (80, "", " \n")
+    texts, expected = [], []
+    for family, header in HEADERS.items():
+        for width, mark, line_end in layouts:
+            lines = ["Copyright 2020", "", *textwrap.wrap(header, width), "", prose(30)]
+            expected.append((len(texts), [family]))
+            texts.append(line_end.join(mark + line for line in lines))
+    found = licenses.scan_licenses(corpus(enumerate(texts)), model)
+    assert rows_of(found, "doc_id", "notices.family") == expected
+
+
+def test_two_examples_are_enough_to_train_and_one_family_is_not(spark):
+    rows = [("MIT", "Released under MIT"), ("none", "Good morning"), (None, "text"), ("GPL", None)]
+    examples = spark.createDataFrame(rows * 2, "family string, text string")
+    model = licenses.train_license_model(examples)
+    assert (model.classes, model.temperature) == (["MIT", "none"], 1)
+    with pytest.raises(ValueError, match="two families"):
+        licenses.train_license_model(examples.where("family = 'MIT'"))
+
+
 def test_a_prediction_that_no_template_confirms_is_unknown(corpus, model):
     docs = corpus([(1, "under the Apache License")])
     for min_overlap, expected in (0.4, "Apache"), (0.9, "unknown"):
