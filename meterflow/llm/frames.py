@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from meterflow.llm.words import CHUNK_BYTES
 from meterflow.runtime import default_setting, materialize, shared_folder
 from meterflow.sources.filesystem import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _work_folder: ContextVar[Folder | None] = ContextVar("work_folder", default=None)
 
 
@@ -21,8 +23,14 @@ def stored(rows: DataFrame) -> DataFrame:
     Besides cutting lineage, this matters before a join on a hot key: Spark splits a skewed join
     only if neither side is an aggregate on the join's key, and broadcasts only what it has
     measured.
+
+    Rows reach Python one chunk at a time. Spark's own batches are 16 times as large, and a task
+    holds several copies of each outside the heap.
     """
-    with default_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with (
+        default_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"),
+        default_setting(rows.sparkSession, _ARROW_BATCH_BYTES, CHUNK_BYTES),
+    ):
         return materialize(rows, _work_folder.get())
 
 

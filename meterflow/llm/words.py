@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 SPACES = r"\x20\x09-\x0D"
 WORD = f"[^{SPACES}]+"
+CHUNK_BYTES = 4 << 20
 
-_CHUNK_BYTES = 4 << 20
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,14 +44,19 @@ def first_words(text: Column | str, count: Column) -> Column:
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most `chunk_bytes` of text plus one document."""
+    """The same rows in slices of at most `chunk_bytes` of text plus one document.
+
+    Python workers outlive their tasks, so the memory that a slice took is given back after it.
+    """
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         starts = run_starts(offsets_of(sizes)[:-1] // chunk_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
