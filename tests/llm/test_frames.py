@@ -1,11 +1,12 @@
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterflow.llm import frames
-from meterflow.llm.words import split_words, text_chunks, words_of
+from meterflow.llm.words import CHUNK_BYTES, split_words, text_chunks, words_of
 from tests.compare import rows_of
 from tests.llm import brute_force
 
@@ -48,3 +49,16 @@ def test_a_stored_result_outlives_the_tables_it_was_made_from(spark):
 
     assert rows_of(frames.stored_result(spark, build)) == [(0,), (1,), (2,)]
     assert files and not any(file.exists() for file in files)
+
+
+def test_storing_hands_python_one_chunk_at_a_time_and_leaves_the_session_as_it_was(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)]})
+
+    settings, text_bytes = spark.conf.getAll, 10_000
+    texts = spark.range(0, 2_000, 1, 1).select(F.repeat(F.lit("x"), text_bytes).alias("text"))
+    sizes = [rows for (rows,) in rows_of(frames.stored(texts.mapInArrow(measure, "rows long")))]
+    assert sum(sizes) == 2_000
+    assert (max(sizes) - 1) * text_bytes <= CHUNK_BYTES
+    assert spark.conf.getAll == settings
