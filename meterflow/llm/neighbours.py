@@ -77,7 +77,9 @@ def search(
     """Each query's `k` nearest found: query_id, rank from 1, vec_id, and the distance as score.
 
     Distances are Euclidean, on the original vectors in double precision; ties go to the smaller
-    vec_id. Each block reranks 8 * k vectors and `rerank_share` of its size on top.
+    vec_id. Each block reranks 8 * k vectors and `rerank_share` of its size on top, and then every
+    vector whose footrule is within one rank per posted pivot of the last of those. Pivot orders
+    cannot tell near copies apart, so a crowd of them is measured whole, however large.
 
     `queries` has the columns of the indexed table, and the same rows take no part. A query never
     finds its own id. An id with several vectors counts once, with its nearest. With fewer than `k`
@@ -180,8 +182,11 @@ def _nearest_in(block: pa.Table, asked: pa.Table, k: int, shortlist: int) -> Ite
     files = InvertedFiles(_matrix(block["pivots"]))
     queries = asked["vec_id"].to_pylist(), _matrix(asked["vector"]), _matrix(asked["pivots"])
     for query_id, vector, permutation in zip(*queries):
-        ranked = np.argsort(files.footrule(permutation), kind="stable")
-        rows = ranked[ids[ranked] != query_id][:shortlist]
+        rows = np.flatnonzero(ids != query_id)
+        if len(rows) > shortlist:
+            footrules = files.footrule(permutation)[rows]
+            last = np.partition(footrules, shortlist - 1)[shortlist - 1]
+            rows = rows[footrules <= last + len(permutation)]
         distances = np.sqrt(np.square(vectors[rows] - vector).sum(axis=1))
         order = np.lexsort([ids[rows], distances])
         _, first_of_each_id = np.unique(ids[rows[order]], return_index=True)

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.types import StructType
 
 from meterflow.llm import queries
@@ -51,6 +52,16 @@ def test_recall_over_many_blocks_when_a_third_of_the_vectors_crowd_together(spar
     assert recall(rows_of(found), vectors) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [1e-3, 1e-4])
+def test_recall_when_a_third_of_the_vectors_are_near_copies(spark, spread):
+    points = np.random.default_rng(0).normal(size=(6_000, 64))
+    points[::3] = points[0] + spread * points[::3]
+    vectors = dict(enumerate(points.tolist()))
+    table = embeddings(spark, vectors.items())
+    found = search(build_index(table), table.where("vec_id % 100 = 0"))
+    assert recall(rows_of(found), vectors) >= 0.98
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [1.0, 0.0])]
     usable += [(1, [4.0, 4.0]), (1, [9.0, 9.0])]
