@@ -60,16 +60,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 equal shards, clustered by source, language and length."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = read_documents(spark, data_dir).select(
+    return hilbert_shards(read_documents(spark, data_dir), SHARD_DIMENSIONS, SHARDS).select(
         "doc_id",
         (F.length(text).cast("long") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
-        *SHARD_DIMENSIONS,
-    )
-    return hilbert_shards(manifest, SHARD_DIMENSIONS, SHARDS).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
