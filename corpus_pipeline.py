@@ -17,7 +17,7 @@ from meterflow.llm.secrets import redact_secrets
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are noise."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, queries.QUALITY_RULES)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ prose.
 Every document is judged on its own, so nothing is shuffled.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from meterflow.llm.words import Words, split_words, text_chunks, utf8
 
 # Bytes of text, then the lowest and highest compressed share accepted for prose in an alphabetic
-# script. Limits between two lengths are interpolated; beyond the ends they stay level.
+# script. Limits between two lengths are interpolated; beyond the ends they stay level. They are
+# wide and catch only gross junk; `fit_bands` narrows them to one corpus.
 PROSE_BANDS = (
     (64, 0.35, 1.20),
     (256, 0.30, 0.88),
@@ -32,6 +34,7 @@ PROSE_BANDS = (
 )
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
+_MIN_CLASS_TEXTS = 10
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, reason string, compression_ratio double, "
@@ -57,6 +60,39 @@ class QualityRules:
         return np.interp(*scale, lows), np.interp(*scale, highs)
 
 
+def fit_bands(
+    clean_texts: Iterable[str], rules: QualityRules = QualityRules()
+) -> tuple[tuple[int, float, float], ...]:
+    """Bands for one corpus, from a sample of its texts that are known to be clean.
+
+    Each half octave of length with ten texts or more gets limits at its middle: three standard
+    deviations below the trend of its ratios, and four or at least a tenth above, since names and
+    numbers push clean text upwards. Outside the sampled lengths the bands of `rules` hold, but the
+    ceiling does not rise again, as longer prose compresses no worse. Texts with too few words take
+    no part.
+    """
+    encoded = (text.encode() for text in clean_texts if text)
+    texts = [text for text in encoded if len(text.split()) >= rules.min_words]
+    if not texts:
+        return rules.bands
+    octaves, ratios = np.log2([len(text) for text in texts]), _compression(texts, rules)[0]
+    classes, fitted = np.floor(2 * octaves), []
+    for members in (classes == number for number in np.unique(classes)):
+        if members.sum() >= _MIN_CLASS_TEXTS:
+            middle = octaves[members].mean()
+            terms = np.vander(octaves[members] - middle, 2, increasing=True)
+            trend = np.linalg.lstsq(terms, ratios[members])[0]
+            deviation = np.std(ratios[members] - terms @ trend, ddof=2)
+            limits = trend[0] + np.array([-3 * deviation, max(4 * deviation, trend[0] / 10)])
+            fitted.append((round(2**middle), *limits.round(3).tolist()))
+    if not fitted:
+        return rules.bands
+    (first, _, _), (last, _, ceiling) = fitted[0], fitted[-1]
+    shorter = [band for band in rules.bands if band[0] < first]
+    longer = [(size, low, min(high, ceiling)) for size, low, high in rules.bands if size > last]
+    return (*shorter, *fitted, *longer)
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: doc_id, its measures, whether it is kept, and the first reason against it.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import languages, licenses, mixing, neighbours, packing, secrets
 from meterflow.llm.near_duplicates import near_duplicate_groups
-from meterflow.llm.quality import judge_quality
+from meterflow.llm.quality import QualityRules, judge_quality
 from meterflow.llm.sharding import hilbert_shards
 from meterflow.llm.substrings import remove_repeated_passages
 from meterflow.llm.words import joined_words
@@ -20,6 +20,27 @@ MAX_EPOCHS = 3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 4096
+# What `quality.fit_bands` gives for the documents of sf0.1 that are labelled clean. A corpus with
+# other prose needs a fit of its own.
+CORPUS_BANDS = (
+    (64, 0.350, 1.200),
+    (256, 0.300, 0.880),
+    (330, 0.569, 0.744),
+    (447, 0.540, 0.743),
+    (625, 0.534, 0.680),
+    (869, 0.499, 0.625),
+    (1_222, 0.485, 0.575),
+    (1_718, 0.473, 0.553),
+    (2_432, 0.463, 0.534),
+    (3_429, 0.454, 0.518),
+    (4_825, 0.441, 0.503),
+    (6_856, 0.427, 0.492),
+    (9_558, 0.423, 0.485),
+    (13_463, 0.410, 0.474),
+    (19_798, 0.399, 0.460),
+    (65_536, 0.150, 0.460),
+)
+QUALITY_RULES = QualityRules(bands=CORPUS_BANDS)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +122,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and the verdict of the rules."""
-    return judge_quality(read_documents(spark, data_dir))
+    return judge_quality(read_documents(spark, data_dir), QUALITY_RULES)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
 from base64 import b64encode
+from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
+import pyarrow.parquet as pq
+
+import corpus_pipeline
 from meterflow.llm import queries
-from meterflow.llm.quality import drop_low_quality, judge_quality
+from meterflow.llm.quality import PROSE_BANDS, drop_low_quality, fit_bands, judge_quality
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, prose
@@ -19,12 +24,52 @@ def listing(lines: int) -> str:
     return "\n".join(f"{'=' * 40} entry{number}" for number in range(lines))
 
 
+def gibberish(words: int, alphabet: str) -> str:
+    """Made-up words of random symbols."""
+    dice = Random(words)
+    return " ".join("".join(dice.choices(alphabet, k=dice.randint(2, 10))) for _ in range(words))
+
+
+def labelled(folder: str | Path, quality: int) -> set[int]:
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
+    return {label["doc_id"] for label in labels if label["quality"] == quality}
+
+
 def test_the_counts_equal_brute_force_and_clean_documents_stay(spark, delivery, delivered_texts):
     found = rows_of(queries.document_quality(spark, delivery))
     expected = [(doc_id, *brute_force.quality_counts(text)) for doc_id, text in delivered_texts]
     assert [row[:7] for row in found] == expected
     assert not any(row[6] and row[7] for row in found)
-    assert sum(row[7] for row in found) >= 0.99 * sum(not row[6] for row in found)
+    # Most documents have no label. Junk among them has more than one symbol in four words.
+    clean = [row for row in found if 4 * row[3] <= row[1]]
+    assert labelled(delivery, 1) <= {row[0] for row in clean}
+    assert sum(row[7] for row in clean) >= 0.99 * sum(not row[6] for row in clean)
+    by_default = rows_of(judge_quality(queries.read_documents(spark, delivery)))
+    assert sum(row[7] for row in by_default) >= 0.99 * sum(not row[6] for row in by_default)
+
+
+def test_the_bands_catch_most_labelled_junk_that_the_counts_let_pass(spark, delivery):
+    found = queries.document_quality(spark, delivery).where("NOT base_failed")
+    junk = labelled(delivery, 0)
+    kept = [kept for doc_id, kept in rows_of(found, "doc_id", "kept") if doc_id in junk]
+    assert sum(kept) < 0.25 * len(kept)
+
+
+def test_the_pipeline_drops_random_letters_and_hex_words(spark, corpus):
+    alphabets = ascii_lowercase, "0123456789abcdef"
+    texts = [gibberish(words, alphabet) for alphabet in alphabets for words in (400, 1_000, 20_000)]
+    docs = corpus(enumerate([prose(200), *texts]))
+    assert rows_of(corpus_pipeline.filter_quality(spark, docs, ""), "doc_id") == [(0,)]
+
+
+def test_the_corpus_bands_are_those_of_its_clean_sample(delivery):
+    sample = Path(delivery).with_name("sf0.1")
+    clean, docs = labelled(sample, 1), pq.read_table(sample / "documents.parquet").to_pylist()
+    assert fit_bands(doc["text"] for doc in docs if doc["doc_id"] in clean) == queries.CORPUS_BANDS
+
+
+def test_too_small_a_sample_leaves_the_bands_as_they_are():
+    assert fit_bands([]) == fit_bands(["", prose(10), prose(300)]) == PROSE_BANDS
 
 
 def test_each_kind_of_junk_is_rejected_for_its_reason(corpus):
