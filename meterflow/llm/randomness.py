@@ -96,15 +96,19 @@ def without_discoveries(tested: DataFrame, rate: float) -> DataFrame:
     Of the tokens so dismissed, at most `rate` are expected to be random after all. Tests are weaker
     on short tokens, so each encoding and half octave of length gets a cut-off of its own. P-values
     are rounded up to a fine logarithmic grid, which replaces their sort by a small histogram.
+
+    Tokens without a digit get cut-offs of their own too. They are nearly all words, names and
+    paths, whose number would otherwise raise the cut-off for keys to almost `rate`.
     """
     decades = F.log10(F.greatest("p_value", F.lit(_SMALLEST_P)))
     graded = tested.withColumns(
         {
             "length_class": F.floor(2 * F.log2(F.length("token"))),
+            "has_digit": F.col("token").rlike("[0-9]"),
             "grade": F.ceil(decades * _GRID_STEPS_PER_DECADE),
         }
     )
-    family = ["encoding", "length_class"]
+    family = ["encoding", "length_class", "has_digit"]
     peers = Window.partitionBy(family)
     share_up_to = F.sum("count").over(peers.orderBy("grade")) / F.sum("count").over(peers)
     cutoffs = (
@@ -115,7 +119,7 @@ def without_discoveries(tested: DataFrame, rate: float) -> DataFrame:
         .groupBy(family)
         .agg(F.max("grade").alias("cutoff"))
     )
-    # At most eight encodings times 62 length classes.
+    # At most eight encodings times 62 length classes, with and without digits.
     judged = graded.join(F.broadcast(cutoffs), family, "left")
     return judged.where("cutoff IS NULL OR grade > cutoff").select(tested.columns)
 

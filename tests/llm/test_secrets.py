@@ -1,5 +1,6 @@
 """Every password, key and token here is made up for the test."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -61,6 +62,18 @@ def test_random_tokens_of_every_encoding_are_found_and_structured_ones_are_not(c
     assert len(found) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize("encoding, joint", [("base62", ""), ("base64url", "_")])
+def test_keys_are_found_among_far_more_identifiers_of_their_length(corpus, encoding, joint):
+    words = "Session Factory Request Handler Service Manager Element Context Message Network".split()
+    names = [joint.join(parts) for parts in product(words, repeat=4)]
+    keys = [random_token(encoding, 24 + seed % 8, seed) for seed in range(500)]
+    spans = find_secrets(corpus(enumerate(keys + names))).select("doc_id", F.inline("spans"))
+    found = [doc_id for (doc_id,) in rows_of(spans.where(spans.kind == RANDOM), "doc_id")]
+    found_keys = sum(doc_id < len(keys) for doc_id in found)
+    assert found_keys >= 0.99 * len(keys)
+    assert len(found) - found_keys <= 0.01 * len(names)
+
+
 def test_each_test_is_about_uniform_on_random_tokens_and_sees_its_own_fault(corpus):
     faults = {"p_symbols": "0f07" * 16, "p_classes": "0918273645" * 7}
     faults |= {"p_runs": "08192a3b4c5d6e7f" * 4, "p_serial": "".join(sorted(HEX * 2))}
