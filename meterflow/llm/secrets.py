@@ -42,9 +42,10 @@ def find_secrets(
 ) -> DataFrame:
     """Per row: doc_id and its spans, each a kind, start and end, by start and then kind.
 
-    Spans count code points, end exclusive. Known forms are always reported. Besides them, every run
-    of `min_token_length` or more encoding symbols is tested, and is of kind `random` unless the
-    tests find structure in it; see `randomness`. Spans of different kinds may overlap.
+    Spans count code points, end exclusive. Known forms are always reported, each as its whole
+    match, so an assignment starts at its name. Besides them, every run of `min_token_length` or
+    more encoding symbols is tested, and is of kind `random` unless the tests find structure in it;
+    see `randomness`. Spans of different kinds may overlap.
 
     A null or empty text has no spans. Long texts are read whole. Null and repeated ids pass
     through, each row with the spans of its own text, and a repeated token is tested once. Other
@@ -70,8 +71,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns of `docs`, with `mark` in place of what `find_secrets` finds.
 
-    Spans that overlap or touch share one mark. n_chars, if present, follows a changed text. Every
-    other text, null included, stays as it is.
+    An assignment keeps its name and loses its value. Secrets that overlap or touch share one mark.
+    n_chars, if present, follows a changed text. Every other text, null included, stays as it is.
     """
     in_order = Window.partitionBy("row_key").orderBy("start", "form")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -79,6 +80,7 @@ def redact_secrets(
     clean = F.when(opens, F.array(F.coalesce("reached", F.lit(0)), "start"))
     cuts = (
         _spans(docs, min_token_length, false_discovery_rate)
+        .withColumn("start", F.col("secret_start"))
         .withColumn("reached", reached)
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_list(clean)).alias("clean"), F.max("end").alias("last_end"))
@@ -92,7 +94,7 @@ def redact_secrets(
 
 
 def _spans(docs: DataFrame, min_token_length: int, false_discovery_rate: float) -> DataFrame:
-    """Columns row_key, form, start and end; the form is a place in `_KINDS`."""
+    """Columns row_key, form, start, secret_start and end; the form is a place in `_KINDS`."""
     forms = [*KNOWN_FORMS.values(), Form(f"(?<!{_ENCODED}){_ENCODED}{{{min_token_length},}}")]
     matches = stored(_matches(id_and_text(docs), forms))
     to_test = F.col("form") == _KINDS.index(RANDOM)
@@ -102,7 +104,7 @@ def _spans(docs: DataFrame, min_token_length: int, false_discovery_rate: float)
 
 
 def _matches(texts: DataFrame, forms: list[Form]) -> DataFrame:
-    """Columns row_key, form, start, end and token for the leftmost matches of each form.
+    """Columns row_key, form, start, secret_start, end and token for each form's leftmost matches.
 
     Spark's patterns give no offsets. So a text is also split at its matches, and the lengths of the
     gaps and matches are added up.
@@ -117,17 +119,19 @@ def _matches(texts: DataFrame, forms: list[Form]) -> DataFrame:
         )
         return F.when(F.col("text").rlike(form.pattern), found)
 
-    advance = (F.length("match.gap") + F.length("match.whole")).alias("advance")
+    width = F.length("match.whole")
+    advance = (F.length("match.gap") + width).alias("advance")
     end = F.sum("advance").over(Window.partitionBy("row_key", "form").orderBy("number"))
     min_length = F.lit([form.min_length for form in forms])[F.col("form")]
     return (
         texts.select(row_key(), F.array(*map(scan, forms)).alias("scans"))
         .select("row_key", F.posexplode_outer("scans").alias("form", "matches"))
         .select("row_key", "form", F.posexplode("matches").alias("number", "match"))
-        .select("row_key", "form", "number", "match.token", advance)
+        .select("row_key", "form", "number", "match.token", width.alias("width"), advance)
         .where("token IS NOT NULL")
         .distinct()
         .withColumn("end", end.cast("int"))
         .where(F.length("token") >= min_length)
-        .selectExpr("row_key", "form", "end - length(token) AS start", "end", "token")
+        .withColumn("secret_start", F.col("end") - F.length("token"))
+        .selectExpr("row_key", "form", "end - width AS start", "secret_start", "end", "token")
     )

@@ -80,7 +80,7 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in forms
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest

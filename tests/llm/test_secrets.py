@@ -53,6 +53,13 @@ def test_known_forms_equal_brute_force_on_awkward_text(corpus):
         assert known == brute_force.known_secrets(texts[row.doc_id])
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(corpus):
+    docs = corpus([(1, f'😀 Token = "{HEX}" passwd: short')])
+    spans = find_secrets(docs).first().spans
+    assert [span for span in spans if span.kind != RANDOM] == [("assign", 2, 43), ("hex", 11, 43)]
+    assert rows_of(redact_secrets(docs), "text") == [('😀 Token = "[SECRET]" passwd: short',)]
+
+
 def test_random_tokens_of_every_encoding_are_found_and_structured_ones_are_not(corpus):
     keys = [random_token(name, 24 + seed, seed) for name in ALPHABETS for seed in range(40)]
     texts = enumerate(f"é {token}." for token in keys + NOT_RANDOM)
