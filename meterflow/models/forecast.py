@@ -16,8 +16,8 @@ from meterflow.functions.calendar import periods_in_day
 from meterflow.functions.vectors import slot_mean
 from meterflow.operators.regression import least_squares
 from meterflow.operators.reshape import unpack_periods
-from meterflow.operators.selection import keep_best
 from meterflow.runtime import materialize
+from meterflow.schema import MAX_PERIODS
 
 RECENT_DAYS = 7
 DEPARTURES = ("last_reading", "recent_readings", "last_whole_day")
@@ -29,11 +29,8 @@ def next_day_guides(unit_days: DataFrame) -> DataFrame:
     usual_kwh is the period's mean over all days so far. The `DEPARTURES` say in kWh how far above
     it the unit has lately been. actual_kwh is what then came, if known.
     """
-    kwh, usual = F.col("generation_kwh"), F.col("usual_kwh")
-    unit_so_far = Window.partitionBy("gen_code").orderBy("trading_date")
-    levels = unit_days.withColumn("level", slot_mean("readings")).withColumn(
-        "relative_level", F.try_divide("level", F.avg("level").over(unit_so_far))
-    )
+    kwh = F.col("generation_kwh")
+    levels = _with_levels(unit_days)
     same_period = Window.partitionBy("trading_period", "gen_code").orderBy("trading_date")
     next_day = F.date_add("trading_date", 1)
     is_reported = F.lead("trading_date").over(same_period) == next_day
@@ -50,11 +47,61 @@ def next_day_guides(unit_days: DataFrame) -> DataFrame:
         "trading_period",
         "actual_kwh",
         kwh.alias("previous_day_kwh"),
-        usual,
-        (kwh - usual).alias("last_reading"),
+        "usual_kwh",
+        *_departures(),
+    )
+
+
+def latest_guides(unit_days: DataFrame) -> DataFrame:
+    """Per unit and period, the usual_kwh and `DEPARTURES` of the last of its `next_day_guides`.
+
+    A unit's days, which the calendar bounds, are gathered as they are, so no reading is sorted.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("trading_date", "relative_level", "readings")))
+    units = _with_levels(unit_days).groupBy("gen_code").agg(in_order.alias("days"))
+
+    def history_of(slot: Column) -> Column:
+        def kwh(day: Column) -> Column:
+            return F.get(day["readings"], slot)
+
+        read = F.filter("days", lambda day: kwh(day).isNotNull())
+        level = F.try_element_at(read, F.lit(-1))["relative_level"]
+        return F.struct(
+            (slot + 1).alias("trading_period"),
+            level.alias("relative_level"),
+            F.transform(read, kwh).alias("series"),
+        )
+
+    slots = F.sequence(F.lit(0), F.lit(MAX_PERIODS - 1))
+    by_period = units.select("gen_code", F.inline_outer(F.transform(slots, history_of)))
+    recent = F.slice("series", -F.least(F.size("series"), F.lit(RECENT_DAYS)), RECENT_DAYS)
+    history = {
+        "generation_kwh": F.element_at("series", -1),
+        "recent_kwh": slot_mean(recent),
+        "usual_kwh": slot_mean("series"),
+    }
+    return (
+        by_period.where(F.size("series") > 0)
+        .withColumns(history)
+        .select("gen_code", "trading_period", "usual_kwh", *_departures())
+    )
+
+
+def _with_levels(unit_days: DataFrame) -> DataFrame:
+    """Add relative_level: a day's mean reading as a multiple of the unit's mean so far."""
+    unit_so_far = Window.partitionBy("gen_code").orderBy("trading_date")
+    return unit_days.withColumn("level", slot_mean("readings")).withColumn(
+        "relative_level", F.try_divide("level", F.avg("level").over(unit_so_far))
+    )
+
+
+def _departures() -> list[Column]:
+    usual = F.col("usual_kwh")
+    return [
+        (F.col("generation_kwh") - usual).alias("last_reading"),
         (F.col("recent_kwh") - usual).alias("recent_readings"),
         (usual * F.zeroifnull(F.col("relative_level") - 1)).alias("last_whole_day"),
-    )
+    ]
 
 
 def fit_weights(guides: DataFrame) -> DataFrame:
@@ -100,11 +147,12 @@ def backtest(unit_days: DataFrame, hold_out_from: date, model_path: str) -> Data
     The `weights` and their `evaluation` on the held-out dates are saved under `model_path`, which
     must not hold a model yet.
     """
-    guides = materialize(next_day_guides(unit_days).where(F.col("actual_kwh").isNotNull()))
-    is_held_out = F.col("trading_date") >= hold_out_from
-    fit_weights(guides.where(~is_held_out)).write.parquet(f"{model_path}/weights")
-    weights = guides.sparkSession.read.parquet(f"{model_path}/weights")
-    forecasts = forecast(guides.where(is_held_out), weights)
+    # Guides take many times the space of the days that they come from, so they are never stored.
+    days, is_held_out = materialize(unit_days), F.col("trading_date") >= hold_out_from
+    fit_weights(next_day_guides(days.where(~is_held_out))).write.parquet(f"{model_path}/weights")
+    weights = days.sparkSession.read.parquet(f"{model_path}/weights")
+    guides = next_day_guides(days).where(is_held_out & F.col("actual_kwh").isNotNull())
+    forecasts = materialize(forecast(guides, weights))
     error_report(forecasts).write.parquet(f"{model_path}/evaluation")
     return forecasts
 
@@ -122,7 +170,7 @@ def predict_day(unit_days: DataFrame, model_path: str, day: date) -> DataFrame:
         .withColumn("trading_date", F.lit(day))
         .withColumn("trading_period", F.explode(F.sequence(F.lit(1), periods_in_day())))
     )
-    guides = keep_best(next_day_guides(unit_days.where(trading_date < day)), slot, trading_date)
+    guides = latest_guides(unit_days.where(trading_date < day))
     actual = unpack_periods(unit_days.where(trading_date == day))
     previous = F.element_at("readings", F.col("trading_period"))
     filled = {
@@ -131,7 +179,7 @@ def predict_day(unit_days: DataFrame, model_path: str, day: date) -> DataFrame:
         **{name: F.when(previous.isNull(), 0.0).otherwise(F.col(name)) for name in DEPARTURES},
     }
     return forecast(
-        periods.join(guides.select(*slot, "usual_kwh", *DEPARTURES), slot, "left")
+        periods.join(guides, slot, "left")
         .join(actual.select(*slot, F.col("generation_kwh").alias("actual_kwh")), slot, "left")
         .withColumns(filled),
         weights,

@@ -13,6 +13,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 
 from meterflow.models import forecast, fuels, queries, shapes, trends
 from meterflow.models.queries import HOLD_OUT_FROM
+from meterflow.operators.selection import keep_best
 from meterflow.plans.facts import build_facts
 from meterflow.plans.marts import fuel_days, renewable_ratio
 from meterflow.plans.unit_days import known_fuel, staged_unit_days
@@ -197,6 +198,27 @@ def test_a_forecast_knows_nothing_of_its_own_date_or_later(frames, tmp_path):
     assert plain[up_to_the_change:] != changed[up_to_the_change:]
 
 
+@pytest.fixture(scope="module")
+def days_with_gaps(frames):
+    dice, rows = Random(0), day_of([0.0] * 48, HOLD_OUT_FROM, unit="idle")
+    for unit, share in {"full": 1.0, "patchy": 0.6, "sparse": 0.05}.items():
+        for n in dice.sample(range(-20, 4), 20):
+            values = [dice.random() if dice.random() < share else None for _ in range(50)]
+            rows += day_of(values, HOLD_OUT_FROM + timedelta(n), unit=unit)
+    return materialize(staged_unit_days(frames.staged(*rows)))
+
+
+def test_the_latest_guides_are_the_last_of_those_that_the_model_learns_from(days_with_gaps):
+    found, guides = forecast.latest_guides(days_with_gaps), forecast.next_day_guides(days_with_gaps)
+    last = keep_best(guides, ["gen_code", "trading_period"], guides.trading_date)
+    assert_same_rows(rows_of(found), rows_of(last, *found.columns))
+
+
+def test_a_backtest_stores_no_row_per_training_reading(spark, days_with_gaps, tmp_path):
+    found = forecast.backtest(days_with_gaps, HOLD_OUT_FROM, str(tmp_path))
+    assert spark.read.parquet(*found.inputFiles()).count() == found.count() > 0
+
+
 def test_the_saved_model_forecasts_every_period_of_tomorrow_and_of_a_known_day(spark, tables):
     wanted = """
         WITH named AS (FROM facts WHERE gen_code IS NOT NULL),
