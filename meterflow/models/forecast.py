@@ -7,6 +7,7 @@ unit can be forecast from its second day.
 """
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from meterflow.schema import MAX_PERIODS
 
 RECENT_DAYS = 7
 DEPARTURES = ("last_reading", "recent_readings", "last_whole_day")
+# This many unit days unpack to about a million readings, which a task can sort in memory.
+DAYS_PER_TASK = 20_000
 
 
 def next_day_guides(unit_days: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def next_day_guides(unit_days: DataFrame) -> DataFrame:
     it the unit has lately been. actual_kwh is what then came, if known.
     """
     kwh = F.col("generation_kwh")
-    levels = _with_levels(unit_days)
+    levels = _with_levels(_by_unit(unit_days))
     same_period = Window.partitionBy("trading_period", "gen_code").orderBy("trading_date")
     next_day = F.date_add("trading_date", 1)
     is_reported = F.lead("trading_date").over(same_period) == next_day
@@ -58,7 +61,7 @@ def latest_guides(unit_days: DataFrame) -> DataFrame:
     A unit's days, which the calendar bounds, are gathered as they are, so no reading is sorted.
     """
     in_order = F.sort_array(F.collect_list(F.struct("trading_date", "relative_level", "readings")))
-    units = _with_levels(unit_days).groupBy("gen_code").agg(in_order.alias("days"))
+    units = _with_levels(_by_unit(unit_days)).groupBy("gen_code").agg(in_order.alias("days"))
 
     def history_of(slot: Column) -> Column:
         def kwh(day: Column) -> Column:
@@ -87,6 +90,15 @@ def latest_guides(unit_days: DataFrame) -> DataFrame:
     )
 
 
+def _by_unit(unit_days: DataFrame) -> DataFrame:
+    """Whole units, dealt over more tasks as their days grow in number.
+
+    Spark would size the tasks by the packed bytes, which are a small part of what they must hold.
+    """
+    cores = unit_days.sparkSession.sparkContext.defaultParallelism
+    return unit_days.repartition(max(cores, ceil(unit_days.count() / DAYS_PER_TASK)), "gen_code")
+
+
 def _with_levels(unit_days: DataFrame) -> DataFrame:
     """Add relative_level: a day's mean reading as a multiple of the unit's mean so far."""
     unit_so_far = Window.partitionBy("gen_code").orderBy("trading_date")

@@ -219,6 +219,14 @@ def test_a_backtest_stores_no_row_per_training_reading(spark, days_with_gaps, tm
     assert spark.read.parquet(*found.inputFiles()).count() == found.count() > 0
 
 
+def test_a_larger_fleet_gets_more_tasks_rather_than_larger_ones(frames, monkeypatch):
+    monkeypatch.setattr(forecast, "DAYS_PER_TASK", 50)
+    for units in 600, 2400:
+        days = staged_unit_days(frames.staged(*(reading(unit=f"U{n}") for n in range(units))))
+        tasks = Counter(rows_of(forecast.next_day_guides(days).selectExpr("spark_partition_id()")))
+        assert tasks.total() == units and max(tasks.values()) <= 100
+
+
 def test_the_saved_model_forecasts_every_period_of_tomorrow_and_of_a_known_day(spark, tables):
     wanted = """
         WITH named AS (FROM facts WHERE gen_code IS NOT NULL),
