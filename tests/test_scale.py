@@ -21,6 +21,7 @@ from meterflow.runtime import default_setting
 from meterflow.sources.inputs import read_raw, read_staged
 from tests.builders import day_of, reading
 from tests.compare import rows_of
+from tests.deliveries import write_delivery
 from tests.test_queries import QUERIES
 
 READ_ONLY = [n for n, query in QUERIES.items() if not re.search("jobs|stream", query.__module__)]
@@ -82,6 +83,23 @@ def test_copies_of_a_hot_key_are_merged_before_any_shuffle(spark, plan_of, job):
     assert max(map(float, shuffled_rows)) == tasks
 
 
+def largest_shuffle(plan: str) -> float:
+    return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)))
+
+
+@pytest.mark.parametrize("name", ["reload_keeps_corrections"])
+def test_corrected_facts_are_labelled_without_shuffling_each_one(spark, tmp_path, plan_of, name):
+    staged = [row for unit in ("A1", "B", None) for row in day_of([1.0] * 48, unit=unit)]
+    late = [reading(2.0, fuel="Gas"), reading(period=50)]
+    tables = write_delivery(tmp_path, staged_readings=staged, reading_corrections=late)
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        result = QUERIES[name](spark, tables)
+        labels = [row[-1] for row in result.collect()]
+    assert len(labels) == len(staged) + 1
+    assert sum(label not in ("kept", "stored") for label in labels) == len(late)
+    assert largest_shuffle(plan_of(result)) < 10
+
+
 def test_repeated_keys_are_found_in_one_scan(spark, delivery, plan_of):
     plan = plan_of(repeated_keys(read_staged(spark, delivery)))
     assert plan.count("ReadSchema") == 1 and "Join" not in plan
