@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from meterflow.analytics import network, units
 from meterflow.audits.revisions import repeated_keys
 from meterflow.dates import DateWindow
-from meterflow.plans.facts import build_facts, fact_days, fact_rows
+from meterflow.plans.facts import build_facts, fact_days, fact_rows, raised_facts
 from meterflow.plans.marts import summarise_staged
 from meterflow.plans.plants import attribute_history, latest_state
 from meterflow.plans.staging import stage
 from meterflow.plans.unit_days import staged_unit_days
 from meterflow.reports import queries as reports
-from meterflow.runtime import default_setting
+from meterflow.runtime import default_setting, materialize
 from meterflow.sources.inputs import read_raw, read_staged
 from tests.builders import day_of, reading
 from tests.compare import rows_of
@@ -87,7 +87,7 @@ def largest_shuffle(plan: str) -> float:
     return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)))
 
 
-@pytest.mark.parametrize("name", ["reload_keeps_corrections"])
+@pytest.mark.parametrize("name", ["reload_keeps_corrections", "merge_corrections_into_facts"])
 def test_corrected_facts_are_labelled_without_shuffling_each_one(spark, tmp_path, plan_of, name):
     staged = [row for unit in ("A1", "B", None) for row in day_of([1.0] * 48, unit=unit)]
     late = [reading(2.0, fuel="Gas"), reading(period=50)]
@@ -100,6 +100,15 @@ def test_corrected_facts_are_labelled_without_shuffling_each_one(spark, tmp_path
     assert largest_shuffle(plan_of(result)) < 10
 
 
+def test_stored_facts_meet_new_readings_after_one_shuffle_of_each(spark, frames, plan_of):
+    stored = frames.staged(reading(), reading(unit=None), reading(5.0, unit=""))
+    new = frames.staged(*(reading(2.0, unit=unit) for unit in ("B", None, "")))
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        raised = raised_facts(stored, materialize(fact_days(new)))
+        assert len(re.findall(r"\(\d+\) Exchange", plan_of(raised))) == 2
+        assert dict(rows_of(raised, "gen_code", "old_kwh")) == {"B": None, None: 1.0}
+
+
 def test_repeated_keys_are_found_in_one_scan(spark, delivery, plan_of):
     plan = plan_of(repeated_keys(read_staged(spark, delivery)))
     assert plan.count("ReadSchema") == 1 and "Join" not in plan
