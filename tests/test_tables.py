@@ -90,6 +90,12 @@ def test_a_small_date_is_one_file_sorted_by_fuel(warehouse, frames):
         assert pq.ParquetFile(file).read()["fuel_type"].to_pylist() == sorted(FUEL_TYPES * 2)
 
 
+def test_a_stored_fact_takes_less_space_than_the_text_of_its_id(warehouse, frames):
+    rows = [row for n in range(200) for row in day_of([1.0] * 48, unit=f"U{n}")]
+    loads.load_facts(warehouse, frames.staged(*rows))
+    assert sum(file.stat().st_size for file in data_files(warehouse.facts.path)) < 24 * len(rows)
+
+
 def test_a_hot_date_is_written_by_several_tasks(spark, warehouse):
     columns = {name: F.lit(value) for name, value in reading().items()}
     rows = spark.range(0, 40_000, 1, 8).withColumns(columns | {"generation_kwh": F.rand(1)})
