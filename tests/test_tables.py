@@ -105,6 +105,15 @@ def test_a_hot_date_is_written_by_several_tasks(spark, warehouse):
     assert warehouse.staging.read().count() == 40_000
 
 
+def test_the_facts_of_a_hot_date_are_split_by_unit_and_still_unique(warehouse, frames, monkeypatch):
+    monkeypatch.setattr("meterflow.plans.facts.READINGS_PER_FILE", 10)
+    units, rivals = [None, *(f"U{n}" for n in range(99))], {"Gas": 1.0, "Wind": 2.0}
+    rows = [reading(kwh, unit=unit, fuel=fuel) for fuel, kwh in rivals.items() for unit in units]
+    loads.load_facts(warehouse, frames.staged(*rows))
+    assert len(data_files(warehouse.facts.path)) >= 8
+    assert rows_of(warehouse.facts.read(), "fuel_type") == [("Wind",)] * len(units)
+
+
 @pytest.mark.parametrize("label", ["", "../core", "a/b", "*"])
 def test_a_partition_label_cannot_leave_its_folder(warehouse, frames, label):
     with pytest.raises(ValueError, match="partition label"):
