publish_catalog_tables: size fact loads from Parquet footers

Symptom: Each run read the stored staging table four times, once only to learn how many readings each date has.
Evidence: On 256,916 raw rows the job read 128,175,206 rows in 58 scans; 16,622,240 of them, in 286 tasks, went into that count.
Fix: Table.row_counts takes the same counts from the files' footers, and the fact rebuild hands them to the load, so its tasks and files are laid out as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3719 -> 2271 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 9.78 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 12048 -> 7593 s, shuffle 15.76 -> 15.76 GB, spill 0.00 -> 0.00 GB, read 57.57 -> 57.57 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2807 -> 2754 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 9.04 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,12 +1,12 @@
 """Loading single tables. These are the steps that whole runs are made of."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from meterflow.dates import DateWindow, is_one_of
+from meterflow.dates import DateWindow, date_prefix, is_one_of
 from meterflow.plans import marts, plants
 from meterflow.plans.facts import (
     fact_days,
@@ -35,13 +35,18 @@ def load_staging(
 
 
 def load_facts(
-    warehouse: Warehouse, staged: DataFrame, window: DateWindow | None = None, clear: bool = False
+    warehouse: Warehouse,
+    staged: DataFrame,
+    window: DateWindow | None = None,
+    clear: bool = False,
+    date_sizes: Collection[int] | None = None,
 ) -> None:
     """Replace the facts of a window's dates in `staged`, which must hold all rows of those dates.
 
-    With `clear`, the window's dates that were withdrawn from the source disappear too.
+    With `clear`, the window's dates that were withdrawn from the source disappear too. A caller
+    that knows how many readings each date has saves a scan by passing these `date_sizes`.
     """
-    days = fact_days_by_date(staged.where(window.contains()) if window else staged)
+    days = fact_days_by_date(staged.where(window.contains()) if window else staged, date_sizes)
     _load_dates(replace(warehouse.facts, arrive_grouped=True), days, fact_rows, window, clear)
 
 
@@ -72,8 +77,11 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame) -> None:
 
 def rebuild_facts(warehouse: Warehouse, window: DateWindow, clear: bool = False) -> None:
     """Replace a window of the facts by what the stored staging table and corrections give."""
-    load_facts(warehouse, warehouse.staging.read_window(window), window, clear)
-    restore_corrections(warehouse, window.months())
+    staging, months = warehouse.staging, window.months()
+    counts = staging.row_counts(f"{date_prefix(month)}*" for month in months)
+    date_sizes = [counts[str(day)] for day in window.dates()]
+    load_facts(warehouse, staging.read_window(window), window, clear, date_sizes)
+    restore_corrections(warehouse, months)
 
 
 def restore_corrections(warehouse: Warehouse, months: Sequence[str]) -> DataFrame:

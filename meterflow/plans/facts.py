@@ -5,7 +5,7 @@ points. The largest reading wins, and readings are never added. Ties go to the s
 site and technology, so the result does not depend on the order of the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +33,16 @@ def fact_days(staged: DataFrame, attributes: Sequence[str] = UNIT_ATTRIBUTES) ->
     return largest_readings(staged, UNIT_DAY, _leading(attributes))
 
 
-def fact_days_by_date(staged: DataFrame) -> DataFrame:
+def fact_days_by_date(staged: DataFrame, date_sizes: Collection[int] | None = None) -> DataFrame:
     """The `fact_days`, dealt to tasks as a table that is partitioned by date needs them.
 
-    A small date lies in one task and a hot one in many. Counting the dates' readings first lets
-    the shuffle that brings rivals together serve the write as well.
+    A small date lies in one task and a hot one in many. Knowing each date's number of readings lets
+    the shuffle that brings rivals together serve the write as well. Unless these `date_sizes` are
+    given, `staged` is scanned for them. They size the tasks and cannot change the result.
     """
-    per_date = staged.groupBy("trading_date").count()
-    largest, total = per_date.agg(F.max("count"), F.sum("count")).fillna(1).first()
+    if date_sizes is None:
+        date_sizes = [size for _, size in staged.groupBy("trading_date").count().collect()]
+    largest, total = max([1, *date_sizes]), sum(date_sizes)
     cores = staged.sparkSession.sparkContext.defaultParallelism
     file_no = F.pmod(F.xxhash64("gen_code"), F.lit(ceil(largest / READINGS_PER_FILE)))
     rivals = (

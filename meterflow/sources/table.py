@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from urllib.parse import unquote
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.dates import DateWindow, date_prefix
-from meterflow.runtime import default_setting, local_rows, run_together
+from meterflow.runtime import default_setting, local_rows, run_together, session_like
 from meterflow.sources.filesystem import Folder
 
 Expand = Callable[[DataFrame], DataFrame]
@@ -35,6 +36,11 @@ _PARQUET_OPTIONS = {
 }
 # Hexadecimal ids are most of a fact's bytes. Snappy cannot shrink them, and Zstandard halves them.
 _ID_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Only Spark's V2 Parquet reader can answer a count from the files' footers.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
@@ -122,6 +128,15 @@ class Table:
         """The values of the stored partitions as text, emptied ones included."""
         return sorted(self._partition_folders())
 
+    def row_counts(self, patterns: Iterable[str]) -> Counter[str]:
+        """The rows that `read_partitions` gives per value, counted from the footers alone."""
+        column = self.partition_by
+        paths = self.folder.matches(_any_of(column, patterns))
+        if not paths:
+            return Counter()
+        counts = replace(self, spark=self._footer_session)._scan(paths).groupBy(column).count()
+        return Counter(dict(counts.selectExpr(f"cast({column} AS string)", "count").collect()))
+
     def overwrite(self, rows: DataFrame, expand: Expand | None = None) -> None:
         """Replace the whole table."""
         self._replace(self._partition_folders().values(), rows, expand)
@@ -153,6 +168,12 @@ class Table:
         """The table's folder, which exists once the table has been written."""
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        # A footer is as cheap to read in a large file as in a small one, so bytes size no tasks.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        return session_like(self.spark, _FOOTER_COUNTS | {"spark.sql.files.maxPartitionNum": cores})
+
     def _partition_folders(self) -> dict[str, str]:
         prefix = f"{self.folder_columns[0]}="
         names = (name for name in self.folder.names() if name.startswith(prefix))
