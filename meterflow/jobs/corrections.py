@@ -49,12 +49,12 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, load_id: str
 def update_corrected_marts(warehouse: Warehouse, load_id: str) -> None:
     """Bring the marts up to date after a correction, reading only the months that it changed."""
     changes = warehouse.fact_changes.read_partition(load_id)
-    loads.load_marts(warehouse, partition_values(changes, "trading_month"))
+    loads.load_marts(warehouse, list(partition_values(changes, "trading_month")))
 
 
 def months_with_readings(raw: DataFrame, window: DateWindow | None = None) -> list[str]:
     """The yyyyMM months for which raw rows hold a valid reading, within `window` if given."""
-    return partition_values(stage(raw, window), "trading_month")
+    return list(partition_values(stage(raw, window), "trading_month"))
 
 
 def rerun_months(

@@ -43,9 +43,8 @@ def start_corrections_to_marts(
 
     def load(batch: DataFrame, load_id: str) -> None:
         accepted = screen_corrections(warehouse, batch, f"marts-{load_id}")
-        dates, *_ = run_together(
+        dates, _ = run_together(
             warehouse.spark,
-            partial(partition_values, accepted, "trading_date"),
             partial(upsert_readings, warehouse, accepted),
             partial(add_plant_sightings, warehouse, latest_state(accepted)),
         )

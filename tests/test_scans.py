@@ -9,6 +9,7 @@ import pytest
 from meterflow.dates import DateWindow
 from meterflow.jobs import loads
 from meterflow.plans.facts import build_facts
+from meterflow.runtime import materialize
 from tests.builders import data_files, day_of, reading
 from tests.compare import rows_of
 
@@ -73,3 +74,28 @@ def test_a_hot_date_of_staging_is_split_over_fact_files(warehouse, frames, monke
     loads.rebuild_facts(warehouse, WINDOW)
     assert len(data_files(warehouse.facts.path)) >= 8
     assert warehouse.facts.read().count() == len(HOT_DATE)
+
+
+def test_an_upsert_reads_the_stored_facts_of_its_dates_once(warehouse, frames, rows_read):
+    loads.load_facts(warehouse, frames.staged(*STAGED))
+    stored = warehouse.facts.read_partition("2024-01-02")
+    late = 2 * [reading(2.0, unit=None), reading(0.5), reading(day="2024-02-01", site_code=None)]
+    one_pass = stored.count() + len(stored.inputFiles())
+    arriving = materialize(frames.staged(*late))
+    assert rows_read(loads.upsert_readings, warehouse, arriving) == one_pass + 2 * len(late)
+    assert rows_of(warehouse.facts.read()) == rows_of(build_facts(frames.staged(*STAGED, *late)))
+
+
+def test_an_upsert_names_its_dates_and_an_empty_one_rewrites_nothing(warehouse, frames):
+    assert loads.upsert_readings(warehouse, frames.staged(*STAGED)) == ["2024-01-01", "2024-01-02"]
+    files = data_files(warehouse.facts.path)
+    assert loads.upsert_readings(warehouse, frames.staged()) == []
+    assert data_files(warehouse.facts.path) == files
+
+
+def test_an_upsert_splits_a_hot_date_whether_arriving_or_stored(warehouse, frames, monkeypatch):
+    monkeypatch.setattr("meterflow.plans.facts.READINGS_PER_FILE", 10)
+    for rows in HOT_DATE, HOT_DATE[:1]:
+        loads.upsert_readings(warehouse, frames.staged(*rows))
+        assert len(data_files(warehouse.facts.path)) >= 8
+        assert warehouse.facts.read().count() == len(HOT_DATE)
