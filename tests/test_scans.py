@@ -8,8 +8,10 @@ import pytest
 
 from meterflow.dates import DateWindow
 from meterflow.jobs import loads
+from meterflow.jobs.runs import RunFailed, run_layers
 from meterflow.plans.facts import build_facts
 from meterflow.runtime import materialize
+from meterflow.sources.warehouse import Warehouse
 from tests.builders import data_files, day_of, reading
 from tests.compare import rows_of
 
@@ -25,11 +27,11 @@ HOT_DATE = [reading(unit=f"U{n}") for n in range(200)]
 
 
 @pytest.fixture
-def rows_read(spark):
-    """Run a step and give the number of rows that its scans read."""
+def scans(spark):
+    """Run a step and give the number of rows read by each of its stages that scanned any."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
-    def measured(step: Callable, *arguments: object) -> int:
+    def measured(step: Callable, *arguments: object) -> list[int]:
         group = uuid4().hex
         context.setJobGroup(group, "", False)
         try:
@@ -39,11 +41,17 @@ def rows_read(spark):
         context.listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(context.statusStore().lastStageAttempt(n).inputRecords() for n in stages)
+        counts = (context.statusStore().lastStageAttempt(n).inputRecords() for n in stages)
+        return [count for count in counts if count]
 
     return measured
 
 
+@pytest.fixture
+def rows_read(scans):
+    return lambda *step: sum(scans(*step))
+
+
 def test_facts_are_rebuilt_in_one_pass_over_staging(warehouse, frames, rows_read):
     warehouse.staging.overwrite(frames.staged(*STAGED, reading(day="2024-01-03")))
     footers = len(data_files(warehouse.staging.path))
@@ -99,3 +107,38 @@ def test_an_upsert_splits_a_hot_date_whether_arriving_or_stored(warehouse, frame
         loads.upsert_readings(warehouse, frames.staged(*rows))
         assert len(data_files(warehouse.facts.path)) >= 8
         assert warehouse.facts.read().count() == len(HOT_DATE)
+
+
+@pytest.fixture
+def loaded(spark, frames, tmp_path):
+    """A warehouse with marts, below a folder that has a space and the name of one of them."""
+    warehouse = Warehouse(spark, str(tmp_path / "old copy/marts/mart_plant_ranking"))
+    loads.load_facts(warehouse, frames.staged(*STAGED, reading(day="2023-06-01", fuel="Gas")))
+    loads.load_marts(warehouse)
+    return warehouse
+
+
+def unchanged_marts(warehouse: Warehouse) -> list[dict]:
+    return [dict.fromkeys(loads.mart_plans(warehouse), lambda: None)]
+
+
+def test_a_run_counts_all_marts_in_one_scan(loaded, scans):
+    loaded.renewable.overwrite(loaded.renewable.read().limit(0))
+    expected = {mart.name: mart.read().count() for mart in loads.mart_plans(loaded)}
+    assert scans(run_layers, loaded, unchanged_marts(loaded)) == [sum(expected.values())]
+    assert dict(rows_of(loaded.run_outcomes.read(), "asset", "row_count")) == expected
+
+
+def test_marts_that_never_had_rows_are_counted_as_empty(warehouse):
+    report = run_layers(warehouse, unchanged_marts(warehouse))
+    assert {(outcome.status, outcome.row_count) for outcome in report.outcomes} == {("ok", 0)}
+
+
+def test_an_unreadable_mart_fails_alone(loaded):
+    # Made-up damage to one mart.
+    for file in data_files(loaded.ranking.path):
+        file.write_text("not Parquet")
+    with pytest.raises(RunFailed) as stop:
+        run_layers(loaded, unchanged_marts(loaded))
+    failed = [outcome.asset for outcome in stop.value.report.outcomes if outcome.status != "ok"]
+    assert failed == [loaded.ranking.name]
